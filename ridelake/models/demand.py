@@ -1,0 +1,146 @@
+"""The shape of demand: a weekly forecast per zone, and kinds of pickup locations."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ridelake.functions import utc
+from ridelake.session import checkpoint
+from ridelake.trips.reports import HOURS_PER_WEEK
+
+HOURS_PER_DAY = 24
+
+_TRAINING_WEEKS = 8
+# A day with less than this share of the median trip's day holds only stray, misdated trips.
+_STRAY_DAY_SHARE = 0.1
+# A zone's own record of an hour weighs as much as the city's pattern once it has this many trips.
+_PRIOR_TRIPS = 4.0
+_CLUSTERING_SEEDS = (1, 2, 3)
+
+
+def forecast_week(gold: DataFrame, start: datetime) -> DataFrame:
+    """``forecast_trips`` and ``actual_trips`` per named zone for the 168 hours from ``start``.
+
+    Hours fall into 48 slots, by time of day on weekdays and on weekends. A zone is first expected
+    to follow the city's pattern over the slots at its own share of the trips; its own counts then
+    take over as far as there are enough of them. Only hours before ``start`` are learnt from.
+    """
+    gold = checkpoint(
+        gold.where(F.isnotnull("pickup_zone")).select("pickup_zone", "pickup_hour", "trip_count")
+    )
+    begin = utc.instant(start)
+    history = gold.where(F.col("pickup_hour") < begin)
+    hours_seen, training = _training_hours(history, begin)
+
+    trips = F.sum("trip_count")
+    city = dict(training.groupBy("slot").agg(trips).collect())
+    city_rates = [_city_rate(slot, city, hours_seen) for slot in range(2 * HOURS_PER_DAY)]
+    zone_shares = training.groupBy("pickup_zone").agg((trips / max(sum(city.values()), 1)).alias("share"))
+    zone_slots = training.groupBy("pickup_zone", "slot").agg(trips.alias("seen"))
+
+    slot = F.col("slot")
+    prior = F.zeroifnull("share") * F.lit(city_rates)[slot]
+    evidence = (F.zeroifnull("seen") + _PRIOR_TRIPS) / (prior * F.lit(hours_seen)[slot] + _PRIOR_TRIPS)
+    week = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)), lambda n: _plus_hours(begin, n))
+    return (
+        history.select("pickup_zone")
+        .distinct()
+        .join(zone_shares, "pickup_zone", "left")
+        .withColumn("pickup_hour", F.explode(week))
+        .withColumn("slot", _slot())
+        .join(zone_slots, ["pickup_zone", "slot"], "left")
+        .join(gold, ["pickup_zone", "pickup_hour"], "left")
+        .select(
+            "pickup_zone",
+            "pickup_hour",
+            F.zeroifnull("trip_count").alias("actual_trips"),
+            (prior * evidence).alias("forecast_trips"),
+        )
+    )
+
+
+def _plus_hours(timestamp: Column, hours: Column | int) -> Column:
+    return F.timestamp_seconds(F.unix_seconds(timestamp) + hours * utc.SECONDS_PER_HOUR)
+
+
+def _is_weekend(date: Column) -> Column:
+    return F.weekday(date) >= 5
+
+
+def _hour_of_day(timestamp: str) -> Column:
+    return F.pmod(utc.hour_number(timestamp), F.lit(HOURS_PER_DAY)).cast("int")
+
+
+def _slot() -> Column:
+    weekend = _is_weekend(utc.date_of("pickup_hour")).cast("int")
+    return _hour_of_day("pickup_hour") + HOURS_PER_DAY * weekend
+
+
+def _training_hours(history: DataFrame, begin: Column) -> tuple[list[int], DataFrame]:
+    """How many hours of each slot the recent days in service had, and those days' gold rows."""
+    recent = history.where(
+        F.col("pickup_hour") >= _plus_hours(begin, -_TRAINING_WEEKS * HOURS_PER_WEEK)
+    ).withColumn("day", utc.date_of("pickup_hour"))
+    day_trips = dict(recent.groupBy("day").agg(F.sum("trip_count")).collect())
+    half = sum(day_trips.values()) / 2
+    usual = min(
+        (n for n in day_trips.values() if sum(m for m in day_trips.values() if m <= n) >= half),
+        default=0,
+    )
+    days = [day for day, trips in day_trips.items() if trips >= _STRAY_DAY_SHARE * usual]
+    weekends = sum(day.weekday() >= 5 for day in days)
+    hours_seen = [len(days) - weekends] * HOURS_PER_DAY + [weekends] * HOURS_PER_DAY
+    return hours_seen, recent.where(F.col("day").isin(days)).withColumn("slot", _slot())
+
+
+def _city_rate(slot: int, trips: dict[int, int], hours_seen: list[int]) -> float:
+    """Trips per hour in a slot; a kind of day that was never seen borrows from the other kind."""
+    if not hours_seen[slot]:
+        slot = (slot + HOURS_PER_DAY) % len(hours_seen)
+    return trips.get(slot, 0) / max(hours_seen[slot], 1)
+
+
+def cluster_locations(trips: DataFrame, clusters: int = 4) -> DataFrame:
+    """Sort pickup locations into kinds by the shares of their trips in each hour of the day.
+
+    Runs k-means from several starts and keeps the tightest result. ``centre_distance`` tells how
+    far a location's 24 shares are from the mean of its cluster.
+    """
+    hour, trip_count = F.col("hour"), F.count("*")
+    shares = F.array(*(F.count_if(hour == h) / trip_count for h in range(HOURS_PER_DAY)))
+    profiles = checkpoint(
+        trips.select(F.col("pu_location_id").alias("location_id"), _hour_of_day("pickup_datetime").alias("hour"))
+        .dropna()
+        .groupBy("location_id")
+        .agg(trip_count.alias("trip_count"), shares.alias("shares"))
+        .withColumn("features", array_to_vector("shares"))
+    )
+    centres = [[0.0] * HOURS_PER_DAY]
+    if not profiles.isEmpty():
+        fits = (
+            KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=0.0).fit(profiles)
+            for seed in _CLUSTERING_SEEDS
+        )
+        centres = [centre.tolist() for centre in min(fits, key=_looseness).clusterCenters()]
+    distances = F.transform(F.lit(centres), lambda centre: _distance(F.col("shares"), centre))
+    nearest = F.array_min("distances")
+    return profiles.withColumn("distances", distances).select(
+        "location_id",
+        "trip_count",
+        (F.array_position("distances", nearest) - 1).cast("int").alias("cluster_id"),
+        nearest.alias("centre_distance"),
+    )
+
+
+def _looseness(model: KMeansModel) -> tuple[int, float]:
+    return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+
+def _distance(left: Column, right: Column) -> Column:
+    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
