@@ -10,7 +10,7 @@ from ridelake.cdc.envelope import drop_tombstones, parse_envelopes, reject_reaso
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.operators.keyed import best_per_key
 from ridelake.session import checkpoint
-from ridelake.sources.logs import Log
+from ridelake.sources.logs import Log, spread
 from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable, joint_spans
@@ -31,7 +31,7 @@ def bronze_table(lake: Lake, source: SourceTable) -> LogTable:
 def to_bronze(records: DataFrame) -> DataFrame:
     """Log rows with the columns of bronze."""
     parsed = parse_envelopes(records).withColumnRenamed("kafka_value", "value_json")
-    return parsed.select(*StructType.fromDDL(BRONZE_COLUMNS).names)
+    return parsed.selectExpr(*StructType.fromDDL(BRONZE_COLUMNS).names)
 
 
 def land(lake: Lake, source: SourceTable, records: DataFrame) -> LogTable:
@@ -43,7 +43,7 @@ def land(lake: Lake, source: SourceTable, records: DataFrame) -> LogTable:
 
 def ingest(lake: Lake, source: SourceTable, log: Log, offsets: OffsetRange = WHOLE_LOG) -> LogTable:
     """Land a range of the log. Ranges may overlap and come in any order."""
-    return land(lake, source, log.read(offsets))
+    return land(lake, source, spread(log.read(offsets)))
 
 
 def offsets_to_resume(lake: Lake, source: SourceTable) -> OffsetRange:

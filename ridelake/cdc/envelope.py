@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.cdc.source_tables import SourceTable
-from ridelake.functions.json_text import object_entries, parse_object
+from ridelake.functions.json_text import computed_once, object_entries, with_json_object
 from ridelake.functions.values import int64
 from ridelake.operators.keyed import best_per_key
 
@@ -22,12 +22,13 @@ OPS = ("c", "u", "d", "r")
 # Ascending with nulls first, this is the order in which the changes of one id happened.
 CHANGE_ORDER = ["ts_ms", "source_lsn", "kafka_offset", "kafka_partition"]
 
-_ENVELOPE_FIELDS = """
+_ENVELOPE = """struct<
     payload struct<
         op string, ts_ms string, before string, after string,
         source struct<lsn string, ts_ms string>
     >
-"""
+>"""
+_LEADING_ID = r'\A\{"id":(-?[0-9]+)[,}]'
 
 
 def drop_tombstones(log: DataFrame) -> DataFrame:
@@ -39,26 +40,29 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
 
     The two row images stay JSON, so that new columns in the source change nothing here.
     """
-    payload = F.col("envelope.payload")
-    return (
-        drop_tombstones(log)
-        .withColumn("envelope", parse_object(F.col("kafka_value"), _ENVELOPE_FIELDS))
-        .withColumns(
-            {
-                "op": payload["op"],
-                "ts_ms": int64(payload["ts_ms"]),
-                "source_lsn": int64(payload["source"]["lsn"]),
-                "source_ts_ms": int64(payload["source"]["ts_ms"]),
-                "before_json": payload["before"],
-                "after_json": payload["after"],
-            }
-        )
+    parsed = with_json_object(drop_tombstones(log), "envelope", "kafka_value", _ENVELOPE)
+    return parsed.withColumns(
+        {
+            "op": F.col("envelope.payload.op"),
+            "ts_ms": int64(F.col("envelope.payload.ts_ms")),
+            "source_lsn": int64(F.col("envelope.payload.source.lsn")),
+            "source_ts_ms": int64(F.col("envelope.payload.source.ts_ms")),
+            "before_json": F.col("envelope.payload.before"),
+            "after_json": F.col("envelope.payload.after"),
+        }
     )
 
 
 def record_id() -> Column:
     """The id in the after image, or else in the before image, which is where a delete has it."""
-    return F.coalesce(*(int64(F.get_json_object(f"{i}_json", "$.id")) for i in ("after", "before")))
+    return F.coalesce(_image_id(F.col("after_json")), _image_id(F.col("before_json")))
+
+
+def _image_id(image: Column) -> Column:
+    # Nearly every image starts with its id, which a pattern finds much faster than a JSON parser.
+    leading = F.regexp_extract(image, _LEADING_ID, 1).try_cast("bigint")
+    anywhere = int64(F.get_json_object(image, "$.id"))
+    return F.when(image.rlike(_LEADING_ID), leading).otherwise(anywhere)
 
 
 def change_id() -> Column:
@@ -73,7 +77,7 @@ def change_order() -> Column:
 
 def select_changes(envelopes: DataFrame) -> DataFrame:
     """The changes among parsed records or bronze rows, with their ``id``. Repeats stay."""
-    return envelopes.withColumn("id", F.explode(F.array(change_id()))).where(F.isnotnull("id"))
+    return envelopes.withColumn("id", computed_once(change_id())).where(F.isnotnull("id"))
 
 
 def parse_changes(log: DataFrame) -> DataFrame:
@@ -92,7 +96,7 @@ def with_image_columns(
 ) -> DataFrame:
     """Replace ``after_json`` by the named columns of the image; an absent key is null."""
     decoded = {column: source.decode(F.col("after_json"), column) for column in columns}
-    entries = changes.withColumn("after_json", F.explode(F.array(object_entries("after_json"))))
+    entries = changes.withColumn("after_json", computed_once(object_entries("after_json")))
     return entries.withColumns(decoded).drop("after_json")
 
 
@@ -108,8 +112,8 @@ def reject_reason() -> Column:
 
 def tombstone_ids(log: DataFrame) -> DataFrame:
     """The tombstones whose key names an id, with that ``id``."""
-    key = parse_object(F.col("kafka_key"), "payload struct<id string>")
-    keyed = log.where(F.isnull("kafka_value")).withColumn("key", key)
+    tombstones = log.where(F.isnull("kafka_value"))
+    keyed = with_json_object(tombstones, "key", "kafka_key", "struct<payload struct<id string>>")
     return keyed.withColumn("id", int64(F.col("key.payload.id"))).where(F.isnotnull("id"))
 
 

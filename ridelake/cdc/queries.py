@@ -24,6 +24,7 @@ from ridelake.cdc.source_tables import (
 from ridelake.operators.keyed import union_labelled
 from ridelake.session import concurrently
 from ridelake.sources.inputs import InputFolder
+from ridelake.sources.logs import spread
 from ridelake.sources.offsets import POSITION, OffsetRange
 from ridelake.storage.lake import Lake
 
@@ -40,7 +41,7 @@ def for_each_source(spark: SparkSession, job: Callable[[SourceTable], DataFrame]
 def change_logs(inputs: InputFolder) -> DataFrame:
     """The rows of all change logs, labelled with ``source_table``."""
     logs = {name: inputs.log(source.log_name).read() for name, source in SOURCE_TABLES.items()}
-    return union_labelled("source_table", logs)
+    return spread(union_labelled("source_table", logs))
 
 
 def load_mirror(lake: Lake, inputs: InputFolder, source: SourceTable) -> Mirror:
@@ -52,7 +53,13 @@ def load_mirror(lake: Lake, inputs: InputFolder, source: SourceTable) -> Mirror:
 
 
 def _changes(spark: SparkSession, folder: str, source: SourceTable) -> DataFrame:
-    return parse_changes(InputFolder(spark, folder).log(source.log_name).read())
+    return parse_changes(InputFolder(spark, folder).records(source.log_name))
+
+
+def _merged_mirror(spark: SparkSession, folder: str, source: SourceTable) -> Mirror:
+    mirror = Mirror(Lake.scratch(spark), source)
+    mirror.merge(_changes(spark, folder, source))
+    return mirror
 
 
 def _all_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +96,7 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the change records that no merge can apply, and return them with their reason."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
     return for_each_source(
-        spark, lambda s: bronze.quarantine(lake, s, inputs.log(s.log_name).read()).records()
+        spark, lambda s: bronze.quarantine(lake, s, inputs.records(s.log_name)).records()
     )
 
 
@@ -117,10 +124,12 @@ def key_discovery(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Build both mirrors and describe the columns they have grown to."""
-    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    return for_each_source(
-        spark, lambda s: evolution.describe_columns(load_mirror(lake, inputs, s).rows(), s.columns)
-    )
+
+    def describe(source: SourceTable) -> DataFrame:
+        rows = _merged_mirror(spark, folder, source).rows()
+        return evolution.describe_columns(rows, source.columns)
+
+    return for_each_source(spark, describe)
 
 
 def latest_change_per_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +145,7 @@ def partial_image_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rebuild the customer mirror as it stood at an earlier moment."""
-    log = InputFolder(spark, folder).log(CUSTOMERS.log_name).read()
+    log = InputFolder(spark, folder).records(CUSTOMERS.log_name)
     return replay.state_as_of(log, cutoff, CUSTOMERS, CUSTOMER_COLUMNS)
 
 
@@ -180,9 +189,8 @@ def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def resync_from_source(spark: SparkSession, folder: str) -> DataFrame:
     """Repair the stored customer mirror from the source extract, and return the repairs."""
-    inputs = InputFolder(spark, folder)
-    mirror = load_mirror(Lake.scratch(spark), inputs, CUSTOMERS)
-    return reconcile.resync(mirror, inputs.extract(CUSTOMERS.name))
+    mirror = _merged_mirror(spark, folder, CUSTOMERS)
+    return reconcile.resync(mirror, InputFolder(spark, folder).extract(CUSTOMERS.name))
 
 
 def delete_audit(spark: SparkSession, folder: str) -> DataFrame:

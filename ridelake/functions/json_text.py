@@ -7,50 +7,51 @@ an outer object brings both to light.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENTRIES = "map<string, string>"
+# An object's top-level keys with their values as text; nested values stay JSON.
+ENTRIES = "map<string, string>"
 
 
-def parse_object(text: Column, fields: str, *, allow_nan: bool = False) -> Column:
-    """The struct of ``fields`` (DDL) in ``text``, or null if it is no complete JSON object.
+def with_json_object(
+    rows: DataFrame, name: str, text: str, object_type: str, *, allow_nan: bool = False
+) -> DataFrame:
+    """Add the column ``name``: the object in ``text`` (a column or SQL expression), else null.
 
-    A field of the wrong type is null and leaves the others intact. The result is a one-row
-    generator and must be selected as a column of its own. That keeps Spark from copying the parse
-    into every later filter, so each text is read once.
+    ``object_type`` is a struct or ``ENTRIES``. A field of the wrong type is null and leaves the
+    others intact.
     """
-    return _parse(text, f"struct<{fields}>", allow_nan)
 
+    def parsed(item_type: str) -> str:
+        return f"""from_json(
+            concat('{{"items":[', {text}, '],"closed":true}}'),
+            'items array<{item_type}>, closed boolean, damage string',
+            map('columnNameOfCorruptRecord', 'damage',
+                'allowSingleQuotes', 'false',
+                'allowNonNumericNumbers', '{str(allow_nan).lower()}')
+        )"""
 
-def parse_entries(text: Column, *, allow_nan: bool = False) -> Column:
-    """Like ``parse_object``, but a map of all top-level keys to their values as text."""
-    return _parse(text, _ENTRIES, allow_nan)
+    def intact(box: str) -> str:
+        return f"({box}.damage IS NULL AND {box}.closed AND size({box}.items) = 1)"
 
+    # A mistyped field is reported like broken syntax. Only for those rare texts, a second reading
+    # that asks for no fields tells the two apart.
+    complete = f"{intact(name)} OR exists(array({parsed('struct<>')}), box -> {intact('box')})"
+    boxed = rows.withColumn(name, computed_once(F.expr(parsed(object_type))))
+    unboxed = F.expr(f"CASE WHEN {complete} THEN get({name}.items, 0) END")
+    return boxed.withColumn(name, computed_once(unboxed))
 
-def _parse(text: Column, object_type: str, allow_nan: bool) -> Column:
-    boxed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    options = {
-        "allowSingleQuotes": "false",
-        "allowNonNumericNumbers": str(allow_nan).lower(),
-        "columnNameOfCorruptRecord": "damage",
-    }
 
-    def read(item_type: str) -> Column:
-        schema = f"items array<{item_type}>, closed boolean, damage string"
-        return F.array(F.from_json(boxed, schema, options))
+def computed_once(value: Column) -> Column:
+    """``value`` as a generator of one row, to be selected as a column of its own.
 
-    def intact(box: Column) -> Column:
-        return box["damage"].isNull() & box["closed"] & (F.size(box["items"]) == 1)
-
-    def unbox(box: Column) -> Column:
-        # A mistyped field is reported like broken syntax. Only for those rare texts, a second
-        # reading that asks for no fields tells the two apart.
-        return F.when(intact(box) | F.exists(read("struct<>"), intact), F.get(box["items"], 0))
-
-    return F.explode(F.transform(read(object_type), unbox))
+    Spark copies a plain expression into every filter on its column, and so would parse a text
+    several times. It can't do that with a generator.
+    """
+    return F.explode(F.array(value))
 
 
 def object_entries(text: Column | str) -> Column:
-    """The entries of an object that is known to be well formed; nested values stay JSON."""
-    return F.from_json(text, _ENTRIES)
+    """The ``ENTRIES`` of an object that is known to be well formed."""
+    return F.from_json(text, ENTRIES)

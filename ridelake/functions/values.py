@@ -17,7 +17,7 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def int64(text: Column) -> Column:
     """Digits with an optional minus sign, if they fit 64 bits."""
-    return F.when(text.rlike(_INTEGER), text).try_cast("bigint")
+    return F.regexp_extract(text, _INTEGER, 0).try_cast("bigint")
 
 
 def int32(number: Column) -> Column:

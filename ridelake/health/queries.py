@@ -40,7 +40,7 @@ def drift_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the number of rows in the mirrors and in the source tables."""
     inputs = InputFolder(spark, folder)
     mirrors = {
-        name: live_ids(parse_changes(inputs.log(source.log_name).read()))
+        name: live_ids(parse_changes(inputs.records(source.log_name)))
         for name, source in SOURCE_TABLES.items()
     }
     return measure.row_count_drift(mirrors, inputs.extracts())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc
-from ridelake.session import checkpoint
+from ridelake.session import checkpoint, concurrently
 from ridelake.trips.reports import HOURS_PER_WEEK
 
 HOURS_PER_DAY = 24
@@ -122,10 +122,11 @@ def cluster_locations(trips: DataFrame, clusters: int = 4) -> DataFrame:
     )
     centres = [[0.0] * HOURS_PER_DAY]
     if not profiles.isEmpty():
-        fits = (
-            KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=0.0).fit(profiles)
+        starts = [
+            KMeans(k=clusters, seed=seed, initSteps=4, maxIter=100, tol=0.0)
             for seed in _CLUSTERING_SEEDS
-        )
+        ]
+        fits = concurrently(trips.sparkSession, lambda start: start.fit(profiles), starts)
         centres = [centre.tolist() for centre in min(fits, key=_looseness).clusterCenters()]
     distances = F.transform(F.lit(centres), lambda centre: _distance(F.col("shares"), centre))
     nearest = F.array_min("distances")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.session import checkpoint
+from ridelake.session import checkpoint, task_count
 
 _BLOCK = "_block"
 
@@ -66,13 +66,18 @@ def with_folds(
     blocks = checkpoint(
         rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
     )
-    outside = _beyond_block_edges(blocks, keys, folds)
-    results = [
-        fold.combine(_in_window(fold, [*keys, _BLOCK], order), F.col("_outside")[name]).alias(name)
+    inside = (_in_window(fold, [*keys, _BLOCK], order).alias(name) for name, fold in folds.items())
+    folded = blocks.withColumn("_inside", F.struct(*inside))
+    if task_count(blocks) > 1:
+        edges = F.broadcast(_beyond_block_edges(blocks, keys, folds))
+        folded = folded.join(edges, _edge(keys) == F.col("_edge"), "left")
+    else:
+        folded = folded.withColumn("_outside", F.lit(None).cast(folded.schema["_inside"].dataType))
+    results = (
+        fold.combine(F.col("_inside")[name], F.col("_outside")[name]).alias(name)
         for name, fold in folds.items()
-    ]
-    on_edge = _edge(keys) == F.col("_edge")
-    return blocks.join(F.broadcast(outside), on_edge, "left").select(*rows.columns, *results)
+    )
+    return folded.select(*rows.columns, *results)
 
 
 def with_previous(

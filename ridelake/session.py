@@ -25,8 +25,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this timestamp encoding carries min/max statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Logs expand tenfold when read and are costly to parse, so small files are worth splitting.
-    "spark.sql.files.openCostInBytes": str(512 * 1024),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -84,6 +82,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks that read ``rows``, which must be a plain scan or a checkpoint."""
+    return rows.rdd.getNumPartitions()
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import collect_at_most
-from ridelake.sources.logs import FileLog
+from ridelake.sources.logs import FileLog, spread
 from ridelake.sources.offsets import MAX_PARTITIONS, Marks
 from ridelake.storage.files import Location
 
@@ -64,6 +64,10 @@ class InputFolder:
     def log(self, name: str) -> FileLog:
         return FileLog(self.spark, self.path(name))
 
+    def records(self, log_name: str) -> DataFrame:
+        """All rows of a log, laid out for parsing."""
+        return spread(self.log(log_name).read())
+
     def logs(self) -> dict[str, FileLog]:
         return {name: self.log(name) for name in LOG_NAMES}
 

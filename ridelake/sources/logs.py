@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators.ordered import total, with_folds
+from ridelake.session import task_count
 from ridelake.sources.offsets import EARLIEST, LATEST, WHOLE_LOG, OffsetRange, offset_spans
 from ridelake.storage.files import Location
 
@@ -18,6 +19,7 @@ LOG_SCHEMA = (
     "kafka_offset bigint, kafka_partition int, kafka_topic string, "
     "kafka_timestamp timestamp, kafka_key string, kafka_value string"
 )
+_MAX_TASKS_PER_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -89,6 +91,7 @@ class KafkaLog:
     topic: str
     partitions: int | None = None
     max_records_per_batch: int = 50_000
+    max_records_per_task: int = 1_000_000
 
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         """The records within ``offsets``."""
@@ -130,12 +133,29 @@ class KafkaLog:
         }
 
     def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            # Without these the connector reads each partition, however large, in a single task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(self.max_records_per_task),
+        }
 
 
 Log = FileLog | KafkaLog
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a plain log scan out to idle cores, if it has too few splits to use them.
+
+    Parsing costs several times more than moving the text. A large log is returned as it is.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, task_count(scan)
+    if not 0 < splits <= cores // 2:
+        return scan
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), "kafka_offset")
+
+
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """The connector's rows under the log's column names, with key and value as text."""
     return records.selectExpr(

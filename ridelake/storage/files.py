@@ -44,8 +44,16 @@ class Location:
 
     def folders(self) -> list[str]:
         """The names of the folders directly below this one."""
+        return sorted(folder.getName() for folder in self._folder_handles())
+
+    def folder_sizes(self) -> dict[str, int]:
+        """The bytes in each folder directly below this one."""
+        summary_of = self._system.getContentSummary
+        return {path.getName(): summary_of(path).getLength() for path in self._folder_handles()}
+
+    def _folder_handles(self) -> list:
         entries = self._system.listStatus(self._handle) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return [entry.getPath() for entry in entries if entry.isDirectory()]
 
     def read_text(self) -> str:
         with closing(self._system.open(self._handle)) as stream:

@@ -121,17 +121,21 @@ class Table:
         """Write ``rows`` in the layout of ``base`` to new folders, which no reader sees yet."""
         path = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
         target = self.location / path
-        rows = rows.select(*(f"`{name}`" for name in base.schema.names))
+        rows = rows.selectExpr(*(f"`{name}`" for name in base.schema.names))
         if base.partitioning is None:
             rows.write.parquet(target.path)
             return [Folder(path, None, target.size())]
-        name, expression = base.partitioning
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", F.col(f"`{name}`"))
+        name, expression, bounded = base.partitioning
+        rows, partition = rows.withColumn(name, F.expr(expression)), F.col(f"`{name}`")
+        if bounded:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
+        else:
+            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+            rows = rows.hint("rebalance", partition)
         rows.write.partitionBy(name).parquet(target.path)
         return [
-            Folder(f"{path}/{child}", child.partition("=")[2], (target / child).size())
-            for child in target.folders()
+            Folder(f"{path}/{child}", child.partition("=")[2], size)
+            for child, size in target.folder_sizes().items()
             if child.startswith(f"{name}=")
         ]
 

@@ -12,10 +12,14 @@ from ridelake.sources.offsets import Marks, Spans
 
 
 class Partitioning(NamedTuple):
-    """The SQL expression that sorts a table's rows into ``name=value`` folders."""
+    """The SQL expression that sorts a table's rows into ``name=value`` folders.
+
+    ``bounded`` says that a partition stays small whatever the traffic, so one task can write it.
+    """
 
     name: str
     expression: str
+    bounded: bool = False
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from ridelake.sources.logs import Log
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Progress
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow_log
 
 _FLEET_COLUMNS = """
     bucket string, city string,
@@ -25,7 +25,11 @@ def into_mirror(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ON
     """Merge a change log into its stored mirror as it arrives, adding columns on the way."""
     mirror = Mirror(lake, source)
     mirror.table.ensure()
-    return start(lake, source.mirror_name, parse_changes(log.stream()), mirror.merge, trigger)
+
+    def apply(records: DataFrame) -> None:
+        mirror.merge(parse_changes(records))
+
+    return follow_log(lake, source.mirror_name, log, apply, trigger)
 
 
 def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
@@ -36,8 +40,8 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
     """
     mirror, summary = Mirror(lake, DECODED_DRIVERS), _fleet_table(lake)
 
-    def apply(changes: DataFrame) -> None:
-        merged, base = mirror.merge(changes), summary.ensure()
+    def apply(records: DataFrame) -> None:
+        merged, base = mirror.merge(parse_changes(records)), summary.ensure()
         buckets = mirror.table.partitions_changed(base.progress.version, merged)
         if not buckets:
             return
@@ -54,7 +58,7 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
         unchanged = summary.read(base).where(~F.col("bucket").isin(buckets))
         summary.replace(base, unchanged.unionByName(recounted), progress=Progress(merged.number))
 
-    return start(lake, "fleet_by_city", parse_changes(log.stream()), apply, trigger)
+    return follow_log(lake, "fleet_by_city", log, apply, trigger)
 
 
 def fleet_summary(lake: Lake) -> DataFrame:

@@ -17,7 +17,7 @@ from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Partitioning
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow_log
 
 WINDOW_MS = 15 * 60 * 1_000
 SILENCE_MS = 300 * 1_000
@@ -53,8 +53,9 @@ def into_counts(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ON
         sums = (F.sum(name).alias(name) for name in EVENT_COUNTS)
         return parts.groupBy("window_start").agg(*sums, F.max("newest_ts_ms").alias("newest_ts_ms"))
 
-    def apply(events: DataFrame) -> None:
-        ledger.land(events)
+    def apply(records: DataFrame) -> None:
+        events = parse_envelopes(records).where(F.col("op").isin(*OPS) & F.isnotnull("ts_ms"))
+        ledger.land(events.select(*POSITION, "op", "ts_ms"))
         base = counts.ensure()
         if new := ledger.increment(base.progress):
             added = new.rows.groupBy(window_start.alias("window_start")).agg(
@@ -62,9 +63,7 @@ def into_counts(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ON
             )
             counts.merge(base, added, add_up, progress=new.progress)
 
-    events = parse_envelopes(log.stream()).where(F.col("op").isin(*OPS) & F.isnotnull("ts_ms"))
-    name = f"change_counts_{source.name}"
-    return start(lake, name, events.select(*POSITION, "op", "ts_ms"), apply, trigger)
+    return follow_log(lake, f"change_counts_{source.name}", log, apply, trigger)
 
 
 def signs_of_life_table(lake: Lake, source: SourceTable) -> Table:
@@ -90,15 +89,12 @@ def into_signs_of_life(
         ends = F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
         return signs.groupBy("slot").agg(*ends)
 
-    def apply(signs: DataFrame) -> None:
-        table.merge(table.ensure(), widest(signs), widest)
+    def apply(records: DataFrame) -> None:
+        ts_ms = F.col("ts_ms")
+        signs = parse_envelopes(records).select(utc.floor_div(ts_ms, SILENCE_MS), ts_ms, ts_ms)
+        table.merge(table.ensure(), widest(signs.toDF("slot", "first_ms", "last_ms").dropna()), widest)
 
-    ts_ms = F.col("ts_ms")
-    timed = parse_envelopes(log.stream()).where(ts_ms.isNotNull())
-    signs = timed.select(
-        utc.floor_div(ts_ms, SILENCE_MS).alias("slot"), ts_ms.alias("first_ms"), ts_ms.alias("last_ms")
-    )
-    return start(lake, f"signs_of_life_{source.name}", signs, apply, trigger)
+    return follow_log(lake, f"signs_of_life_{source.name}", log, apply, trigger)
 
 
 def silences(signs_of_life: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.sources.logs import Log, spread
 from ridelake.storage.lake import Lake
 
 DEFAULT_INTERVAL_SECONDS = 5
@@ -53,6 +54,13 @@ def start(
     return writer.start(checkpointLocation=lake.stream_checkpoint(name))
 
 
+def follow_log(
+    lake: Lake, name: str, log: Log, apply: Callable[[DataFrame], object], trigger: Trigger
+) -> StreamingQuery:
+    """Feed the rows of ``log`` to ``apply``, laid out for parsing."""
+    return start(lake, name, log.stream(), lambda records: apply(spread(records)), trigger)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all streams have ended. If one fails, stop the others and raise its error."""
     try:

@@ -9,15 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.sources.logs import Log
 from ridelake.storage.lake import Lake
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow_log, start
 from ridelake.trips import bronze, gold, silver
-from ridelake.trips.events import parse_events
 
 
 def into_bronze(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
     """Land the trip log in bronze, each record once even if it recurs in a later micro-batch."""
     bronze.bronze_table(lake).ensure()
-    return start(lake, "bronze_trips", log.stream(), partial(bronze.land, lake), trigger)
+    return follow_log(lake, "bronze_trips", log, partial(bronze.land, lake), trigger)
 
 
 def bronze_into_silver(lake: Lake, zones: DataFrame, trigger: Trigger = ONCE) -> StreamingQuery:
@@ -33,8 +32,8 @@ def into_gold(lake: Lake, log: Log, zones: DataFrame, trigger: Trigger = ONCE) -
     is merged into silver, and the days it touched are totalled again.
     """
 
-    def apply(events: DataFrame) -> None:
-        silver.merge(lake, events, zones)
+    def apply(records: DataFrame) -> None:
+        silver.merge(lake, records, zones)
         gold.refresh(lake)
 
-    return start(lake, "gold_trips", parse_events(log.stream()), apply, trigger)
+    return follow_log(lake, "gold_trips", log, apply, trigger)

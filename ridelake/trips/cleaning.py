@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +64,7 @@ def typed_records(log: DataFrame, *columns: str) -> DataFrame:
 
 def is_valid() -> Column:
     """True for typed rows that pass every check; false or null otherwise."""
-    return reduce(and_, map(F.expr, CHECKS.values()))
+    return F.expr(" AND ".join(CHECKS.values()))
 
 
 def failed_check() -> Column:
@@ -91,7 +89,7 @@ def winning_copies(trips: DataFrame) -> DataFrame:
 def clean_trips(typed: DataFrame) -> DataFrame:
     """The valid typed records, one per trip, with their silver columns and log position."""
     columns = [field.column for field in FIELDS if field.column in typed.columns]
-    return winning_copies(typed.where(is_valid()).select(*columns, *POSITION))
+    return winning_copies(typed.where(is_valid()).selectExpr(*columns, *POSITION))
 
 
 def trips_in_log(log: DataFrame, *columns: str) -> DataFrame:

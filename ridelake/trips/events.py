@@ -6,10 +6,9 @@ from collections.abc import Sequence
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.functions.json_text import parse_object
+from ridelake.functions.json_text import with_json_object
 
 
 class Kind(Enum):
@@ -65,22 +64,22 @@ def parse_events(records: DataFrame, fields: Sequence[TripField] = FIELDS) -> Da
     Names match with case. A field that is absent or holds the wrong type is null, and so are all
     fields of a value that is no complete JSON object.
     """
-    return _parse(records, F.col("kafka_value"), fields)
+    return _parse(records, "kafka_value", fields)
 
 
 def to_bronze(records: DataFrame) -> DataFrame:
     """Like ``parse_events``, and exact about NaN: it stays if bare, and is null if quoted."""
-    value = F.col("kafka_value")
     # Spark reads these quoted words as numbers, so the few values that hold one are edited first.
     names, words = "|".join(field.name for field in NUMERIC_FIELDS), "|".join(_NON_NUMBERS)
-    edited = F.regexp_replace(value, rf'("(?:{names})"\s*:\s*)"[+-]?(?:{words})"', "$1null")
-    affected = F.exists(F.lit([f'{word}"' for word in _NON_NUMBERS]), lambda w: value.contains(w))
-    return _parse(records, F.when(affected, edited).otherwise(value), FIELDS)
+    pattern = rf'("(?:{names})"\s*:\s*)"[+-]?(?:{words})"'
+    affected = " OR ".join(f"""contains(kafka_value, '{word}"')""" for word in _NON_NUMBERS)
+    text = f"if({affected}, regexp_replace(kafka_value, r'{pattern}', '$1null'), kafka_value)"
+    return _parse(records, text, FIELDS)
 
 
-def _parse(records: DataFrame, text: Column, fields: Sequence[TripField]) -> DataFrame:
+def _parse(records: DataFrame, text: str, fields: Sequence[TripField]) -> DataFrame:
     declared = ", ".join(f"{field.name} {field.kind.in_bronze}" for field in fields)
-    parsed = records.withColumn("event", parse_object(text, declared, allow_nan=True))
+    parsed = with_json_object(records, "event", text, f"struct<{declared}>", allow_nan=True)
     return parsed.selectExpr("event.*", "event IS NOT NULL AS is_json", *records.columns)
 
 

@@ -18,7 +18,8 @@ GOLD_COLUMNS = """
 
 
 def gold_table(lake: Lake) -> Table:
-    by_pickup_day = Partitioning("pickup_date", date_sql("pickup_hour"))
+    # A day has at most 24 rows per zone.
+    by_pickup_day = Partitioning("pickup_date", date_sql("pickup_hour"), bounded=True)
     return Table(lake.location("gold_trips"), GOLD_COLUMNS, by_pickup_day)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc
-from ridelake.functions.json_text import parse_entries
+from ridelake.functions.json_text import ENTRIES, with_json_object
 from ridelake.functions.values import ascii_lower, finite
 from ridelake.operators.keyed import union_all
 from ridelake.sources.offsets import POSITION
@@ -43,13 +43,13 @@ def profile_numbers(bronze: DataFrame) -> DataFrame:
 
 def field_drift(log: DataFrame) -> DataFrame:
     """Every top-level field that occurs in the log, and whether the declared schema keeps it."""
-    entries = parse_entries(F.col("kafka_value"), allow_nan=True).alias("entries")
-    records = log.select(*POSITION, "kafka_key", "kafka_timestamp", entries)
+    records = with_json_object(log, "entries", "kafka_value", ENTRIES, allow_nan=True).select(
+        *POSITION, "kafka_key", "kafka_timestamp", F.map_keys("entries").alias("fields")
+    )
     # A sender uses few sets of fields, so records are counted by set before it is split up.
     layouts = (
-        records.withColumn("entries", F.map_keys("entries"))
-        .distinct()
-        .groupBy("kafka_key", "entries")
+        records.distinct()
+        .groupBy("kafka_key", "fields")
         .agg(F.count("*").alias("records"), *_first_and_last_sent())
     )
     name, declared = F.col("field_name"), [field.name for field in FIELDS]
@@ -59,7 +59,7 @@ def field_drift(log: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     return (
-        layouts.withColumn("field_name", F.explode("entries"))
+        layouts.withColumn("field_name", F.explode("fields"))
         .groupBy(name, status.alias("status"))
         .agg(
             F.sum("records").alias("record_count"),

@@ -15,7 +15,7 @@ from ridelake.functions.utc import date_of
 from ridelake.session import checkpoint, scratch_path
 from ridelake.sources.inputs import TRIP_LOG, InputFolder
 from ridelake.sources.logs import FileLog
-from ridelake.sources.offsets import POSITION, distinct_records
+from ridelake.sources.offsets import POSITION, covered_by, distinct_records
 from ridelake.storage.lake import Lake
 from ridelake.trips import bronze, events, gold, publish, quality, reports, silver, supply
 from ridelake.trips.cleaning import (
@@ -31,7 +31,7 @@ from ridelake.trips.cleaning import (
 
 def derived_trips(inputs: InputFolder, *columns: str) -> DataFrame:
     """The log's trips with their key, the validated columns and ``columns``."""
-    return trips_in_log(inputs.log(TRIP_LOG).read(), *columns)
+    return trips_in_log(inputs.records(TRIP_LOG), *columns)
 
 
 def derived_gold(inputs: InputFolder) -> DataFrame:
@@ -41,19 +41,13 @@ def derived_gold(inputs: InputFolder) -> DataFrame:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return InputFolder(spark, folder).log(TRIP_LOG).read()
+    return InputFolder(spark, folder).records(TRIP_LOG)
 
 
 def _trip_file(inputs: InputFolder) -> DataFrame:
     return events.read_trip_file(inputs.spark, inputs.path("trip_records"))
 
 
-def _lake_with_bronze(inputs: InputFolder) -> Lake:
-    lake = Lake.scratch(inputs.spark)
-    bronze.land(lake, inputs.log(TRIP_LOG).read())
-    return lake
-
-
 def publish_events(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trip file to a new log, and read its events back with a few of their fields."""
     log = FileLog(spark, scratch_path(spark, "log"))
@@ -69,28 +63,28 @@ def publish_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Take the trip log through bronze into silver and return the stored trips."""
-    inputs = InputFolder(spark, folder)
-    lake = _lake_with_bronze(inputs)
+    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
+    bronze.land(lake, inputs.records(TRIP_LOG))
     silver.catch_up(lake, inputs.zones())
     return silver.silver_table(lake).read()
 
 
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Take the trip log through bronze and silver into gold and return the stored totals."""
-    inputs = InputFolder(spark, folder)
-    lake = _lake_with_bronze(inputs)
-    silver.catch_up(lake, inputs.zones())
+    """Merge the trip log into silver, build gold from it and return the stored totals."""
+    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
+    silver.merge(lake, inputs.records(TRIP_LOG), inputs.zones())
     gold.refresh(lake)
     return gold.gold_table(lake).read()
 
 
 def gold_refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold up to the offset marks, then catch up, marking the days that were rewritten."""
-    inputs = InputFolder(spark, folder)
-    lake, zones = _lake_with_bronze(inputs), inputs.zones()
-    silver.catch_up(lake, zones, up_to=inputs.marks()[TRIP_LOG])
+    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
+    records, zones = inputs.records(TRIP_LOG), inputs.zones()
+    is_old = covered_by(inputs.marks()[TRIP_LOG])
+    silver.merge(lake, records.where(is_old), zones)
     gold.refresh(lake)
-    silver.catch_up(lake, zones)
+    silver.merge(lake, records.where(~is_old), zones)
     refreshed = date_of("pickup_hour").cast("string").isin(gold.refresh(lake))
     return gold.gold_table(lake).read().withColumn("refreshed", refreshed)
 
@@ -99,7 +93,7 @@ def file_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver from the log, add the trips that only the file has, and tell each one's origin."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
     zones = inputs.zones()
-    silver.merge(lake, events.parse_events(_log(spark, folder)), zones)
+    silver.merge(lake, inputs.records(TRIP_LOG), zones)
     silver.backfill(lake, _trip_file(inputs), zones)
     origin = F.when(F.isnull("kafka_offset"), "file").otherwise("log").alias("origin")
     shown = ("trip_distance", "fare_amount", "total_amount", "pickup_zone", "dropoff_zone")

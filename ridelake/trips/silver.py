@@ -28,7 +28,7 @@ from ridelake.trips.cleaning import (
     winning_copies,
     with_zone_names,
 )
-from ridelake.trips.events import FIELDS
+from ridelake.trips.events import FIELDS, parse_events
 
 logger = logging.getLogger(__name__)
 
@@ -68,10 +68,10 @@ def catch_up(lake: Lake, zones: DataFrame, up_to: Marks | None = None) -> Versio
     return _merge(table, base, increment.rows, zones, progress=increment.progress)
 
 
-def merge(lake: Lake, events: DataFrame, zones: DataFrame) -> Version:
-    """Upsert parsed events that didn't come through bronze. The offsets stay."""
+def merge(lake: Lake, records: DataFrame, zones: DataFrame) -> Version:
+    """Upsert the trips in log rows that didn't come through bronze. The offsets stay."""
     table = silver_table(lake)
-    return _merge(table, upgrade(table), events, zones)
+    return _merge(table, upgrade(table), parse_events(records), zones)
 
 
 def to_silver(events: DataFrame, zones: DataFrame) -> DataFrame:
