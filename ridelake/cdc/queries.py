@@ -29,7 +29,6 @@ from ridelake.sources.offsets import POSITION, OffsetRange
 from ridelake.storage.lake import Lake
 
 DEFAULT_CUTOFF = datetime(2025, 3, 17, tzinfo=timezone.utc)
-AUDITED_DRIVER_COLUMNS = ("name", "license_number", "rating", "city", "active")
 
 
 def for_each_source(spark: SparkSession, job: Callable[[SourceTable], DataFrame]) -> DataFrame:
@@ -145,8 +144,8 @@ def partial_image_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_as_of(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Rebuild the customer mirror as it stood at an earlier moment."""
-    log = InputFolder(spark, folder).records(CUSTOMERS.log_name)
-    return replay.state_as_of(log, cutoff, CUSTOMERS, CUSTOMER_COLUMNS)
+    changes = _changes(spark, folder, CUSTOMERS)
+    return replay.state_as_of(changes, cutoff, CUSTOMERS, CUSTOMER_COLUMNS)
 
 
 def commit_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +217,7 @@ def out_of_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 def column_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Recover old and new value of every column that changed in the drivers table."""
     changes = _changes(spark, folder, DRIVERS)
-    return history.column_changes(changes, DECODED_DRIVERS, AUDITED_DRIVER_COLUMNS)
+    return history.column_changes(changes, DECODED_DRIVERS, history.AUDITED_DRIVER_COLUMNS)
 
 
 def customer_version_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.cdc.envelope import (
-    CHANGE_ORDER,
-    change_order,
-    latest_changes,
-    parse_changes,
-    with_image_columns,
-)
+from ridelake.cdc.envelope import CHANGE_ORDER, change_order, latest_changes, with_image_columns
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions import utc
 from ridelake.functions.json_text import object_entries
@@ -32,11 +26,11 @@ def final_state(
 
 
 def state_as_of(
-    log: DataFrame, cutoff: datetime, source: SourceTable, columns: Sequence[str] | None = None
+    changes: DataFrame, cutoff: datetime, source: SourceTable, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The mirror as it stood at ``cutoff``, from the records that had been sent by then."""
-    sent = log.where(F.col("kafka_timestamp") <= utc.instant(cutoff))
-    return final_state(parse_changes(sent), source, columns)
+    """The mirror as it stood at ``cutoff``, from the changes that had been sent by then."""
+    sent = changes.where(F.col("kafka_timestamp") <= utc.instant(cutoff))
+    return final_state(sent, source, columns)
 
 
 def live_ids(changes: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.cdc.bronze import bronze_table
@@ -139,8 +139,7 @@ def row_count_drift(
     )
 
 
-def require_no_drift(drift: list[Row]) -> None:
-    """Raise ``DriftDetected`` unless the total among the rows of ``row_count_drift`` is 0."""
-    (delta,) = (row.delta for row in drift if row.scope == "total")
-    if delta:
-        raise DriftDetected(delta)
+def require_no_drift(total_delta: int) -> None:
+    """The gate: raise ``DriftDetected`` unless mirror rows minus source rows is 0 in total."""
+    if total_delta:
+        raise DriftDetected(total_delta)

@@ -33,7 +33,7 @@ def forecast_week(gold: DataFrame, start: datetime) -> DataFrame:
     gold = checkpoint(
         gold.where(F.isnotnull("pickup_zone")).select("pickup_zone", "pickup_hour", "trip_count")
     )
-    begin = utc.instant(start)
+    begin = utc.hour_start(utc.instant(start))
     history = gold.where(F.col("pickup_hour") < begin)
     hours_seen, training = _training_hours(history, begin)
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.utc import seconds_between
+from ridelake.functions.utc import instant, seconds_between
 from ridelake.operators.quantiles import approximate_quantiles
+from ridelake.trips.cleaning import TRIP_KEY
 
 _PASSES = 3
 _MAX_TARIFFS = 32
@@ -102,6 +104,13 @@ def predict_fares(training: DataFrame, trips: DataFrame) -> DataFrame:
     return model.predict(trips)
 
 
+def score_later_trips(trips: DataFrame, split: datetime) -> DataFrame:
+    """True and predicted fare of the trips from ``split`` on, learnt from the trips before it."""
+    earlier = F.col("pickup_datetime") < instant(split)
+    scored = predict_fares(trips.where(earlier), trips.where(~earlier))
+    return scored.select(*TRIP_KEY, "fare_amount", "predicted_fare")
+
+
 def _seconds() -> Column:
     return seconds_between("pickup_datetime", "dropoff_datetime")
 

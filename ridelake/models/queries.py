@@ -5,14 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ridelake.functions.utc import instant
 from ridelake.models import anomalies, demand, fares, flow
 from ridelake.session import checkpoint
 from ridelake.sources.inputs import InputFolder
 from ridelake.sources.offsets import POSITION
-from ridelake.trips.cleaning import TRIP_KEY
 from ridelake.trips.queries import derived_gold, derived_trips
 
 # The models learn from the trips before this moment and are applied from then on.
@@ -22,9 +19,7 @@ DEFAULT_SPLIT = datetime(2025, 3, 24, tzinfo=timezone.utc)
 def fare_model(spark: SparkSession, folder: str, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Learn the tariffs from earlier trips and give later ones their expected fare."""
     trips = checkpoint(derived_trips(InputFolder(spark, folder), "ratecode_id").drop(*POSITION))
-    earlier = F.col("pickup_datetime") < instant(split)
-    scored = fares.predict_fares(trips.where(earlier), trips.where(~earlier))
-    return scored.select(*TRIP_KEY, "fare_amount", "predicted_fare")
+    return fares.score_later_trips(trips, split)
 
 
 def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from ridelake.cdc import bronze as cdc_bronze
 from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import SOURCE_TABLES, SourceTable
-from ridelake.health.measure import DriftDetected, record_run
+from ridelake.health.measure import DriftDetected, record_run, require_no_drift
 from ridelake.session import concurrently
 from ridelake.sources.inputs import TRIP_LOG
 from ridelake.sources.logs import Log
@@ -40,6 +40,10 @@ Phase = Mapping[str, Callable[[], object]]
 """Named stages that run side by side. They share nothing but the lake's stored tables."""
 
 
+class RunFailed(RuntimeError):
+    """A stage of the run failed for good."""
+
+
 @dataclass(frozen=True)
 class Retries:
     """How often a failed stage is tried again, and after how many seconds."""
@@ -61,10 +65,11 @@ class RunReport:
         return not self.failed
 
     def raise_on_failure(self, *tolerated: type[Exception]) -> None:
-        """Raise the first stage's error that is of none of the ``tolerated`` kinds."""
-        for error in self.failed.values():
+        """Raise ``RunFailed`` if a stage failed with none of the ``tolerated`` errors."""
+        for name, error in self.failed.items():
             if not isinstance(error, tolerated):
-                raise error
+                skipped = ", ".join(self.skipped) or "none"
+                raise RunFailed(f"Stage {name}: {error} Stages skipped: {skipped}.") from error
 
 
 def run_lake(
@@ -81,8 +86,7 @@ def run_lake(
     """
 
     def validate() -> None:
-        if delta := record_run(lake, extracts, run_time).first().silver_pg_delta:
-            raise DriftDetected(delta)
+        require_no_drift(record_run(lake, extracts, run_time).first().silver_pg_delta)
 
     return run_phases(lake, [*loading_phases(lake, logs, zones), {"validate": validate}], retries)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,16 @@ def read_zones(
     return F.broadcast(zones) if Location(spark, path).size() <= broadcast_bytes else zones
 
 
-def read_extract(spark: SparkSession, location: str, table: str) -> DataFrame:
-    """A live source table: from its database if ``location`` is a JDBC URL, else from Parquet."""
+def read_extracts(
+    spark: SparkSession, location: str, tables: Iterable[str] = EXTRACT_SCHEMAS
+) -> dict[str, DataFrame]:
+    """The live source tables, from a JDBC URL or a Parquet path with ``{table}`` in it."""
     if location.startswith("jdbc:"):
-        return spark.read.jdbc(location, table, properties={"fetchsize": "10000"})
-    return spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(location)
+        return {table: spark.read.option("fetchsize", 10_000).jdbc(location, table) for table in tables}
+    return {
+        table: spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(location.replace("{table}", table))
+        for table in tables
+    }
 
 
 @dataclass(frozen=True)
@@ -75,10 +81,10 @@ class InputFolder:
         return read_zones(self.spark, self.path("zone_lookup"))
 
     def extract(self, table: str) -> DataFrame:
-        return read_extract(self.spark, self.path(f"source_{table}"), table)
+        return self.extracts([table])[table]
 
-    def extracts(self) -> dict[str, DataFrame]:
-        return {table: self.extract(table) for table in EXTRACT_SCHEMAS}
+    def extracts(self, tables: Iterable[str] = EXTRACT_SCHEMAS) -> dict[str, DataFrame]:
+        return read_extracts(self.spark, self.path("source_{table}"), tables)
 
     def offset_marks(self) -> DataFrame:
         """How far the silver jobs had read, one row per log and partition."""

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Two engines may space and escape these differently; what counts is the value they parse to.
 JSON_COLUMNS = ("before_json", "after_json")
@@ -23,6 +25,16 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def frame(spark: SparkSession, **columns) -> DataFrame:
+    return spark.createDataFrame(pa.table(columns))
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
