@@ -19,7 +19,8 @@ def disagreements(mirrored: DataFrame, extract: DataFrame) -> DataFrame:
     """The ids on which the two differ in any column of ``extract``, with ``status`` and columns."""
     columns = sorted(set(extract.columns) - {"id"})
     instants = {c: EPOCH_MICROS.decode(F.col(c)) for c in _times_kept_as_text(mirrored, extract)}
-    differing = differences(mirrored.withColumns(instants), extract, "id", columns)
+    comparable = _typed_like(mirrored.withColumns(instants), extract)
+    differing = differences(comparable, extract, "id", columns)
     kind = F.col("change_type")
     status = (
         F.when(kind == "insert", "missing_in_silver")
@@ -50,14 +51,17 @@ def resync(mirror: Mirror, extract: DataFrame) -> DataFrame:
 def _repairs(mirror: Mirror, extract: DataFrame) -> DataFrame:
     columns = [column for column in extract.columns if column != "id"]
     mirrored = mirror.rows(columns)
-    wanted = extract.withColumns(
-        {column: F.unix_micros(column) for column in _times_kept_as_text(mirrored, extract)}
-    ).select(*(F.col(field.name).cast(field.dataType) for field in mirrored.schema))
+    micros = {column: F.unix_micros(column) for column in _times_kept_as_text(mirrored, extract)}
+    wanted = _typed_like(extract.withColumns(micros), mirrored)
     kind = F.col("change_type")
     op = F.when(kind == "insert", "c").when(kind == "delete", "d").otherwise("u")
     return differences(mirrored, wanted, "id", columns).select("id", op.alias("op"), "new.*")
 
 
+def _typed_like(rows: DataFrame, other: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in other.schema))
+
+
 def _times_kept_as_text(mirrored: DataFrame, extract: DataFrame) -> list[str]:
     """The source's timestamp columns that the mirror holds as digits of epoch microseconds."""
     as_text = {name for name, kind in mirrored.dtypes if kind == "string"}

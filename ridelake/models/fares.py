@@ -119,17 +119,18 @@ def _refit(model: FareModel, trips: DataFrame, tolerance: float) -> FareModel:
     weight = 1 / (1 + ((F.col("fare_amount") - model.fare()) / tolerance) ** 2)
     terms = [f"terms[{i}]" for i in range(len(model.standard))]
     sums = [F.expr(f"sum(weight * {a} * {b})") for a in terms for b in (*terms, "fare_amount")]
+    # Every trip counts towards its own code and, under no code, towards the standard tariff. It is
+    # weighed against each on its own, so that flat fares are outliers to the standard tariff.
+    both_codes = F.explode(F.array_distinct(F.array(F.lit(None), "ratecode_id")))
     codes = (
-        trips.withColumn("weight", weight)
-        .rollup("ratecode_id")
-        .agg(F.grouping_id().alias("pooled"), F.count("*").alias("trips"), F.array(*sums).alias("sums"))
+        trips.withColumn("ratecode_id", both_codes)
+        .withColumn("weight", weight)
+        .groupBy("ratecode_id")
+        .agg(F.count("*").alias("trips"), F.array(*sums).alias("sums"))
     )
-    by_use = codes.orderBy(F.desc("pooled"), F.desc("trips"), "ratecode_id")
-    pooled, *common = by_use.take(1 + _MAX_TARIFFS)
+    pooled, *common = codes.orderBy(F.desc("trips"), "ratecode_id").take(1 + _MAX_TARIFFS)
     tariffs = {
-        row.ratecode_id: _solve(row.sums)
-        for row in common
-        if row.ratecode_id is not None and row.trips >= _MIN_TRIPS_PER_TARIFF
+        row.ratecode_id: _solve(row.sums) for row in common if row.trips >= _MIN_TRIPS_PER_TARIFF
     }
     return replace(model, standard=_solve(pooled.sums), by_rate_code=tariffs)
 
