@@ -8,9 +8,10 @@ from pyspark.sql.types import StructType
 
 from ridelake.cdc.envelope import drop_tombstones, parse_envelopes, reject_reason
 from ridelake.cdc.source_tables import SourceTable
+from ridelake.functions.json_text import computed_once
 from ridelake.operators.keyed import best_per_key
 from ridelake.session import checkpoint
-from ridelake.sources.logs import Log, spread
+from ridelake.sources.logs import Log
 from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable, joint_spans
@@ -37,13 +38,13 @@ def to_bronze(records: DataFrame) -> DataFrame:
 def land(lake: Lake, source: SourceTable, records: DataFrame) -> LogTable:
     """Append the log rows that bronze lacks. Unreadable values stay, tombstones don't."""
     table = bronze_table(lake, source)
-    table.land(drop_tombstones(records), to_bronze)
+    table.land(drop_tombstones(records), parse=to_bronze)
     return table
 
 
 def ingest(lake: Lake, source: SourceTable, log: Log, offsets: OffsetRange = WHOLE_LOG) -> LogTable:
     """Land a range of the log. Ranges may overlap and come in any order."""
-    return land(lake, source, spread(log.read(offsets)))
+    return land(lake, source, log.read(offsets))
 
 
 def offsets_to_resume(lake: Lake, source: SourceTable) -> OffsetRange:
@@ -54,12 +55,17 @@ def offsets_to_resume(lake: Lake, source: SourceTable) -> OffsetRange:
 
 def quarantine(lake: Lake, source: SourceTable, records: DataFrame) -> LogTable:
     """Store the records that no merge can apply, each once, with the reason and the raw value."""
-    judged = parse_envelopes(records).withColumn("reason", reject_reason())
     table = LogTable(lake.location(f"rejects_{source.name}"), REJECT_COLUMNS)
-    table.land(judged.where(F.isnotnull("reason")).select(*POSITION, "reason", "kafka_value"))
+    table.land(records, select=rejects)
     return table
 
 
+def rejects(records: DataFrame) -> DataFrame:
+    """The log rows that have a value but are no change, with the ``reason``."""
+    judged = parse_envelopes(records).withColumn("reason", computed_once(reject_reason()))
+    return judged.where(F.isnotnull("reason")).select(*POSITION, "reason", "kafka_value")
+
+
 def copy_without_repeats(inflated: DataFrame, target: LogTable) -> DataFrame:
     """Copy a bronze table that holds records many times into the empty table ``target``.
 

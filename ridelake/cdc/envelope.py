@@ -7,6 +7,7 @@ has a known operation and an integer id. Anything else is a *reject*.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,8 @@ OPS = ("c", "u", "d", "r")
 # Ascending with nulls first, this is the order in which the changes of one id happened.
 CHANGE_ORDER = ["ts_ms", "source_lsn", "kafka_offset", "kafka_partition"]
 
-_ENVELOPE = """struct<
-    payload struct<
-        op string, ts_ms string, before string, after string,
-        source struct<lsn string, ts_ms string>
-    >
+_ENVELOPE = """payload struct<
+    op string, ts_ms string, before string, after string, source struct<lsn string, ts_ms string>
 >"""
 _LEADING_ID = r'\A\{"id":(-?[0-9]+)[,}]'
 
@@ -41,18 +39,22 @@ def parse_envelopes(log: DataFrame) -> DataFrame:
     The two row images stay JSON, so that new columns in the source change nothing here.
     """
     parsed = with_json_object(drop_tombstones(log), "envelope", "kafka_value", _ENVELOPE)
-    return parsed.withColumns(
-        {
-            "op": F.col("envelope.payload.op"),
-            "ts_ms": int64(F.col("envelope.payload.ts_ms")),
-            "source_lsn": int64(F.col("envelope.payload.source.lsn")),
-            "source_ts_ms": int64(F.col("envelope.payload.source.ts_ms")),
-            "before_json": F.col("envelope.payload.before"),
-            "after_json": F.col("envelope.payload.after"),
-        }
-    )
+    return parsed.withColumns(_envelope_columns())
+
+
+@cache
+def _envelope_columns() -> dict[str, Column]:
+    return {
+        "op": F.col("envelope.payload.op"),
+        "ts_ms": int64(F.col("envelope.payload.ts_ms")),
+        "source_lsn": int64(F.col("envelope.payload.source.lsn")),
+        "source_ts_ms": int64(F.col("envelope.payload.source.ts_ms")),
+        "before_json": F.col("envelope.payload.before"),
+        "after_json": F.col("envelope.payload.after"),
+    }
 
 
+@cache
 def record_id() -> Column:
     """The id in the after image, or else in the before image, which is where a delete has it."""
     return F.coalesce(_image_id(F.col("after_json")), _image_id(F.col("before_json")))
@@ -65,11 +67,13 @@ def _image_id(image: Column) -> Column:
     return F.when(image.rlike(_LEADING_ID), leading).otherwise(anywhere)
 
 
+@cache
 def change_id() -> Column:
     """The record's id if it is a change, else null."""
     return F.when(F.col("op").isin(*OPS), record_id())
 
 
+@cache
 def change_order() -> Column:
     """A value that is greater for the later of two changes."""
     return F.struct(*CHANGE_ORDER)
@@ -113,7 +117,7 @@ def reject_reason() -> Column:
 def tombstone_ids(log: DataFrame) -> DataFrame:
     """The tombstones whose key names an id, with that ``id``."""
     tombstones = log.where(F.isnull("kafka_value"))
-    keyed = with_json_object(tombstones, "key", "kafka_key", "struct<payload struct<id string>>")
+    keyed = with_json_object(tombstones, "key", "kafka_key", "payload struct<id string>")
     return keyed.withColumn("id", int64(F.col("key.payload.id"))).where(F.isnotnull("id"))
 
 

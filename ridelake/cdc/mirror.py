@@ -108,7 +108,7 @@ class Mirror:
             _last_change(last.getField, F.zeroifnull(last["repairs"]) + 1, F.col("new.op")),
             F.when(alive, other_keys).alias(_OTHER_KEYS),
         )
-        return self.table.merge(base, rows, _latest_rows)
+        return self.table.merge(base, rows, ["id"], _latest_rows)
 
     def _merge(self, base: Version, changes: DataFrame, **saved: Any) -> Version:
         image = F.when(F.col("op") != "d", object_entries("after_json")).alias("image")
@@ -123,7 +123,7 @@ class Mirror:
             _LAST_CHANGE,
             F.map_filter("image", lambda key, _: ~key.isin("id", *columns)).alias(_OTHER_KEYS),
         )
-        return self.table.merge(base, rows, _latest_rows, **saved)
+        return self.table.merge(base, rows, ["id"], _latest_rows, **saved)
 
     def _with_columns_for(self, base: Version, images: DataFrame) -> Version:
         """``base`` with a column for each new key, to be published together with the rows."""
@@ -174,8 +174,8 @@ def _last_change(field, repairs: Column, op: Column) -> Column:
     return F.struct(*order, repairs.alias("repairs"), op.alias("op")).alias(_LAST_CHANGE)
 
 
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    return best_per_key(rows, ["id"], F.col(_LAST_CHANGE))
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return best_per_key(rows, keys, F.col(_LAST_CHANGE))
 
 
 def _id_buckets(count: int) -> Partitioning:

@@ -17,7 +17,7 @@ from ridelake.plans import inventory, maintenance
 from ridelake.plans.full_run import Retries, run_lake
 from ridelake.plans.reports import REPORTS, StoredLake
 from ridelake.sources.inputs import LOG_NAMES, read_extracts, read_zones
-from ridelake.sources.logs import open_log, spread
+from ridelake.sources.logs import open_log
 from ridelake.sources.offsets import OffsetRange
 from ridelake.storage.lake import Lake
 from ridelake.streaming import mirrors, monitors, trips
@@ -60,7 +60,7 @@ def cdc_silver(spark: SparkSession, args: Namespace) -> None:
 
 def cdc_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the records of a change log that no merge can apply."""
-    records = spread(open_log(spark, args.log).read())
+    records = open_log(spark, args.log).read()
     change_bronze.quarantine(Lake(spark, args.lake), SOURCE_TABLES[args.table], records)
 
 
@@ -109,7 +109,7 @@ def trip_gold(spark: SparkSession, args: Namespace) -> None:
 
 def trip_quarantine(spark: SparkSession, args: Namespace) -> None:
     """Store the trip events that fail validation."""
-    event_bronze.quarantine(Lake(spark, args.lake), spread(open_log(spark, args.log).read()))
+    event_bronze.quarantine(Lake(spark, args.lake), open_log(spark, args.log).read())
 
 
 def trip_backfill(spark: SparkSession, args: Namespace) -> None:

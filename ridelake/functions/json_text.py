@@ -1,8 +1,8 @@
 """Strict JSON parsing: a text counts only if all of it is exactly one object.
 
 ``from_json`` alone is too forgiving for a log. It ignores whatever follows the first object, and
-it gives the same answer for ``{}`` as for junk. Parsing the text as the only item of a list inside
-an outer object brings both to light.
+it gives the same answer for ``{}`` as for junk. So a seal is put at the end of the text, which the
+parser reaches only if nothing was left over.
 """
 
 from __future__ import annotations
@@ -13,34 +13,37 @@ from pyspark.sql import functions as F
 # An object's top-level keys with their values as text; nested values stay JSON.
 ENTRIES = "map<string, string>"
 
+_SEAL, _DAMAGE = "<seal>", "<damage>"
+
 
 def with_json_object(
-    rows: DataFrame, name: str, text: str, object_type: str, *, allow_nan: bool = False
+    rows: DataFrame, name: str, text: str, fields: str, *, allow_nan: bool = False
 ) -> DataFrame:
-    """Add the column ``name``: the object in ``text`` (a column or SQL expression), else null.
+    """Add the struct ``name``: the object in the column ``text``, or null if it holds none.
 
-    ``object_type`` is a struct or ``ENTRIES``. A field of the wrong type is null and leaves the
-    others intact.
+    The struct has ``fields`` (DDL) and two more for the parser's use. A field of the wrong type is
+    null and leaves the others intact.
     """
+    schema = f"{fields}, `{_SEAL}` boolean, `{_DAMAGE}` string"
+    # Cutting bytes takes constant time, where cutting characters would walk the whole text.
+    unclosed = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+    sealed = f"""if(endswith({text}, '}}'), concat({unclosed}, ',"{_SEAL}":true}}'), NULL)"""
+    # Nearly every text is settled by one reading. The rest may be sound but for a mistyped field
+    # or trailing space, which a reading that asks for no fields tells from broken syntax.
+    no_fields = _read_as_item(text, "struct<>", allow_nan)
+    checked = f"""CASE
+        WHEN _first.`{_SEAL}` AND _first.`{_DAMAGE}` IS NULL THEN _first
+        WHEN to_json({no_fields}) = '{{"items":[{{}}],"{_SEAL}":true}}'
+        THEN {_read(text, schema, allow_nan)}
+    END"""
+    return _with_checked(rows, name, _read(sealed, schema, allow_nan), checked)
 
-    def parsed(item_type: str) -> str:
-        return f"""from_json(
-            concat('{{"items":[', {text}, '],"closed":true}}'),
-            'items array<{item_type}>, closed boolean, damage string',
-            map('columnNameOfCorruptRecord', 'damage',
-                'allowSingleQuotes', 'false',
-                'allowNonNumericNumbers', '{str(allow_nan).lower()}')
-        )"""
-
-    def intact(box: str) -> str:
-        return f"({box}.damage IS NULL AND {box}.closed AND size({box}.items) = 1)"
 
-    # A mistyped field is reported like broken syntax. Only for those rare texts, a second reading
-    # that asks for no fields tells the two apart.
-    complete = f"{intact(name)} OR exists(array({parsed('struct<>')}), box -> {intact('box')})"
-    boxed = rows.withColumn(name, computed_once(F.expr(parsed(object_type))))
-    unboxed = F.expr(f"CASE WHEN {complete} THEN get({name}.items, 0) END")
-    return boxed.withColumn(name, computed_once(unboxed))
+def with_json_keys(rows: DataFrame, name: str, text: str, *, allow_nan: bool = False) -> DataFrame:
+    """Add the array ``name``: the top-level keys of the object in the column ``text``, if any."""
+    intact = f"_first.`{_SEAL}` AND _first.`{_DAMAGE}` IS NULL AND size(_first.items) = 1"
+    keys = f"if({intact}, map_keys(get(_first.items, 0)), NULL)"
+    return _with_checked(rows, name, _read_as_item(text, ENTRIES, allow_nan), keys)
 
 
 def computed_once(value: Column) -> Column:
@@ -55,3 +58,25 @@ def computed_once(value: Column) -> Column:
 def object_entries(text: Column | str) -> Column:
     """The ``ENTRIES`` of an object that is known to be well formed."""
     return F.from_json(text, ENTRIES)
+
+
+def _read(text: str, schema: str, allow_nan: bool) -> str:
+    return f"""from_json({text}, '{schema}', map(
+        'columnNameOfCorruptRecord', '{_DAMAGE}',
+        'allowSingleQuotes', 'false',
+        'allowNonNumericNumbers', '{str(allow_nan).lower()}'
+    ))"""
+
+
+def _read_as_item(text: str, item_type: str, allow_nan: bool) -> str:
+    """SQL that reads ``text`` as the content of a list ``items``, with the seal after the list."""
+    listed = f"""concat('{{"items":[', {text}, '],"{_SEAL}":true}}')"""
+    schema = f"items array<{item_type}>, `{_SEAL}` boolean, `{_DAMAGE}` string"
+    return _read(listed, schema, allow_nan)
+
+
+def _with_checked(rows: DataFrame, name: str, first: str, checked: str) -> DataFrame:
+    """Add ``checked``, which may use the value of ``first`` as ``_first``. Both are computed once."""
+    return rows.selectExpr("*", f"explode(array({first})) AS _first").selectExpr(
+        "* EXCEPT (_first)", f"explode(array({checked})) AS {name}"
+    )

@@ -81,8 +81,9 @@ def _within_calendar(ticks: Column, per_second: int) -> Column:
 
 
 def from_whole_second_text(text: Column) -> Column:
-    """A time written exactly like 2025-03-07T18:04:59; other forms and impossible dates are null."""
-    return F.when(text.rlike(_WHOLE_SECOND_TEXT), F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    """A time written exactly like 2025-03-07T18:04:59; null if written otherwise or impossible."""
+    wall_clock = F.when(text.rlike(_WHOLE_SECOND_TEXT), text).try_cast("timestamp_ntz")
+    return F.timestamp_seconds(F.to_unix_timestamp(wall_clock))
 
 
 def to_iso_text(timestamp: Column) -> Column:

@@ -16,8 +16,7 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], rank: Column, *more: Colu
     per task across the network however many rows it has. The rows are sorted on the way, which is
     fastest with the most varied key column first.
     """
-    others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
-    winner = F.max_by(F.expr(f"struct({others})"), rank).alias("_winner")
+    winner = F.max_by(F.expr(f"struct(* EXCEPT ({', '.join(keys)}))"), rank).alias("_winner")
     best = rows.groupBy(*keys).agg(winner, *more)
     return best.selectExpr(*keys, "_winner.*", *best.columns[len(keys) + 1 :])
 

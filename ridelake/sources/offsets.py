@@ -45,14 +45,6 @@ class OffsetRange:
         """The records that the marks don't cover yet."""
         return cls(start={partition: offset + 1 for partition, offset in marks.items()})
 
-    @classmethod
-    def around(cls, spans: Spans) -> OffsetRange:
-        """The range that narrows the partitions of ``spans`` to them."""
-        return cls(
-            start={partition: first for partition, (first, _) in spans.items()},
-            end={partition: last + 1 for partition, (_, last) in spans.items()},
-        )
-
     def contains(self) -> Column:
         """True for the rows inside the range."""
         clauses = [
@@ -87,6 +79,15 @@ def covered_by(marks: Marks) -> Column:
     return ~OffsetRange.above(marks).contains()
 
 
+def within(spans: Spans) -> Column:
+    """True for the rows in their partition's span; false in partitions that have none."""
+    clauses = [
+        f"(kafka_partition = {partition:d} AND kafka_offset BETWEEN {first:d} AND {last:d})"
+        for partition, (first, last) in spans.items()
+    ]
+    return F.expr(" OR ".join(clauses) or "false")
+
+
 def distinct_records(rows: DataFrame) -> DataFrame:
     """One row per partition and offset. Rows that share both are copies of each other."""
     return rows.dropDuplicates(["kafka_offset", "kafka_partition"])

@@ -9,19 +9,26 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.sources.logs import spread
 from ridelake.sources.offsets import (
     POSITION,
     Marks,
-    OffsetRange,
     Spans,
     covered_by,
     distinct_records,
     offset_spans,
+    within,
 )
 from ridelake.storage.files import Location
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Folder, Progress, Version
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class Increment(NamedTuple):
     """Rows that a job hasn't processed, and the progress to save together with its result."""
@@ -44,25 +51,21 @@ class LogTable(Table):
         """The current rows without the two columns about their landing."""
         return self.read().drop("ingested_at", "landed_in")
 
-    def land(
-        self, records: DataFrame, parse: Callable[[DataFrame], DataFrame] | None = None
-    ) -> Version:
-        """Append the records that aren't stored yet, in whatever order they arrive.
+    def land(self, log: DataFrame, select: Step = _unchanged, parse: Step = _unchanged) -> Version:
+        """Append the records of a log scan that aren't stored yet, in whatever order they arrive.
 
-        ``parse`` gives them the table's columns, and sees only new records. Without any, no
-        version is added.
+        Two steps give them the table's columns. ``select`` runs before the shuffle that removes
+        copies, and suits work that drops rows or columns. ``parse`` runs after it, and suits work
+        that adds columns. Without a new record, no version is added.
         """
-        base = self.ensure()
-        fresh = distinct_records(records)
+        base, spans = self.ensure(), {}
         if base.folders:
-            # Comparing positions alone first spares shuffling the values of a log that is re-read.
-            spans = offset_spans(self._not_stored(base, fresh, offset_spans(records)))
+            spans = self._spans_of_new_records(base, log)
             if not spans:
                 return base
-            in_spans = F.col("kafka_partition").isin(*spans) & OffsetRange.around(spans).contains()
-            fresh = self._not_stored(base, fresh.where(in_spans), spans)
-        rows = parse(fresh) if parse else fresh
-        return self.append_records(base, rows.withColumn("ingested_at", F.current_timestamp()))
+            log = log.where(within(spans))
+        fresh = self._not_stored(base, distinct_records(select(spread(log))), spans)
+        return self.append_records(base, parse(fresh).withColumn("ingested_at", F.now()))
 
     def append_records(self, base: Version, rows: DataFrame) -> Version:
         """Append rows that have their ``ingested_at``, without looking for copies."""
@@ -102,11 +105,18 @@ class LogTable(Table):
             rows = rows.where(covered_by(advanced))
         return Increment(rows, Progress(current.number, advanced))
 
+    def _spans_of_new_records(self, base: Version, log: DataFrame) -> Spans:
+        """Found from positions alone, so that the values of a log that is re-read aren't moved."""
+        spans = offset_spans(log)
+        if not _overlapping(base.folders, spans):
+            return spans
+        return offset_spans(self._not_stored(base, log.select(*POSITION).distinct(), spans))
+
     def _not_stored(self, base: Version, records: DataFrame, spans: Spans) -> DataFrame:
-        folders = [folder for folder in base.folders if _overlap(folder.spans, spans)]
+        folders = _overlapping(base.folders, spans)
         if not folders:
             return records
-        stored = self.scan(base.schema, folders).where(OffsetRange.around(spans).contains())
+        stored = self.scan(base.schema, folders).where(within(spans))
         return records.join(stored.select(*POSITION), POSITION, "left_anti")
 
 
@@ -120,7 +130,13 @@ def joint_spans(folders: Iterable[Folder]) -> Spans:
     return joint
 
 
-def _overlap(left: Spans, right: Spans) -> bool:
-    return any(
-        left[p][0] <= right[p][1] and right[p][0] <= left[p][1] for p in left.keys() & right.keys()
-    )
+def _overlapping(folders: Iterable[Folder], spans: Spans) -> list[Folder]:
+    return [
+        folder
+        for folder in folders
+        if any(
+            first <= spans[partition][1] and spans[partition][0] <= last
+            for partition, (first, last) in folder.spans.items()
+            if partition in spans
+        )
+    ]

@@ -22,6 +22,9 @@ from pyspark.sql.types import StructField, StructType
 from ridelake.storage.files import Journal, Location
 from ridelake.storage.versions import Folder, Partitioning, Version
 
+Resolve = Callable[[DataFrame, Sequence[str]], DataFrame]
+"""Reduces stored and new rows together to one row per value of the given columns."""
+
 
 class Table:
     """The table in ``location``. ``columns`` (DDL) and ``partitioning`` apply when it is created.
@@ -119,25 +122,15 @@ class Table:
 
     def stage(self, base: Version, rows: DataFrame) -> list[Folder]:
         """Write ``rows`` in the layout of ``base`` to new folders, which no reader sees yet."""
-        path = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
-        target = self.location / path
-        rows = rows.selectExpr(*(f"`{name}`" for name in base.schema.names))
+        rows = rows.selectExpr(*_stored_columns(base))
         if base.partitioning is None:
-            rows.write.parquet(target.path)
-            return [Folder(path, None, target.size())]
-        name, expression, bounded = base.partitioning
-        rows, partition = rows.withColumn(name, F.expr(expression)), F.col(f"`{name}`")
-        if bounded:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, partition)
-        else:
-            # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-            rows = rows.hint("rebalance", partition)
-        rows.write.partitionBy(name).parquet(target.path)
-        return [
-            Folder(f"{path}/{child}", child.partition("=")[2], size)
-            for child, size in target.folder_sizes().items()
-            if child.startswith(f"{name}=")
-        ]
+            return self._write(base, rows)
+        partition = F.col(f"`{base.partitioning.name}`")
+        if base.partitioning.bounded:
+            cores = self.spark.sparkContext.defaultParallelism
+            return self._write(base, rows.repartition(cores, partition))
+        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
+        return self._write(base, rows.hint("rebalance", partition))
 
     def commit(self, base: Version, operation: str, **changes: Any) -> Version:
         """Publish the version after ``base``."""
@@ -164,20 +157,20 @@ class Table:
         return self._swap(base, stored, staged, changes)
 
     def merge(
-        self,
-        base: Version,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        **changes: Any,
+        self, base: Version, rows: DataFrame, keys: Sequence[str], resolve: Resolve, **changes: Any
     ) -> Version:
         """Upsert ``rows``, which hold each key once, rewriting only the partitions they fall in.
 
-        ``resolve`` reduces stored and new rows together to one row per key. All rows of a key
-        must belong to the same partition.
+        All rows of a key must belong to the same partition.
         """
         staged, contested, stored = self._stage_against(base, rows)
         if stored:
-            staged += self.stage(base, resolve(self.scan(base.schema, stored + contested)))
+            # A key has at most two rows here, so one shuffle serves both the merge and the write.
+            # Ranges give even tasks however large one partition is, and files that don't overlap.
+            partition = [f"`{base.partitioning.name}`"] if base.partitioning else []
+            both = self.scan(base.schema, stored + contested).selectExpr(*_stored_columns(base))
+            merged = resolve(both.repartitionByRange(*partition, *keys), [*keys, *partition])
+            staged += self._write(base, merged)
         return self._swap(base, stored, staged, changes)
 
     def insert_missing(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> Version:
@@ -204,6 +197,20 @@ class Table:
         )
         return self.commit(restored, "rollback")
 
+    def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
+        path = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
+        target = self.location / path
+        if base.partitioning is None:
+            rows.write.parquet(target.path)
+            return [Folder(path, None, target.size())]
+        rows.write.partitionBy(base.partitioning.name).parquet(target.path)
+        prefix = f"{base.partitioning.name}="
+        return [
+            Folder(f"{path}/{child}", child.removeprefix(prefix), size)
+            for child, size in target.folder_sizes().items()
+            if child.startswith(prefix)
+        ]
+
     def _stage_against(
         self, base: Version, rows: DataFrame
     ) -> tuple[list[Folder], list[Folder], list[Folder]]:
@@ -225,3 +232,11 @@ class Table:
         kept = [folder for folder in base.folders if folder not in dropped]
         operation = "overwrite" if dropped else "append"
         return self.commit(base, operation, folders=(*kept, *new), **changes)
+
+
+def _stored_columns(version: Version) -> list[str]:
+    """SQL for the columns of a version, and for the value that names a row's partition folder."""
+    columns = [f"`{name}`" for name in version.schema.names]
+    if version.partitioning is None:
+        return columns
+    return [*columns, f"{version.partitioning.expression} AS `{version.partitioning.name}`"]

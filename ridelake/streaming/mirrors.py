@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.cdc.envelope import parse_changes
 from ridelake.cdc.mirror import Mirror, live_rows
 from ridelake.cdc.source_tables import DECODED_DRIVERS, SourceTable
-from ridelake.sources.logs import Log
+from ridelake.sources.logs import Log, spread
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Progress
-from ridelake.streaming.runner import ONCE, Trigger, follow_log
+from ridelake.streaming.runner import ONCE, Trigger, start
 
 _FLEET_COLUMNS = """
     bucket string, city string,
@@ -27,9 +27,9 @@ def into_mirror(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ON
     mirror.table.ensure()
 
     def apply(records: DataFrame) -> None:
-        mirror.merge(parse_changes(records))
+        mirror.merge(parse_changes(spread(records)))
 
-    return follow_log(lake, source.mirror_name, log, apply, trigger)
+    return start(lake, source.mirror_name, log.stream(), apply, trigger)
 
 
 def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
@@ -41,7 +41,7 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
     mirror, summary = Mirror(lake, DECODED_DRIVERS), _fleet_table(lake)
 
     def apply(records: DataFrame) -> None:
-        merged, base = mirror.merge(parse_changes(records)), summary.ensure()
+        merged, base = mirror.merge(parse_changes(spread(records))), summary.ensure()
         buckets = mirror.table.partitions_changed(base.progress.version, merged)
         if not buckets:
             return
@@ -58,7 +58,7 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
         unchanged = summary.read(base).where(~F.col("bucket").isin(buckets))
         summary.replace(base, unchanged.unionByName(recounted), progress=Progress(merged.number))
 
-    return follow_log(lake, "fleet_by_city", log, apply, trigger)
+    return start(lake, "fleet_by_city", log.stream(), apply, trigger)
 
 
 def fleet_summary(lake: Lake) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +13,13 @@ from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions import utc
 from ridelake.health.alerts import EVENT_COUNTS
 from ridelake.operators.ordered import highest, with_folds
-from ridelake.sources.logs import Log
+from ridelake.sources.logs import Log, spread
 from ridelake.sources.offsets import POSITION
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Partitioning
-from ridelake.streaming.runner import ONCE, Trigger, follow_log
+from ridelake.streaming.runner import ONCE, Trigger, start
 
 WINDOW_MS = 15 * 60 * 1_000
 SILENCE_MS = 300 * 1_000
@@ -49,21 +51,24 @@ def into_counts(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ON
     counts = counts_table(lake, source)
     window_start = utc.slot_start(utc.from_epoch_millis(F.col("ts_ms")), WINDOW_MS // 1_000)
 
-    def add_up(parts: DataFrame) -> DataFrame:
+    def events(records: DataFrame) -> DataFrame:
+        counted = F.col("op").isin(*OPS) & F.isnotnull("ts_ms")
+        return parse_envelopes(records).where(counted).select(*POSITION, "op", "ts_ms")
+
+    def add_up(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in EVENT_COUNTS)
-        return parts.groupBy("window_start").agg(*sums, F.max("newest_ts_ms").alias("newest_ts_ms"))
+        return parts.groupBy(*keys).agg(*sums, F.max("newest_ts_ms").alias("newest_ts_ms"))
 
     def apply(records: DataFrame) -> None:
-        events = parse_envelopes(records).where(F.col("op").isin(*OPS) & F.isnotnull("ts_ms"))
-        ledger.land(events.select(*POSITION, "op", "ts_ms"))
+        ledger.land(records, select=events)
         base = counts.ensure()
         if new := ledger.increment(base.progress):
             added = new.rows.groupBy(window_start.alias("window_start")).agg(
                 *op_counts(), F.max("ts_ms").alias("newest_ts_ms")
             )
-            counts.merge(base, added, add_up, progress=new.progress)
+            counts.merge(base, added, ["window_start"], add_up, progress=new.progress)
 
-    return follow_log(lake, f"change_counts_{source.name}", log, apply, trigger)
+    return start(lake, f"change_counts_{source.name}", log.stream(), apply, trigger)
 
 
 def signs_of_life_table(lake: Lake, source: SourceTable) -> Table:
@@ -85,16 +90,20 @@ def into_signs_of_life(
     """
     table = signs_of_life_table(lake, source)
 
-    def widest(signs: DataFrame) -> DataFrame:
+    def widest(signs: DataFrame, keys: Sequence[str]) -> DataFrame:
         ends = F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")
-        return signs.groupBy("slot").agg(*ends)
+        return signs.groupBy(*keys).agg(*ends)
 
     def apply(records: DataFrame) -> None:
         ts_ms = F.col("ts_ms")
-        signs = parse_envelopes(records).select(utc.floor_div(ts_ms, SILENCE_MS), ts_ms, ts_ms)
-        table.merge(table.ensure(), widest(signs.toDF("slot", "first_ms", "last_ms").dropna()), widest)
-
-    return follow_log(lake, f"signs_of_life_{source.name}", log, apply, trigger)
+        signs = parse_envelopes(spread(records)).select(
+            utc.floor_div(ts_ms, SILENCE_MS).alias("slot"),
+            ts_ms.alias("first_ms"),
+            ts_ms.alias("last_ms"),
+        )
+        table.merge(table.ensure(), widest(signs.dropna(), ["slot"]), ["slot"], widest)
+
+    return start(lake, f"signs_of_life_{source.name}", log.stream(), apply, trigger)
 
 
 def silences(signs_of_life: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ is needed and no record is ever dropped as late.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -14,10 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.sources.logs import Log, spread
+from ridelake.storage.files import WriteConflict
 from ridelake.storage.lake import Lake
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_INTERVAL_SECONDS = 5
+_CONFLICT_RETRIES = 3
 _POLL_SECONDS = 1
 
 
@@ -45,22 +49,24 @@ ONCE = Trigger()
 def start(
     lake: Lake, name: str, stream: DataFrame, apply: Callable[[DataFrame], object], trigger: Trigger
 ) -> StreamingQuery:
-    """Feed ``stream`` to ``apply``, resuming from the lake's checkpoint called ``name``."""
-
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    """Feed ``stream`` to ``apply``, resuming from the lake's checkpoint called ``name``.
+
+    A batch that loses a commit to another writer, such as maintenance, is applied again.
+    """
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(_CONFLICT_RETRIES):
+            try:
+                apply(batch)
+                return
+            except WriteConflict as conflict:
+                logger.warning("Stream %s repeats batch %d: %s", name, batch_id, conflict)
         apply(batch)
 
     writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger.options())
     return writer.start(checkpointLocation=lake.stream_checkpoint(name))
 
 
-def follow_log(
-    lake: Lake, name: str, log: Log, apply: Callable[[DataFrame], object], trigger: Trigger
-) -> StreamingQuery:
-    """Feed the rows of ``log`` to ``apply``, laid out for parsing."""
-    return start(lake, name, log.stream(), lambda records: apply(spread(records)), trigger)
-
-
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all streams have ended. If one fails, stop the others and raise its error."""
     try:

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.sources.logs import Log
 from ridelake.storage.lake import Lake
-from ridelake.streaming.runner import ONCE, Trigger, follow_log, start
+from ridelake.streaming.runner import ONCE, Trigger, start
 from ridelake.trips import bronze, gold, silver
 
 
 def into_bronze(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
     """Land the trip log in bronze, each record once even if it recurs in a later micro-batch."""
     bronze.bronze_table(lake).ensure()
-    return follow_log(lake, "bronze_trips", log, partial(bronze.land, lake), trigger)
+    return start(lake, "bronze_trips", log.stream(), partial(bronze.land, lake), trigger)
 
 
 def bronze_into_silver(lake: Lake, zones: DataFrame, trigger: Trigger = ONCE) -> StreamingQuery:
@@ -36,4 +36,4 @@ def into_gold(lake: Lake, log: Log, zones: DataFrame, trigger: Trigger = ONCE) -
         silver.merge(lake, records, zones)
         gold.refresh(lake)
 
-    return follow_log(lake, "gold_trips", log, apply, trigger)
+    return start(lake, "gold_trips", log.stream(), apply, trigger)

@@ -9,12 +9,12 @@ from ridelake.sources.offsets import POSITION
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable
 from ridelake.trips.cleaning import failed_check, typed_records
-from ridelake.trips.events import FIELDS, to_bronze
+from ridelake.trips.events import bronze_columns, to_bronze
 
-BRONZE_COLUMNS = (
-    ", ".join(f"{field.name} {field.kind.in_bronze}" for field in FIELDS)
-    + ", kafka_key string, kafka_timestamp timestamp, kafka_partition int, kafka_offset bigint"
-)
+BRONZE_COLUMNS = f"""
+    {bronze_columns()},
+    kafka_key string, kafka_timestamp timestamp, kafka_partition int, kafka_offset bigint
+"""
 REJECT_COLUMNS = (
     "kafka_partition int, kafka_offset bigint, reason string, kafka_key string, kafka_value string"
 )
@@ -27,12 +27,19 @@ def bronze_table(lake: Lake) -> LogTable:
 def land(lake: Lake, records: DataFrame) -> LogTable:
     """Append the log rows that bronze lacks. An unreadable value keeps its row, all null."""
     table = bronze_table(lake)
-    table.land(records, to_bronze)
+    table.land(records, parse=to_bronze)
     return table
 
 
 def quarantine(lake: Lake, records: DataFrame) -> LogTable:
     """Store the records that silver turns down, each once, with the reason and the raw value."""
+    table = LogTable(lake.location("rejects_trips"), REJECT_COLUMNS)
+    table.land(records, select=rejects)
+    return table
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """The log rows that are no valid trip, with the first ``reason`` that applies."""
     reason = (
         F.when(F.isnull("kafka_value"), "no_value")
         .when(~F.col("is_json"), "not_json")
@@ -41,6 +48,4 @@ def quarantine(lake: Lake, records: DataFrame) -> LogTable:
     judged = typed_records(records).select(
         *POSITION, reason.alias("reason"), "kafka_key", "kafka_value"
     )
-    table = LogTable(lake.location("rejects_trips"), REJECT_COLUMNS)
-    table.land(judged.where(F.isnotnull("reason")))
-    return table
+    return judged.where(F.isnotnull("reason"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ridelake.functions.utc import from_whole_second_text
 from ridelake.functions.values import finite, int32
 from ridelake.operators.keyed import best_per_key
 from ridelake.sources.offsets import POSITION
-from ridelake.trips.events import FIELDS, Kind, parse_events
+from ridelake.trips.events import FIELDS, Kind, TripField, parse_events
 
 TRIP_KEY = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id"]
 
@@ -37,23 +38,24 @@ def type_trips(rows: DataFrame) -> DataFrame:
     """
     types = dict(rows.dtypes)
     present = [field for field in FIELDS if field.name in types]
-
-    def typed(name: str, kind: Kind) -> Column:
-        value = F.col(name)
-        if kind is Kind.CODE:
-            return int32(value)
-        if kind is Kind.NUMBER:
-            return finite(value)
-        if kind is Kind.TEXT:
-            return value
-        if types[name] == "string":
-            return from_whole_second_text(value)
-        return F.when(F.unix_micros(value) % 1_000_000 == 0, value)
-
-    columns = F.struct(*(typed(name, kind).alias(column) for name, column, kind in present))
-    others = types.keys() - {field.name for field in present}
+    typed = F.struct(*(_typed(field, types[field.name]) for field in present))
+    untyped = ", ".join(field.name for field in present)
     # As a generator, the times are parsed once and not again in each filter on them.
-    return rows.select(F.inline(F.array(columns)), *(name for name in types if name in others))
+    return rows.select(F.inline(F.array(typed)), F.expr(f"* EXCEPT ({untyped})"))
+
+
+@cache
+def _typed(field: TripField, given_type: str) -> Column:
+    value = F.col(field.name)
+    if field.kind is Kind.CODE:
+        value = int32(value)
+    elif field.kind is Kind.NUMBER:
+        value = finite(value)
+    elif field.kind is Kind.TIME and given_type == "string":
+        value = from_whole_second_text(value)
+    elif field.kind is Kind.TIME:
+        value = F.when(F.unix_micros(value) % 1_000_000 == 0, value)
+    return value.alias(field.column)
 
 
 def typed_records(log: DataFrame, *columns: str) -> DataFrame:
@@ -81,9 +83,9 @@ def precedence() -> Column:
     return F.struct(-F.col("kafka_partition"), "kafka_offset")
 
 
-def winning_copies(trips: DataFrame) -> DataFrame:
-    """One row per trip key."""
-    return best_per_key(trips, GROUPING_KEY, precedence())
+def winning_copies(trips: DataFrame, key: Sequence[str] = GROUPING_KEY) -> DataFrame:
+    """One row per trip."""
+    return best_per_key(trips, key, precedence())
 
 
 def clean_trips(typed: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ FIELDS = (
 )
 NUMERIC_FIELDS = tuple(field for field in FIELDS if field.kind.in_bronze == "double")
 
-_NON_NUMBERS = ("NaN", "INF", "Infinity")
+# A numeric field that holds, in quotes, one of the words that Spark's JSON reader takes as numbers.
+_NUMERIC_NAMES = "|".join(field.name for field in NUMERIC_FIELDS)
+_QUOTED_NON_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
 
 
 def parse_events(records: DataFrame, fields: Sequence[TripField] = FIELDS) -> DataFrame:
@@ -64,23 +66,35 @@ def parse_events(records: DataFrame, fields: Sequence[TripField] = FIELDS) -> Da
     Names match with case. A field that is absent or holds the wrong type is null, and so are all
     fields of a value that is no complete JSON object.
     """
-    return _parse(records, "kafka_value", fields)
+    return _with_event(records, fields).selectExpr(
+        *(f"event.{field.name}" for field in fields),
+        "event IS NOT NULL AS is_json",
+        "* EXCEPT (event)",
+    )
 
 
 def to_bronze(records: DataFrame) -> DataFrame:
-    """Like ``parse_events``, and exact about NaN: it stays if bare, and is null if quoted."""
-    # Spark reads these quoted words as numbers, so the few values that hold one are edited first.
-    names, words = "|".join(field.name for field in NUMERIC_FIELDS), "|".join(_NON_NUMBERS)
-    pattern = rf'("(?:{names})"\s*:\s*)"[+-]?(?:{words})"'
-    affected = " OR ".join(f"""contains(kafka_value, '{word}"')""" for word in _NON_NUMBERS)
-    text = f"if({affected}, regexp_replace(kafka_value, r'{pattern}', '$1null'), kafka_value)"
-    return _parse(records, text, FIELDS)
-
-
-def _parse(records: DataFrame, text: str, fields: Sequence[TripField]) -> DataFrame:
-    declared = ", ".join(f"{field.name} {field.kind.in_bronze}" for field in fields)
-    parsed = with_json_object(records, "event", text, f"struct<{declared}>", allow_nan=True)
-    return parsed.selectExpr("event.*", "event IS NOT NULL AS is_json", *records.columns)
+    """Add all fields, and be exact about NaN and infinities: they stay if bare, not if quoted."""
+    largest = ", ".join(f"abs(event.{field.name})" for field in NUMERIC_FIELDS)
+    as_read = ", ".join(f"event.{field.name} AS {field.name}" for field in FIELDS)
+    # Searching a value costs as much as parsing it, so only those that gave such a number are.
+    exact = f"""CASE
+        WHEN greatest({largest}) >= double('inf') AND kafka_value RLIKE r'{_QUOTED_NON_NUMBER}'
+        THEN from_json(
+            regexp_replace(kafka_value, r'{_QUOTED_NON_NUMBER}', '$1null'), '{bronze_columns()}'
+        )
+        ELSE struct({as_read})
+    END"""
+    return _with_event(records, FIELDS).selectExpr(f"inline(array({exact}))", "* EXCEPT (event)")
+
+
+def bronze_columns(fields: Sequence[TripField] = FIELDS) -> str:
+    """The fields with the relaxed types of bronze, as DDL."""
+    return ", ".join(f"{field.name} {field.kind.in_bronze}" for field in fields)
+
+
+def _with_event(records: DataFrame, fields: Sequence[TripField]) -> DataFrame:
+    return with_json_object(records, "event", "kafka_value", bronze_columns(fields), allow_nan=True)
 
 
 def read_trip_file(spark: SparkSession, path: str) -> DataFrame:

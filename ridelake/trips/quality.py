@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc
-from ridelake.functions.json_text import ENTRIES, with_json_object
+from ridelake.functions.json_text import with_json_keys
 from ridelake.functions.values import ascii_lower, finite
 from ridelake.operators.keyed import union_all
 from ridelake.sources.offsets import POSITION
@@ -43,8 +43,8 @@ def profile_numbers(bronze: DataFrame) -> DataFrame:
 
 def field_drift(log: DataFrame) -> DataFrame:
     """Every top-level field that occurs in the log, and whether the declared schema keeps it."""
-    records = with_json_object(log, "entries", "kafka_value", ENTRIES, allow_nan=True).select(
-        *POSITION, "kafka_key", "kafka_timestamp", F.map_keys("entries").alias("fields")
+    records = with_json_keys(log, "fields", "kafka_value", allow_nan=True).select(
+        *POSITION, "kafka_key", "kafka_timestamp", "fields"
     )
     # A sender uses few sets of fields, so records are counted by set before it is split up.
     layouts = (

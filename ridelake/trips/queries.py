@@ -64,7 +64,7 @@ def publish_events(spark: SparkSession, folder: str) -> DataFrame:
 def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Take the trip log through bronze into silver and return the stored trips."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    bronze.land(lake, inputs.records(TRIP_LOG))
+    bronze.land(lake, inputs.log(TRIP_LOG).read())
     silver.catch_up(lake, inputs.zones())
     return silver.silver_table(lake).read()
 
@@ -72,7 +72,7 @@ def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the trip log into silver, build gold from it and return the stored totals."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    silver.merge(lake, inputs.records(TRIP_LOG), inputs.zones())
+    silver.merge(lake, inputs.log(TRIP_LOG).read(), inputs.zones())
     gold.refresh(lake)
     return gold.gold_table(lake).read()
 
@@ -80,7 +80,7 @@ def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def gold_refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     """Build gold up to the offset marks, then catch up, marking the days that were rewritten."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    records, zones = inputs.records(TRIP_LOG), inputs.zones()
+    records, zones = inputs.log(TRIP_LOG).read(), inputs.zones()
     is_old = covered_by(inputs.marks()[TRIP_LOG])
     silver.merge(lake, records.where(is_old), zones)
     gold.refresh(lake)
@@ -93,7 +93,7 @@ def file_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build silver from the log, add the trips that only the file has, and tell each one's origin."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
     zones = inputs.zones()
-    silver.merge(lake, inputs.records(TRIP_LOG), zones)
+    silver.merge(lake, inputs.log(TRIP_LOG).read(), zones)
     silver.backfill(lake, _trip_file(inputs), zones)
     origin = F.when(F.isnull("kafka_offset"), "file").otherwise("log").alias("origin")
     shown = ("trip_distance", "fare_amount", "total_amount", "pickup_zone", "dropoff_zone")
@@ -102,7 +102,8 @@ def file_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trip events that fail validation, and return them with their reason."""
-    return bronze.quarantine(Lake.scratch(spark), _log(spark, folder)).records()
+    records = InputFolder(spark, folder).log(TRIP_LOG).read()
+    return bronze.quarantine(Lake.scratch(spark), records).records()
 
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField
 
 from ridelake.functions.utc import date_sql
 from ridelake.operators.keyed import best_per_key
+from ridelake.sources.logs import spread
 from ridelake.sources.offsets import Marks
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
@@ -69,9 +70,9 @@ def catch_up(lake: Lake, zones: DataFrame, up_to: Marks | None = None) -> Versio
 
 
 def merge(lake: Lake, records: DataFrame, zones: DataFrame) -> Version:
-    """Upsert the trips in log rows that didn't come through bronze. The offsets stay."""
+    """Upsert the trips in a log scan that didn't come through bronze. The offsets stay."""
     table = silver_table(lake)
-    return _merge(table, upgrade(table), parse_events(records), zones)
+    return _merge(table, upgrade(table), parse_events(spread(records)), zones)
 
 
 def to_silver(events: DataFrame, zones: DataFrame) -> DataFrame:
@@ -96,4 +97,4 @@ def backfill(lake: Lake, trip_file: DataFrame, zones: DataFrame) -> Version:
 def _merge(
     table: Table, base: Version, events: DataFrame, zones: DataFrame, **saved: Any
 ) -> Version:
-    return table.merge(base, to_silver(events, zones), winning_copies, **saved)
+    return table.merge(base, to_silver(events, zones), GROUPING_KEY, winning_copies, **saved)

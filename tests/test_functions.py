@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc, values
-from ridelake.functions.json_text import with_json_object
+from ridelake.functions.json_text import with_json_keys, with_json_object
 from tests.support.compare import frame, records
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -117,9 +117,10 @@ def test_floor_div_is_exact_at_the_ends_of_the_range(check):
 
 
 def parse(spark, texts: list, **options) -> list:
-    object_type = "struct<n double, inner struct<s string>>"
-    parsed = with_json_object(frame(spark, text=texts), "object", "text", object_type, **options)
-    return [row["object"] for row in records(parsed)]
+    fields = "n double, inner struct<s string>"
+    parsed = with_json_object(frame(spark, text=texts), "object", "text", fields, **options)
+    found = [row["object"] for row in records(parsed)]
+    return [item and {name: item[name] for name in ("n", "inner")} for item in found]
 
 
 def test_only_one_whole_object_counts_as_json(spark):
@@ -130,6 +131,8 @@ def test_only_one_whole_object_counts_as_json(spark):
         *('{"n": 1} x', '{"n": 1}}', '{"n": 1}]}', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}'),
     ]
     assert parse(spark, texts) == [None] * len(texts)
+    keys = with_json_keys(frame(spark, text=[*texts, '{"a": {"b": 1}, "A": null} ']), "keys", "text")
+    assert [row["keys"] for row in records(keys)] == [None] * len(texts) + [["a", "A"]]
 
 
 def test_a_mistyped_field_leaves_the_others(spark):

@@ -26,8 +26,8 @@ def numbers(spark):
     return lambda entries: frame(spark, key=list(entries), value=list(entries.values()))
 
 
-def greatest_value(given):
-    return best_per_key(given, ["key"], F.col("value"))
+def greatest_value(given, keys):
+    return best_per_key(given, keys, F.col("value"))
 
 
 def folders_of(version) -> dict:
@@ -44,8 +44,8 @@ def test_a_declared_table_reads_as_empty_until_it_is_created(table, lake):
 
 
 def test_merge_rewrites_only_the_partitions_it_touches(table, numbers):
-    first = table.merge(table.ensure(), numbers({1: 5, 2: 5, 11: 5}), greatest_value)
-    second = table.merge(first, numbers({1: 9, 2: 0, 21: 1}), greatest_value)
+    first = table.merge(table.ensure(), numbers({1: 5, 2: 5, 11: 5}), ["key"], greatest_value)
+    second = table.merge(first, numbers({1: 9, 2: 0, 21: 1}), ["key"], greatest_value)
     assert rows(table.read()) == [(1, 9), (2, 5), (11, 5), (21, 1)]
     assert folders_of(second)["1"] == folders_of(first)["1"]
     assert table.partitions_changed(first.number, second) == {"0", "2"}
