@@ -25,7 +25,7 @@ def _distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def sequence_anomalies(changes: DataFrame) -> DataFrame:
-    """The changes that don't fit their row's life cycle, with the first ``anomaly`` that applies."""
+    """The changes that don't fit their row's life cycle, each with its first ``anomaly``."""
     placed = F.isnotnull("ts_ms") & F.isnotnull("source_lsn")
     # Changes without a position form a sequence of their own, so they precede no other change.
     sequenced = with_previous(
@@ -106,9 +106,9 @@ def capture_lag(envelopes: DataFrame) -> DataFrame:
     Snapshot reads are left out, as they belong to no commit.
     """
     lag = F.try_subtract(F.unix_millis("kafka_timestamp"), F.col("source_ts_ms"))
-    records = envelopes.where(F.col("op").isin("c", "u", "d") & F.isnotnull("source_ts_ms")).select(
-        *POSITION, "source_table", utc.date_of("kafka_timestamp").alias("sent_date"), lag.alias("lag")
-    )
+    sent_date = utc.date_of("kafka_timestamp").alias("sent_date")
+    committed = envelopes.where(F.col("op").isin("c", "u", "d") & F.isnotnull("source_ts_ms"))
+    records = committed.select(*POSITION, "source_table", sent_date, lag.alias("lag"))
     return (
         records.distinct()
         .groupBy("source_table", "sent_date")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.json_text import object_entries
+from ridelake.functions.json_text import object_entries, with_json_object
+from ridelake.functions.values import int64
 from ridelake.sources.offsets import POSITION
 
 # A key can name a column only if it is a plain SQL identifier.
@@ -16,6 +17,11 @@ SAFE_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
 
 MAX_COLUMNS = 2_000
 
+# An envelope's schema lists the parts of the payload, and for the two images their columns.
+_DECLARED_PARTS = """fields array<struct<
+    field string, fields array<struct<field string, type string, name string>>
+>>"""
+
 
 class NewKeys(NamedTuple):
     """Keys without a column: those that get one, in code-point order, and those that can't."""
@@ -57,34 +63,67 @@ def key_statistics(envelopes: DataFrame) -> DataFrame:
     is_image = F.col("op").isin("c", "u", "r") & F.col("after_json").startswith("{")
     shape = F.transform(
         F.map_entries(object_entries("after_json")),
-        lambda entry: F.struct(entry.key.alias("key_name"), entry.value.isNotNull().alias("filled")),
+        lambda entry: F.struct(entry.key.alias("key_name"), F.isnotnull(entry.value).alias("set")),
     )
-    images = envelopes.where(is_image).select(*POSITION, "source_table", "ts_ms", shape.alias("shape"))
     # Images come in few shapes, so they are counted by shape before being split into keys.
     shapes = (
-        images.distinct()
+        envelopes.where(is_image)
+        .select(*POSITION, "source_table", "ts_ms", shape.alias("shape"))
+        .distinct()
         .groupBy("source_table", "shape")
-        .agg(F.count("*").alias("images"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last"))
+        .agg(F.count("*").alias("images"), *_time_span("ts_ms", "ts_ms"))
     )
     return (
         shapes.select("*", F.inline("shape"))
         .groupBy("source_table", "key_name", is_safe(F.col("key_name")).alias("is_safe"))
         .agg(
             F.sum("images").alias("image_count"),
-            F.sum(F.when(F.col("filled"), F.col("images")).otherwise(0)).alias("value_count"),
-            F.min("first").alias("first_ts_ms"),
-            F.max("last").alias("last_ts_ms"),
+            F.sum(F.when(F.col("set"), F.col("images")).otherwise(0)).alias("value_count"),
+            *_time_span("first_ts_ms", "last_ts_ms"),
+        )
+    )
+
+
+def declared_columns(logs: DataFrame) -> DataFrame:
+    """Every column and type that the envelopes' schemas have declared, and from when to when.
+
+    This shows when the source added a column, and when it changed one's encoding, which a typed
+    mirror column would only show as nulls. ``is_current`` marks what the newest record declares.
+    """
+    fields = "schema string, payload struct<ts_ms string>"
+    envelopes = with_json_object(logs, "envelope", "kafka_value", fields).select(
+        "source_table", "envelope.schema", int64(F.col("envelope.payload.ts_ms")).alias("ts_ms")
+    )
+    # A log repeats a few schemas, so each is taken apart only once.
+    schemas = envelopes.groupBy("source_table", "schema").agg(*_time_span("ts_ms", "ts_ms"))
+    column = F.col("column")
+    newest = F.max("last_ts_ms").over(Window.partitionBy("source_table"))
+    return (
+        schemas.withColumn("part", F.explode(F.from_json("schema", _DECLARED_PARTS)["fields"]))
+        .where(F.col("part.field") == "after")
+        .withColumn("column", F.explode("part.fields"))
+        .groupBy(
+            "source_table",
+            column["field"].alias("column_name"),
+            column["type"].alias("wire_type"),
+            column["name"].alias("logical_type"),
         )
+        .agg(*_time_span("first_ts_ms", "last_ts_ms"))
+        .withColumn("is_current", F.equal_null("last_ts_ms", newest))
     )
 
 
+def _time_span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_ts_ms"), F.max(last).alias("last_ts_ms")]
+
+
 def merge_order(columns: Collection[str]) -> list[str]:
     """``id``, then the other columns in code-point order."""
     return ["id", *sorted(set(columns) - {"id"})]
 
 
 def describe_columns(rows: DataFrame, declared: Collection[str]) -> DataFrame:
-    """One row per column of a mirror: its type, whether it was added, and how often it is filled."""
+    """One row per column of a mirror: its type, whether it was added, and its filled rows."""
     types = dict(rows.dtypes)
     described = [
         F.struct(

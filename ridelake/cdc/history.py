@@ -101,7 +101,7 @@ def with_batch_effect(batches: DataFrame, batch: str) -> DataFrame:
     timeline = Window.partitionBy("id", "source_table").orderBy(batch)
     before = F.col("before")
     after = F.greatest("before", "last")
-    was_live, is_live = (F.coalesce(change["op"] != "d", F.lit(False)) for change in (before, after))
+    was_live, is_live = (F.coalesce(last["op"] != "d", F.lit(False)) for last in (before, after))
     return batches.withColumn(
         "before", F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumns(

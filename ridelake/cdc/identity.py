@@ -10,7 +10,6 @@ from ridelake.cdc.source_tables import CUSTOMERS
 from ridelake.functions.values import ascii_lower
 from ridelake.operators.bounded import look_up
 from ridelake.operators.graphs import connected_components
-from ridelake.operators.ordered import Rows, lowest, with_folds
 from ridelake.session import checkpoint
 
 
@@ -31,12 +30,13 @@ def identity_groups(changes: DataFrame) -> DataFrame:
         .distinct()
     )
     # Linking each holder of a contact to its first holder needs one link per id, not one per pair.
-    holders = with_folds(
-        contacts.where(F.col("contact") != ""),
-        ["contact", "kind"],
-        ["id"],
-        first_holder=lowest(F.col("id"), Rows.EARLIER),
+    shared = checkpoint(
+        contacts.where(F.col("contact") != "")
+        .groupBy("contact", "kind")
+        .agg(F.min("id").alias("first_holder"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
+    holders = look_up(contacts, shared, ["contact", "kind"], shared.count())
     members = connected_components(holders.select("id", "first_holder").toDF("a", "b"))
     sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     grouped = (

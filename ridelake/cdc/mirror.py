@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,12 @@ from ridelake.cdc.envelope import CHANGE_ORDER, latest_changes, select_changes
 from ridelake.cdc.evolution import find_new_keys
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions.json_text import object_entries
-from ridelake.operators.keyed import best_per_key
+from ridelake.operators.keyed import best_per_key, differences, side_by_side
 from ridelake.session import checkpoint
 from ridelake.sources.offsets import Marks
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Partitioning, Version
+from ridelake.storage.versions import Folder, Partitioning, Version, by_partition
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +40,27 @@ MIN_BUCKETS = 8
 BUCKET_BYTES = 512 * 1024**2
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """How many batches may lie beside a bucket before it is rewritten with them.
+
+    Ids scatter over all buckets, so rewriting for every small batch would rewrite the whole mirror
+    each time. A bucket below ``min_bytes`` is cheap enough to be rewritten at once.
+    """
+
+    max_share: float = 0.25
+    max_batches: int = 32
+    min_bytes: int = 16 * 1024**2
+
+    def allows(self, folders: Sequence[Folder]) -> bool:
+        bucket, *batches = folders
+        return (
+            bucket.size >= self.min_bytes
+            and len(batches) <= self.max_batches
+            and sum(batch.size for batch in batches) <= self.max_share * bucket.size
+        )
+
+
 class Mirror:
     """The stored mirror of ``source``.
 
@@ -47,14 +68,22 @@ class Mirror:
     later of the stored and the incoming change. The result therefore doesn't depend on how the log
     is cut into batches, on their order or on replays, and an old update never revives a deleted id.
 
-    Rows are stored in hash buckets of the id, of which a merge rewrites those it touches. The
-    number of buckets doubles whenever they outgrow ``bucket_bytes``.
+    Rows are stored in hash buckets of the id, whose number doubles whenever they outgrow
+    ``bucket_bytes``. A merge rewrites the buckets it touches once their ``backlog`` is full. Until
+    then it only appends to them, and readers pick each id's latest row.
     """
 
-    def __init__(self, lake: Lake, source: SourceTable, bucket_bytes: int = BUCKET_BYTES):
+    def __init__(
+        self,
+        lake: Lake,
+        source: SourceTable,
+        bucket_bytes: int = BUCKET_BYTES,
+        backlog: Backlog = Backlog(),
+    ):
         self.source = source
         self._bronze = bronze_table(lake, source)
         self._bucket_bytes = bucket_bytes
+        self._backlog = backlog
         declared = ", ".join(f"{name} {kind.sql}" for name, kind in source.columns.items())
         self.table = Table(
             lake.location(source.mirror_name),
@@ -66,7 +95,16 @@ class Mirror:
         self, columns: Sequence[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The live rows with ``id`` and ``columns`` (by default all); unknown columns are null."""
-        return live_rows(self.table.read(version), columns)
+        return live_rows(self.table, version or self.table.current(), columns)
+
+    def changes_between(
+        self, old: Version, new: Version, columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The net row changes from one version to another. Buckets they share aren't read."""
+        columns = columns or _value_columns(new.schema.names)
+        buckets = self.table.partitions_changed(old.number, new)
+        before, after = (live_rows(self.table, side, columns, buckets) for side in (old, new))
+        return side_by_side(differences(before, after, "id", columns), "id", columns)
 
     def catch_up(self, up_to: Marks | None = None) -> Version:
         """Merge the bronze rows beyond the saved offsets, and save the new offsets with them.
@@ -108,7 +146,8 @@ class Mirror:
             _last_change(last.getField, F.zeroifnull(last["repairs"]) + 1, F.col("new.op")),
             F.when(alive, other_keys).alias(_OTHER_KEYS),
         )
-        return self.table.merge(base, rows, ["id"], _latest_rows)
+        # An id in a bucket's backlog has met several stored rows, of which the latest counts.
+        return self._upsert(base, _latest_rows(rows, ["id"]))
 
     def _merge(self, base: Version, changes: DataFrame, **saved: Any) -> Version:
         image = F.when(F.col("op") != "d", object_entries("after_json")).alias("image")
@@ -123,7 +162,10 @@ class Mirror:
             _LAST_CHANGE,
             F.map_filter("image", lambda key, _: ~key.isin("id", *columns)).alias(_OTHER_KEYS),
         )
-        return self.table.merge(base, rows, ["id"], _latest_rows, **saved)
+        return self._upsert(base, rows, **saved)
+
+    def _upsert(self, base: Version, rows: DataFrame, **saved: Any) -> Version:
+        return self.table.merge(base, rows, ["id"], _latest_rows, self._backlog.allows, **saved)
 
     def _with_columns_for(self, base: Version, images: DataFrame) -> Version:
         """``base`` with a column for each new key, to be published together with the rows."""
@@ -141,35 +183,67 @@ class Mirror:
         if buckets == stored:
             return base
         spread = replace(base, partitioning=_id_buckets(buckets))
-        folders = self.table.stage(spread, self.table.read(base))
+        folders = self.table.restage(spread, base.folders, ["id"], _latest_rows)
         return self.table.commit(spread, "rebucket", folders=tuple(folders))
 
 
-def is_mirror(stored: DataFrame) -> bool:
-    return _LAST_CHANGE in stored.columns
+def is_mirror(version: Version) -> bool:
+    return _LAST_CHANGE in version.schema.names
 
 
 def live_rows(
-    stored: DataFrame, columns: Sequence[str] | None = None, of_last_change: Sequence[str] = ()
+    table: Table,
+    version: Version,
+    columns: Sequence[str] | None = None,
+    buckets: Collection[str] | None = None,
+    of_last_change: Sequence[str] = (),
 ) -> DataFrame:
-    """What readers see of a mirror's stored rows: no deleted ids and no bookkeeping.
+    """What readers see of a mirror, or of some of its ``buckets``: each live id's latest row.
 
     ``of_last_change`` adds fields of the change that made each row, such as ``ts_ms``.
     """
-    present, last = _value_columns(stored.columns), F.col(_LAST_CHANGE)
-    values = (
+    present, last = _value_columns(version.schema.names), F.col(_LAST_CHANGE)
+    values = [
         F.col(name) if name in present else F.col(_OTHER_KEYS)[name].alias(name)
         for name in (present if columns is None else columns)
-    )
-    origin = (last[name].alias(name) for name in of_last_change)
-    return stored.where(last["op"] != "d").select("id", *values, *origin)
+    ]
+    origin = [last[name].alias(name) for name in of_last_change]
+
+    def scan(folders: Collection[Folder]) -> DataFrame:
+        return table.scan(version.schema, folders).select("id", *values, *origin, last)
+
+    wanted = [f for f in version.folders if buckets is None or f.partition in buckets]
+    settled, unsettled = _split_by_backlog(wanted)
+    rows = scan(settled)
+    if unsettled:
+        rows = rows.union(_latest_rows(scan(unsettled), ["id"]))
+    return rows.where(last["op"] != "d").drop(_LAST_CHANGE)
+
+
+def settle(table: Table) -> Version:
+    """Rewrite every bucket of a mirror that has a backlog, so that reading it is a plain scan."""
+    base = table.current()
+    settled, unsettled = _split_by_backlog(base.folders)
+    if not unsettled:
+        return base
+    rewritten = table.restage(base, unsettled, ["id"], _latest_rows)
+    return table.commit(base, "compact", folders=(*settled, *rewritten))
+
+
+def _split_by_backlog(folders: Collection[Folder]) -> tuple[list[Folder], list[Folder]]:
+    """The folders that are a bucket by themselves, and those of the buckets with a backlog."""
+    settled: list[Folder] = []
+    unsettled: list[Folder] = []
+    for bucket in by_partition(folders).values():
+        (settled if len(bucket) == 1 else unsettled).extend(bucket)
+    return settled, unsettled
 
 
 def _value_columns(names: Sequence[str]) -> list[str]:
     return [name for name in names if name not in ("id", _LAST_CHANGE, _OTHER_KEYS)]
 
 
-def _last_change(field, repairs: Column, op: Column) -> Column:
+def _last_change(field: Callable[[str], Column], repairs: Column, op: Column) -> Column:
     order = (field(name).alias(name) for name in CHANGE_ORDER)
     return F.struct(*order, repairs.alias("repairs"), op.alias("op")).alias(_LAST_CHANGE)
 

@@ -5,6 +5,7 @@ Every function takes a session and that folder. Jobs that store tables use a new
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -27,6 +28,9 @@ from ridelake.sources.inputs import InputFolder
 from ridelake.sources.logs import spread
 from ridelake.sources.offsets import POSITION, OffsetRange
 from ridelake.storage.lake import Lake
+from ridelake.storage.versions import Version
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = datetime(2025, 3, 17, tzinfo=timezone.utc)
 
@@ -65,10 +69,37 @@ def _all_changes(spark: SparkSession, folder: str) -> DataFrame:
     return parse_changes(change_logs(InputFolder(spark, folder)))
 
 
+def _merged_in_two_steps(
+    spark: SparkSession, folder: str, source: SourceTable
+) -> tuple[Mirror, Version]:
+    """The mirror of a whole log, and its earlier version that ends at the offset marks."""
+    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
+    bronze.ingest(lake, source, inputs.log(source.log_name))
+    mirror = Mirror(lake, source)
+    at_marks = mirror.catch_up(up_to=inputs.marks()[source.log_name])
+    mirror.catch_up()
+    return mirror, at_marks
+
+
+def _against_sources(
+    spark: SparkSession, folder: str, compare: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """``compare`` of each source table's mirrored rows and its extract."""
+    compared = {}
+    for source in (CUSTOMERS, DECODED_DRIVERS):
+        extract = InputFolder(spark, folder).extract(source.name)
+        changes = _changes(spark, folder, source)
+        mirrored = replay.final_state(changes, source, extract.drop("id").columns)
+        compared[source.name] = compare(mirrored, extract)
+    return union_labelled("source_table", compared)
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land both change logs in bronze and return the stored rows."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    return for_each_source(spark, lambda s: bronze.ingest(lake, s, inputs.log(s.log_name)).records())
+    return for_each_source(
+        spark, lambda source: bronze.ingest(lake, source, inputs.log(source.log_name)).records()
+    )
 
 
 def bronze_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +152,11 @@ def key_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return evolution.key_statistics(parse_envelopes(change_logs(InputFolder(spark, folder))))
 
 
+def declared_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """List the columns and encodings that the source has declared over time."""
+    return evolution.declared_columns(change_logs(InputFolder(spark, folder)))
+
+
 def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Build both mirrors and describe the columns they have grown to."""
 
@@ -155,16 +191,19 @@ def commit_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollback_to_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Merge drivers up to the offset marks, merge the rest, then undo the second merge."""
-    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
-    bronze.ingest(lake, DRIVERS, inputs.log(DRIVERS.log_name))
-    mirror = Mirror(lake, DRIVERS)
-    mirror.catch_up(up_to=inputs.marks()[DRIVERS.log_name])
-    at_marks = mirror.table.history()[-1]
-    mirror.catch_up()
+    mirror, at_marks = _merged_in_two_steps(spark, folder, DRIVERS)
     mirror.table.rollback(at_marks.number)
+    for version in mirror.table.history():
+        logger.info("Version %d: %s, %s", version.number, version.operation, version.committed_at)
     return mirror.rows(list(DRIVERS.columns))
 
 
+def mirror_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge drivers in two steps, and list what the second did from the two stored versions."""
+    mirror, at_marks = _merged_in_two_steps(spark, folder, DRIVERS)
+    return mirror.changes_between(at_marks, mirror.table.current(), list(DRIVERS.columns))
+
+
 def version_diff(spark: SparkSession, folder: str) -> DataFrame:
     """List the net changes to the customer mirror since the offset marks."""
     marks = InputFolder(spark, folder).marks()[CUSTOMERS.log_name]
@@ -174,16 +213,12 @@ def version_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Compare both mirrors with their source tables, row by row."""
-    inputs = InputFolder(spark, folder)
+    return _against_sources(spark, folder, reconcile.disagreements)
 
-    def compare(source: SourceTable) -> DataFrame:
-        extract = inputs.extract(source.name)
-        changes = _changes(spark, folder, source)
-        mirrored = replay.final_state(changes, source, extract.drop("id").columns)
-        return reconcile.disagreements(mirrored, extract)
 
-    compared = {source.name: compare(source) for source in (CUSTOMERS, DECODED_DRIVERS)}
-    return union_labelled("source_table", compared)
+def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare both mirrors with their source tables by a checksum per range of ids."""
+    return _against_sources(spark, folder, reconcile.range_checksums)
 
 
 def resync_from_source(spark: SparkSession, folder: str) -> DataFrame:

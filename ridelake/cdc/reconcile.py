@@ -7,20 +7,38 @@ from pyspark.sql import functions as F
 
 from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import EPOCH_MICROS
-from ridelake.operators.keyed import differences
+from ridelake.operators.keyed import differences, row_hash, union_labelled
 from ridelake.session import checkpoint
 
+RANGE_BITS = 8
+
 
 class RepairFailed(RuntimeError):
     """The mirror still differs from the source after a repair."""
 
 
+def range_checksums(mirrored: DataFrame, extract: DataFrame, bits: int = RANGE_BITS) -> DataFrame:
+    """Per range of ``2 ** bits`` ids: the rows on either side, and whether all their values agree.
+
+    This finds the drift that equal counts hide at the price of counting, since only sums are
+    shuffled. The ranges that disagree tell which ids to extract again.
+    """
+    sides = union_labelled("side", {"silver": _comparable(mirrored, extract), "source": extract})
+    in_silver, digest = F.col("side") == "silver", row_hash(extract.columns)
+    first_id = F.shiftleft(F.shiftright("id", bits), bits)
+    ranges = sides.withColumn("first_id", first_id).groupBy("first_id")
+    return ranges.agg(
+        (F.col("first_id") + (2**bits - 1)).alias("last_id"),
+        F.count_if(in_silver).alias("silver_rows"),
+        F.count_if(~in_silver).alias("source_rows"),
+        (F.sum(F.when(in_silver, digest).otherwise(-digest)) == 0).alias("agrees"),
+    )
+
+
 def disagreements(mirrored: DataFrame, extract: DataFrame) -> DataFrame:
     """The ids on which the two differ in any column of ``extract``, with ``status`` and columns."""
     columns = sorted(set(extract.columns) - {"id"})
-    instants = {c: EPOCH_MICROS.decode(F.col(c)) for c in _times_kept_as_text(mirrored, extract)}
-    comparable = _typed_like(mirrored.withColumns(instants), extract)
-    differing = differences(comparable, extract, "id", columns)
+    differing = differences(_comparable(mirrored, extract), extract, "id", columns)
     kind = F.col("change_type")
     status = (
         F.when(kind == "insert", "missing_in_silver")
@@ -58,6 +76,12 @@ def _repairs(mirror: Mirror, extract: DataFrame) -> DataFrame:
     return differences(mirrored, wanted, "id", columns).select("id", op.alias("op"), "new.*")
 
 
+def _comparable(mirrored: DataFrame, extract: DataFrame) -> DataFrame:
+    """The mirror's rows with the columns and types of the source."""
+    instants = {c: EPOCH_MICROS.decode(F.col(c)) for c in _times_kept_as_text(mirrored, extract)}
+    return _typed_like(mirrored.withColumns(instants), extract)
+
+
 def _typed_like(rows: DataFrame, other: DataFrame) -> DataFrame:
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in other.schema))
 

@@ -12,14 +12,14 @@ from ridelake.cdc.envelope import CHANGE_ORDER, change_order, latest_changes, wi
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions import utc
 from ridelake.functions.json_text import object_entries
-from ridelake.operators.keyed import best_per_key, changed_rows
+from ridelake.operators.keyed import best_per_key, changed_rows, side_by_side
 from ridelake.sources.offsets import Marks, covered_by
 
 
 def final_state(
     changes: DataFrame, source: SourceTable, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows that are left after all ``changes``: ``id``, ``columns`` and the change's ``ts_ms``."""
+    """The rows left after all ``changes``: ``id``, ``columns`` and the change's ``ts_ms``."""
     columns = list(source.columns) if columns is None else columns
     live = latest_changes(changes).where(F.col("op") != "d")
     return with_image_columns(live, source, columns).select("id", *columns, "ts_ms")
@@ -95,7 +95,7 @@ def net_changes_since(
 ) -> DataFrame:
     """How the rows after all ``changes`` differ from the rows at ``marks``.
 
-    Both states come out of one pass. The columns are those of ``spread_changes``.
+    Both states come out of one pass. The columns are those of ``side_by_side``.
     """
     change = F.struct(*CHANGE_ORDER, "op", "after_json")
     states = changes.groupBy("id").agg(
@@ -107,10 +107,4 @@ def net_changes_since(
         row = F.struct(*(source.decode(F.col("image"), column) for column in columns))
         states = states.withColumn("image", object_entries(f"{side}.after_json"))
         states = states.withColumn(side, F.when(F.col(f"{side}.op") != "d", row))
-    return spread_changes(changed_rows(states), columns)
-
-
-def spread_changes(differences: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``id``, ``change_type``, and each column as ``old_<name>`` and ``new_<name>``."""
-    sides = (F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in columns)
-    return differences.select("id", "change_type", *sides)
+    return side_by_side(changed_rows(states), "id", columns)

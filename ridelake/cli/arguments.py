@@ -10,7 +10,7 @@ from ridelake.cdc.source_tables import SOURCE_TABLES
 from ridelake.cli import commands
 from ridelake.plans.full_run import Retries
 from ridelake.plans.maintenance import KEPT_VERSIONS
-from ridelake.plans.reports import REPORTS
+from ridelake.plans.reports import AUDITS, REPORTS
 
 _LOG_HELP = "Parquet file or folder, or kafka://host:port/topic"
 
@@ -43,11 +43,15 @@ _OPTIONS = {
         "default": Retries().delay_seconds,
         "help": "seconds before a failed stage is tried again",
     },
-    "--keep-versions": {"type": int, "default": KEPT_VERSIONS, "help": "versions to keep per table"},
+    "--keep-versions": {"type": int, "default": KEPT_VERSIONS, "help": "versions kept per table"},
     "--name": {"required": True, "help": "name of a lake table"},
     "--version": {"type": int, "help": "version to read (default the current one)"},
     "--to-version": {"type": int, "required": True, "help": "version to make current"},
+    "--since-version": {"type": int, "required": True, "help": "version to compare with"},
     "report": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
+    "audit": {"choices": list(AUDITS), "metavar": "AUDIT", "help": "one of %(choices)s"},
+    "query": {"metavar": "QUERY", "help": "SQL in which the tables go by their names"},
+    "--inputs": {"required": True, "help": "folder with each input table as NAME.parquet"},
     "--zones": {"help": "Parquet file of the zones, for the reports that need it"},
     "--at": {"type": datetime.fromisoformat, "help": "moment to report on, in UTC (default now)"},
     "--output": {"help": "new folder for the whole result as Parquet (default print its start)"},
@@ -64,6 +68,7 @@ _COMMANDS = {
     commands.cdc_quarantine: "--lake --table --log",
     commands.cdc_deduplicate: "--lake --table --file",
     commands.cdc_resync: "--lake --table --source",
+    commands.cdc_changes: "--lake --table --since-version --output",
     commands.customer_history: "--lake",
     commands.trip_publish: "--file --log",
     commands.trip_bronze: _STREAM,
@@ -84,6 +89,8 @@ _COMMANDS = {
     commands.rollback: "--lake --name --to-version",
     commands.maintain: "--lake --keep-versions",
     commands.report: "report --lake --zones --at --output",
+    commands.audit: "audit --inputs --output",
+    commands.sql: "query --lake --output",
 }
 
 

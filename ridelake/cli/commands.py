@@ -15,7 +15,7 @@ from ridelake.cdc.source_tables import CUSTOMERS, SOURCE_TABLES
 from ridelake.health import alerts, measure
 from ridelake.plans import inventory, maintenance
 from ridelake.plans.full_run import Retries, run_lake
-from ridelake.plans.reports import REPORTS, StoredLake
+from ridelake.plans.reports import AUDITS, REPORTS, StoredLake
 from ridelake.sources.inputs import LOG_NAMES, read_extracts, read_zones
 from ridelake.sources.logs import open_log
 from ridelake.sources.offsets import OffsetRange
@@ -77,6 +77,14 @@ def cdc_resync(spark: SparkSession, args: Namespace) -> None:
     _print("Repairs", repairs.groupBy("op").count())
 
 
+def cdc_changes(spark: SparkSession, args: Namespace) -> None:
+    """Print or export the net changes to a mirror since one of its versions."""
+    mirror = Mirror(Lake(spark, args.lake), SOURCE_TABLES[args.table])
+    old, new = mirror.table.kept_version(args.since_version), mirror.table.current()
+    print(f"The current version is {new.number}.")
+    _deliver("Changes", mirror.changes_between(old, new), args)
+
+
 def customer_history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of customer versions from bronze."""
     lake = Lake(spark, args.lake)
@@ -208,6 +216,17 @@ def report(spark: SparkSession, args: Namespace) -> None:
     _deliver(args.report, REPORTS[args.report](stored), args)
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Print or export an audit of a folder of input tables."""
+    _deliver(args.audit, AUDITS[args.audit](spark, args.inputs), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Print or export the result of a Spark SQL query on the lake's tables."""
+    inventory.create_views(Lake(spark, args.lake))
+    _deliver("Result", spark.sql(args.query), args)
+
+
 def _trigger(args: Namespace) -> Trigger:
     return ONCE if args.once else Trigger.every(args.trigger)
 

@@ -76,7 +76,7 @@ def _read_as_item(text: str, item_type: str, allow_nan: bool) -> str:
 
 
 def _with_checked(rows: DataFrame, name: str, first: str, checked: str) -> DataFrame:
-    """Add ``checked``, which may use the value of ``first`` as ``_first``. Both are computed once."""
+    """Add ``checked``, which sees the value of ``first`` as ``_first``. Each is computed once."""
     return rows.selectExpr("*", f"explode(array({first})) AS _first").selectExpr(
         "* EXCEPT (_first)", f"explode(array({checked})) AS {name}"
     )

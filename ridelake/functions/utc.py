@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+HOURS_PER_DAY = 24
+HOURS_PER_WEEK = 168
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # Epoch seconds at which the years 1 and 10000 begin.
@@ -21,10 +23,15 @@ def floor_div(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")
 
 
-def instant(moment: datetime) -> Column:
-    """A timestamp literal. A ``moment`` without a time zone is taken as UTC."""
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A ``moment`` without a time zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return F.timestamp_micros(F.lit((aware - _EPOCH) // timedelta(microseconds=1)))
+    return (aware - _EPOCH) // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> Column:
+    """A timestamp literal."""
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def slot_number(timestamp: Column | str, seconds: int) -> Column:

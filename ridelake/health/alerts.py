@@ -67,16 +67,17 @@ def average_lag(health: DataFrame, count: int = 10) -> DataFrame:
     """The mean lag of the ``count`` newest runs, to two decimals."""
     # In decimals, a mean that falls exactly on half a hundredth goes up as it should.
     lag = F.col("processing_lag_seconds")
-    exact = F.round(F.avg(lag.try_cast("decimal(30, 12)")), 2).cast("double")
-    return recent_runs(health, count).agg(exact.alias("avg_lag_seconds"))
+    exact = lag.try_cast("decimal(30, 12)")
+    mean = F.when(F.count(exact) == F.count(lag), F.round(F.avg(exact), 2).cast("double"))
+    beyond_decimals = F.round(F.avg(lag), 2)
+    return recent_runs(health, count).agg(mean.otherwise(beyond_decimals).alias("avg_lag_seconds"))
 
 
 def incidents(health: DataFrame) -> DataFrame:
     """Each stretch of consecutive runs that raise one alert, and the run that cleared it."""
     alerts = {DRIFT: "drift_alert", SILENCE: "silence_alert", LAG: "lag_alert"}
-    states = with_alerts(health).unpivot(
-        "run_timestamp", [F.isnotnull(c).alias(text) for text, c in alerts.items()], "alert", "raised"
-    )
+    flags = [F.isnotnull(column).alias(text) for text, column in alerts.items()]
+    states = with_alerts(health).unpivot("run_timestamp", flags, "alert", "raised")
     # An incident's runs and the run that clears it all have the same number of quiet runs before.
     raised, run = F.col("raised"), F.col("run_timestamp")
     numbered = with_folds(states, ["alert"], ["run_timestamp"], quiet=total((~raised).cast("int")))

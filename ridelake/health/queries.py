@@ -23,7 +23,9 @@ def health_log(spark: SparkSession, folder: str) -> DataFrame:
     return measure.read_health_log(spark, InputFolder(spark, folder).path("health_log"))
 
 
-def run_append(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+def run_append(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
     """Load the change path, append one row to the health table and return that row."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
     concurrently(spark, lambda source: load_mirror(lake, inputs, source), SOURCE_TABLES.values())

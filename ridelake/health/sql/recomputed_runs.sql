@@ -6,7 +6,8 @@ WITH reigns AS (
         coalesce(min(kafka_timestamp) OVER later, 'infinity') AS until
     FROM changes
     WINDOW later AS (
-        PARTITION BY source_table, id ORDER BY place ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+        PARTITION BY source_table, id ORDER BY place
+        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
     )
 ), silver AS (
     SELECT run_timestamp, count(*) AS live_rows

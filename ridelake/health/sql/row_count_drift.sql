@@ -2,7 +2,8 @@
 -- uses: mirrored_customers, mirrored_drivers
 WITH counts (scope, silver_rows, source_rows) AS (
     SELECT 'customers', count(*), (SELECT count(*) FROM source_customers) FROM mirrored_customers
-    UNION ALL SELECT 'drivers', count(*), (SELECT count(*) FROM source_drivers) FROM mirrored_drivers
+    UNION ALL
+    SELECT 'drivers', count(*), (SELECT count(*) FROM source_drivers) FROM mirrored_drivers
 )
 SELECT *, silver_rows - source_rows AS delta, delta = 0 AS passed
 FROM (

@@ -1,8 +1,8 @@
-"""Holes and dominant keys in logs. Inputs hold the rows of several logs, told by ``log_name``."""
+"""Holes, dominant keys and moved keys. Inputs hold several logs, told apart by ``log_name``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.ordered import highest, with_folds
@@ -72,3 +72,23 @@ def hot_keys(logs: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
         .select("log_name", F.inline("frequent").alias("kafka_key", "estimated_rows"), "keyed_rows")
         .where(F.col("estimated_rows") >= share * F.col("keyed_rows"))
     )
+
+
+def moved_keys(logs: DataFrame) -> DataFrame:
+    """The keys that were sent to several partitions, with their stay in each.
+
+    A log keeps order only within a partition. For these keys, a consumer can see a newer record
+    before an older one, and silver prefers a trip's copy in the lower partition even if it's older.
+    """
+    stays = (
+        logs.where(F.isnotnull("kafka_key"))
+        .groupBy("log_name", "kafka_key", "kafka_partition")
+        .agg(
+            F.min("kafka_offset").alias("first_offset"),
+            F.max("kafka_offset").alias("last_offset"),
+            F.min("kafka_timestamp").alias("first_sent"),
+            F.max("kafka_timestamp").alias("last_sent"),
+        )
+    )
+    partitions = F.count("*").over(Window.partitionBy("kafka_key", "log_name"))
+    return stays.withColumn("partition_count", partitions).where(F.col("partition_count") > 1)

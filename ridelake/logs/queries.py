@@ -25,6 +25,11 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audits.hot_keys(union_labelled("log_name", _logs(spark, folder)))
 
 
+def moved_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the record keys that moved between partitions, and so lost their order."""
+    return audits.moved_keys(union_labelled("log_name", _logs(spark, folder)))
+
+
 def advance_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Advance a stored copy of the offset marks, and report the backlog of each partition."""
     lake = Lake.scratch(spark)

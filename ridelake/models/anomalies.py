@@ -11,9 +11,8 @@ from ridelake.operators.bounded import look_up
 from ridelake.operators.quantiles import approximate_quantiles
 from ridelake.session import checkpoint
 from ridelake.trips.cleaning import TRIP_KEY
-from ridelake.trips.reports import SURCHARGES
+from ridelake.trips.revenue import CHARGES, sum_of
 
-CHARGES = ("fare_amount", "tip_amount", "tolls_amount", *SURCHARGES)
 NEEDED_COLUMNS = ("ratecode_id", "total_amount", *CHARGES)
 ANOMALY_THRESHOLD = 6.0
 
@@ -76,7 +75,7 @@ def _signals() -> dict[str, Column]:
         "duration": log_ratio(minutes, miles),
         "fare": log_ratio(fare, F.col("predicted_fare")),
         "tip": log_ratio(fare + F.col("tip_amount"), fare),
-        "total": log_ratio(F.col("total_amount"), sum(map(F.zeroifnull, CHARGES))),
+        "total": log_ratio(F.col("total_amount"), sum_of(*CHARGES)),
     }
 
 

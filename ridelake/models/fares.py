@@ -54,12 +54,12 @@ class FareModel:
     by_rate_code: Mapping[int, Tariff] = field(default_factory=dict)
 
     def with_terms(self, trips: DataFrame) -> DataFrame:
-        """Add the array ``terms`` that tariffs apply to. A sound length stands in for a faulty one."""
+        """Add the ``terms`` that tariffs apply to. A sound length stands in for a faulty one."""
         distance = self.distance.relative(F.col("trip_distance"))
         duration = self.duration.relative(_seconds())
         one = F.lit(1.0)
-        terms = F.array(one, F.coalesce(distance, duration, one), F.coalesce(duration, distance, one))
-        return trips.withColumn("terms", terms)
+        lengths = F.coalesce(distance, duration, one), F.coalesce(duration, distance, one)
+        return trips.withColumn("terms", F.array(one, *lengths))
 
     def fare(self) -> Column:
         """The expected fare of a row with ``terms``; never negative."""

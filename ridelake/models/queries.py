@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.models import anomalies, demand, fares, flow
+from ridelake.models import anomalies, clusters, fares, flow, forecast
 from ridelake.session import checkpoint
 from ridelake.sources.inputs import InputFolder
 from ridelake.sources.offsets import POSITION
@@ -30,12 +30,12 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_forecast(spark: SparkSession, folder: str, start: datetime = DEFAULT_SPLIT) -> DataFrame:
     """Forecast each zone's hourly trips for a week, beside the trips that came."""
-    return demand.forecast_week(derived_gold(InputFolder(spark, folder)), start)
+    return forecast.forecast_week(derived_gold(InputFolder(spark, folder)), start)
 
 
 def demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Sort pickup locations into four kinds by the shape of their day."""
-    return demand.cluster_locations(derived_trips(InputFolder(spark, folder)))
+    return clusters.cluster_locations(derived_trips(InputFolder(spark, folder)))
 
 
 def flow_rank(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,10 +56,11 @@ def page_rank(
 ) -> DataFrame:
     """``node`` and ``score``: the long-run share of a walk over weighted, distinct ``edges``.
 
-    The edges are ``origin``, ``target`` and ``weight``. With probability ``1 - damping``, and always
-    from a dead end, the walk jumps to any node. Both kinds of jump land evenly, so the scores are
-    proportional to the solution of ``visits = 1 + damping * inflow``. Once ``visits - damping *
-    inflow`` is the same for all nodes within ``tolerance``, so is every score with its exact value.
+    The edges are ``origin``, ``target`` and ``weight``. With probability ``1 - damping``, and
+    always from a dead end, the walk jumps to any node. Both kinds of jump land evenly, so the
+    scores are proportional to the solution of ``visits = 1 + damping * inflow``. Once ``visits -
+    damping * inflow`` is the same for all nodes within ``tolerance``, every score is that close to
+    its exact value.
     """
     edges = checkpoint(edges)
     edge_count = edges.count()
@@ -98,7 +99,7 @@ def _settle_by_joins(moves: DataFrame, start: float, tolerance: float) -> DataFr
 
 
 def _settle_in_memory(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
-    """The same iteration for a graph of checked size, where a job per step would be all overhead."""
+    """The same iteration for a graph of checked size, where a job per step is all overhead."""
     origins, targets, shares = (column.to_numpy() for column in moves.toArrow().columns)
     nodes, targets = np.unique(targets, return_inverse=True)
     origins = np.searchsorted(nodes, origins)

@@ -48,3 +48,15 @@ def changed_rows(pairs: DataFrame) -> DataFrame:
         F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     )
     return pairs.where(~F.equal_null("old", "new")).withColumn("change_type", change_type)
+
+
+def side_by_side(changed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``key``, ``change_type``, and each column as ``old_<name>`` and ``new_<name>``."""
+    sides = (F.col(side)[c].alias(f"{side}_{c}") for side in ("old", "new") for c in columns)
+    return changed.select(key, "change_type", *sides)
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A row's 64-bit hash, as a number that can be summed over any table without overflow."""
+    # The hash function skips nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")

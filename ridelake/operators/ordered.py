@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.operators.bounded import look_up
 from ridelake.session import checkpoint, task_count
 
 _BLOCK = "_block"
@@ -87,6 +88,26 @@ def with_previous(
     return with_folds(rows, keys, order, previous=highest(F.struct(*order, *columns)))
 
 
+def with_row_numbers(rows: DataFrame, key: str, key_count: int, name: str) -> DataFrame:
+    """Number the rows of each ``key`` from 0 in the order in which they lie, without moving any.
+
+    ``key`` is never null and has at most ``key_count`` values. Each task numbers its own rows, and
+    these numbers are then shifted by what the tasks before it hold.
+    """
+    place = F.monotonically_increasing_id()
+    grouped = rows.withColumn(name, place).sortWithinPartitions(key, name)
+    blocks = checkpoint(grouped.withColumns({name: place, _BLOCK: F.spark_partition_id()}))
+    earlier_blocks = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(*Rows.EARLIER.value)
+    rows_before = F.zeroifnull(F.sum("rows").over(earlier_blocks))
+    shifts = (
+        blocks.groupBy(key, _BLOCK)
+        .agg(F.min(name).alias("first"), F.count("*").alias("rows"))
+        .select(key, _BLOCK, (rows_before - F.col("first")).alias("_shift"))
+    )
+    shifted = look_up(blocks, shifts, [key, _BLOCK], key_count * task_count(blocks))
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
 def _edge(keys: Sequence[str]) -> Column:
     return F.struct(F.struct(*keys).alias("key"), F.col(_BLOCK).alias("block"))
 

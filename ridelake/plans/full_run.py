@@ -80,9 +80,10 @@ def run_lake(
     run_time: datetime,
     retries: Retries = Retries(),
 ) -> RunReport:
-    """Bring every table up to date and validate the mirrors. Drift fails the run but undoes nothing.
+    """Bring every table up to date and validate the mirrors.
 
-    Each stage resumes from what is stored, so after any stop the remedy is to run again.
+    Drift fails the run but undoes nothing. Each stage resumes from what is stored, so after any
+    stop the remedy is to run again.
     """
 
     def validate() -> None:
@@ -98,6 +99,7 @@ def loading_phases(lake: Lake, logs: Mapping[str, Log], zones: DataFrame) -> lis
         offsets = cdc_bronze.offsets_to_resume(lake, source)
         cdc_bronze.ingest(lake, source, logs[source.log_name], offsets)
 
+    mirrors = {source.mirror_name: Mirror(lake, source) for source in SOURCE_TABLES.values()}
     return [
         {f"check_{name}": log.check for name, log in logs.items()},
         {
@@ -105,7 +107,7 @@ def loading_phases(lake: Lake, logs: Mapping[str, Log], zones: DataFrame) -> lis
             "bronze_trips": lambda: wait_for(into_bronze(lake, logs[TRIP_LOG])),
         },
         {
-            **{source.mirror_name: Mirror(lake, source).catch_up for source in SOURCE_TABLES.values()},
+            **{name: mirror.catch_up for name, mirror in mirrors.items()},
             "silver_trips": partial(silver.catch_up, lake, zones),
         },
         {"gold_trips": partial(gold.refresh, lake)},
@@ -120,9 +122,12 @@ def run_phases(lake: Lake, phases: Sequence[Phase], retries: Retries = Retries()
             if report.failed:
                 report.skipped += phase
                 continue
-            errors = concurrently(lake.spark, lambda stage: _attempt(*stage, retries), phase.items())
-            report.done += [name for name, error in zip(phase, errors) if error is None]
-            report.failed |= {name: error for name, error in zip(phase, errors) if error is not None}
+            errors = concurrently(lake.spark, lambda item: _attempt(*item, retries), phase.items())
+            for name, error in zip(phase, errors):
+                if error is None:
+                    report.done.append(name)
+                else:
+                    report.failed[name] = error
     return report
 
 

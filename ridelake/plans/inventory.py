@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.cdc.mirror import is_mirror, live_rows
-from ridelake.operators.keyed import union_labelled
+from ridelake.operators.keyed import union_all
 from ridelake.storage.lake import Lake
 
 _VERSION_SCHEMA = pa.schema(
@@ -27,19 +27,27 @@ _VERSION_SCHEMA = pa.schema(
 def read_table(lake: Lake, name: str, version: int | None = None) -> DataFrame:
     """The rows that a reader sees in a table, now or in an earlier version."""
     table = lake.table(name)
-    stored = table.read(None if version is None else table.kept_version(version))
-    return live_rows(stored) if is_mirror(stored) else stored
+    chosen = table.current() if version is None else table.kept_version(version)
+    return live_rows(table, chosen) if is_mirror(chosen) else table.read(chosen)
+
+
+def create_views(lake: Lake) -> None:
+    """Make every table, as it is now, available to ``spark.sql`` under its name."""
+    for name in lake.table_names():
+        read_table(lake, name).createOrReplaceTempView(name)
 
 
 def row_counts(lake: Lake, names: Iterable[str]) -> DataFrame:
     """``table_name`` and ``row_count`` of each named table; 0 for one that isn't created yet."""
     names = list(names)
     listed = lake.spark.tvf.explode(F.lit(names).cast("array<string>")).toDF("table_name")
-    present = {n: read_table(lake, n).select(F.lit(1).alias("rows")) for n in names if lake.table(n).exists()}
-    rows = listed.withColumn("rows", F.lit(0))
-    if present:
-        rows = rows.union(union_labelled("table_name", present))
-    return rows.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
+    stored = (
+        read_table(lake, name).select(F.lit(name).alias("table_name"), F.lit(True).alias("stored"))
+        for name in names
+        if lake.table(name).exists()
+    )
+    rows = union_all([listed.withColumn("stored", F.lit(False)), *stored])
+    return rows.groupBy("table_name").agg(F.count_if("stored").alias("row_count"))
 
 
 def versions(lake: Lake, names: Iterable[str]) -> DataFrame:

@@ -7,16 +7,23 @@ time to finish.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridelake.cdc.mirror import is_mirror, settle
+from ridelake.operators.keyed import row_hash
+from ridelake.plans.inventory import read_table
 from ridelake.session import concurrently
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import joint_spans
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Folder, Version
+from ridelake.storage.versions import Version, by_partition
 
 SMALL_FOLDER_BYTES = 128 * 1024**2
 # A day's worth of runs at one every 15 minutes.
@@ -27,8 +34,11 @@ class Tidied(NamedTuple):
     """What maintenance did to one table."""
 
     table_name: str
+    version_before: int
     folders_before: int
     folders_after: int
+    files_before: int
+    files_after: int
     versions_expired: int
     versions_kept: int
     unused_folders: list[str]
@@ -49,8 +59,11 @@ def maintain(
         after = compact(table, small_bytes)
         return Tidied(
             table_name=name,
+            version_before=before.number,
             folders_before=len(before.folders),
             folders_after=len(after.folders),
+            files_before=len(table.read(before).inputFiles()),
+            files_after=len(table.read(after).inputFiles()),
             versions_expired=after.oldest_kept - before.oldest_kept,
             versions_kept=after.number - after.oldest_kept + 1,
             unused_folders=table.unused_folders(),
@@ -60,13 +73,45 @@ def maintain(
         return concurrently(lake.spark, tidy, lake.table_names() if names is None else names)
 
 
+def verify(lake: Lake, tidied: Sequence[Tidied]) -> DataFrame:
+    """What maintenance did to each table, checked by reading the table.
+
+    ``rows_intact`` tells whether the rows are those from before, and ``rollback_rows`` counts the
+    rows of the oldest version that is kept.
+    """
+
+    def readings(table: Tidied) -> Iterable[DataFrame]:
+        current = lake.table(table.table_name).current()
+        numbers = (table.version_before, current.number, current.oldest_kept)
+        for role, number in zip(("before", "after", "oldest"), numbers):
+            rows = read_table(lake, table.table_name, number)
+            digest = F.lit(0) if role == "oldest" else row_hash(rows.columns)
+            yield rows.select(F.lit(table.table_name), F.lit(role), digest)
+
+    before, after, oldest = (F.col("role") == role for role in ("before", "after", "oldest"))
+    difference = F.when(after, F.col("digest")).when(before, -F.col("digest"))
+    checks = (
+        reduce(DataFrame.union, (rows for table in tidied for rows in readings(table)))
+        .toDF("table_name", "role", "digest")
+        .groupBy("table_name")
+        .agg(
+            F.count_if(before).alias("rows_before"),
+            F.count_if(after).alias("rows_after"),
+            (F.sum(difference) == 0).alias("rows_intact"),
+            F.count_if(oldest).alias("rollback_rows"),
+        )
+    )
+    done = [{**table._asdict(), "unused_folders": len(table.unused_folders)} for table in tidied]
+    report = lake.spark.createDataFrame(pa.Table.from_pylist(done))
+    return report.join(checks, "table_name", "left").fillna(0).fillna(True)
+
+
 def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> Version:
     """Rewrite each partition's folders below ``small_bytes`` as one. Rows and progress stay."""
     base = table.current()
-    small: dict[str | None, list[Folder]] = defaultdict(list)
-    for folder in base.folders:
-        if folder.size < small_bytes:
-            small[folder.partition].append(folder)
+    if is_mirror(base):
+        return settle(table)
+    small = by_partition(folder for folder in base.folders if folder.size < small_bytes)
     scattered = {folder for folders in small.values() if len(folders) > 1 for folder in folders}
     if not scattered:
         return base

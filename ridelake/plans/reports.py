@@ -1,6 +1,7 @@
-"""The reports and models by name, wired to a lake's stored tables.
+"""Everything that can be asked for by name: reports on a lake, and audits of its inputs.
 
-Reading stored tables spares them the parsing of logs, which is most of their cost otherwise.
+Reports read stored tables, which spares them the parsing of logs. Audits need what the lake doesn't
+keep, such as tombstones, repeated rows and undeclared fields, or a second input to compare with.
 """
 
 from __future__ import annotations
@@ -9,10 +10,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.cdc import audits, evolution, history, identity, replay
 from ridelake.cdc import bronze as change_bronze
+from ridelake.cdc import queries as change_queries
 from ridelake.cdc.envelope import select_changes
 from ridelake.cdc.source_tables import (
     CUSTOMER_COLUMNS,
@@ -23,13 +25,15 @@ from ridelake.cdc.source_tables import (
     SourceTable,
 )
 from ridelake.health import alerts, hindsight, measure
-from ridelake.models import anomalies, demand, fares, flow
+from ridelake.logs import queries as log_queries
+from ridelake.models import anomalies, clusters, fares, flow, forecast
 from ridelake.operators.keyed import union_labelled
 from ridelake.sources.inputs import read_zones
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 from ridelake.streaming import mirrors, monitors
-from ridelake.trips import bronze, gold, quality, reports, silver, supply
+from ridelake.trips import bronze, gold, quality, reports, revenue, silver, supply
+from ridelake.trips import queries as trip_queries
 from ridelake.trips.cleaning import type_trips
 
 
@@ -109,13 +113,15 @@ REPORTS: dict[str, Callable[[StoredLake], DataFrame]] = {
     "rolling-demand": lambda s: reports.rolling_demand(s.gold),
     "boroughs": lambda s: reports.borough_rollup(s.trips, s.zones),
     "routes": lambda s: reports.route_matrix(s.trips),
-    "vendor-revenue": lambda s: reports.vendor_revenue(s.trips),
+    "vendor-revenue": lambda s: revenue.vendor_revenue(s.trips),
+    "net-revenue": lambda s: revenue.net_of_refunds(type_trips(s.events)),
+    "unexplained-amounts": lambda s: revenue.unexplained_amounts(s.trips),
     "fare-quantiles": lambda s: reports.fare_quantiles(s.trips),
     "supply-and-demand": lambda s: supply.supply_and_demand(s.trips, s.zones, s.changes(DRIVERS)),
     "expected-fares": lambda s: fares.score_later_trips(s.trips, s.at),
     "anomaly-scores": lambda s: anomalies.anomaly_scores(s.trips),
-    "demand-forecast": lambda s: demand.forecast_week(s.gold, s.at),
-    "demand-clusters": lambda s: demand.cluster_locations(s.trips),
+    "demand-forecast": lambda s: forecast.forecast_week(s.gold, s.at),
+    "demand-clusters": lambda s: clusters.cluster_locations(s.trips),
     "flow-rank": lambda s: flow.flow_rank(s.trips, s.zones),
     "active-alerts": lambda s: alerts.active_alerts(s.health),
     "drift-runs": lambda s: alerts.drift_runs(s.health),
@@ -129,3 +135,18 @@ REPORTS: dict[str, Callable[[StoredLake], DataFrame]] = {
     "silences": lambda s: monitors.silences(s.per_source(monitors.signs_of_life_table)),
     "fleet": lambda s: mirrors.fleet_summary(s.lake),
 }
+
+AUDITS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "offsets": log_queries.offset_audit,
+    "backlog": log_queries.advance_marks,
+    "hot-keys": log_queries.approx_hot_keys,
+    "moved-keys": log_queries.moved_keys,
+    "newest-records": change_queries.newest_bronze_row,
+    "declared-columns": change_queries.declared_columns,
+    "capture-lag": change_queries.approx_capture_lag,
+    "deletes": change_queries.delete_audit,
+    "range-checksums": change_queries.range_checksums,
+    "differing-rows": change_queries.reconcile_rows,
+    "field-drift": trip_queries.field_drift,
+    "deliveries": trip_queries.delivery_audit,
+}

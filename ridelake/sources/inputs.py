@@ -29,6 +29,8 @@ EXTRACT_SCHEMAS = {
 MARKS_SCHEMA = "log_name string, kafka_partition int, max_offset bigint"
 
 BROADCAST_LOOKUP_BYTES = 4 * 1024**2
+DATABASE_CONNECTIONS = 16
+_ROWS_PER_FETCH = 10_000
 
 
 def read_zones(
@@ -50,13 +52,21 @@ def read_extracts(
 ) -> dict[str, DataFrame]:
     """The live source tables, from a JDBC URL or a Parquet path with ``{table}`` in it."""
     if location.startswith("jdbc:"):
-        return {table: spark.read.option("fetchsize", 10_000).jdbc(location, table) for table in tables}
+        return {table: _read_database_table(spark, location, table) for table in tables}
     return {
         table: spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(location.replace("{table}", table))
         for table in tables
     }
 
 
+def _read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
+    """The table in ranges of its id, each read over its own connection."""
+    ids = f"(SELECT min(id) AS lowest, max(id) AS highest FROM {table}) ids"
+    lowest, highest = spark.read.jdbc(url, ids).first()
+    reader = spark.read.option("fetchsize", _ROWS_PER_FETCH)
+    return reader.jdbc(url, table, "id", lowest or 0, highest or 0, DATABASE_CONNECTIONS)
+
+
 @dataclass(frozen=True)
 class InputFolder:
     """A folder with every input as ``<name>.parquet``."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.ordered import total, with_folds
+from ridelake.operators.ordered import with_row_numbers
 from ridelake.session import task_count
 from ridelake.sources.offsets import EARLIEST, LATEST, WHOLE_LOG, OffsetRange, offset_spans
 from ridelake.storage.files import Location
@@ -59,13 +60,9 @@ class FileLog:
 
         Events with one key go to one partition. A busy partition is still written by many tasks.
         """
-        placed = events.select(
-            "kafka_key",
-            "kafka_value",
-            F.pmod(F.hash("kafka_key"), F.lit(self.partitions)).alias("kafka_partition"),
-            F.monotonically_increasing_id().alias("sequence"),
-        )
-        numbered = with_folds(placed, ["kafka_partition"], ["sequence"], ahead=total(F.lit(1)))
+        partition = F.pmod(F.hash("kafka_key"), F.lit(self.partitions)).alias("kafka_partition")
+        placed = events.select("kafka_key", "kafka_value", partition)
+        numbered = with_row_numbers(placed, "kafka_partition", self.partitions, "ahead")
         stored = offset_spans(self.read()) if Location(self.spark, self.path).exists() else {}
         first_free = [stored[p][1] + 1 if p in stored else 0 for p in range(self.partitions)]
         numbered.select(
@@ -83,7 +80,8 @@ class KafkaLog:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
     The connector seeks to given offsets only if all partitions are named. With ``partitions``
-    unknown, a range is therefore read from the start of the topic and filtered.
+    unknown, a range is therefore read from the start of the topic and filtered. ``client`` holds
+    further settings of the Kafka client, such as ``kafka.security.protocol``.
     """
 
     spark: SparkSession
@@ -92,6 +90,7 @@ class KafkaLog:
     partitions: int | None = None
     max_records_per_batch: int = 50_000
     max_records_per_task: int = 1_000_000
+    client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         """The records within ``offsets``."""
@@ -110,7 +109,7 @@ class KafkaLog:
     def publish(self, events: DataFrame) -> None:
         """Send ``kafka_key`` and ``kafka_value`` pairs; the producer partitions them by key."""
         writer = events.selectExpr("kafka_key AS key", "kafka_value AS value").write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+        writer.options(**self._connection(), topic=self.topic).save()
 
     def batch_options(self, offsets: OffsetRange) -> dict[str, str]:
         """Connector options for a bounded read."""
@@ -132,9 +131,12 @@ class KafkaLog:
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
         }
 
+    def _connection(self) -> dict[str, str]:
+        return {**self.client, "kafka.bootstrap.servers": self.servers}
+
     def _subscription(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
+            **self._connection(),
             "subscribe": self.topic,
             # Without these the connector reads each partition, however large, in a single task.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
@@ -151,7 +153,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Parsing costs several times more than moving the text. A large log is returned as it is.
     """
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, task_count(scan)
-    if not 0 < splits <= cores // 2:
+    if not 0 < splits <= cores * 3 // 4:
         return scan
     return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), "kafka_offset")
 
@@ -165,9 +167,14 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 def open_log(spark: SparkSession, location: str) -> Log:
-    """The log at a path, or at ``kafka://host:port/topic`` with optional ``?partitions=N``."""
+    """The log at a path, or at ``kafka://host:port/topic``.
+
+    A topic's address may end in settings, as in ``?partitions=8&kafka.security.protocol=SSL``.
+    """
     address = urlsplit(location)
     if address.scheme != "kafka":
         return FileLog(spark, location)
-    settings = {name: int(value) for name, value in parse_qsl(address.query)}
-    return KafkaLog(spark, address.netloc, address.path.lstrip("/"), **settings)
+    settings = dict(parse_qsl(address.query))
+    client = {name: value for name, value in settings.items() if name.startswith("kafka.")}
+    sizes = {name: int(value) for name, value in settings.items() if name not in client}
+    return KafkaLog(spark, address.netloc, address.path.lstrip("/"), client=client, **sizes)

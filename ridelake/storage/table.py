@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ridelake.storage.files import Journal, Location
-from ridelake.storage.versions import Folder, Partitioning, Version
+from ridelake.storage.versions import Folder, Partitioning, Version, by_partition
 
 Resolve = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Reduces stored and new rows together to one row per value of the given columns."""
@@ -157,29 +157,51 @@ class Table:
         return self._swap(base, stored, staged, changes)
 
     def merge(
-        self, base: Version, rows: DataFrame, keys: Sequence[str], resolve: Resolve, **changes: Any
+        self,
+        base: Version,
+        rows: DataFrame,
+        keys: Sequence[str],
+        resolve: Resolve,
+        can_wait: Callable[[list[Folder]], bool] | None = None,
+        **changes: Any,
     ) -> Version:
         """Upsert ``rows``, which hold each key once, rewriting only the partitions they fall in.
 
-        All rows of a key must belong to the same partition.
+        All rows of a key must belong to the same partition. If ``can_wait`` holds for a partition's
+        stored and new folders, these stay side by side, for the table's readers to resolve.
         """
-        staged, contested, stored = self._stage_against(base, rows)
-        if stored:
-            # A key has at most two rows here, so one shuffle serves both the merge and the write.
-            # Ranges give even tasks however large one partition is, and files that don't overlap.
-            partition = [f"`{base.partitioning.name}`"] if base.partitioning else []
-            both = self.scan(base.schema, stored + contested).selectExpr(*_stored_columns(base))
-            merged = resolve(both.repartitionByRange(*partition, *keys), [*keys, *partition])
-            staged += self._write(base, merged)
-        return self._swap(base, stored, staged, changes)
+        staged = self.stage(base, rows)
+        touched = {folder.partition for folder in staged}
+        due = [
+            folder
+            for partition, folders in by_partition([*base.folders, *staged]).items()
+            if partition in touched and len(folders) > 1 and not (can_wait and can_wait(folders))
+            for folder in folders
+        ]
+        return self._swap(base, due, staged + self.restage(base, due, keys, resolve), changes)
+
+    def restage(
+        self, base: Version, folders: Sequence[Folder], keys: Sequence[str], resolve: Resolve
+    ) -> list[Folder]:
+        """Stage the resolved rows of ``folders``, each of which holds a key at most once."""
+        if not folders:
+            return []
+        # No key has many rows here, so one shuffle serves both resolving and writing. Ranges give
+        # even tasks however large one partition is, and files whose keys don't overlap.
+        partition = [f"`{base.partitioning.name}`"] if base.partitioning else []
+        rows = self.scan(base.schema, folders).selectExpr(*_stored_columns(base))
+        resolved = resolve(rows.repartitionByRange(*partition, *keys), [*keys, *partition])
+        return self._write(base, resolved)
 
     def insert_missing(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> Version:
-        """Append the ``rows`` whose key isn't stored yet, nulls being equal. Nothing is rewritten."""
-        staged, contested, stored = self._stage_against(base, rows)
-        if stored:
-            new, old = self.scan(base.schema, contested), self.scan(base.schema, stored)
-            same_key = [new[key].eqNullSafe(old[key]) for key in keys]
-            staged += self.stage(base, new.join(old, same_key, "left_anti"))
+        """Append the ``rows`` whose key isn't stored yet; nulls are equal. Nothing is rewritten."""
+        staged = self.stage(base, rows)
+        shared = by_partition(staged).keys() & by_partition(base.folders).keys()
+        if shared:
+            new = self.scan(base.schema, [f for f in staged if f.partition in shared])
+            old = self.read(base, shared)
+            missing = new.join(old, [new[key].eqNullSafe(old[key]) for key in keys], "left_anti")
+            staged = [f for f in staged if f.partition not in shared] + self.stage(base, missing)
         return self._swap(base, [], staged, {})
 
     def add_columns(self, base: Version, fields: Iterable[StructField]) -> Version:
@@ -211,27 +233,15 @@ class Table:
             if child.startswith(prefix)
         ]
 
-    def _stage_against(
-        self, base: Version, rows: DataFrame
-    ) -> tuple[list[Folder], list[Folder], list[Folder]]:
-        """Stage ``rows``: their folders in new partitions, in stored ones, and those they meet."""
-        staged = self.stage(base, rows)
-        shared = {f.partition for f in staged} & {f.partition for f in base.folders}
-        return (
-            [folder for folder in staged if folder.partition not in shared],
-            [folder for folder in staged if folder.partition in shared],
-            [folder for folder in base.folders if folder.partition in shared],
-        )
-
     def _swap(
         self, base: Version, old: Collection[Folder], new: list[Folder], changes: dict[str, Any]
     ) -> Version:
+        """Publish ``base`` with the ``new`` folders added, and then the ``old`` ones taken out."""
         if not (old or new or changes):
             return base
         dropped = set(old)
-        kept = [folder for folder in base.folders if folder not in dropped]
-        operation = "overwrite" if dropped else "append"
-        return self.commit(base, operation, folders=(*kept, *new), **changes)
+        folders = tuple(folder for folder in (*base.folders, *new) if folder not in dropped)
+        return self.commit(base, "overwrite" if dropped else "append", folders=folders, **changes)
 
 
 def _stored_columns(version: Version) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -36,6 +37,14 @@ class Folder:
     landed_in: int = field(default=0, compare=False)
 
 
+def by_partition(folders: Iterable[Folder]) -> dict[str | None, list[Folder]]:
+    """The folders of each partition, in their order."""
+    grouped: dict[str | None, list[Folder]] = {}
+    for folder in folders:
+        grouped.setdefault(folder.partition, []).append(folder)
+    return grouped
+
+
 @dataclass(frozen=True)
 class Progress:
     """How much of the table upstream has been processed: up to which version and offsets."""

@@ -21,7 +21,9 @@ _FLEET_COLUMNS = """
 """
 
 
-def into_mirror(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
+def into_mirror(
+    lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE
+) -> StreamingQuery:
     """Merge a change log into its stored mirror as it arrives, adding columns on the way."""
     mirror = Mirror(lake, source)
     mirror.table.ensure()
@@ -46,7 +48,7 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
         if not buckets:
             return
         recounted = (
-            live_rows(mirror.table.read(merged, buckets))
+            live_rows(mirror.table, merged, ["city", "active", "rating"], buckets)
             .groupBy(F.expr(merged.partitioning.expression).cast("string").alias("bucket"), "city")
             .agg(
                 F.count("*").alias("driver_count"),
@@ -63,7 +65,7 @@ def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> Streami
 
 def fleet_summary(lake: Lake) -> DataFrame:
     """The stored summary, one row per city that has drivers."""
-    counts = (F.sum(name).alias(name) for name in ("driver_count", "active_drivers", "rated_drivers"))
+    counts = (F.sum(c).alias(c) for c in ("driver_count", "active_drivers", "rated_drivers"))
     rating = F.try_divide(F.sum("rating_hundredths"), 100 * F.sum("rated_drivers"))
     return _fleet_table(lake).read().groupBy("city").agg(*counts, rating.alias("avg_rating"))
 

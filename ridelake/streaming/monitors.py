@@ -38,7 +38,9 @@ def counts_table(lake: Lake, source: SourceTable) -> Table:
     )
 
 
-def into_counts(lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
+def into_counts(
+    lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE
+) -> StreamingQuery:
     """Add each event to its quarter hour exactly once, however late or often it comes.
 
     Events first go into a narrow ledger that turns away records it already has. The counts then
@@ -108,7 +110,8 @@ def into_signs_of_life(
 
 def silences(signs_of_life: DataFrame) -> DataFrame:
     """Per ``source_table``, the stretches of more than five minutes between two signs of life."""
-    slots = with_folds(signs_of_life, ["source_table"], ["slot"], since_ms=highest(F.col("last_ms")))
+    last_sign = highest(F.col("last_ms"))
+    slots = with_folds(signs_of_life, ["source_table"], ["slot"], since_ms=last_sign)
     since, until = F.col("since_ms"), F.col("first_ms")
     silent_ms = until.cast("decimal(20, 0)") - since
     return slots.where(silent_ms > SILENCE_MS).select(

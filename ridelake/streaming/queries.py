@@ -44,8 +44,8 @@ def cdc_mirrors(spark: SparkSession, folder: str) -> DataFrame:
 
     def follow(source: SourceTable) -> DataFrame:
         wait_for(mirrors.into_mirror(lake, source, inputs.log(source.log_name)))
-        stored = Mirror(lake, source).table.read()
-        return live_rows(stored, ["name", "created_at"], of_last_change=["ts_ms", "source_lsn"])
+        table, shown = Mirror(lake, source).table, ["name", "created_at"]
+        return live_rows(table, table.current(), shown, of_last_change=["ts_ms", "source_lsn"])
 
     return for_each_source(spark, follow)
 

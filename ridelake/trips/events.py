@@ -57,7 +57,8 @@ NUMERIC_FIELDS = tuple(field for field in FIELDS if field.kind.in_bronze == "dou
 
 # A numeric field that holds, in quotes, one of the words that Spark's JSON reader takes as numbers.
 _NUMERIC_NAMES = "|".join(field.name for field in NUMERIC_FIELDS)
-_QUOTED_NON_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*:\s*)"[+-]?(?:NaN|INF|Infinity)"'
+_QUOTED_WORD = '"[+-]?(?:NaN|INF|Infinity)"'
+_QUOTED_NON_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*:\s*){_QUOTED_WORD}'
 
 
 def parse_events(records: DataFrame, fields: Sequence[TripField] = FIELDS) -> DataFrame:
@@ -79,7 +80,7 @@ def to_bronze(records: DataFrame) -> DataFrame:
     as_read = ", ".join(f"event.{field.name} AS {field.name}" for field in FIELDS)
     # Searching a value costs as much as parsing it, so only those that gave such a number are.
     exact = f"""CASE
-        WHEN greatest({largest}) >= double('inf') AND kafka_value RLIKE r'{_QUOTED_NON_NUMBER}'
+        WHEN greatest({largest}) >= double('inf') AND kafka_value RLIKE '{_QUOTED_WORD}'
         THEN from_json(
             regexp_replace(kafka_value, r'{_QUOTED_NON_NUMBER}', '$1null'), '{bronze_columns()}'
         )

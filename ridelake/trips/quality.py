@@ -9,6 +9,7 @@ from ridelake.functions import utc
 from ridelake.functions.json_text import with_json_keys
 from ridelake.functions.values import ascii_lower, finite
 from ridelake.operators.keyed import union_all
+from ridelake.session import checkpoint
 from ridelake.sources.offsets import POSITION
 from ridelake.trips.cleaning import GROUPING_KEY, TRIP_KEY, is_valid, precedence
 from ridelake.trips.events import FIELDS, NUMERIC_FIELDS
@@ -71,15 +72,23 @@ def field_drift(log: DataFrame) -> DataFrame:
 
 
 def duplicate_groups(typed: DataFrame) -> DataFrame:
-    """The trips with several valid records, how these differ, and which one silver keeps."""
-    records = typed.where(is_valid()).select(*TRIP_KEY, *POSITION, "kafka_timestamp", "total_amount")
+    """The trips with several valid records, how these differ, and which one silver keeps.
+
+    Counting distinct values takes three shuffles, so the few resent trips are picked out first.
+    """
+    valid = typed.where(is_valid())
+    records = checkpoint(valid.select(*TRIP_KEY, *POSITION, "kafka_timestamp", "total_amount"))
+    resent = records.groupBy(*TRIP_KEY).agg(_is_resent().alias("resent")).where("resent")
+    same_trip = [F.equal_null(f"record.{name}", f"trip.{name}") for name in TRIP_KEY]
     kept = F.struct(
         F.col("kafka_partition").alias("kept_partition"),
         F.col("kafka_offset").alias("kept_offset"),
         F.col("total_amount").alias("kept_total"),
     )
     groups = (
-        records.distinct()
+        records.alias("record")
+        .join(resent.alias("trip"), same_trip, "left_semi")
+        .distinct()
         .groupBy(*GROUPING_KEY)
         .agg(
             F.count("*").alias("record_count"),
@@ -91,11 +100,18 @@ def duplicate_groups(typed: DataFrame) -> DataFrame:
         )
     )
     figures = groups.drop(*TRIP_KEY, "kept").columns
-    return groups.where(F.col("record_count") > 1).select(*TRIP_KEY, *figures, "kept.*")
+    return groups.select(*TRIP_KEY, *figures, "kept.*")
+
+
+def _is_resent() -> Column:
+    """Whether a group has two records: their positions differ, while repeated rows don't."""
+    partition_varies, offset_varies = (F.min(part) != F.max(part) for part in POSITION)
+    return partition_varies | offset_varies
 
 
 def _first_and_last_sent() -> list[Column]:
-    return [F.min("kafka_timestamp").alias("first_sent"), F.max("kafka_timestamp").alias("last_sent")]
+    sent = F.col("kafka_timestamp")
+    return [F.min(sent).alias("first_sent"), F.max(sent).alias("last_sent")]
 
 
 def unmatched_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -142,15 +158,13 @@ def delivery_audit(typed_file: DataFrame, typed_log: DataFrame) -> DataFrame:
             typed_log.select(*TRIP_KEY, *POSITION),
         ]
     )
-    # Two positions differ somewhere exactly if the trip has two records; repeated rows don't.
-    varies = [F.min(part) != F.max(part) for part in POSITION]
     trips = (
         sightings.dropna(subset=["pickup_datetime", "dropoff_datetime"])
         .groupBy(*TRIP_KEY)
         .agg(
             (F.count("filed") > 0).alias("filed"),
             (F.count("kafka_offset") > 0).alias("logged"),
-            (varies[0] | varies[1]).alias("resent"),
+            _is_resent().alias("resent"),
         )
     )
     filed, logged = F.col("filed"), F.col("logged")

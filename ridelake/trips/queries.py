@@ -17,7 +17,7 @@ from ridelake.sources.inputs import TRIP_LOG, InputFolder
 from ridelake.sources.logs import FileLog
 from ridelake.sources.offsets import POSITION, covered_by, distinct_records
 from ridelake.storage.lake import Lake
-from ridelake.trips import bronze, events, gold, publish, quality, reports, silver, supply
+from ridelake.trips import bronze, events, gold, publish, quality, reports, revenue, silver, supply
 from ridelake.trips.cleaning import (
     CHECKED_COLUMNS,
     TRIP_KEY,
@@ -90,7 +90,7 @@ def gold_refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Build silver from the log, add the trips that only the file has, and tell each one's origin."""
+    """Build silver from the log, add the trips that only the file has, and tell their origins."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
     zones = inputs.zones()
     silver.merge(lake, inputs.log(TRIP_LOG).read(), zones)
@@ -141,9 +141,10 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
 def layer_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every bronze row through silver and gold, per pickup day."""
     typed = typed_records(_log(spark, folder), "total_amount")
-    records = checkpoint(typed.select(*TRIP_KEY, *CHECKED_COLUMNS, "total_amount", *POSITION).distinct())
-    trips = clean_trips(records)
-    totals = gold.hourly_totals(with_zone_names(trips, InputFolder(spark, folder).zones(), ["pickup"]))
+    needed = typed.select(*TRIP_KEY, *CHECKED_COLUMNS, "total_amount", *POSITION)
+    records = checkpoint(needed.distinct())
+    trips, zones = clean_trips(records), InputFolder(spark, folder).zones()
+    totals = gold.hourly_totals(with_zone_names(trips, zones, ["pickup"]))
     return quality.layer_consistency(records, trips, totals)
 
 
@@ -177,14 +178,26 @@ def route_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Break each vendor's daily revenue down by payment type and component."""
-    columns = ("payment_type", "tip_amount", "tolls_amount", "total_amount", *reports.SURCHARGES)
-    return reports.vendor_revenue(derived_trips(InputFolder(spark, folder), *columns))
+    columns = ("payment_type", "total_amount", *revenue.CHARGES)
+    return revenue.vendor_revenue(derived_trips(InputFolder(spark, folder), *columns))
+
+
+def net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Match the refunds that silver rejects with their trips, per vendor and day."""
+    return revenue.net_of_refunds(typed_records(_log(spark, folder), "total_amount"))
+
+
+def unexplained_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the amounts in each vendor's totals that no declared field accounts for."""
+    trips = derived_trips(InputFolder(spark, folder), "total_amount", *revenue.CHARGES)
+    return revenue.unexplained_amounts(trips)
 
 
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate typical and high fares per pickup zone."""
     inputs = InputFolder(spark, folder)
-    return reports.fare_quantiles(with_zone_names(derived_trips(inputs), inputs.zones(), ["pickup"]))
+    trips = with_zone_names(derived_trips(inputs), inputs.zones(), ["pickup"])
+    return reports.fare_quantiles(trips)
 
 
 def supply_vs_demand(spark: SparkSession, folder: str) -> DataFrame:

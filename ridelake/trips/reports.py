@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import utc
+from ridelake.functions.utc import HOURS_PER_WEEK
 from ridelake.operators.quantiles import approximate_quantiles, exact_median
 from ridelake.trips.cleaning import with_pickup_borough
 
-SURCHARGES = ("extra", "mta_tax", "congestion_surcharge", "airport_fee", "cbd_congestion_fee")
-HOURS_PER_WEEK = 168
-
 
 def _by_revenue(*tie_breaks: str) -> list[Column | str]:
     # Comparing whole cents keeps the order in which doubles were added from deciding a rank.
@@ -111,27 +109,6 @@ def _final_totals() -> list[Column]:
     ]
 
 
-def vendor_revenue(trips: DataFrame) -> DataFrame:
-    """Each vendor's daily revenue by payment type and component. A null amount counts as 0."""
-
-    def amount(*columns: str) -> Column:
-        return F.sum(sum(map(F.zeroifnull, columns)))
-
-    pickup_date = utc.date_of("pickup_datetime").alias("pickup_date")
-    return (
-        trips.groupBy("vendor_id", pickup_date, "payment_type")
-        .agg(
-            F.count("*").alias("trip_count"),
-            amount("fare_amount").alias("fares"),
-            amount("tip_amount").alias("tips"),
-            amount("tolls_amount").alias("tolls"),
-            amount(*SURCHARGES).alias("surcharges"),
-            amount("total_amount").alias("total_revenue"),
-        )
-        .withColumn("tip_rate", F.try_divide("tips", "fares"))
-    )
-
-
 def fare_quantiles(trips: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the fares in each pickup zone."""
     return trips.groupBy("pickup_zone").agg(

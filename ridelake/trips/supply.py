@@ -50,7 +50,8 @@ def _place(name: str) -> Column:
 def _hourly_growth(changes: DataFrame) -> DataFrame:
     """By how many active drivers each ``place`` has grown when an ``hour`` begins."""
     ts_ms = F.col("ts_ms")
-    first_hour = utc.floor_div(ts_ms, _MILLIS_PER_HOUR) + (ts_ms % _MILLIS_PER_HOUR != 0).cast("int")
+    mid_hour = ts_ms % _MILLIS_PER_HOUR != 0
+    first_hour = utc.floor_div(ts_ms, _MILLIS_PER_HOUR) + mid_hour.cast("int")
     timed = changes.where(ts_ms.isNotNull()).select(
         "id", first_hour.alias("hour"), *CHANGE_ORDER, "op", "after_json"
     )

@@ -109,7 +109,16 @@ def _change(rng: random.Random, pools: dict[str, list]) -> str:
         lsn=rng.choice([1, 1, 2, 3, "4", 1.5, None]),
         **_pick(rng, pools),
     )
-    return json.dumps(json.loads(value), sort_keys=rng.random() < 0.2, ensure_ascii=False)
+    payload = json.loads(value)["payload"]
+    envelope = {"schema": _schema_of(payload), "payload": payload}
+    return json.dumps(envelope, sort_keys=rng.random() < 0.2, ensure_ascii=False)
+
+
+def _schema_of(payload: dict) -> dict:
+    def columns(image: dict | None) -> list[dict] | None:
+        return image and [{"field": k, "type": type(v).__name__} for k, v in image.items()]
+
+    return {"fields": [{"field": p, "fields": columns(payload[p])} for p in ("before", "after")]}
 
 
 def _log(rng: random.Random, size: int, make_value) -> pa.Table:
@@ -123,7 +132,8 @@ def _log(rng: random.Random, size: int, make_value) -> pa.Table:
         offsets[partition] += rng.choice([1] * 12 + [2, 3, 70])
         sent = utc(START) + timedelta(hours=rng.randrange(96), minutes=rng.choice([0, 0, 15, 40]))
         key = rng.choice([json.dumps({"payload": {"id": rng.choice(IDS)}})] * 4 + [None, "{"])
-        records += [Record(offsets[partition], value, partition, sent, key)] * rng.choice([1, 1, 1, 3])
+        copies = rng.choice([1, 1, 1, 3])
+        records += [Record(offsets[partition], value, partition, sent, key)] * copies
     rng.shuffle(records)
     return log_table(records)
 
@@ -195,7 +205,8 @@ def _health_log(rng: random.Random) -> pa.Table:
     runs = [utc(START) + timedelta(hours=5)]
     while len(runs) < 80:
         fractions = [1020.000001, 90.5] if len(runs) > 40 else []
-        runs.append(runs[-1] + timedelta(seconds=rng.choice([900, 900, 780, 1020, 14400, *fractions])))
+        pause = rng.choice([900, 900, 780, 1020, 14400, *fractions])
+        runs.append(runs[-1] + timedelta(seconds=pause))
 
     def counts(pool: list, *names: str) -> dict[str, pa.Array]:
         return {name: _column(rng, len(runs), pool, pa.int64()) for name in names}

@@ -20,6 +20,7 @@ STATEMENTS = {
     cdc.silver_drivers: "mirrored_drivers",
     cdc.drivers_decoded: "decoded_drivers",
     cdc.key_discovery: "image_keys",
+    cdc.declared_columns: "declared_columns",
     cdc.schema_evolution: "mirror_columns",
     cdc.latest_change_per_id: "last_change_per_id",
     cdc.partial_image_merge: "customers_from_partial_images",
@@ -27,7 +28,9 @@ STATEMENTS = {
     cdc.commit_history: "daily_commits",
     cdc.rollback_to_marks: "mirrored_drivers_at_marks",
     cdc.version_diff: "customer_changes_since_marks",
+    cdc.mirror_change_feed: "driver_changes_since_marks",
     cdc.reconcile_rows: "mirror_disagreements",
+    cdc.range_checksums: "agreeing_id_ranges",
     cdc.resync_from_source: "customer_repairs",
     cdc.delete_audit: "deleted_ids",
     cdc.sequence_anomalies: "sequence_anomalies",
@@ -50,6 +53,8 @@ STATEMENTS = {
     trips.layer_consistency: "rows_by_layer",
     trips.route_matrix: "routes",
     trips.vendor_revenue: "vendor_revenue",
+    trips.net_revenue: "net_revenue",
+    trips.unexplained_amounts: "unexplained_amounts",
     trips.gold_refresh_touched_days: "trip_gold_with_touched_days",
     trips.top_revenue: "top_revenue_hours",
     trips.top_zones_daily: "top_daily_zones",
@@ -68,6 +73,7 @@ STATEMENTS = {
     health.backfill: "recomputed_runs",
     health.missed_events: "missed_events",
     logs.offset_audit: "offset_gaps",
+    logs.moved_keys: "moved_keys",
     logs.advance_marks: "offset_backlog",
     streaming.trip_silver: "trip_silver",
     streaming.trip_gold: "trip_gold",

@@ -24,7 +24,8 @@ def exact(folder: str, uses: str, sql: str) -> list[tuple]:
 
 
 def test_fare_quantiles(spark, folder):
-    zones = exact(folder, "trip_silver", "SELECT pickup_zone, list(fare_amount) FROM trip_silver GROUP BY 1")
+    sql = "SELECT pickup_zone, list(fare_amount) FROM trip_silver GROUP BY pickup_zone"
+    zones = exact(folder, "trip_silver", sql)
     estimates = rows(approx_fare_quantiles(spark, folder))
     for (zone, fares), estimate in zip(zones, estimates, strict=True):
         assert estimate[:2] == (zone, len(fares))
@@ -34,7 +35,8 @@ def test_fare_quantiles(spark, folder):
 
 def test_capture_lag(spark, folder):
     sql = """
-        SELECT source_table, kafka_timestamp::DATE, list(epoch_us(kafka_timestamp) // 1000 - source_ts_ms)
+        SELECT source_table, kafka_timestamp::DATE,
+            list(epoch_us(kafka_timestamp) // 1000 - source_ts_ms)
         FROM change_records WHERE op IN ('c', 'u', 'd') AND source_ts_ms IS NOT NULL GROUP BY ALL
     """
     estimates = rows(approx_capture_lag(spark, folder))

@@ -110,7 +110,9 @@ class TestMaintenance:
         third_run = inventory.read_table(lake, "silver_trips", 3).toArrow()
 
         tidied = {table.table_name: table for table in maintenance.maintain(lake, keep_versions=2)}
-        assert (tidied["bronze_trips"].folders_before, tidied["bronze_trips"].folders_after) == (4, 1)
+        landed = tidied["bronze_trips"]
+        assert (landed.folders_before, landed.folders_after) == (4, 1)
+        assert landed.files_before >= 4 and landed.files_after == 1
         assert tidied["silver_trips"].versions_expired == 3
         assert tidied["silver_trips"].unused_folders
 

@@ -131,7 +131,8 @@ def test_only_one_whole_object_counts_as_json(spark):
         *('{"n": 1} x', '{"n": 1}}', '{"n": 1}]}', '{"n": 1}{"n": 2}', '{"n": 1}, {"n": 2}'),
     ]
     assert parse(spark, texts) == [None] * len(texts)
-    keys = with_json_keys(frame(spark, text=[*texts, '{"a": {"b": 1}, "A": null} ']), "keys", "text")
+    whole = '{"a": {"b": 1}, "A": null} '
+    keys = with_json_keys(frame(spark, text=[*texts, whole]), "keys", "text")
     assert [row["keys"] for row in records(keys)] == [None] * len(texts) + [["a", "A"]]
 
 

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.utc import instant
-from ridelake.models import anomalies, demand, fares, queries
+from ridelake.models import anomalies, fares, queries
+from ridelake.models.clusters import cluster_locations
+from ridelake.models.forecast import forecast_week
 from ridelake.plain_sql import statement
 from ridelake.sources.inputs import InputFolder
 from ridelake.trips.cleaning import TRIP_KEY, trips_in_log
@@ -109,7 +111,8 @@ def test_planted_faults_are_the_only_anomalies_and_are_named(spark):
         "tip": metered(303, tip_amount=400, total_amount=424),
         "total": metered(304, total_amount=-30),
     }
-    trips = trips_of(spark, *map(metered, range(300)), *faults.values(), metered(305, total_amount=None))
+    sound = [*map(metered, range(300)), metered(305, total_amount=None)]
+    trips = trips_of(spark, *sound, *faults.values())
     scores = anomalies.anomaly_scores(trips)
     assert scores.count() == 306
     flagged = scores.where("is_anomaly").select("vendor_id", "main_signal")
@@ -134,7 +137,7 @@ def test_the_forecast_beats_repeating_last_week(spark, scale):
 def test_the_forecast_knows_nothing_of_its_week(spark, generated):
     gold = derived_gold(InputFolder(spark, generated))
     forecasts = (
-        demand.forecast_week(known, SPLIT).drop("actual_trips")
+        forecast_week(known, SPLIT).drop("actual_trips")
         for known in (gold, gold.where(F.col("pickup_hour") < instant(SPLIT)))
     )
     assert_same_rows(*forecasts)
@@ -161,7 +164,7 @@ def test_every_location_is_nearest_to_the_mean_of_its_cluster(spark, scale):
 @pytest.mark.parametrize("kinds", [1, 3, 4])
 def test_few_different_profiles_each_get_a_cluster(spark, kinds):
     values = (trip(f"2025-03-10T0{min(n, kinds - 1)}:00:00", PULocationID=n) for n in range(40))
-    clustered = records(demand.cluster_locations(trips_of(spark, *values)))
+    clustered = records(cluster_locations(trips_of(spark, *values)))
     assert {row["cluster_id"] for row in clustered} == set(range(kinds))
     assert max(row["centre_distance"] for row in clustered) == pytest.approx(0)
 

@@ -122,7 +122,9 @@ def test_published_events_parse_back_to_their_rows(spark, request, tables, many_
         assert row["total_amount"] == event["total_amount"]
 
 
-def test_publishing_keeps_a_key_in_one_partition_and_continues_the_offsets(log, awkward, many_tasks):
+def test_publishing_keeps_a_key_in_one_partition_and_continues_the_offsets(
+    log, awkward, many_tasks
+):
     for _ in range(2):
         publish_file(f"{awkward}/trip_records.parquet", log)
     placed = rows(log.read().select("kafka_partition", "kafka_offset", "kafka_key"))

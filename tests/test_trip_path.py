@@ -89,7 +89,8 @@ def test_runs_with_stops_equal_one_unbroken_run(spark, lake, zones, awkward):
         with stops_before_committing(f"{layer}_trips"):
             run_all(batch)
         run_all(batch)
-    assert_same_rows(bronze.bronze_table(lake).records(), run_sql(statement("trip_bronze"), awkward))
+    landed = bronze.bronze_table(lake).records()
+    assert_same_rows(landed, run_sql(statement("trip_bronze"), awkward))
     assert_same_rows(silver.silver_table(lake).read(), run_sql(statement("trip_silver"), awkward))
     assert_same_rows(gold.gold_table(lake).read(), run_sql(statement("trip_gold"), awkward))
 
