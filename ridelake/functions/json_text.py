@@ -25,18 +25,13 @@ def with_json_object(
     null and leaves the others intact.
     """
     schema = f"{fields}, `{_SEAL}` boolean, `{_DAMAGE}` string"
-    # Cutting bytes takes constant time, where cutting characters would walk the whole text.
-    unclosed = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
-    sealed = f"""if(endswith({text}, '}}'), concat({unclosed}, ',"{_SEAL}":true}}'), NULL)"""
-    # Nearly every text is settled by one reading. The rest may be sound but for a mistyped field
-    # or trailing space, which a reading that asks for no fields tells from broken syntax.
+    intact = f"_first.`{_SEAL}` AND _first.`{_DAMAGE}` IS NULL"
+    # A mistyped field is reported like broken syntax. Only for those rare texts, a second reading
+    # that asks for no fields tells the two apart.
     no_fields = _read_as_item(text, "struct<>", allow_nan)
-    checked = f"""CASE
-        WHEN _first.`{_SEAL}` AND _first.`{_DAMAGE}` IS NULL THEN _first
-        WHEN to_json({no_fields}) = '{{"items":[{{}}],"{_SEAL}":true}}'
-        THEN {_read(text, schema, allow_nan)}
-    END"""
-    return _with_checked(rows, name, _read(sealed, schema, allow_nan), checked)
+    well_formed = f"""to_json({no_fields}) = '{{"items":[{{}}],"{_SEAL}":true}}'"""
+    checked = f"if(({intact}) OR {well_formed}, _first, NULL)"
+    return _with_checked(rows, name, _read(_sealed(text), schema, allow_nan), checked)
 
 
 def with_json_keys(rows: DataFrame, name: str, text: str, *, allow_nan: bool = False) -> DataFrame:
@@ -60,6 +55,17 @@ def object_entries(text: Column | str) -> Column:
     return F.from_json(text, ENTRIES)
 
 
+def _sealed(text: str) -> str:
+    """SQL for ``text`` with the seal as a last field before its final brace."""
+    ending = f"""',"{_SEAL}":true}}'"""
+    # Cutting off a byte is a plain copy, where cutting off a character would walk the whole text.
+    unclosed = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+    return rf"""CASE
+        WHEN endswith({text}, '}}') THEN concat({unclosed}, {ending})
+        ELSE regexp_replace({text}, r'}}[ \t\r\n]+\z', {ending})
+    END"""
+
+
 def _read(text: str, schema: str, allow_nan: bool) -> str:
     return f"""from_json({text}, '{schema}', map(
         'columnNameOfCorruptRecord', '{_DAMAGE}',

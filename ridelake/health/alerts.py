@@ -70,7 +70,8 @@ def average_lag(health: DataFrame, count: int = 10) -> DataFrame:
     exact = lag.try_cast("decimal(30, 12)")
     mean = F.when(F.count(exact) == F.count(lag), F.round(F.avg(exact), 2).cast("double"))
     beyond_decimals = F.round(F.avg(lag), 2)
-    return recent_runs(health, count).agg(mean.otherwise(beyond_decimals).alias("avg_lag_seconds"))
+    newest = _newest_first(health).limit(count)
+    return newest.agg(mean.otherwise(beyond_decimals).alias("avg_lag_seconds"))
 
 
 def incidents(health: DataFrame) -> DataFrame:

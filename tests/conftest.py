@@ -10,6 +10,7 @@ from ridelake.sources.inputs import read_zones
 from ridelake.storage.lake import Lake
 from tests.support import awkward_tables
 from tests.support.records import GrowingLog
+from tests.support.settings import with_many_tasks, without_broadcasts
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +22,8 @@ def spark():
         # No result may depend on the session's time zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("ridelake-tests", "local[*]", settings)
+    # As on a cluster, a task that fails is run again.
+    session = build_session("ridelake-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -68,17 +70,11 @@ def zones(spark, awkward):
 
 @pytest.fixture
 def many_tasks(spark):
-    """Keep every shuffle partition, as with data too large for Spark to merge them into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with with_many_tasks(spark):
+        yield
 
 
 @pytest.fixture
-def nothing_is_small(monkeypatch, spark):
-    """Send every size check the way that large data takes."""
-    monkeypatch.setattr("ridelake.operators.bounded.BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def nothing_is_small(spark):
+    with without_broadcasts(spark):
+        yield

@@ -1,5 +1,8 @@
 """Every job whose result can be stated exactly, against that statement run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+
 import pytest
 
 from ridelake.cdc import queries as cdc
@@ -10,6 +13,7 @@ from ridelake.plans import queries as plans
 from ridelake.streaming import queries as streaming
 from ridelake.trips import queries as trips
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.settings import with_many_tasks, without_broadcasts
 
 STATEMENTS = {
     cdc.bronze_ingest: "change_bronze",
@@ -84,24 +88,38 @@ STATEMENTS = {
     plans.full_run: "table_sizes",
 }
 
-pytestmark = pytest.mark.parametrize(
-    "query", STATEMENTS, ids=lambda query: f"{query.__module__.split('.')[1]}.{query.__name__}"
-)
+# Small jobs leave most cores idle, so several run at once.
+JOBS_AT_ONCE = 4
 
 
-def check(spark, query, folder) -> int:
-    expected = run_sql(statement(STATEMENTS[query]), folder)
-    assert_same_rows(query(spark, folder), expected)
-    return expected.num_rows
+@pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
-def test_on_generated_tables(spark, query, generated):
-    assert check(spark, query, generated) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The future result of each selected job. The awkward rows are treated as if they were many."""
+    folder = request.getfixturevalue(tables)
+    cases = (test.callspec.params for test in request.session.items if test.path == request.path)
+    selected = [case["query"] for case in cases if case["tables"] == tables]
 
+    def compute(query):
+        return query(spark, folder).toArrow()
 
-def test_on_awkward_rows_as_if_they_were_many(spark, query, awkward, many_tasks, nothing_is_small):
-    assert check(spark, query, awkward) > 0
+    with ExitStack() as stack:
+        if tables == "awkward":
+            stack.enter_context(with_many_tasks(spark))
+            stack.enter_context(without_broadcasts(spark))
+        pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+        stack.callback(pool.shutdown, cancel_futures=True)
+        yield {query: pool.submit(compute, query) for query in selected}
 
 
-def test_on_empty_tables(spark, query, empty):
-    check(spark, query, empty)
+@pytest.mark.parametrize(
+    "query", STATEMENTS, ids=lambda query: f"{query.__module__.split('.')[1]}.{query.__name__}"
+)
+def test_a_job_gives_the_rows_of_its_statement(request, tables, results, query):
+    expected = run_sql(statement(STATEMENTS[query]), request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_rows(results[query].result(), expected)

@@ -8,12 +8,14 @@ import pytest
 
 from ridelake.cdc import bronze, evolution, reconcile
 from ridelake.cdc.envelope import parse_changes
-from ridelake.cdc.mirror import MIN_BUCKETS, Mirror
+from ridelake.cdc.mirror import MIN_BUCKETS, Backlog, Mirror
 from ridelake.cdc.queries import state_as_of
 from ridelake.cdc.source_tables import CUSTOMER_COLUMNS, CUSTOMERS, DRIVERS
 from ridelake.plain_sql import statement
+from ridelake.plans import inventory, maintenance
 from ridelake.sources.inputs import InputFolder
 from ridelake.sources.offsets import OffsetRange
+from ridelake.storage.versions import Folder
 from tests.support.compare import assert_same_rows, frame, records, rows, run_sql
 from tests.support.faults import stops_before_committing
 from tests.support.records import Record, change, log_rows, numbered, utc
@@ -212,3 +214,73 @@ def test_a_repair_outlasts_a_replay_but_not_a_newer_change(spark, run, log, mirr
     mirror.merge(parse_changes(log.read()))
     run(change("u", 2, ts_ms=6, name="newer"))
     assert rows(mirror.rows(["name", "notes"])) == [(1, "right", "kept"), (2, "newer", None)]
+
+
+def test_the_changes_between_two_versions_come_from_their_differing_buckets(run, mirror):
+    old = run(*(change("r", n, name="a") for n in range(200)))
+    new = run(change("u", 7, ts_ms=2, name="b", phone="555"))
+    changes = mirror.changes_between(old, new)
+    shown = changes.select("id", "change_type", "old_name", "new_name", "old_phone", "new_phone")
+    assert rows(shown) == [(7, "update", "a", "b", None, "555")]
+    assert len(changes.inputFiles()) == 2
+
+
+def test_checksums_find_a_value_that_moved_to_another_column(spark):
+    mirrored = frame(spark, id=[-1, 0, 4], name=["a", "a", None], phone=[None, None, "a"])
+    extract = frame(spark, id=[-1, 1, 4], name=["a", "a", "a"], phone=[None, "", None])
+    assert rows(reconcile.range_checksums(mirrored, extract, bits=2)) == [
+        (-4, -1, 1, 1, True),
+        (0, 3, 1, 1, False),
+        (4, 7, 1, 1, False),
+    ]
+
+
+class TestBacklog:
+    @pytest.fixture
+    def mirror(self, lake) -> Mirror:
+        return Mirror(lake, CUSTOMERS, backlog=Backlog(max_share=9, max_batches=2, min_bytes=0))
+
+    @pytest.fixture
+    def loaded(self, run):
+        return run(*(change("r", n, ts_ms=5, name="first") for n in range(100)))
+
+    @staticmethod
+    def changed(mirror) -> list[tuple]:
+        return rows(mirror.rows(["name"]).where("id < 4"))
+
+    def test_only_small_batches_wait_beside_a_large_bucket(self):
+        def allows(*sizes):
+            return Backlog(min_bytes=100).allows([Folder("", "0", size) for size in sizes])
+
+        assert allows(100, 25) and allows(1_000, *[1] * 32)
+        assert not (allows(99, 1) or allows(100, 25, 1) or allows(1_000, *[1] * 33))
+
+    def test_a_bucket_is_rewritten_only_when_its_backlog_is_full(self, run, mirror, loaded):
+        run(change("u", 1, 7, name="newer"), change("d", 2, 7), change("u", 3, 4, name="older"))
+        waiting = run(change("u", 1, 6, name="late"), change("u", 2, 6, name="revived"))
+        assert set(loaded.folders) < set(waiting.folders)
+        assert self.changed(mirror) == [(0, "first"), (1, "newer"), (3, "first")]
+        assert mirror.rows().count() == 99
+
+        full = run(change("u", 1, 8, name="newest"))
+        assert len(set(loaded.folders) - set(full.folders)) == 1
+        assert self.changed(mirror) == [(0, "first"), (1, "newest"), (3, "first")]
+        assert mirror.rows().count() == 99
+
+    def test_compaction_settles_the_backlog(self, run, lake, mirror, loaded):
+        waiting = run(change("u", 1, 7, phone="555"), change("d", 2, 7))
+        settled = maintenance.compact(mirror.table)
+        assert (len(settled.folders), settled.progress) == (MIN_BUCKETS, waiting.progress)
+        before = inventory.read_table(lake, "silver_customers", waiting.number)
+        assert_same_rows(mirror.rows(), before)
+
+    def test_a_repair_outranks_the_change_in_the_backlog(self, spark, run, mirror, loaded):
+        run(change("u", 1, 7, name="wrong"))
+        reconcile.resync(mirror, frame(spark, id=[1], name=["right"]))
+        assert rows(mirror.rows(["name"])) == [(1, "right")]
+
+    def test_more_buckets_leave_no_id_twice(self, spark, run, lake, loaded):
+        waiting = run(change("u", 1, 7, name="newer"))
+        grown = Mirror(lake, CUSTOMERS, bucket_bytes=waiting.size // MIN_BUCKETS - 1)
+        grown.merge(parse_changes(log_rows(spark)))
+        assert self.changed(grown) == [(0, "first"), (1, "newer"), (2, "first"), (3, "first")]

@@ -7,7 +7,7 @@ import pytest
 
 from ridelake.cli import main
 from ridelake.plain_sql import statement
-from ridelake.plans.reports import REPORTS
+from ridelake.plans.reports import AUDITS, REPORTS
 from tests.support.compare import assert_same_rows, run_sql
 
 RUN = """
@@ -38,6 +38,8 @@ STATED_REPORTS = {
     "boroughs": "borough_totals",
     "routes": "routes",
     "vendor-revenue": "vendor_revenue",
+    "net-revenue": "net_revenue",
+    "unexplained-amounts": "unexplained_amounts",
     "supply-and-demand": "supply_and_demand",
     "change-counts": "quarter_hour_counts",
     "silences": "silences",
@@ -144,6 +146,26 @@ def test_side_tables_of_the_change_path(cli, loaded, lake, awkward, tmp_path):
     assert not lake.table("rejects_drivers").read().isEmpty()
 
 
+def test_sql_sees_the_live_rows_of_every_table(loaded, awkward, tmp_path):
+    query = "SELECT id, name, email, country, created_at FROM silver_customers"
+    loaded("sql {query} --lake {lake} --output {out}", query=query, out=tmp_path / "result")
+    expected = run_sql(statement("mirrored_customers"), awkward)
+    assert_same_rows(pq.read_table(tmp_path / "result"), expected.drop_columns("phone"))
+
+
+def test_the_changes_since_the_empty_mirror_are_all_inserts(loaded, awkward, tmp_path):
+    options = "--lake {lake} --table drivers --since-version 0 --output {out}"
+    loaded(f"cdc-changes {options}", out=tmp_path / "changes")
+    live = run_sql(statement("mirrored_drivers"), awkward).num_rows
+    assert pq.read_table(tmp_path / "changes")["change_type"].to_pylist() == ["insert"] * live
+
+
+@pytest.mark.parametrize("audit", AUDITS)
+def test_audits_of_the_inputs(cli, tmp_path, audit):
+    cli("audit {audit} --inputs {tables} --output {out}", audit=audit, out=tmp_path / "audit")
+    assert pq.read_table(tmp_path / "audit").num_rows > 0
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_on_stored_tables(loaded, awkward, tmp_path, report):
     options = "--lake {lake} --zones {zones} --at 2025-03-17 --output {out}"

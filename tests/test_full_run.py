@@ -115,6 +115,12 @@ class TestMaintenance:
         assert landed.files_before >= 4 and landed.files_after == 1
         assert tidied["silver_trips"].versions_expired == 3
         assert tidied["silver_trips"].unused_folders
+        checked = maintenance.verify(lake, [tidied["silver_trips"]])
+        assert rows(checked.select("rows_after", "rows_intact", "rollback_rows")) == [
+            (before["silver_trips"].num_rows, True, third_run.num_rows)
+        ]
+        mistaken = maintenance.verify(lake, [tidied["silver_trips"]._replace(version_before=3)])
+        assert rows(mistaken.select("rows_intact")) == [(False,)]
 
         unused = {folder for table in tidied.values() for folder in table.unused_folders}
         cleaned = Lake(spark, str(tmp_path / "cleaned"))

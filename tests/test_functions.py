@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -147,3 +149,27 @@ def test_a_mistyped_field_leaves_the_others(spark):
 
 def test_bare_infinity_can_be_allowed(spark):
     assert parse(spark, ['{"n": Infinity}'], allow_nan=True) == [{"n": INFINITY, "inner": None}]
+
+
+def test_damaged_texts_are_judged_like_a_strict_parser_does(spark):
+    # Sound texts and random damage to them, made up for the test.
+    sound = ['{"n": 1.5, "inner": {"s": "é}", "t": [1, {}]}}', '{"x": {"n": "1"}, "n": "a"}', "{}"]
+    rng = random.Random(3)
+
+    def damaged(text: str) -> str:
+        place = rng.randrange(len(text) + 1)
+        insert = rng.choice([*'{}[],:" \\1', "", "", *sound])
+        return text[:place] + insert + text[place + rng.choice([0, 0, 1, 2, 99]) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    once = [damaged(rng.choice(sound)) for _ in range(3_000)]
+    texts = sorted({*once, *map(damaged, once)})
+    keys = records(with_json_keys(frame(spark, text=texts), "keys", "text"))
+    expected = list(filter(is_object, texts))
+    assert [text for text, found in zip(texts, parse(spark, texts)) if found] == expected
+    assert [row["text"] for row in keys if row["keys"] is not None] == expected

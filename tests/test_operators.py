@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from ridelake.operators.bounded import collect_at_most, look_up
 from ridelake.operators.graphs import connected_components, page_rank
 from ridelake.operators.keyed import best_per_key, differences
-from ridelake.operators.ordered import Rows, highest, lowest, total, with_folds, with_previous
+from ridelake.operators.ordered import (
+    Rows,
+    highest,
+    lowest,
+    total,
+    with_folds,
+    with_previous,
+    with_row_numbers,
+)
 from ridelake.operators.quantiles import exact_median
 from tests.support.brute_force import exact_page_rank
 from tests.support.compare import assert_same_rows, frame, plan_of, rows
@@ -57,6 +65,12 @@ def test_a_dominant_key_is_shared_among_tasks(skewed):
     assert len({row.task for row in placed if row.key == 7}) >= 3
 
 
+def test_row_numbers_follow_the_order_in_which_rows_lie(spark):
+    given = spark.range(0, 1_000, 1, 7).selectExpr("id", "int(least(id % 9, id div 300)) AS key")
+    plain = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    assert_same_rows(with_row_numbers(given, "key", 4, "number"), given.withColumn("number", plain))
+
+
 def test_exact_median(skewed):
     groups = {}
     for key, _, value in rows(skewed):

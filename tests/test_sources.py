@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelake.session import shared_folder, task_count
-from ridelake.sources.inputs import read_zones
+from ridelake.sources.inputs import DATABASE_CONNECTIONS, read_extracts, read_zones
 from ridelake.sources.logs import FileLog, KafkaLog, from_kafka_columns, open_log, spread
 from ridelake.sources.offsets import WHOLE_LOG, OffsetRange
 from ridelake.trips.events import FIELDS
@@ -66,6 +66,20 @@ def test_kafka_options(spark):
     }
 
 
+def test_kafka_client_settings_come_from_the_address(spark):
+    log = open_log(spark, "kafka://a:9093/rides?kafka.security.protocol=SSL")
+    assert log.stream_options()["kafka.security.protocol"] == "SSL"
+    assert "SSL" not in repr(log)
+
+
+@pytest.mark.parametrize(("ids", "bounds"), [((-5, 2**40), (-5, 2**40)), ((None, None), (0, 0))])
+def test_a_database_table_is_read_in_ranges_of_its_id(ids, bounds):
+    session, url = Mock(**{"read.jdbc.return_value.first.return_value": ids}), "jdbc:test:rides"
+    read_extracts(session, url, ["drivers"])
+    read = session.read.option.return_value.jdbc
+    read.assert_called_once_with(url, "drivers", "id", *bounds, DATABASE_CONNECTIONS)
+
+
 def test_kafka_rows_get_the_columns_of_a_log(spark, log):
     sent = utc("2025-03-03T00:00:00")
     raw = frame(spark, key=[b"7"], value=["é".encode()], topic=["t"], offset=[5], timestamp=[sent])

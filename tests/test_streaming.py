@@ -10,8 +10,9 @@ from ridelake.cdc.source_tables import CUSTOMER_COLUMNS, CUSTOMERS
 from ridelake.operators.keyed import union_labelled
 from ridelake.plain_sql import statement
 from ridelake.streaming import mirrors, monitors, trips
-from ridelake.streaming.runner import Trigger, wait_for
+from ridelake.streaming.runner import ONCE, Trigger, start, wait_for
 from ridelake.trips.bronze import bronze_table
+from ridelake.trips.events import to_bronze
 from ridelake.trips.gold import gold_table
 from ridelake.trips.silver import silver_table
 from tests.support.compare import assert_same_rows, rows, run_sql
@@ -101,6 +102,21 @@ def test_running_streams_pick_up_new_records(lake, log, zones):
     assert rows(silver_table(lake).read().select("total_amount")) == [(2,)]
 
 
+def test_a_stream_outlives_a_commit_that_it_loses_to_maintenance(lake, log):
+    table, attempts = bronze_table(lake), []
+
+    def parse_while_another_commits(records):
+        if not attempts:
+            table.commit(table.current(), "compact")
+        attempts.append(records)
+        return to_bronze(records)
+
+    log.add(Record(0, trip()))
+    land = partial(table.land, parse=parse_while_another_commits)
+    wait_for(start(lake, "contested", log.stream(), land, ONCE))
+    assert (len(attempts), table.read().count()) == (2, 1)
+
+
 def test_gold(lake, log, zones, feed, expected):
     feed("trip_log", to_the_end(trips.into_gold, lake, log, zones), "gold_trips")
     assert_same_rows(gold_table(lake).read(), expected("trip_gold"))
