@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.cdc import audits, bronze, evolution, history, identity, reconcile, replay
+from ridelake.cdc import audits, bronze, evolution, history, identity, partial, reconcile, replay
 from ridelake.cdc.envelope import parse_changes, parse_envelopes, tombstone_ids
 from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import (
@@ -175,7 +175,7 @@ def latest_change_per_id(spark: SparkSession, folder: str) -> DataFrame:
 def partial_image_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror customers, keeping earlier values for the keys that an update leaves out."""
     changes = _changes(spark, folder, CUSTOMERS)
-    return replay.merge_partial_images(changes, CUSTOMERS, CUSTOMER_COLUMNS)
+    return partial.live_rows(partial.settings_of(changes, CUSTOMERS, CUSTOMER_COLUMNS))
 
 
 def state_as_of(spark: SparkSession, folder: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

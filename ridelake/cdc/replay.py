@@ -55,41 +55,6 @@ def compact_log(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_partial_images(
-    changes: DataFrame, source: SourceTable, columns: Sequence[str]
-) -> DataFrame:
-    """The live rows if images carry only the columns that changed.
-
-    Each column comes from the last image that has its key, unless a delete followed that image.
-    All of it is one aggregation of maxima, so no id's history is ever gathered or sorted.
-    """
-    image, is_delete = F.col("image"), F.col("op") == "d"
-    last_settings = [
-        F.max(
-            F.when(
-                ~is_delete & F.map_contains_key(image, column),
-                F.struct(change_order().alias("at"), source.decode(image, column).alias("value")),
-            )
-        ).alias(column)
-        for column in columns
-    ]
-    merged = (
-        changes.withColumn("image", object_entries("after_json"))
-        .groupBy("id")
-        .agg(
-            F.max_by("op", change_order()).alias("op"),
-            F.max(F.when(is_delete, change_order())).alias("deleted_at"),
-            *last_settings,
-        )
-    )
-    deleted_at = F.col("deleted_at")
-    surviving = [
-        F.when(deleted_at.isNull() | (F.col(c)["at"] > deleted_at), F.col(c)["value"]).alias(c)
-        for c in columns
-    ]
-    return merged.where(~is_delete).select("id", *surviving)
-
-
 def net_changes_since(
     changes: DataFrame, marks: Marks, source: SourceTable, columns: Sequence[str]
 ) -> DataFrame:

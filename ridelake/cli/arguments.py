@@ -70,6 +70,7 @@ _COMMANDS = {
     commands.cdc_resync: "--lake --table --source",
     commands.cdc_changes: "--lake --table --since-version --output",
     commands.customer_history: "--lake",
+    commands.customer_partial: "--lake --output",
     commands.trip_publish: "--file --log",
     commands.trip_bronze: _STREAM,
     commands.trip_silver: "--lake --zone-lookup --once --trigger",

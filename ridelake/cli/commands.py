@@ -8,10 +8,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.cdc import bronze as change_bronze
-from ridelake.cdc import history, reconcile
+from ridelake.cdc import history, partial, reconcile
 from ridelake.cdc.envelope import select_changes
 from ridelake.cdc.mirror import Mirror
-from ridelake.cdc.source_tables import CUSTOMERS, SOURCE_TABLES
+from ridelake.cdc.source_tables import CUSTOMER_COLUMNS, CUSTOMERS, SOURCE_TABLES
 from ridelake.health import alerts, measure
 from ridelake.plans import inventory, maintenance
 from ridelake.plans.full_run import Retries, run_lake
@@ -92,6 +92,12 @@ def customer_history(spark: SparkSession, args: Namespace) -> None:
     history.write_customer_history(lake, select_changes(stored))
 
 
+def customer_partial(spark: SparkSession, args: Namespace) -> None:
+    """Merge new customer changes as partial images, and print or export the resulting rows."""
+    customers = partial.catch_up(Lake(spark, args.lake), CUSTOMERS, CUSTOMER_COLUMNS)
+    _deliver("Customers", customers, args)
+
+
 def trip_publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the rows of a trip file as events."""
     publish.publish_file(args.file, open_log(spark, args.log))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import look_up
 from ridelake.session import checkpoint, materialize
 
-SMALL_GRAPH_EDGES = 250_000
 _WALK_STEPS_PER_CHECK = 6
 
 
@@ -48,12 +45,7 @@ def _downhill(links: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 5e-4,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """``node`` and ``score``: the long-run share of a walk over weighted, distinct ``edges``.
 
     The edges are ``origin``, ``target`` and ``weight``. With probability ``1 - damping``, and
@@ -63,51 +55,31 @@ def page_rank(
     its exact value.
     """
     edges = checkpoint(edges)
-    edge_count = edges.count()
+    both_ends = F.explode(F.array("origin", "target")).alias("node")
+    nodes = checkpoint(edges.select(both_ends).distinct())
+    node_count = nodes.count()
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
     # A link of no weight to itself keeps a node that nothing leads to in the iteration.
-    moves = (
-        look_up(edges, outflow, ["origin"], edge_count)
+    moves = checkpoint(
+        look_up(edges, outflow, ["origin"], node_count)
         .select(F.col("origin").alias("node"), "target", share.alias("share"))
-        .union(outflow.select("origin", "origin", F.lit(0.0)))
+        .union(nodes.select("node", "node", F.lit(0.0)))
     )
-    settle = _settle_in_memory if edge_count <= small_graph_edges else _settle_by_joins
-    return settle(moves, 1 / (1 - damping), tolerance)
-
-
-def _settle_by_joins(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
-    moves = materialize(moves)
-    nodes = moves.select(F.col("target").alias("node")).distinct()
-    node_count = nodes.count()
+    inflow = F.sum(F.col("visits") * F.col("share"))
+    own_visits = F.max(F.when(F.col("node") == F.col("target"), F.col("visits")))
 
     def step(current: DataFrame) -> DataFrame:
-        inflow = F.sum(F.col("visits") * F.col("share"))
-        arriving = look_up(moves, current, ["node"], node_count)
-        return arriving.groupBy(F.col("target").alias("node")).agg((1 + inflow).alias("visits"))
+        arriving = look_up(moves, current.select("node", "visits"), ["node"], node_count)
+        return arriving.groupBy(F.col("target").alias("node")).agg(
+            (1 + inflow).alias("visits"), (own_visits - inflow).alias("fed")
+        )
 
-    visits = nodes.withColumn("visits", F.lit(start))
+    visits = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
     while True:
         for _ in range(_WALK_STEPS_PER_CHECK):
             visits = step(visits)
         visits = materialize(visits)
-        compared = visits.join(step(visits).toDF("node", "next"), "node")
-        fed = F.col("visits") - (F.col("next") - 1)
-        least, most, mass = compared.agg(F.min(fed), F.max(fed), F.sum("visits")).first()
-        if most - least <= tolerance * least:
+        least, most, mass = visits.agg(F.min("fed"), F.max("fed"), F.sum("visits")).first()
+        if not node_count or most - least <= tolerance * least:
             return visits.select("node", (F.col("visits") / mass).alias("score"))
-
-
-def _settle_in_memory(moves: DataFrame, start: float, tolerance: float) -> DataFrame:
-    """The same iteration for a graph of checked size, where a job per step is all overhead."""
-    origins, targets, shares = (column.to_numpy() for column in moves.toArrow().columns)
-    nodes, targets = np.unique(targets, return_inverse=True)
-    origins = np.searchsorted(nodes, origins)
-    visits = np.full(len(nodes), start)
-    while len(nodes):
-        inflow = np.bincount(targets, visits[origins] * shares)
-        if np.ptp(visits - inflow) <= tolerance * np.min(visits - inflow):
-            break
-        visits = 1 + inflow
-    scores = pa.table({"node": nodes, "score": visits / visits.sum()})
-    return moves.sparkSession.createDataFrame(scores)

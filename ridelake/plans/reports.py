@@ -88,9 +88,6 @@ REPORTS: dict[str, Callable[[StoredLake], DataFrame]] = {
     "customers-as-of": lambda s: replay.state_as_of(
         s.changes(CUSTOMERS), s.at, CUSTOMERS, CUSTOMER_COLUMNS
     ),
-    "customers-from-partial-images": lambda s: replay.merge_partial_images(
-        s.changes(CUSTOMERS), CUSTOMERS, CUSTOMER_COLUMNS
-    ),
     "customers-by-country": lambda s: history.daily_population(
         s.changes(CUSTOMERS), CUSTOMERS, "country"
     ),

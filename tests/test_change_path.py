@@ -6,7 +6,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from ridelake.cdc import bronze, evolution, reconcile
+from ridelake.cdc import bronze, evolution, partial, reconcile
 from ridelake.cdc.envelope import parse_changes
 from ridelake.cdc.mirror import MIN_BUCKETS, Backlog, Mirror
 from ridelake.cdc.queries import state_as_of
@@ -179,6 +179,16 @@ def test_any_split_order_and_replay_of_the_log_gives_the_same_mirror(
     assert_same_rows(mirror.rows(CUSTOMER_COLUMNS), expected)
 
 
+def test_partial_images_give_the_same_rows_in_any_number_of_runs(spark, lake, awkward):
+    whole = pq.read_table(f"{awkward}/customer_log.parquet")
+    for batch in (whole[300:], whole[:150], whole[100:350], whole[:0]):
+        bronze.land(lake, CUSTOMERS, spark.createDataFrame(batch))
+        merged = partial.catch_up(lake, CUSTOMERS, CUSTOMER_COLUMNS)
+    assert_same_rows(merged, run_sql(statement("customers_from_partial_images"), awkward))
+    with pytest.raises(ValueError, match="started with the columns"):
+        partial.catch_up(lake, CUSTOMERS, ["name"])
+
+
 def test_merging_again_after_a_rollback_redoes_the_merge(run, lake, mirror):
     good = run(change("c", 1, name="a"), change("c", 2, name="b"))
     run(change("u", 1, ts_ms=2, name="c"), change("d", 2, ts_ms=2), change("c", 3, name="d"))

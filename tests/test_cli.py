@@ -21,7 +21,6 @@ STATED_REPORTS = {
     "image-keys": "image_keys",
     "latest-changes": "last_change_per_id",
     "customers-as-of": "customers_at_cutoff",
-    "customers-from-partial-images": "customers_from_partial_images",
     "identity-groups": "identity_groups",
     "column-changes": "changed_columns",
     "daily-commits": "daily_commits",
@@ -144,6 +143,9 @@ def test_side_tables_of_the_change_path(cli, loaded, lake, awkward, tmp_path):
     versions = run_sql(statement("customer_versions"), awkward)
     assert_same_rows(lake.table("customer_history").read(), versions)
     assert not lake.table("rejects_drivers").read().isEmpty()
+    cli("customer-partial --lake {lake} --output {out}", out=tmp_path / "partial")
+    merged = run_sql(statement("customers_from_partial_images"), awkward)
+    assert_same_rows(pq.read_table(tmp_path / "partial"), merged)
 
 
 def test_sql_sees_the_live_rows_of_every_table(loaded, awkward, tmp_path):

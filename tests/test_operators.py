@@ -135,10 +135,11 @@ def test_components_without_broadcasts(spark, nothing_is_small):
     assert rows(connected_components(frame(spark, a=a, b=b))) == flood(links)
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 1_000], ids=["by_joins", "in_memory"])
-def test_page_rank_with_a_dead_end_a_loop_and_an_unreached_node(spark, small_graph_edges):
+@pytest.mark.parametrize("joins", ["many_tasks", "nothing_is_small"])
+def test_page_rank_with_a_dead_end_a_loop_and_an_unreached_node(spark, request, joins):
+    request.getfixturevalue(joins)
     weights = Counter({(1, 2): 5, (1, 3): 1, (2, 1): 2, (2, 2): 1, (2, 4): 3, (3, 1): 1, (9, 1): 1})
     origins, targets = zip(*weights)
     edges = frame(spark, origin=origins, target=targets, weight=list(weights.values()))
-    scores = dict(rows(page_rank(edges, small_graph_edges=small_graph_edges)))
+    scores = dict(rows(page_rank(edges)))
     assert scores == pytest.approx(exact_page_rank(weights), rel=5e-4)
