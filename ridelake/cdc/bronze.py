@@ -26,6 +26,7 @@ EXCERPT_LENGTH = 80
 
 
 def bronze_table(lake: Lake, source: SourceTable) -> LogTable:
+    """The table in which a source table's change log lands."""
     return LogTable(lake.location(f"bronze_{source.name}"), BRONZE_COLUMNS)
 
 

@@ -30,6 +30,7 @@ _LEADING_ID = r'\A\{"id":(-?[0-9]+)[,}]'
 
 
 def drop_tombstones(log: DataFrame) -> DataFrame:
+    """The log's rows that have a value."""
     return log.where(F.isnotnull("kafka_value"))
 
 

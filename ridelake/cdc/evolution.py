@@ -31,6 +31,7 @@ class NewKeys(NamedTuple):
 
 
 def is_safe(key: Column) -> Column:
+    """True for a key that can name a column."""
     return key.rlike(SAFE_NAME)
 
 

@@ -53,6 +53,7 @@ class Backlog:
     min_bytes: int = 16 * 1024**2
 
     def allows(self, folders: Sequence[Folder]) -> bool:
+        """Whether a bucket's folders, oldest first, may stay as they are."""
         bucket, *batches = folders
         return (
             bucket.size >= self.min_bytes
@@ -188,6 +189,7 @@ class Mirror:
 
 
 def is_mirror(version: Version) -> bool:
+    """Whether a table is a mirror, and so has to be read with ``live_rows``."""
     return _LAST_CHANGE in version.schema.names
 
 

@@ -45,10 +45,12 @@ def slot_start(timestamp: Column | str, seconds: int) -> Column:
 
 
 def hour_number(timestamp: Column | str) -> Column:
+    """The whole hours between 1970 and ``timestamp``."""
     return slot_number(timestamp, SECONDS_PER_HOUR)
 
 
 def hour_start(timestamp: Column | str) -> Column:
+    """The timestamp cut to its hour."""
     return slot_start(timestamp, SECONDS_PER_HOUR)
 
 

@@ -38,10 +38,12 @@ class DriftDetected(RuntimeError):
 
 
 def health_table(lake: Lake) -> Table:
+    """One row of figures per run."""
     return Table(lake.location("health"), HEALTH_COLUMNS)
 
 
 def alerts_table(lake: Lake) -> Table:
+    """The health rows with the alerts that each raises."""
     alerts = "drift_alert string, silence_alert string, lag_alert string"
     return Table(lake.location("alerts"), f"{HEALTH_COLUMNS}, {alerts}")
 

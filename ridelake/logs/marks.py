@@ -16,6 +16,7 @@ _PARTITION = ["log_name", "kafka_partition"]
 
 
 def marks_table(lake: Lake) -> Table:
+    """The highest processed offset of each log and partition."""
     return Table(lake.location("offset_marks"), MARKS_SCHEMA)
 
 

@@ -24,7 +24,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
 
     ``table_rows`` is a counted upper bound of the table's size. A small table is broadcast.
     Otherwise ``rows`` are salted, and each table row is copied only to the salts in use for its
-    key, so that rare keys cost nothing extra. ``rows`` are then read twice.
+    key, so that rare keys cost nothing extra. ``rows`` are then read twice. The salt is a hash of
+    the whole row, which unlike a random number stays the same when a lost task runs again.
     """
     if table_rows <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import look_up
 from ridelake.session import checkpoint, materialize
 
 _WALK_STEPS_PER_CHECK = 6
+_VISITS = [f"visits_{step}" for step in range(_WALK_STEPS_PER_CHECK + 1)]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,8 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downhill(links: DataFrame) -> DataFrame:
-    return links.where(F.col("a") != F.col("b")).select(
-        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"), "moved"
+    """Each link once, from its ``high`` node to its ``low`` one."""
+    return (
+        links.where(F.col("a") != F.col("b"))
+        .groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+        .agg(F.bool_or("moved").alias("moved"))
     )
 
 
@@ -50,9 +58,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
 
     The edges are ``origin``, ``target`` and ``weight``. With probability ``1 - damping``, and
     always from a dead end, the walk jumps to any node. Both kinds of jump land evenly, so the
-    scores are proportional to the solution of ``visits = 1 + damping * inflow``. Once ``visits -
-    damping * inflow`` is the same for all nodes within ``tolerance``, every score is that close to
-    its exact value.
+    scores are proportional to the solution of ``visits = 1 + damping * inflow``. Once no node
+    misses that equation by more than half the ``tolerance``, every score is within ``tolerance`` of
+    its exact value, relative to it.
+
+    After every few steps, the walk goes on from the mix of them that misses the equation least.
+    That takes less than half the shuffles of plain iteration.
     """
     edges = checkpoint(edges)
     both_ends = F.explode(F.array("origin", "target")).alias("node")
@@ -60,26 +71,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4)
     node_count = nodes.count()
     outflow = edges.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    # A link of no weight to itself keeps a node that nothing leads to in the iteration.
+    # A link of no weight to itself keeps every node, with its earlier values, in the iteration.
     moves = checkpoint(
         look_up(edges, outflow, ["origin"], node_count)
         .select(F.col("origin").alias("node"), "target", share.alias("share"))
         .union(nodes.select("node", "node", F.lit(0.0)))
     )
-    inflow = F.sum(F.col("visits") * F.col("share"))
-    own_visits = F.max(F.when(F.col("node") == F.col("target"), F.col("visits")))
+    walked, visits, least_miss = nodes, F.lit(1 / (1 - damping)), math.inf
+    while True:
+        walked = materialize(_walk(moves, walked.select("node", visits), node_count))
+        mix, miss = _best_mix(walked)
+        if miss <= tolerance / 2:
+            return walked.select("node", (mix / walked.agg(F.sum(mix)).first()[0]).alias("score"))
+        # Plain steps always converge, so a mix is taken only as long as it clearly helps.
+        visits = mix if miss < least_miss / 2 else F.col(_VISITS[-1])
+        least_miss = min(miss, least_miss)
 
-    def step(current: DataFrame) -> DataFrame:
-        arriving = look_up(moves, current.select("node", "visits"), ["node"], node_count)
-        return arriving.groupBy(F.col("target").alias("node")).agg(
-            (1 + inflow).alias("visits"), (own_visits - inflow).alias("fed")
+
+def _walk(moves: DataFrame, start: DataFrame, node_count: int) -> DataFrame:
+    """Each node's visits at the ``start`` and after each step, as the columns ``_VISITS``."""
+    walked = start.toDF("node", _VISITS[0])
+    for latest, following in pairwise(_VISITS):
+        earlier = [f"max({name}) FILTER (WHERE node = target)" for name in walked.columns[1:]]
+        walked = (
+            look_up(moves, walked, ["node"], node_count)
+            .groupBy("target")
+            .agg(*map(F.expr, [*earlier, f"1 + sum({latest} * share)"]))
+            .toDF(*walked.columns, following)
         )
+    return walked
 
-    visits = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
-    while True:
-        for _ in range(_WALK_STEPS_PER_CHECK):
-            visits = step(visits)
-        visits = materialize(visits)
-        least, most, mass = visits.agg(F.min("fed"), F.max("fed"), F.sum("visits")).first()
-        if not node_count or most - least <= tolerance * least:
-            return visits.select("node", (F.col("visits") / mass).alias("score"))
+
+def _best_mix(walked: DataFrame) -> tuple[Column, float]:
+    """The weighted mean of the steps whose changes cancel best, and the length of what remains."""
+    changes = [f"({after} - {before})" for before, after in pairwise(_VISITS)]
+    sums = ", ".join(f"zeroifnull(sum({a} * {b}))" for a in changes for b in changes)
+    products = np.reshape(walked.selectExpr(f"array({sums})").first()[0], (len(changes), -1))
+    if not products.any():
+        return F.col(_VISITS[-1]), 0.0
+    # The ridge makes the system solvable, and keeps rounding from understating what remains.
+    products += np.eye(len(changes)) * products.trace() * 1e-12
+    weights = np.linalg.solve(products, np.ones(len(changes)))
+    weights /= weights.sum()
+    mix = sum(F.col(name) * weight for name, weight in zip(_VISITS[1:], weights.tolist()))
+    return mix, math.sqrt(weights @ products @ weights)

@@ -2,8 +2,8 @@
 
 A plain window sorts a whole key in a single task, which fails when one customer makes a third of
 the changes or when there is no key at all. Here the rows are cut into evenly sized blocks of
-consecutive (key, order) ranges, and the window runs inside each block. Only a block's first and
-last key can reach into other blocks, so two summary rows per block complete the answer.
+consecutive (key, order) ranges, and the window runs inside each block. A key spans several blocks
+only if one of them begins with it, so two summary rows per block complete the answer.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ridelake.operators.bounded import look_up
 from ridelake.session import checkpoint, task_count
 
-_BLOCK = "_block"
+_BLOCK, _PLACE = "_block", "_place"
+# Spark's increasing ids count a task's rows in their lower bits, starting from 0.
+_PLACE_MASK = 2**33 - 1
 
 
 class Rows(Enum):
@@ -62,16 +64,15 @@ def with_folds(
     ``order`` is ascending with nulls first and must be unique within a key. ``keys`` may be empty;
     nulls in a key are equal. The input is computed here and checkpointed.
     """
-    # Range boundaries come from a sample. The checkpoint pins each row to its block, also for
-    # tasks that run again after an executor is lost.
-    blocks = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id())
+    blocks = _pinned_blocks(rows.repartitionByRange(*keys, *order), [*keys, *order])
+    block_count = task_count(blocks)
+    inside = F.struct(
+        *(_in_window(fold, [*keys, _BLOCK], _PLACE).alias(name) for name, fold in folds.items())
     )
-    inside = (_in_window(fold, [*keys, _BLOCK], order).alias(name) for name, fold in folds.items())
-    folded = blocks.withColumn("_inside", F.struct(*inside))
-    if task_count(blocks) > 1:
-        edges = F.broadcast(_beyond_block_edges(blocks, keys, folds))
-        folded = folded.join(edges, _edge(keys) == F.col("_edge"), "left")
+    folded = blocks.repartitionById(max(block_count, 1), _BLOCK).withColumn("_inside", inside)
+    if block_count > 1:
+        beyond = F.broadcast(_from_other_blocks(blocks, keys, folds))
+        folded = folded.withColumn("_key", F.struct(*keys)).join(beyond, ["_key", _BLOCK], "left")
     else:
         folded = folded.withColumn("_outside", F.lit(None).cast(folded.schema["_inside"].dataType))
     results = (
@@ -94,57 +95,56 @@ def with_row_numbers(rows: DataFrame, key: str, key_count: int, name: str) -> Da
     ``key`` is never null and has at most ``key_count`` values. Each task numbers its own rows, and
     these numbers are then shifted by what the tasks before it hold.
     """
-    place = F.monotonically_increasing_id()
-    grouped = rows.withColumn(name, place).sortWithinPartitions(key, name)
-    blocks = checkpoint(grouped.withColumns({name: place, _BLOCK: F.spark_partition_id()}))
-    earlier_blocks = Window.partitionBy(key).orderBy(_BLOCK).rowsBetween(*Rows.EARLIER.value)
-    rows_before = F.zeroifnull(F.sum("rows").over(earlier_blocks))
+    blocks = _pinned_blocks(rows.withColumn(name, F.monotonically_increasing_id()), [key, name])
+    rows_before = F.zeroifnull(_in_window(total(F.col("rows")), [key], _BLOCK))
     shifts = (
         blocks.groupBy(key, _BLOCK)
-        .agg(F.min(name).alias("first"), F.count("*").alias("rows"))
+        .agg(F.min(_PLACE).alias("first"), F.count("*").alias("rows"))
         .select(key, _BLOCK, (rows_before - F.col("first")).alias("_shift"))
     )
     shifted = look_up(blocks, shifts, [key, _BLOCK], key_count * task_count(blocks))
-    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    return shifted.select(*rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name))
 
 
-def _edge(keys: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("key"), F.col(_BLOCK).alias("block"))
+def _pinned_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each task's rows as a numbered block, in which ``order`` gives every row its place.
+
+    The checkpoint keeps both numbers the same for tasks that run again after an executor is lost.
+    """
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    in_order = rows.sortWithinPartitions(*order)
+    return checkpoint(in_order.withColumns({_BLOCK: F.spark_partition_id(), _PLACE: place}))
 
 
-def _in_window(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _in_window(fold: Fold, keys: Sequence[str], order: str) -> Column:
     window = Window.partitionBy(*keys)
     if fold.over is Rows.LATER:
         # Spark recomputes a frame that shrinks for every row, but extends one that grows.
-        window = window.orderBy(*map(F.desc, order)).rowsBetween(*Rows.EARLIER.value)
+        window = window.orderBy(F.desc(order)).rowsBetween(*Rows.EARLIER.value)
     else:
-        window = window.orderBy(*order).rowsBetween(*fold.over.value)
+        window = window.orderBy(order).rowsBetween(*fold.over.value)
     return fold.aggregate(fold.value).over(window)
 
 
-def _beyond_block_edges(
+def _from_other_blocks(
     blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    """What the other blocks contribute for each block's first and last key.
+    """Per block, what the other blocks contribute for the keys with which any block begins.
 
-    There are at most two rows per shuffle partition, whatever the size of the input.
+    There are at most two rows per block, whatever the size of the input.
     """
-    edge = _edge(keys)
-    edges = blocks.groupBy(_BLOCK).agg(F.array(F.min(edge), F.max(edge)).alias("ends"))
-    edges = edges.select(F.explode("ends").alias("_edge"))
+    keyed = blocks.withColumn("_key", F.struct(*keys))
+    first_keys = keyed.where(F.col(_PLACE) == 0).select("_key")
     summaries = (
-        blocks.join(F.broadcast(edges), edge == F.col("_edge"), "left_semi")
-        .groupBy(edge.alias("_edge"))
+        keyed.join(F.broadcast(first_keys), "_key", "left_semi")
+        .groupBy("_key", _BLOCK)
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )
 
-    def from_other_blocks(name: str, fold: Fold) -> Column:
+    def contribution(name: str, fold: Fold) -> Column:
         sides = [Rows.EARLIER, Rows.LATER] if fold.over is Rows.ALL else [fold.over]
-        parts = (
-            _in_window(fold._replace(value=F.col(name), over=side), ["_edge.key"], ["_edge.block"])
-            for side in sides
-        )
-        return reduce(fold.combine, parts).alias(name)
-
-    outside = F.struct(*(from_other_blocks(name, fold) for name, fold in folds.items()))
-    return summaries.select("_edge", outside.alias("_outside"))
+        parts = (fold._replace(value=F.col(name), over=side) for side in sides)
+        return reduce(fold.combine, (_in_window(part, ["_key"], _BLOCK) for part in parts))
+
+    outside = F.struct(*(contribution(name, fold).alias(name) for name, fold in folds.items()))
+    return summaries.select("_key", _BLOCK, outside.alias("_outside"))

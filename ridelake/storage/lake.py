@@ -33,9 +33,11 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"))
 
     def location(self, table_name: str) -> Location:
+        """The folder of a table, whether or not it has been created."""
         return self.root / "tables" / table_name
 
     def stream_checkpoint(self, stream_name: str) -> str:
+        """The folder in which a stream keeps its position."""
         return f"{self.root.path}/checkpoints/{stream_name}"
 
     def table(self, name: str) -> Table:
@@ -43,6 +45,7 @@ class Lake:
         return Table(self.location(name))
 
     def table_names(self) -> list[str]:
+        """The tables that have been created, in alphabetical order."""
         return [name for name in (self.root / "tables").folders() if self.table(name).exists()]
 
     @contextmanager

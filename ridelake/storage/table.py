@@ -65,6 +65,7 @@ class Table:
         return current
 
     def version(self, number: int) -> Version:
+        """Version ``number``, even if it has expired."""
         return Version.from_json(self._journal.read(number))
 
     def kept_version(self, number: int) -> Version:
@@ -142,9 +143,11 @@ class Table:
         return version
 
     def append(self, base: Version, rows: DataFrame, **changes: Any) -> Version:
+        """Add ``rows`` to the stored ones."""
         return self._swap(base, [], self.stage(base, rows), changes)
 
     def replace(self, base: Version, rows: DataFrame, **changes: Any) -> Version:
+        """Make ``rows`` the whole table."""
         return self._swap(base, base.folders, self.stage(base, rows), changes)
 
     def replace_partitions(

@@ -38,6 +38,7 @@ class Trigger:
         return cls(int(stated[1]) if stated else DEFAULT_INTERVAL_SECONDS)
 
     def options(self) -> dict[str, bool | str]:
+        """The arguments for a stream writer's ``trigger``."""
         if self.seconds is None:
             return {"availableNow": True}
         return {"processingTime": f"{self.seconds} seconds"}

@@ -21,6 +21,7 @@ REJECT_COLUMNS = (
 
 
 def bronze_table(lake: Lake) -> LogTable:
+    """The table in which the trip log lands."""
     return LogTable(lake.location("bronze_trips"), BRONZE_COLUMNS)
 
 

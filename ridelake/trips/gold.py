@@ -18,7 +18,7 @@ GOLD_COLUMNS = """
 
 
 def gold_table(lake: Lake) -> Table:
-    # A day has at most 24 rows per zone.
+    """The table of hourly totals, in which a day has at most 24 rows per zone."""
     by_pickup_day = Partitioning("pickup_date", date_sql("pickup_hour"), bounded=True)
     return Table(lake.location("gold_trips"), GOLD_COLUMNS, by_pickup_day)
 

@@ -74,7 +74,8 @@ def field_drift(log: DataFrame) -> DataFrame:
 def duplicate_groups(typed: DataFrame) -> DataFrame:
     """The trips with several valid records, how these differ, and which one silver keeps.
 
-    Counting distinct values takes three shuffles, so the few resent trips are picked out first.
+    Counting distinct values takes three shuffles, so the few resent trips are picked out first. If
+    one of them is very frequent, adaptive execution splits it in that join.
     """
     valid = typed.where(is_valid())
     records = checkpoint(valid.select(*TRIP_KEY, *POSITION, "kafka_timestamp", "total_amount"))

@@ -45,6 +45,7 @@ BY_PICKUP_DAY = Partitioning("pickup_date", date_sql("pickup_datetime"))
 
 
 def silver_table(lake: Lake) -> Table:
+    """The table of trips, each with the log position of its winning copy."""
     position = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POSITION_FIELDS)
     return Table(lake.location("silver_trips"), f"{TRIP_COLUMNS}, {position}", BY_PICKUP_DAY)
 

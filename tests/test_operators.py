@@ -63,6 +63,7 @@ def test_a_dominant_key_is_shared_among_tasks(skewed):
     folded = with_folds(skewed, ["key"], ["place"], sum=total(F.col("value")))
     placed = folded.withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in placed if row.key == 7}) >= 3
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 5
 
 
 def test_row_numbers_follow_the_order_in_which_rows_lie(spark):
@@ -143,3 +144,18 @@ def test_page_rank_with_a_dead_end_a_loop_and_an_unreached_node(spark, request,
     edges = frame(spark, origin=origins, target=targets, weight=list(weights.values()))
     scores = dict(rows(page_rank(edges)))
     assert scores == pytest.approx(exact_page_rank(weights), rel=5e-4)
+
+
+@pytest.mark.parametrize(
+    "links",
+    [
+        [(1, 1)],
+        [(n, (n + 1) % 5) for n in range(5)],
+        [*((n, n + 1) for n in range(12)), (12, 9), *((n, 0) for n in range(100, 400))],
+    ],
+    ids=["one_node", "ring", "hub_before_a_chain"],
+)
+def test_page_rank_where_mixing_steps_gains_little(spark, links):
+    origins, targets = zip(*links)
+    edges = frame(spark, origin=origins, target=targets, weight=[1] * len(links))
+    assert dict(rows(page_rank(edges))) == pytest.approx(exact_page_rank(Counter(links)), rel=5e-4)
