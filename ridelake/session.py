@@ -25,6 +25,9 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this timestamp encoding carries min/max statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run or a stream cycles through more generated classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

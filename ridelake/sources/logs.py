@@ -155,7 +155,7 @@ def spread(scan: DataFrame) -> DataFrame:
     cores, splits = scan.sparkSession.sparkContext.defaultParallelism, task_count(scan)
     if not 0 < splits <= cores * 3 // 4:
         return scan
-    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT), "kafka_offset")
+    return scan.repartition(min(cores, splits * _MAX_TASKS_PER_SPLIT))
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:

@@ -26,10 +26,6 @@ from ridelake.storage.versions import Folder, Progress, Version
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
-
 class Increment(NamedTuple):
     """Rows that a job hasn't processed, and the progress to save together with its result."""
 
@@ -51,7 +47,9 @@ class LogTable(Table):
         """The current rows without the two columns about their landing."""
         return self.read().drop("ingested_at", "landed_in")
 
-    def land(self, log: DataFrame, select: Step = _unchanged, parse: Step = _unchanged) -> Version:
+    def land(
+        self, log: DataFrame, select: Step | None = None, parse: Step | None = None
+    ) -> Version:
         """Append the records of a log scan that aren't stored yet, in whatever order they arrive.
 
         Two steps give them the table's columns. ``select`` runs before the shuffle that removes
@@ -64,8 +62,10 @@ class LogTable(Table):
             if not spans:
                 return base
             log = log.where(within(spans))
-        fresh = self._not_stored(base, distinct_records(select(spread(log))), spans)
-        return self.append_records(base, parse(fresh).withColumn("ingested_at", F.now()))
+        records = distinct_records(select(spread(log)) if select else log)
+        fresh = self._not_stored(base, records, spans)
+        rows = parse(fresh) if parse else fresh
+        return self.append_records(base, rows.withColumn("ingested_at", F.current_timestamp()))
 
     def append_records(self, base: Version, rows: DataFrame) -> Version:
         """Append rows that have their ``ingested_at``, without looking for copies."""

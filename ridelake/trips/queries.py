@@ -108,7 +108,8 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every numeric trip field before any cleaning."""
-    return quality.profile_numbers(events.to_bronze(distinct_records(_log(spark, folder))))
+    records = distinct_records(InputFolder(spark, folder).log(TRIP_LOG).read())
+    return quality.profile_numbers(events.to_bronze(records))
 
 
 def field_drift(spark: SparkSession, folder: str) -> DataFrame:

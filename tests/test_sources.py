@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.session import shared_folder, task_count
 from ridelake.sources.inputs import DATABASE_CONNECTIONS, read_extracts, read_zones
@@ -52,6 +53,12 @@ def test_only_a_log_with_few_splits_is_spread(spark):
     assert task_count(spread(narrow)) == min(cores, 8)
 
 
+def test_the_copies_of_one_record_are_spread_too(spark):
+    copies = spark.range(0, 800, 1, 1).selectExpr("7 AS kafka_offset")
+    sizes = [count for _, count in rows(spread(copies).groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) <= math.ceil(800 / task_count(spread(copies)))
+
+
 def test_kafka_options(spark):
     log = open_log(spark, "kafka://a:9092,b:9092/rides?partitions=2")
     assert log == KafkaLog(spark, "a:9092,b:9092", "rides", partitions=2)
