@@ -1,8 +1,9 @@
-"""The command line. It exits with status 0 on success and 1 on drift or a failed run."""
+"""The command line. Its status is 0 on success, 1 on drift or a failed run, 2 on a bad request."""
 
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except (DriftDetected, RunFailed, LakeBusy) as failure:
         print(f"FAILED: {failure}")
         return 1
+    except (FileNotFoundError, ValueError) as mistake:
+        print(f"ERROR: {mistake}", file=sys.stderr)
+        return 2
     finally:
         if spark is None:
             session.stop()

@@ -44,6 +44,7 @@ _OPTIONS = {
         "help": "seconds before a failed stage is tried again",
     },
     "--keep-versions": {"type": int, "default": KEPT_VERSIONS, "help": "versions kept per table"},
+    "--verify": {"action": "store_true", "help": "also read the tables to compare their rows"},
     "--name": {"required": True, "help": "name of a lake table"},
     "--version": {"type": int, "help": "version to read (default the current one)"},
     "--to-version": {"type": int, "required": True, "help": "version to make current"},
@@ -88,7 +89,7 @@ _COMMANDS = {
     commands.show: "--lake --name --version --output",
     commands.versions: "--lake --name",
     commands.rollback: "--lake --name --to-version",
-    commands.maintain: "--lake --keep-versions",
+    commands.maintain: "--lake --keep-versions --verify",
     commands.report: "report --lake --zones --at --output",
     commands.audit: "audit --inputs --output",
     commands.sql: "query --lake --output",

@@ -55,7 +55,7 @@ def cdc_bronze(spark: SparkSession, args: Namespace) -> None:
 
 def cdc_silver(spark: SparkSession, args: Namespace) -> None:
     """Merge a source table's new bronze rows into its mirror."""
-    Mirror(Lake(spark, args.lake), SOURCE_TABLES[args.table]).catch_up()
+    Mirror(Lake.existing(spark, args.lake), SOURCE_TABLES[args.table]).catch_up()
 
 
 def cdc_quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +79,7 @@ def cdc_resync(spark: SparkSession, args: Namespace) -> None:
 
 def cdc_changes(spark: SparkSession, args: Namespace) -> None:
     """Print or export the net changes to a mirror since one of its versions."""
-    mirror = Mirror(Lake(spark, args.lake), SOURCE_TABLES[args.table])
+    mirror = Mirror(Lake.existing(spark, args.lake), SOURCE_TABLES[args.table])
     old, new = mirror.table.kept_version(args.since_version), mirror.table.current()
     print(f"The current version is {new.number}.")
     _deliver("Changes", mirror.changes_between(old, new), args)
@@ -87,14 +87,14 @@ def cdc_changes(spark: SparkSession, args: Namespace) -> None:
 
 def customer_history(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the table of customer versions from bronze."""
-    lake = Lake(spark, args.lake)
+    lake = Lake.existing(spark, args.lake)
     stored = change_bronze.bronze_table(lake, CUSTOMERS).read()
     history.write_customer_history(lake, select_changes(stored))
 
 
 def customer_partial(spark: SparkSession, args: Namespace) -> None:
     """Merge new customer changes as partial images, and print or export the resulting rows."""
-    customers = partial.catch_up(Lake(spark, args.lake), CUSTOMERS, CUSTOMER_COLUMNS)
+    customers = partial.catch_up(Lake.existing(spark, args.lake), CUSTOMERS, CUSTOMER_COLUMNS)
     _deliver("Customers", customers, args)
 
 
@@ -118,7 +118,7 @@ def trip_silver(spark: SparkSession, args: Namespace) -> None:
 
 def trip_gold(spark: SparkSession, args: Namespace) -> None:
     """Total again the days that have changed in silver."""
-    print(f"Refreshed {len(gold.refresh(Lake(spark, args.lake)))} days.")
+    print(f"Refreshed {len(gold.refresh(Lake.existing(spark, args.lake)))} days.")
 
 
 def trip_quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +134,7 @@ def trip_backfill(spark: SparkSession, args: Namespace) -> None:
 
 def health(spark: SparkSession, args: Namespace) -> None:
     """Append a health row, rebuild and print the alerts, and fail on drift."""
-    lake = Lake(spark, args.lake)
+    lake = Lake.existing(spark, args.lake)
     row = measure.record_run(lake, read_extracts(spark, args.source), args.run_time or _now())
     runs = measure.health_table(lake).read()
     _print("This run", row)
@@ -147,7 +147,7 @@ def health(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the mirrors hold as many rows as the source tables. Writes nothing."""
-    mirrored = measure.stored_mirrors(Lake(spark, args.lake))
+    mirrored = measure.stored_mirrors(Lake.existing(spark, args.lake))
     scopes = measure.row_count_drift(mirrored, read_extracts(spark, args.source)).collect()
     for row in scopes:
         print(f"{row.scope}: {row.silver_rows} rows in silver, {row.source_rows} in the source")
@@ -187,38 +187,43 @@ def stream_gold(spark: SparkSession, args: Namespace) -> None:
 
 def tables(spark: SparkSession, args: Namespace) -> None:
     """Count the rows of every table."""
-    lake = Lake(spark, args.lake)
+    lake = Lake.existing(spark, args.lake)
     _print("Tables", inventory.row_counts(lake, lake.table_names()).orderBy("table_name"))
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Print or export a table, as it is or as it was."""
-    _deliver(args.name, inventory.read_table(Lake(spark, args.lake), args.name, args.version), args)
+    lake = Lake.existing(spark, args.lake)
+    _deliver(args.name, inventory.read_table(lake, args.name, args.version), args)
 
 
 def versions(spark: SparkSession, args: Namespace) -> None:
     """List a table's versions with their commit time and operation, newest first."""
-    listed = inventory.versions(Lake(spark, args.lake), [args.name])
+    listed = inventory.versions(Lake.existing(spark, args.lake), [args.name])
     _print("Versions", listed.orderBy("version", ascending=False))
 
 
 def rollback(spark: SparkSession, args: Namespace) -> None:
     """Make an earlier version of a table current again, saved offsets included."""
-    lake = Lake(spark, args.lake)
+    lake = Lake.existing(spark, args.lake)
     with lake.exclusive():
         lake.table(args.name).rollback(args.to_version)
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact small files, expire old versions, and print the folders that are no longer used."""
-    for table in maintenance.maintain(Lake(spark, args.lake), keep_versions=args.keep_versions):
+    lake = Lake.existing(spark, args.lake)
+    tidied = maintenance.maintain(lake, keep_versions=args.keep_versions)
+    if args.verify:
+        _print("Tables", maintenance.verify(lake, tidied))
+    for table in tidied:
         for folder in table.unused_folders:
             print(folder)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print or export a report on the stored tables."""
-    stored = StoredLake(Lake(spark, args.lake), args.at or _now(), args.zones)
+    stored = StoredLake(Lake.existing(spark, args.lake), args.at or _now(), args.zones)
     _deliver(args.report, REPORTS[args.report](stored), args)
 
 
@@ -229,7 +234,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Print or export the result of a Spark SQL query on the lake's tables."""
-    inventory.create_views(Lake(spark, args.lake))
+    inventory.create_views(Lake.existing(spark, args.lake))
     _deliver("Result", spark.sql(args.query), args)
 
 

@@ -1,14 +1,21 @@
-"""Scoring valid trips by how badly their figures fit together."""
+"""Scoring valid trips by how badly their figures fit together.
+
+Validation looks at one value at a time, so it passes a 4,800 mile trip that took eight minutes.
+Five signals set a trip's values against each other: distance against the route's usual one,
+duration against distance, fare against the tariff, tip against fare and total against its parts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.utc import seconds_between
 from ridelake.models.fares import predict_fares
 from ridelake.operators.bounded import look_up
-from ridelake.operators.quantiles import approximate_quantiles
+from ridelake.operators.quantiles import SKETCH_ACCURACY, approximate_quantiles
 from ridelake.session import checkpoint
 from ridelake.trips.cleaning import TRIP_KEY
 from ridelake.trips.revenue import CHARGES, sum_of
@@ -16,8 +23,12 @@ from ridelake.trips.revenue import CHARGES, sum_of
 NEEDED_COLUMNS = ("ratecode_id", "total_amount", *CHARGES)
 ANOMALY_THRESHOLD = 6.0
 
+_SHOWN = (*TRIP_KEY, "ratecode_id", "trip_distance", "fare_amount", "predicted_fare")
 _ROUTE = ["pu_location_id", "do_location_id"]
 _MIN_TRIPS_PER_ROUTE = 5
+# The most common rate codes get a yardstick of their own; all others use that of the most common.
+_OWN_YARDSTICKS = 32
+_MIN_TRIPS_PER_YARDSTICK = 100
 # Of a normal distribution, the 10th to the 90th percentile spans this many standard deviations.
 _DECILE_SPAN = 2.563
 # Signals are logarithms of ratios; a tenth of deviation is ordinary even if it never occurs.
@@ -27,10 +38,9 @@ _MIN_SPREAD = 0.1
 def anomaly_scores(trips: DataFrame) -> DataFrame:
     """Per trip, five deviations, their combined ``anomaly_score`` and the ``main_signal``.
 
-    The signals set distance against the route's usual one, duration against distance, fare against
-    the tariff, tip against fare and total against its parts. Each is measured in robust standard
-    deviations from its median, and counts as 0 where it can't be told. ``trips`` are read several
-    times.
+    A deviation is in robust standard deviations from the median of the trip's rate code, so that
+    negotiated fares may vary more than metered ones. It is 0 where it can't be told. ``trips`` are
+    read several times.
     """
     routes = checkpoint(
         trips.dropna(subset=_ROUTE)
@@ -40,15 +50,8 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
         .drop("trips")
     )
     signals = _signals()
-    measured = look_up(predict_fares(trips, trips), routes, _ROUTE, routes.count()).select(
-        *TRIP_KEY, *(value.alias(name) for name, value in signals.items())
-    )
-    usual = measured.agg(
-        *(F.array(*approximate_quantiles(name, low=0.1, mid=0.5, high=0.9)) for name in signals)
-    ).first()
-    deviations = measured.select(
-        *TRIP_KEY, *(_deviation(name, *deciles) for name, deciles in zip(signals, usual))
-    )
+    expected = look_up(predict_fares(trips, trips), routes, _ROUTE, routes.count())
+    deviations = _deviations(expected.withColumns(signals), list(signals))
     sizes = {name: F.abs(f"{name}_deviation") for name in signals}
     score = F.sqrt(sum(size * size for size in sizes.values()))
     largest = F.greatest(
@@ -65,8 +68,7 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
 
 def _signals() -> dict[str, Column]:
     def log_ratio(value: Column, usual: Column) -> Column:
-        # asinh is a logarithm that also takes zero and negative amounts.
-        return F.asinh(value) - F.asinh(usual)
+        return _magnitude(value) - _magnitude(usual)
 
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     minutes = seconds_between("pickup_datetime", "dropoff_datetime") / 60
@@ -79,6 +81,30 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _deviation(name: str, low: float | None, mid: float | None, high: float | None) -> Column:
-    spread = _MIN_SPREAD if mid is None else max((high - low) / _DECILE_SPAN, _MIN_SPREAD)
-    return F.zeroifnull((F.col(name) - F.lit(mid)) / spread).alias(f"{name}_deviation")
+def _magnitude(amount: Column) -> Column:
+    """A logarithm that also takes zero and negative amounts, and is finite for any amount."""
+    return F.signum(amount) * F.asinh(F.least(F.abs(amount), F.lit(1e100)))
+
+
+def _deviations(measured: DataFrame, signals: Sequence[str]) -> DataFrame:
+    deciles = (F.percentile_approx(s, [0.1, 0.5, 0.9], SKETCH_ACCURACY).alias(s) for s in signals)
+    codes = measured.groupBy("ratecode_id").agg(F.count("*").alias("trips"), *deciles)
+    most_common = codes.orderBy(F.desc("trips"), "ratecode_id").take(_OWN_YARDSTICKS)
+    standard = most_common[0] if most_common else dict.fromkeys(signals)
+    others = [code for code in most_common[1:] if code.trips >= _MIN_TRIPS_PER_YARDSTICK]
+
+    def deviation(name: str) -> Column:
+        by_own_code = (
+            F.when(F.col("ratecode_id").eqNullSafe(code.ratecode_id), _scaled(name, code[name]))
+            for code in others
+        )
+        return F.coalesce(*by_own_code, _scaled(name, standard[name]), F.lit(0.0))
+
+    return measured.select(*_SHOWN, *(deviation(s).alias(f"{s}_deviation") for s in signals))
+
+
+def _scaled(signal: str, deciles: Sequence[float] | None) -> Column:
+    if deciles is None:
+        return F.lit(None)
+    low, middle, high = deciles
+    return (F.col(signal) - middle) / max((high - low) / _DECILE_SPAN, _MIN_SPREAD)

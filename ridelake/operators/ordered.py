@@ -134,11 +134,11 @@ def _from_other_blocks(
     There are at most two rows per block, whatever the size of the input.
     """
     keyed = blocks.withColumn("_key", F.struct(*keys))
-    first_keys = keyed.where(F.col(_PLACE) == 0).select("_key")
-    summaries = (
-        keyed.join(F.broadcast(first_keys), "_key", "left_semi")
-        .groupBy("_key", _BLOCK)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    if keys:
+        first_keys = keyed.where(F.col(_PLACE) == 0).select("_key")
+        keyed = keyed.join(F.broadcast(first_keys), "_key", "left_semi")
+    summaries = keyed.groupBy("_key", _BLOCK).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
 
     def contribution(name: str, fold: Fold) -> Column:

@@ -32,6 +32,14 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, scratch_path(spark, "lake"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Lake:
+        """A lake that has been written to, so that a mistyped path isn't read as an empty one."""
+        lake = cls(spark, root)
+        if not (lake.root / "tables").exists():
+            raise FileNotFoundError(f"There is no lake in {root}.")
+        return lake
+
     def location(self, table_name: str) -> Location:
         """The folder of a table, whether or not it has been created."""
         return self.root / "tables" / table_name

@@ -15,16 +15,23 @@ from ridelake.operators.quantiles import approximate_quantiles, exact_median
 from ridelake.trips.cleaning import with_pickup_borough
 
 
-def _by_revenue(*tie_breaks: str) -> list[Column | str]:
+def _by_revenue(*tie_breaks: str) -> Column:
+    """Least for the row with the highest revenue. The zone breaks the last tie, null last."""
     # Comparing whole cents keeps the order in which doubles were added from deciding a rank.
-    return [F.round("total_revenue", 2).desc(), *tie_breaks, F.asc_nulls_last("pickup_zone")]
+    cents = F.round("total_revenue", 2)
+    return F.struct(-cents, *tie_breaks, F.isnull("pickup_zone"), "pickup_zone")
 
 
 def top_revenue(gold: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` gold rows with the highest revenue, numbered by ``revenue_rank``."""
     order = _by_revenue("pickup_hour")
-    best = gold.where(F.isnotnull("total_revenue")).orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("revenue_rank"), "*")
+    best = gold.where(F.isnotnull("total_revenue")).orderBy(order).limit(count)
+    ranking = F.sort_array(F.collect_list(F.struct(order, F.struct("*").alias("row"))))
+    return (
+        best.agg(ranking.alias("ranking"))
+        .select(F.posexplode("ranking").alias("place", "entry"))
+        .select((F.col("place") + 1).alias("revenue_rank"), "entry.row.*")
+    )
 
 
 def top_zones_daily(gold: DataFrame, count: int = 5) -> DataFrame:
@@ -38,7 +45,7 @@ def top_zones_daily(gold: DataFrame, count: int = 5) -> DataFrame:
     day = Window.partitionBy("pickup_date")
     return zone_days.select(
         "pickup_date",
-        F.row_number().over(day.orderBy(*_by_revenue())).alias("revenue_rank"),
+        F.row_number().over(day.orderBy(_by_revenue())).alias("revenue_rank"),
         *zone_days.columns[1:],
         F.try_divide("total_revenue", F.sum("total_revenue").over(day)).alias("revenue_share"),
     ).where(F.col("revenue_rank") <= count)

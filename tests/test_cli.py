@@ -132,6 +132,8 @@ def test_versions_rollback_and_maintenance(cli, lake, awkward, tmp_path, capsys)
     assert_same_rows(pq.read_table(tmp_path / "gold"), run_sql(statement("trip_gold"), awkward))
     cli("maintain --lake {lake} --keep-versions 1")
     assert capsys.readouterr().out.split() == lake.table("gold_trips").unused_folders() != []
+    cli("maintain --lake {lake} --verify")
+    assert capsys.readouterr().out.count("|true") == 2
 
 
 def test_side_tables_of_the_change_path(cli, loaded, lake, awkward, tmp_path):
@@ -148,6 +150,20 @@ def test_side_tables_of_the_change_path(cli, loaded, lake, awkward, tmp_path):
     assert_same_rows(pq.read_table(tmp_path / "partial"), merged)
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("report top-revenue --lake {lake}-mistyped", "There is no lake"),
+        ("show --lake {lake} --name unknown", "There is no table"),
+        ("show --lake {lake} --name gold_trips --version 99", "not 99"),
+        ("report boroughs --lake {lake}", "needs the zone lookup"),
+    ],
+)
+def test_a_bad_request_is_explained(loaded, capsys, command, message):
+    loaded(command, status=2)
+    assert message in capsys.readouterr().err
+
+
 def test_sql_sees_the_live_rows_of_every_table(loaded, awkward, tmp_path):
     query = "SELECT id, name, email, country, created_at FROM silver_customers"
     loaded("sql {query} --lake {lake} --output {out}", query=query, out=tmp_path / "result")

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import cache
 from statistics import median
 
 import numpy as np
@@ -25,6 +26,7 @@ SPLIT = datetime(2025, 3, 24)
 WEEK = timedelta(weeks=1)
 
 
+@cache
 def silver_trips(folder) -> list[dict]:
     return records(run_sql(statement("trip_silver"), folder))
 
@@ -119,6 +121,15 @@ def test_planted_faults_are_the_only_anomalies_and_are_named(spark):
     assert rows(flagged) == list(enumerate(faults, start=300))
 
 
+def test_a_rate_code_whose_fares_vary_widely_is_measured_against_itself(spark):
+    negotiated = (metered(n, RatecodeID=5, fare_amount=5 * (1 + n % 11)) for n in range(400, 520))
+    absurd = metered(999, RatecodeID=1, trip_distance=1e300, total_amount=-1e300)
+    trips = trips_of(spark, *(metered(n, RatecodeID=1) for n in range(400)), *negotiated, absurd)
+    flagged = anomalies.anomaly_scores(trips).where("is_anomaly")
+    ((vendor, score),) = rows(flagged.select("vendor_id", "anomaly_score"))
+    assert vendor == 999 and math.isfinite(score)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, scale):
     gold = {row[:2]: row[2] for row in rows(run_sql(statement("trip_gold"), scale))}
     zones = {zone for hour, zone in gold if hour < SPLIT and zone is not None}
