@@ -16,6 +16,7 @@ from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable, joint_spans
 
+# The columns of bronze: the envelope's fields, the raw value, and where the record came from.
 BRONZE_COLUMNS = """
     op string, ts_ms bigint, source_lsn bigint,
     before_json string, after_json string, value_json string,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from ridelake.cdc.envelope import CHANGE_ORDER, latest_changes, select_changes
 from ridelake.cdc.evolution import find_new_keys
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions.json_text import object_entries
+from ridelake.functions.utc import instant
 from ridelake.operators.keyed import best_per_key, differences, side_by_side
 from ridelake.session import checkpoint
 from ridelake.sources.offsets import Marks
@@ -150,6 +152,20 @@ class Mirror:
         # An id in a bucket's backlog has met several stored rows, of which the latest counts.
         return self._upsert(base, _latest_rows(rows, ["id"]))
 
+    def forget_deletes(self, before: datetime) -> Version:
+        """Drop the hidden rows of deletes captured before a moment, which otherwise stay for good.
+
+        Choose a moment from before which no change can still arrive, as one would revive its id.
+        """
+        base, last = self.table.ensure(), F.col(_LAST_CHANGE)
+        is_old = (last["op"] == "d") & (last["ts_ms"] < F.unix_millis(instant(before)))
+
+        def remaining(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return _latest_rows(rows, keys).where(~is_old.eqNullSafe(True))
+
+        folders = self.table.restage(base, base.folders, ["id"], remaining)
+        return self.table.commit(base, "overwrite", folders=tuple(folders))
+
     def _merge(self, base: Version, changes: DataFrame, **saved: Any) -> Version:
         image = F.when(F.col("op") != "d", object_entries("after_json")).alias("image")
         latest = checkpoint(

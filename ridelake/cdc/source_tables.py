@@ -40,6 +40,7 @@ class SourceTable:
         return self.columns.get(column, TEXT).decode(image[column]).alias(column)
 
 
+# The columns with which each mirror starts. created_at stays the digits that were captured.
 CUSTOMERS = SourceTable(
     name="customers",
     log_name="customer_log",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import datetime
@@ -37,6 +38,8 @@ _OPTIONS = {
     },
     "--once": {"action": "store_true", "help": "work off what is there and stop"},
     "--trigger": {"default": "5 seconds", "help": "time between micro-batches, as 'N seconds'"},
+    "--max-seconds": {"type": float, "default": math.inf, "help": "longest time to run"},
+    "--before": {"type": datetime.fromisoformat, "required": True, "help": "capture time in UTC"},
     "--run-time": {"type": datetime.fromisoformat, "help": "time of the run in UTC (default now)"},
     "--retry-delay": {
         "type": float,
@@ -58,7 +61,7 @@ _OPTIONS = {
     "--output": {"help": "new folder for the whole result as Parquet (default print its start)"},
 }
 
-_STREAM = "--lake --log --once --trigger"
+_STREAM = "--lake --log --once --trigger --max-seconds"
 _COMMANDS = {
     commands.run: (
         "--lake --customer-log --driver-log --trip-log --zone-lookup --source "
@@ -69,16 +72,18 @@ _COMMANDS = {
     commands.cdc_quarantine: "--lake --table --log",
     commands.cdc_deduplicate: "--lake --table --file",
     commands.cdc_resync: "--lake --table --source",
+    commands.cdc_forget_deletes: "--lake --table --before",
     commands.cdc_changes: "--lake --table --since-version --output",
     commands.customer_history: "--lake",
     commands.customer_partial: "--lake --output",
     commands.trip_publish: "--file --log",
     commands.trip_bronze: _STREAM,
-    commands.trip_silver: "--lake --zone-lookup --once --trigger",
+    commands.trip_silver: "--lake --zone-lookup --once --trigger --max-seconds",
     commands.trip_gold: "--lake",
     commands.trip_quarantine: "--lake --log",
     commands.trip_backfill: "--lake --file --zone-lookup",
     commands.health: "--lake --source --run-time",
+    commands.health_import: "--lake --file",
     commands.validate: "--lake --source",
     commands.stream_mirror: f"{_STREAM} --table",
     commands.stream_counts: f"{_STREAM} --table",

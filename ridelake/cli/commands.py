@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.cdc import bronze as change_bronze
 from ridelake.cdc import history, partial, reconcile
@@ -77,6 +79,12 @@ def cdc_resync(spark: SparkSession, args: Namespace) -> None:
     _print("Repairs", repairs.groupBy("op").count())
 
 
+def cdc_forget_deletes(spark: SparkSession, args: Namespace) -> None:
+    """Drop a mirror's record of the ids that were deleted before a given time."""
+    mirror = Mirror(Lake.existing(spark, args.lake), SOURCE_TABLES[args.table])
+    mirror.forget_deletes(args.before)
+
+
 def cdc_changes(spark: SparkSession, args: Namespace) -> None:
     """Print or export the net changes to a mirror since one of its versions."""
     mirror = Mirror(Lake.existing(spark, args.lake), SOURCE_TABLES[args.table])
@@ -105,7 +113,8 @@ def trip_publish(spark: SparkSession, args: Namespace) -> None:
 
 def trip_bronze(spark: SparkSession, args: Namespace) -> None:
     """Stream the trip log into bronze."""
-    wait_for(trips.into_bronze(Lake(spark, args.lake), open_log(spark, args.log), _trigger(args)))
+    lake, log = Lake(spark, args.lake), open_log(spark, args.log)
+    _follow(args, trips.into_bronze, lake, log)
 
 
 def trip_silver(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +122,7 @@ def trip_silver(spark: SparkSession, args: Namespace) -> None:
     lake, zones = Lake(spark, args.lake), read_zones(spark, args.zone_lookup)
     silver.catch_up(lake, zones)
     if not args.once:
-        wait_for(trips.bronze_into_silver(lake, zones, _trigger(args)))
+        _follow(args, trips.bronze_into_silver, lake, zones)
 
 
 def trip_gold(spark: SparkSession, args: Namespace) -> None:
@@ -145,6 +154,11 @@ def health(spark: SparkSession, args: Namespace) -> None:
     print("OK: the mirrors match the source tables.")
 
 
+def health_import(spark: SparkSession, args: Namespace) -> None:
+    """Add health rows that were kept elsewhere to the health table."""
+    measure.import_history(Lake(spark, args.lake), measure.read_health_log(spark, args.file))
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Fail unless the mirrors hold as many rows as the source tables. Writes nothing."""
     mirrored = measure.stored_mirrors(Lake.existing(spark, args.lake))
@@ -158,31 +172,31 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 def stream_mirror(spark: SparkSession, args: Namespace) -> None:
     """Merge a change log into its mirror as it arrives."""
     lake, log = Lake(spark, args.lake), open_log(spark, args.log)
-    wait_for(mirrors.into_mirror(lake, SOURCE_TABLES[args.table], log, _trigger(args)))
+    _follow(args, mirrors.into_mirror, lake, SOURCE_TABLES[args.table], log)
 
 
 def stream_counts(spark: SparkSession, args: Namespace) -> None:
     """Count a change log's events per quarter hour as they arrive."""
     lake, log = Lake(spark, args.lake), open_log(spark, args.log)
-    wait_for(monitors.into_counts(lake, SOURCE_TABLES[args.table], log, _trigger(args)))
+    _follow(args, monitors.into_counts, lake, SOURCE_TABLES[args.table], log)
 
 
 def stream_silence(spark: SparkSession, args: Namespace) -> None:
     """Track when a change log sends, for the report on silences."""
     lake, log = Lake(spark, args.lake), open_log(spark, args.log)
-    wait_for(monitors.into_signs_of_life(lake, SOURCE_TABLES[args.table], log, _trigger(args)))
+    _follow(args, monitors.into_signs_of_life, lake, SOURCE_TABLES[args.table], log)
 
 
 def stream_fleet(spark: SparkSession, args: Namespace) -> None:
     """Keep the summary of drivers per city current."""
     lake, log = Lake(spark, args.lake), open_log(spark, args.log)
-    wait_for(mirrors.into_fleet_summary(lake, log, _trigger(args)))
+    _follow(args, mirrors.into_fleet_summary, lake, log)
 
 
 def stream_gold(spark: SparkSession, args: Namespace) -> None:
     """Keep silver and gold current straight from the trip log."""
     lake, log = Lake(spark, args.lake), open_log(spark, args.log)
-    wait_for(trips.into_gold(lake, log, read_zones(spark, args.zone_lookup), _trigger(args)))
+    _follow(args, trips.into_gold, lake, log, read_zones(spark, args.zone_lookup))
 
 
 def tables(spark: SparkSession, args: Namespace) -> None:
@@ -238,8 +252,9 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver("Result", spark.sql(args.query), args)
 
 
-def _trigger(args: Namespace) -> Trigger:
-    return ONCE if args.once else Trigger.every(args.trigger)
+def _follow(args: Namespace, start: Callable[..., StreamingQuery], *inputs: object) -> None:
+    trigger = ONCE if args.once else Trigger.every(args.trigger)
+    wait_for(start(*inputs, trigger), max_seconds=args.max_seconds)
 
 
 def _now() -> datetime:

@@ -18,6 +18,7 @@ from ridelake.operators.keyed import union_all, union_labelled
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 
+# The columns of a health row. silver_pg_delta is the mirrors' rows minus the source tables'.
 HEALTH_COLUMNS = """
     run_timestamp timestamp,
     events_c bigint, events_u bigint, events_d bigint, events_r bigint,

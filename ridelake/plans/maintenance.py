@@ -7,7 +7,7 @@ time to finish.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
@@ -79,19 +79,10 @@ def verify(lake: Lake, tidied: Sequence[Tidied]) -> DataFrame:
     ``rows_intact`` tells whether the rows are those from before, and ``rollback_rows`` counts the
     rows of the oldest version that is kept.
     """
-
-    def readings(table: Tidied) -> Iterable[DataFrame]:
-        current = lake.table(table.table_name).current()
-        numbers = (table.version_before, current.number, current.oldest_kept)
-        for role, number in zip(("before", "after", "oldest"), numbers):
-            rows = read_table(lake, table.table_name, number)
-            digest = F.lit(0) if role == "oldest" else row_hash(rows.columns)
-            yield rows.select(F.lit(table.table_name), F.lit(role), digest)
-
     before, after, oldest = (F.col("role") == role for role in ("before", "after", "oldest"))
     difference = F.when(after, F.col("digest")).when(before, -F.col("digest"))
     checks = (
-        reduce(DataFrame.union, (rows for table in tidied for rows in readings(table)))
+        reduce(DataFrame.union, (rows for table in tidied for rows in _readings(lake, table)))
         .toDF("table_name", "role", "digest")
         .groupBy("table_name")
         .agg(
@@ -106,6 +97,19 @@ def verify(lake: Lake, tidied: Sequence[Tidied]) -> DataFrame:
     return report.join(checks, "table_name", "left").fillna(0).fillna(True)
 
 
+def _readings(lake: Lake, tidied: Tidied) -> Iterator[DataFrame]:
+    """The table's name, a version's role, and a digest, for each row of three of its versions."""
+    name, table = tidied.table_name, lake.table(tidied.table_name)
+    before, after = table.version(tidied.version_before), table.current()
+    versions = {"before": before.number, "after": after.number, "oldest": after.oldest_kept}
+    for role, number in versions.items():
+        rows = read_table(lake, name, number)
+        # Rows that are still in the same files only need to be counted.
+        compared = role != "oldest" and before.folders != after.folders
+        digest = row_hash(rows.columns) if compared else F.lit(0)
+        yield rows.select(F.lit(name), F.lit(role), digest)
+
+
 def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> Version:
     """Rewrite each partition's folders below ``small_bytes`` as one. Rows and progress stay."""
     base = table.current()

@@ -9,6 +9,7 @@ earlier versions available for a rollback.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import replace
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from ridelake.storage.files import Journal, Location
+from ridelake.storage.files import Journal, Location, WriteConflict
 from ridelake.storage.versions import Folder, Partitioning, Version, by_partition
 
+logger = logging.getLogger(__name__)
+
 Resolve = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Reduces stored and new rows together to one row per value of the given columns."""
 
@@ -61,7 +64,10 @@ class Table:
         """The current version, after creating the table as version 0 if it is absent."""
         current = self.current()
         if current.number == 0 and not self.exists():
-            self._journal.write(0, current.to_json())
+            try:
+                self._journal.write(0, current.to_json())
+            except WriteConflict:
+                return self.current()
         return current
 
     def version(self, number: int) -> Version:
@@ -140,6 +146,7 @@ class Table:
             base, number=base.number + 1, operation=operation, committed_at=now, **changes
         )
         self._journal.write(version.number, version.to_json())
+        logger.info("%s is at version %d (%s).", self.location.path, version.number, operation)
         return version
 
     def append(self, base: Version, rows: DataFrame, **changes: Any) -> Version:

@@ -8,7 +8,9 @@ is needed and no record is ever dropped as late.
 from __future__ import annotations
 
 import logging
+import math
 import re
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -68,11 +70,17 @@ def start(
     return writer.start(checkpointLocation=lake.stream_checkpoint(name))
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all streams have ended. If one fails, stop the others and raise its error."""
+def wait_for(*queries: StreamingQuery, max_seconds: float = math.inf) -> None:
+    """Block until all streams have ended. If one fails, stop the others and raise its error.
+
+    Streams that still run after ``max_seconds`` are stopped; their next start resumes the work.
+    """
+    deadline = time.monotonic() + max_seconds
     try:
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
+            if time.monotonic() >= deadline:
+                logger.warning("Stopping after %s seconds; work may be left.", max_seconds)
+                break
     finally:
         for query in queries:
             query.stop()

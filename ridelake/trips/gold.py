@@ -11,6 +11,7 @@ from ridelake.storage.table import Table
 from ridelake.storage.versions import Partitioning, Progress
 from ridelake.trips.silver import silver_table
 
+# The columns of gold: the hour and zone, then their totals.
 GOLD_COLUMNS = """
     pickup_hour timestamp, pickup_zone string,
     trip_count bigint, avg_fare double, avg_distance double, total_revenue double

@@ -289,6 +289,14 @@ class TestBacklog:
         reconcile.resync(mirror, frame(spark, id=[1], name=["right"]))
         assert rows(mirror.rows(["name"])) == [(1, "right")]
 
+    def test_only_old_deletes_are_forgotten_and_they_revive_nothing(self, run, mirror, loaded):
+        waiting = run(change("d", 1, 999), change("d", 2, 1_000), change("d", 200, None))
+        forgotten = mirror.forget_deletes(before=utc("1970-01-01T00:00:01"))
+        assert forgotten.progress == waiting.progress
+        assert self.changed(mirror) == [(0, "first"), (3, "first")]
+        stored = mirror.table.read().where("id IN (1, 2, 200)")
+        assert rows(stored.select("id")) == [(2,), (200,)]
+
     def test_more_buckets_leave_no_id_twice(self, spark, run, lake, loaded):
         waiting = run(change("u", 1, 7, name="newer"))
         grown = Mirror(lake, CUSTOMERS, bucket_bytes=waiting.size // MIN_BUCKETS - 1)

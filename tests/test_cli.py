@@ -164,6 +164,27 @@ def test_a_bad_request_is_explained(loaded, capsys, command, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_stream_that_keeps_running_ends_at_its_time_limit(spark, cli, lake):
+    command = "trip-bronze --lake {lake} --log {tables}/trip_log.parquet"
+    cli(f"{command} --max-seconds 1")
+    assert spark.streams.active == []
+    cli(f"{command} --once")
+    assert lake.table("bronze_trips").read().count() == 700
+
+
+def test_importing_health_rows_twice_adds_them_once(cli, lake):
+    for _ in range(2):
+        cli("health-import --lake {lake} --file {tables}/health_log.parquet")
+    assert lake.table("health").read().count() == 80
+
+
+def test_forgetting_deletes_leaves_the_live_rows(cli, lake, awkward):
+    cli("stream-mirror --lake {lake} --table drivers --log {tables}/driver_log.parquet --once")
+    cli("cdc-forget-deletes --lake {lake} --table drivers --before 2026-01-01")
+    live = run_sql(statement("mirrored_drivers"), awkward)
+    assert_same_rows(lake.table("silver_drivers").read().select(*live.column_names), live)
+
+
 def test_sql_sees_the_live_rows_of_every_table(loaded, awkward, tmp_path):
     query = "SELECT id, name, email, country, created_at FROM silver_customers"
     loaded("sql {query} --lake {lake} --output {out}", query=query, out=tmp_path / "result")

@@ -90,6 +90,15 @@ def test_the_second_of_two_writers_is_refused(table, numbers):
     assert rows(table.read()) == [(1, 1)]
 
 
+def test_two_jobs_may_create_a_table_at_once(table, lake, monkeypatch):
+    def created_meanwhile() -> bool:
+        Table(table.location, "key bigint").ensure()
+        return False
+
+    monkeypatch.setattr(table, "exists", created_meanwhile)
+    assert table.ensure() == lake.table("numbers").current()
+
+
 def test_rollback_restores_rows_columns_and_progress(table, numbers):
     first = table.append(table.ensure(), numbers({1: 1}), progress=Progress(3, {0: 2**40}))
     second = table.append(first, numbers({2: 2}), progress=Progress(4, {0: 2**41}))
