@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Unlike the default INT96, this timestamp encoding carries min/max statistics.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Raw change records shrink to less than half of what the default codec leaves.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A run or a stream cycles through more generated classes than the 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
