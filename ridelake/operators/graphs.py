@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import look_up
-from ridelake.session import checkpoint, materialize
+from ridelake.session import checkpoint, materialize, materialize_counted
 
+_LINKS_PER_TASK = 100_000
 _WALK_STEPS_PER_CHECK = 6
 _VISITS = [f"visits_{step}" for step in range(_WALK_STEPS_PER_CHECK + 1)]
 
@@ -23,25 +24,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour as its parent, hands its other links to that parent, and all links skip one level
     towards the root. Chains halve in length and the number of links never grows.
     """
-    edges = _downhill(links.withColumn("moved", F.lit(True)))
-    while True:
-        edges = materialize(edges)
-        size, moved = edges.agg(F.count("*"), F.count_if("moved")).first()
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        if not moved:
-            return parents.toDF("node", "root")
-        handed_over = (
-            look_up(edges, parents, ["high"], size)
-            .where(F.col("low") != F.col("parent"))
-            .select("parent", "low", F.lit(True))
+    edges, size = materialize_counted(_downhill(links.withColumn("moved", F.lit(True))))
+    moved = size
+    while moved:
+        tasks = math.ceil(size / _LINKS_PER_TASK)
+        smallest = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = materialize(smallest.coalesce(tasks))
+        is_parent = F.col("low") == F.col("parent")
+        handed_over = look_up(edges, parents, ["high"], size).select(
+            F.when(is_parent, F.col("high")).otherwise(F.col("parent")).alias("a"),
+            F.col("low").alias("b"),
+            (~is_parent).alias("moved"),
         )
-        kept = parents.select("high", "parent", F.lit(False)).union(handed_over)
-        skipping = look_up(kept.toDF("a", "b", "moved"), parents.toDF("b", "above"), ["b"], size)
-        edges = _downhill(
-            skipping.withColumns(
-                {"b": F.coalesce("above", "b"), "moved": F.col("moved") | F.isnotnull("above")}
-            )
+        skipping = look_up(handed_over, parents.toDF("b", "above"), ["b"], size).withColumns(
+            {"b": F.coalesce("above", "b"), "moved": F.col("moved") | F.isnotnull("above")}
         )
+        shorter = _downhill(skipping).coalesce(tasks)
+        edges, size, moved = materialize_counted(shorter, F.col("moved"))
+    return edges.select("high", "low").toDF("node", "root")
 
 
 def _downhill(links: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -87,6 +88,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_counted(
+    rows: DataFrame, *conditions: Column
+) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``materialize``, then the number of all rows and of those that meet each condition.
+
+    They are counted as they are written, which saves a job.
+    """
+    counted = Observation()
+    counts = (F.count_if(met).alias(f"n{n}") for n, met in enumerate([F.lit(True), *conditions]))
+    return materialize(rows.observe(counted, *counts)), *counted.get.values()
+
+
 def task_count(rows: DataFrame) -> int:
     """The number of tasks that read ``rows``, which must be a plain scan or a checkpoint."""
     return rows.rdd.getNumPartitions()
