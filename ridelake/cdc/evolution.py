@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.json_text import object_entries, with_json_object
 from ridelake.functions.values import int64
+from ridelake.operators.bounded import collect_at_most
 from ridelake.sources.offsets import POSITION
 
 # A key can name a column only if it is a plain SQL identifier.
 SAFE_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
 
-MAX_COLUMNS = 2_000
+MAX_NEW_KEYS = 100_000
 
 # An envelope's schema lists the parts of the payload, and for the two images their columns.
 _DECLARED_PARTS = """fields array<struct<
@@ -38,8 +39,8 @@ def is_safe(key: Column) -> Column:
 def find_new_keys(images: DataFrame, columns: Collection[str]) -> NewKeys:
     """Look at every map in ``images.image`` for keys that aren't among ``columns``.
 
-    A key is skipped if it is no safe name, if a column has that name in another case, or if the
-    table has reached ``MAX_COLUMNS``. The mirror keeps the values of skipped keys in a map.
+    A key is skipped if it is no safe name, or if a column has that name in another case. The mirror
+    keeps the values of skipped keys in a map. Over ``MAX_NEW_KEYS`` in one batch are an error.
     """
     key = F.col("key")
     unknown = (
@@ -50,8 +51,8 @@ def find_new_keys(images: DataFrame, columns: Collection[str]) -> NewKeys:
     )
     taken = {column.lower() for column in columns}
     found = NewKeys([], [])
-    for name, safe in unknown.orderBy(F.desc("safe"), key).limit(MAX_COLUMNS).collect():
-        if safe and name.lower() not in taken and len(taken) < MAX_COLUMNS:
+    for name, safe in sorted(collect_at_most(unknown, MAX_NEW_KEYS, "new image keys")):
+        if safe and name.lower() not in taken:
             taken.add(name.lower())
             found.added.append(name)
         else:
