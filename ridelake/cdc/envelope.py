@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.cdc.source_tables import SourceTable
-from ridelake.functions.json_text import computed_once, object_entries, with_json_object
+from ridelake.functions.json_text import computed_once, exact_json, object_entries, with_json_object
 from ridelake.functions.values import int64
 from ridelake.operators.keyed import best_per_key
 
@@ -50,11 +50,19 @@ def _envelope_columns() -> dict[str, Column]:
         "ts_ms": int64(F.col("envelope.payload.ts_ms")),
         "source_lsn": int64(F.col("envelope.payload.source.lsn")),
         "source_ts_ms": int64(F.col("envelope.payload.source.ts_ms")),
-        "before_json": F.col("envelope.payload.before"),
-        "after_json": F.col("envelope.payload.after"),
+        "before_json": _image("before"),
+        "after_json": _image("after"),
     }
 
 
+def _image(name: str) -> Column:
+    """An image as JSON. One that was parsed to the very text of the record needs no second look."""
+    parsed, raw = F.col(f"envelope.payload.{name}"), F.col("kafka_value")
+    verbatim = raw.contains(F.concat(F.lit(f'"{name}":'), parsed))
+    doubtful = ~(parsed.startswith("{") & verbatim)
+    return F.when(doubtful, exact_json(raw, f"$.payload.{name}")).otherwise(parsed)
+
+
 @cache
 def record_id() -> Column:
     """The id in the after image, or else in the before image, which is where a delete has it."""

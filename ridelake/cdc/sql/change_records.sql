@@ -18,8 +18,8 @@ WITH records AS (
 SELECT source_table, kafka_topic, kafka_partition, kafka_offset, kafka_key, kafka_value, document,
     timezone('UTC', kafka_timestamp) AS kafka_timestamp,
     document ->> '$.payload.op' AS op,
-    document ->> '$.payload.before' AS before_json,
-    document ->> '$.payload.after' AS after_json,
+    nullif((document -> '$.payload.before')::VARCHAR, 'null') AS before_json,
+    nullif((document -> '$.payload.after')::VARCHAR, 'null') AS after_json,
     document -> '$.payload.after' AS image,
     integers[1] AS ts_ms,
     integers[2] AS source_lsn,

@@ -7,13 +7,18 @@ parser reaches only if nothing was left over.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An object's top-level keys with their values as text; nested values stay JSON.
 ENTRIES = "map<string, string>"
 
-_SEAL, _DAMAGE = "<seal>", "<damage>"
+# These marks are random, so that no input can bring its own.
+_SEAL, _DAMAGE, _NUMBER = (f"<{secrets.token_hex(8)}>" for _ in range(3))
+# From the end of the last match, all up to the next number outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def with_json_object(
@@ -41,6 +46,19 @@ def with_json_keys(rows: DataFrame, name: str, text: str, *, allow_nan: bool = F
     return _with_checked(rows, name, _read_as_item(text, ENTRIES, allow_nan), keys)
 
 
+def exact_json(text: Column, path: str) -> Column:
+    """The value at ``path`` in a well-formed ``text`` as JSON, with its type and all its digits.
+
+    Spark's readers drop the quotes of a string and round numbers to doubles. So numbers pass
+    through them as marked strings. This takes several readings, and is meant for rare values.
+    """
+    marked = F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER}$2"')
+    typed = F.to_json(F.try_variant_get(F.try_parse_json(marked), path, "variant"))
+    # A variant knows a string from an object, but would put an object's keys in another order.
+    found = F.when(typed.startswith('"'), typed).otherwise(F.get_json_object(marked, path))
+    return F.regexp_replace(found, f'"{_NUMBER}([^"]*)"', "$1")
+
+
 def computed_once(value: Column) -> Column:
     """``value`` as a generator of one row, to be selected as a column of its own.
 
