@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ridelake.functions.utc import seconds_between
 from ridelake.models.fares import predict_fares
 from ridelake.operators.bounded import look_up
-from ridelake.operators.quantiles import SKETCH_ACCURACY, approximate_quantiles
-from ridelake.session import checkpoint
+from ridelake.operators.quantiles import SKETCH_ACCURACY
+from ridelake.session import materialize_counted
 from ridelake.trips.cleaning import TRIP_KEY
 from ridelake.trips.revenue import CHARGES, sum_of
 
@@ -24,11 +24,10 @@ NEEDED_COLUMNS = ("ratecode_id", "total_amount", *CHARGES)
 ANOMALY_THRESHOLD = 6.0
 
 _SHOWN = (*TRIP_KEY, "ratecode_id", "trip_distance", "fare_amount", "predicted_fare")
-_ROUTE = ["pu_location_id", "do_location_id"]
-_MIN_TRIPS_PER_ROUTE = 5
-# The most common rate codes get a yardstick of their own; all others use that of the most common.
-_OWN_YARDSTICKS = 32
-_MIN_TRIPS_PER_YARDSTICK = 100
+_ENDS = ["origin", "target"]
+# With this many trips, a route's or a rate code's own figures weigh as much as the wider ones.
+_ROUTE_PRIOR_TRIPS, _RATE_CODE_PRIOR_TRIPS = 2, 20
+_DECILES = [0.1, 0.5, 0.9]
 # Of a normal distribution, the 10th to the 90th percentile spans this many standard deviations.
 _DECILE_SPAN = 2.563
 # Signals are logarithms of ratios; a tenth of deviation is ordinary even if it never occurs.
@@ -39,18 +38,12 @@ def anomaly_scores(trips: DataFrame) -> DataFrame:
     """Per trip, five deviations, their combined ``anomaly_score`` and the ``main_signal``.
 
     A deviation is in robust standard deviations from the median of the trip's rate code, so that
-    negotiated fares may vary more than metered ones. It is 0 where it can't be told. ``trips`` are
-    read several times.
+    negotiated fares may vary more than metered ones. Rare routes and rate codes lean on wider
+    figures. A deviation is 0 only where a value is missing. ``trips`` are read several times.
     """
-    routes = checkpoint(
-        trips.dropna(subset=_ROUTE)
-        .groupBy(*_ROUTE)
-        .agg(F.count("*").alias("trips"), *approximate_quantiles("trip_distance", usual_miles=0.5))
-        .where(F.col("trips") >= _MIN_TRIPS_PER_ROUTE)
-        .drop("trips")
-    )
     signals = _signals()
-    expected = look_up(predict_fares(trips, trips), routes, _ROUTE, routes.count())
+    routes, route_count = materialize_counted(_usual_distances(trips))
+    expected = look_up(_with_ends(predict_fares(trips, trips)), routes, _ENDS, route_count)
     deviations = _deviations(expected.withColumns(signals), list(signals))
     sizes = {name: F.abs(f"{name}_deviation") for name in signals}
     score = F.sqrt(sum(size * size for size in sizes.values()))
@@ -73,7 +66,7 @@ def _signals() -> dict[str, Column]:
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
     minutes = seconds_between("pickup_datetime", "dropoff_datetime") / 60
     return {
-        "distance": log_ratio(miles, F.col("usual_miles")),
+        "distance": _magnitude(miles) - F.col("usual_distance"),
         "duration": log_ratio(minutes, miles),
         "fare": log_ratio(fare, F.col("predicted_fare")),
         "tip": log_ratio(fare + F.col("tip_amount"), fare),
@@ -86,25 +79,54 @@ def _magnitude(amount: Column) -> Column:
     return F.signum(amount) * F.asinh(F.least(F.abs(amount), F.lit(1e100)))
 
 
-def _deviations(measured: DataFrame, signals: Sequence[str]) -> DataFrame:
-    deciles = (F.percentile_approx(s, [0.1, 0.5, 0.9], SKETCH_ACCURACY).alias(s) for s in signals)
-    codes = measured.groupBy("ratecode_id").agg(F.count("*").alias("trips"), *deciles)
-    most_common = codes.orderBy(F.desc("trips"), "ratecode_id").take(_OWN_YARDSTICKS)
-    standard = most_common[0] if most_common else dict.fromkeys(signals)
-    others = [code for code in most_common[1:] if code.trips >= _MIN_TRIPS_PER_YARDSTICK]
+def _as_key(code: str) -> Column:
+    """A 32-bit code, with null as one more value that a join can match."""
+    return F.coalesce(F.col(code), F.lit(2**32))
 
-    def deviation(name: str) -> Column:
-        by_own_code = (
-            F.when(F.col("ratecode_id").eqNullSafe(code.ratecode_id), _scaled(name, code[name]))
-            for code in others
-        )
-        return F.coalesce(*by_own_code, _scaled(name, standard[name]), F.lit(0.0))
 
-    return measured.select(*_SHOWN, *(deviation(s).alias(f"{s}_deviation") for s in signals))
+def _with_ends(trips: DataFrame) -> DataFrame:
+    return trips.withColumns(dict(zip(_ENDS, map(_as_key, ["pu_location_id", "do_location_id"]))))
+
+
+def _shrunk(own: Column, trips: Column, wider: Column | float, prior_trips: int) -> Column:
+    return (trips * F.zeroifnull(own) + prior_trips * wider) / (trips + prior_trips)
+
 
+def _usual_distances(trips: DataFrame) -> DataFrame:
+    """Per route, its median distance drawn towards what its two ends and all trips suggest."""
+    median = F.percentile_approx(_magnitude(F.col("trip_distance")), 0.5, SKETCH_ACCURACY)
+    figures, count = materialize_counted(
+        _with_ends(trips).cube(*_ENDS).agg(F.count("*").alias("trips"), median.alias("median"))
+    )
+    routes, own = figures.dropna(subset=_ENDS), (F.col("median"), F.col("trips"))
+    of_all_trips = figures.where("origin IS NULL AND target IS NULL")
+    overall = of_all_trips.agg(F.zeroifnull(F.first("median"))).first()[0]
+    for end, other in (_ENDS, _ENDS[::-1]):
+        shift = (_shrunk(*own, overall, _ROUTE_PRIOR_TRIPS) - overall).alias(f"{end}_shift")
+        routes = look_up(routes, figures.where(F.isnull(other)).select(end, shift), [end], count)
+    suggested = overall + F.col("origin_shift") + F.col("target_shift")
+    usual = _shrunk(*own, suggested, _ROUTE_PRIOR_TRIPS)
+    return routes.select(*_ENDS, usual.alias("usual_distance"))
+
+
+def _deviations(measured: DataFrame, signals: Sequence[str]) -> DataFrame:
+    coded = measured.withColumn("code", _as_key("ratecode_id"))
+    deciles = (F.percentile_approx(s, _DECILES, SKETCH_ACCURACY).alias(s) for s in signals)
+    counts = (F.count(name).alias(f"{name}_trips") for name in signals)
+    figures, count = materialize_counted(coded.rollup("code").agg(*deciles, *counts))
+    overall = figures.where(F.isnull("code")).agg(*map(F.first, signals)).first()
+
+    def yardstick(name: str, wider: Sequence[float] | None) -> Column:
+        low, middle, high = (
+            _shrunk(F.col(name)[n], F.col(f"{name}_trips"), decile, _RATE_CODE_PRIOR_TRIPS)
+            for n, decile in enumerate(wider or [0.0] * len(_DECILES))
+        )
+        spread = F.greatest((high - low) / _DECILE_SPAN, F.lit(_MIN_SPREAD))
+        return F.struct(middle.alias("middle"), spread.alias("spread")).alias(f"{name}_yardstick")
+
+    def deviation(name: str) -> Column:
+        own = F.col(f"{name}_yardstick")
+        return F.zeroifnull((F.col(name) - own.middle) / own.spread).alias(f"{name}_deviation")
 
-def _scaled(signal: str, deciles: Sequence[float] | None) -> Column:
-    if deciles is None:
-        return F.lit(None)
-    low, middle, high = deciles
-    return (F.col(signal) - middle) / max((high - low) / _DECILE_SPAN, _MIN_SPREAD)
+    yardsticks = figures.select("code", *map(yardstick, signals, overall))
+    return look_up(coded, yardsticks, ["code"], count).select(*_SHOWN, *map(deviation, signals))

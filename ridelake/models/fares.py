@@ -1,28 +1,31 @@
 """The expected fare of a trip: a base amount plus a price per mile and per minute.
 
-Each common rate code gets its own tariff, so flat fares are learnt too. The fit is iteratively
-reweighted least squares: a pass over the trips sums up the normal equations, in which trips far
-from the previous fit count for little. That keeps wrong charges from bending the tariff they are
-to be measured against.
+Every rate code gets its own tariff, so flat fares are learnt too. The fewer trips it has, the more
+a ridge draws it towards the standard tariff of all trips. The fit is iteratively reweighted least
+squares: a pass over the trips sums up the normal equations, in which trips far from the previous
+fit count for little. That keeps wrong charges from bending the tariff they are measured against.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.utc import instant, seconds_between
+from ridelake.operators.bounded import collect_at_most
 from ridelake.operators.quantiles import approximate_quantiles
 from ridelake.trips.cleaning import TRIP_KEY
 
-_PASSES = 3
-_MAX_TARIFFS = 32
-_MIN_TRIPS_PER_TARIFF = 8
+MAX_RATE_CODES = 100_000
+
+# The fit ends once a pass moves the mean trip's fare by less than this share of the median fare.
+_SETTLED = 0.005
 # A length beyond this multiple of the 95th percentile is taken for a fault of the meter.
 _IMPLAUSIBLE_FACTOR = 5
 # A trip counts half when it is off by this share of the median fare.
@@ -46,7 +49,7 @@ class Length:
 
 @dataclass(frozen=True)
 class FareModel:
-    """Tariffs for the most common rate codes, and the ``standard`` one for all other trips."""
+    """Tariffs for the rate codes that were seen, and the ``standard`` one for all other trips."""
 
     distance: Length
     duration: Length
@@ -61,19 +64,21 @@ class FareModel:
         lengths = F.coalesce(distance, duration, one), F.coalesce(duration, distance, one)
         return trips.withColumn("terms", F.array(one, *lengths))
 
-    def fare(self) -> Column:
-        """The expected fare of a row with ``terms``; never negative."""
-        tariffs = [
-            F.when(F.col("ratecode_id") == code, F.lit(list(tariff)))
-            for code, tariff in self.by_rate_code.items()
-        ]
-        prices = F.coalesce(*tariffs, F.lit(list(self.standard)))
+    def with_fare(self, trips: DataFrame) -> DataFrame:
+        """Add the ``predicted_fare`` of rows with ``terms``, which is never negative."""
+        prices = F.lit(list(self.standard))
+        if self.by_rate_code:
+            codes, tariffs = zip(*self.by_rate_code.items())
+            known = trips.sparkSession.createDataFrame(pa.table({"code": codes, "own": tariffs}))
+            trips = trips.join(F.broadcast(known), F.col("ratecode_id") == F.col("code"), "left")
+            prices = F.coalesce("own", prices)
         charges = (prices[i] * F.col("terms")[i] for i in range(len(self.standard)))
-        return F.greatest(sum(charges), F.lit(0.0))
+        fare = F.greatest(sum(charges), F.lit(0.0))
+        return trips.withColumn("predicted_fare", fare).drop("code", "own")
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_fare``, which depends on none of the trip's amounts."""
-        return self.with_terms(trips).withColumn("predicted_fare", self.fare()).drop("terms")
+        return self.with_fare(self.with_terms(trips)).drop("terms")
 
 
 def fit(trips: DataFrame) -> FareModel | None:
@@ -90,10 +95,11 @@ def fit(trips: DataFrame) -> FareModel | None:
         duration=Length(sizes.seconds or 1.0, _IMPLAUSIBLE_FACTOR * (sizes.many_seconds or 0.0)),
         standard=(0.0, sizes.fare / 2, sizes.fare / 2),
     )
-    prepared = model.with_terms(trips)
-    for _ in range(_PASSES):
-        model = _refit(model, prepared, tolerance=_HALF_WEIGHT_ERROR * (sizes.fare or 1.0))
-    return model
+    prepared, usual_fare = model.with_terms(trips), sizes.fare or 1.0
+    while True:
+        model, moved = _refit(model, prepared, tolerance=_HALF_WEIGHT_ERROR * usual_fare)
+        if not moved > _SETTLED * usual_fare:
+            return model
 
 
 def predict_fares(training: DataFrame, trips: DataFrame) -> DataFrame:
@@ -115,26 +121,36 @@ def _seconds() -> Column:
     return seconds_between("pickup_datetime", "dropoff_datetime")
 
 
-def _refit(model: FareModel, trips: DataFrame, tolerance: float) -> FareModel:
-    weight = 1 / (1 + ((F.col("fare_amount") - model.fare()) / tolerance) ** 2)
+def _refit(model: FareModel, trips: DataFrame, tolerance: float) -> tuple[FareModel, float]:
+    """The model after one more pass, and by how much that has moved the mean trip's fare."""
+    weight = 1 / (1 + ((F.col("fare_amount") - F.col("predicted_fare")) / tolerance) ** 2)
     terms = [f"terms[{i}]" for i in range(len(model.standard))]
     sums = [F.expr(f"sum(weight * {a} * {b})") for a in terms for b in (*terms, "fare_amount")]
     # Every trip counts towards its own code and, under no code, towards the standard tariff. It is
     # weighed against each on its own, so that flat fares are outliers to the standard tariff.
     both_codes = F.explode(F.array_distinct(F.array(F.lit(None), "ratecode_id")))
-    codes = (
-        trips.withColumn("ratecode_id", both_codes)
+    by_code = (
+        model.with_fare(trips.withColumn("ratecode_id", both_codes))
         .withColumn("weight", weight)
         .groupBy("ratecode_id")
-        .agg(F.count("*").alias("trips"), F.array(*sums).alias("sums"))
+        .agg(F.count("*"), F.array(*sums))
     )
-    pooled, *common = codes.orderBy(F.desc("trips"), "ratecode_id").take(1 + _MAX_TARIFFS)
-    tariffs = {
-        row.ratecode_id: _solve(row.sums) for row in common if row.trips >= _MIN_TRIPS_PER_TARIFF
-    }
-    return replace(model, standard=_solve(pooled.sums), by_rate_code=tariffs)
+    found = collect_at_most(by_code, MAX_RATE_CODES, "rate codes")
+    counts = {code: count for code, count, _ in found}
+    equations = {code: np.reshape(values, (3, 4)) for code, _, values in found}
+    standard = _solve(equations[None], model.standard, ridge=0)
+    tariffs = {code: _solve(equations[code], standard, counts[code] ** -2) for code in counts}
+
+    def movement(code: int | None) -> float:
+        step = np.subtract(tariffs[code], model.by_rate_code.get(code, model.standard))
+        products = equations[code][:, :3]
+        return np.sqrt(abs(step @ products @ step) / (products[0, 0] or 1))
+
+    moved = np.average([movement(code) for code in counts], weights=list(counts.values()))
+    del tariffs[None]
+    return replace(model, standard=standard, by_rate_code=tariffs), moved
 
 
-def _solve(sums: Sequence[float]) -> Tariff:
-    equations = np.reshape(sums, (3, 4))
-    return tuple(np.linalg.lstsq(equations[:, :3], equations[:, 3], rcond=1e-9)[0].tolist())
+def _solve(equations: np.ndarray, towards: Tariff, ridge: float) -> Tariff:
+    left, right = equations[:, :3] + ridge * np.eye(3), equations[:, 3] + ridge * np.array(towards)
+    return tuple(np.linalg.lstsq(left, right, rcond=1e-9)[0].tolist())

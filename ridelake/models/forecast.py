@@ -3,6 +3,7 @@
 Hours fall into 48 slots, by time of day on weekdays and on weekends. A zone is first expected to
 follow the city's pattern over the slots at its own share of the trips. Its own counts then take
 over as far as there are enough of them, so a quiet zone isn't forecast from a handful of trips.
+All of the history counts, but a day's weight halves every four weeks.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from ridelake.functions.utc import HOURS_PER_DAY, HOURS_PER_WEEK
 from ridelake.session import checkpoint
 
 _SLOTS = 2 * HOURS_PER_DAY
-_TRAINING_HOURS = 8 * HOURS_PER_WEEK
-# A day with less than this share of the median trip's day holds only stray, misdated trips.
-_STRAY_DAY_SHARE = 0.1
+_HALF_LIFE_DAYS = 28
+# Days that are years off, mostly of misdated trips, all weigh this little rather than nothing.
+_LEAST_WEIGHT = 1e-6
 # A zone's own record of a slot weighs as much as the city's pattern once it has this many trips.
 _PRIOR_TRIPS = 4.0
 # 1970 began on a Thursday, which is day 3 of a week that starts on Monday as day 0.
@@ -29,11 +30,10 @@ _FIRST_WEEKDAY, _SATURDAY = 3, 5
 
 
 class CityPattern(NamedTuple):
-    """The recent days in service (counted from 1970), their trips, and their figures by slot."""
+    """The weighted trips of the history, and by slot its weighted hours and its trips per hour."""
 
-    days: list[int]
-    trips: int
-    hours_seen: list[int]
+    trips: float
+    hours_seen: list[float]
     trips_per_hour: list[float]
 
 
@@ -49,16 +49,14 @@ def forecast_week(gold: DataFrame, start: datetime) -> DataFrame:
             "pickup_zone", utc.hour_number("pickup_hour").alias("hour"), "trip_count"
         )
     )
-    city = _city_pattern(counts, first_hour)
-
-    learnt_from = F.when(F.floor(hour / HOURS_PER_DAY).isin(city.days), F.col("trip_count"))
+    history = counts.where(hour < first_hour)
+    city = _city_pattern(history, first_hour)
     zones = (
-        counts.where(hour < first_hour)
-        .groupBy("pickup_zone", slot.alias("slot"))
-        .agg(F.zeroifnull(F.sum(learnt_from)).alias("trips"))
+        history.groupBy("pickup_zone", slot.alias("slot"))
+        .agg(F.sum(_weight(first_hour) * F.col("trip_count")).alias("trips"))
         .groupBy("pickup_zone")
         .agg(
-            (F.sum("trips") / max(city.trips, 1)).alias("share"),
+            (F.sum("trips") / (city.trips or 1)).alias("share"),
             F.map_from_entries(F.collect_list(F.struct("slot", "trips"))).alias("trips_by_slot"),
         )
     )
@@ -85,27 +83,30 @@ def _slot(hour: Column) -> Column:
     return F.pmod(hour, HOURS_PER_DAY).cast("int") + HOURS_PER_DAY * weekend
 
 
-def _city_pattern(counts: DataFrame, end_hour: int) -> CityPattern:
-    """Worked out from one total for each of the training hours before ``end_hour``."""
-    hours = np.arange(end_hour - _TRAINING_HOURS, end_hour)
-    recent = counts.where(F.col("hour").between(end_hour - _TRAINING_HOURS, end_hour - 1))
-    totals = dict(recent.groupBy("hour").sum("trip_count").collect())
-    trips = np.array([totals.get(hour, 0) for hour in hours])
+def _weight(end_hour: int) -> Column:
+    age = end_hour // HOURS_PER_DAY - F.floor(F.col("hour") / HOURS_PER_DAY)
+    return F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
 
-    days = hours // HOURS_PER_DAY
-    day_trips = np.bincount(days - days[0], trips)
-    ascending = np.sort(day_trips)
-    usual = ascending[np.searchsorted(ascending.cumsum(), ascending.sum() / 2)]
-    in_service = day_trips[days - days[0]] >= max(_STRAY_DAY_SHARE * usual, 1)
 
-    slots = hours % HOURS_PER_DAY + HOURS_PER_DAY * ((days + _FIRST_WEEKDAY) % 7 >= _SATURDAY)
-    hours_seen = np.bincount(slots[in_service], minlength=_SLOTS)
-    rates = np.bincount(slots, trips * in_service, _SLOTS) / np.maximum(hours_seen, 1)
+def _city_pattern(history: DataFrame, end_hour: int) -> CityPattern:
+    """Every hour of a day with any trip counts as seen. Only one row per slot is fetched."""
+    hour, weight = F.col("hour"), _weight(end_hour)
+    seen = (
+        history.select((hour - F.pmod(hour, HOURS_PER_DAY)).alias("hour"))
+        .distinct()
+        .select(F.explode(F.sequence(hour, hour + HOURS_PER_DAY - 1)).alias("hour"))
+        .where(hour < end_hour)
+    )
+    by_slot = (
+        history.select(hour, "trip_count", F.lit(0).alias("hours"))
+        .union(seen.select(hour, F.lit(0), F.lit(1)))
+        .groupBy(_slot(hour))
+        .agg(F.sum(weight * F.col("trip_count")), F.sum(weight * F.col("hours")))
+    )
+    trips, hours_seen = np.zeros((2, _SLOTS))
+    for slot, slot_trips, slot_hours in by_slot.collect():
+        trips[slot], hours_seen[slot] = slot_trips, slot_hours
+    rates = np.divide(trips, hours_seen, out=np.zeros(_SLOTS), where=hours_seen > 0)
     # A kind of day that was never seen borrows the other kind's rates.
     rates = np.where(hours_seen > 0, rates, np.roll(rates, HOURS_PER_DAY))
-    return CityPattern(
-        days=np.unique(days[in_service]).tolist(),
-        trips=int(trips[in_service].sum()),
-        hours_seen=hours_seen.tolist(),
-        trips_per_hour=rates.tolist(),
-    )
+    return CityPattern(float(trips.sum()), hours_seen.tolist(), rates.tolist())

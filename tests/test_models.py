@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import cache
 from statistics import median
 
@@ -19,7 +19,7 @@ from ridelake.sources.inputs import InputFolder
 from ridelake.trips.cleaning import TRIP_KEY, trips_in_log
 from ridelake.trips.queries import derived_gold
 from tests.support.brute_force import exact_page_rank
-from tests.support.compare import assert_same_rows, records, rows, run_sql
+from tests.support.compare import assert_same_rows, frame, records, rows, run_sql
 from tests.support.records import log_rows, trip
 
 SPLIT = datetime(2025, 3, 24)
@@ -98,6 +98,27 @@ def test_tariffs_are_recovered_despite_wrong_charges_and_faulty_meters(spark):
     assert [row[-1] for row in rows(scored)] == pytest.approx([11, 12.5, 12, 58], abs=0.1)
 
 
+def test_each_of_forty_rate_codes_gets_its_tariff_and_yardstick(spark):
+    def flat(number: int, day: int = 10) -> str:
+        code = number % 40
+        fare, tip = 20 + code, (20 + code) * (code == 39)
+        amounts = {"fare_amount": fare, "tip_amount": 3 * tip, "total_amount": fare + 3 * tip}
+        return metered(number, day, RatecodeID=code, **amounts)
+
+    trips = trips_of(spark, *map(flat, range(2_000)), *(flat(n, day=25) for n in range(40))).cache()
+    predicted = [row[-1] for row in rows(fares.score_later_trips(trips, SPLIT))]
+    assert predicted == pytest.approx(range(20, 60), abs=0.1)
+    assert anomalies.anomaly_scores(trips).where("is_anomaly").isEmpty()
+
+
+def test_an_absurd_distance_stands_out_on_a_route_of_two_trips(spark):
+    rare = {"PULocationID": 77, "DOLocationID": 78}
+    absurd = metered(301, trip_distance=400, minutes=1_600, fare_amount=19, **rare)
+    trips = trips_of(spark, *map(metered, range(300)), metered(302, **rare), absurd)
+    flagged = anomalies.anomaly_scores(trips).where("is_anomaly").select("vendor_id", "main_signal")
+    assert rows(flagged) == [(301, "distance")]
+
+
 def test_fares_from_one_free_trip_or_none(spark):
     later = metered(1, day=25, trip_distance=1e300)
     free = metered(0, minutes=-5, fare_amount=0)
@@ -145,6 +166,21 @@ def test_the_forecast_beats_repeating_last_week(spark, scale):
     assert predicted.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
+def test_old_history_and_quiet_days_count_towards_the_forecast(spark):
+    hours = [SPLIT - 30 * WEEK, SPLIT - WEEK, SPLIT - timedelta(days=6)]
+    gold = frame(
+        spark,
+        pickup_hour=[hour.replace(tzinfo=timezone.utc) for hour in hours],
+        pickup_zone=["Old", "Busy", "Quiet"],
+        trip_count=[36_950, 1_000, 1],
+    )
+    weekly = dict(rows(forecast_week(gold, SPLIT).groupBy("pickup_zone").sum("forecast_trips")))
+    # A zone's weighted trips over the weighted days seen, for each day of the week.
+    old, busy, quiet = (0.5 ** (days / 28) for days in (210, 7, 6))
+    trips = {"Old": 36_950 * old, "Busy": 1_000 * busy, "Quiet": quiet}
+    assert weekly == pytest.approx({z: 7 * n / (old + busy + quiet) for z, n in trips.items()})
+
+
 def test_the_forecast_knows_nothing_of_its_week(spark, generated):
     gold = derived_gold(InputFolder(spark, generated))
     forecasts = (
