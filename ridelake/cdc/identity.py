@@ -10,7 +10,7 @@ from ridelake.cdc.source_tables import CUSTOMERS
 from ridelake.functions.values import ascii_lower
 from ridelake.operators.bounded import look_up
 from ridelake.operators.graphs import connected_components
-from ridelake.session import checkpoint
+from ridelake.session import checkpoint, materialize_counted
 
 
 def identity_groups(changes: DataFrame) -> DataFrame:
@@ -20,6 +20,8 @@ def identity_groups(changes: DataFrame) -> DataFrame:
     id that had an image, with ``group_id`` (the group's smallest id) and ``group_size``.
     """
     images = with_image_columns(changes.where(F.col("op") != "d"), CUSTOMERS, ["email", "phone"])
+    # Digests are equally short, so that a count of contacts also bounds their bytes.
+    digest = F.unhex(F.sha2(F.concat("kind", "contact"), 256))
     contacts = checkpoint(
         images.select(
             "id",
@@ -27,16 +29,17 @@ def identity_groups(changes: DataFrame) -> DataFrame:
             F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
         )
         .unpivot("id", ["email", "phone"], "kind", "contact")
+        .select("id", F.when(F.col("contact") != "", digest).alias("contact"))
         .distinct()
     )
     # Linking each holder of a contact to its first holder needs one link per id, not one per pair.
-    shared = checkpoint(
-        contacts.where(F.col("contact") != "")
-        .groupBy("contact", "kind")
+    shared, shared_count = materialize_counted(
+        contacts.where(F.isnotnull("contact"))
+        .groupBy("contact")
         .agg(F.min("id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    holders = look_up(contacts, shared, ["contact", "kind"], shared.count())
+    holders = look_up(contacts, shared, ["contact"], shared_count)
     members = connected_components(holders.select("id", "first_holder").toDF("a", "b"))
     sizes = members.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
     grouped = (

@@ -9,7 +9,6 @@ from ridelake.functions import utc
 from ridelake.functions.json_text import with_json_keys
 from ridelake.functions.values import ascii_lower, finite
 from ridelake.operators.keyed import union_all
-from ridelake.session import checkpoint
 from ridelake.sources.offsets import POSITION
 from ridelake.trips.cleaning import GROUPING_KEY, TRIP_KEY, is_valid, precedence
 from ridelake.trips.events import FIELDS, NUMERIC_FIELDS
@@ -74,22 +73,17 @@ def field_drift(log: DataFrame) -> DataFrame:
 def duplicate_groups(typed: DataFrame) -> DataFrame:
     """The trips with several valid records, how these differ, and which one silver keeps.
 
-    Counting distinct values takes three shuffles, so the few resent trips are picked out first. If
-    one of them is very frequent, adaptive execution splits it in that join.
+    Every shuffle follows a partial aggregation, so a trip that is sent without end does no harm.
     """
     valid = typed.where(is_valid())
-    records = checkpoint(valid.select(*TRIP_KEY, *POSITION, "kafka_timestamp", "total_amount"))
-    resent = records.groupBy(*TRIP_KEY).agg(_is_resent().alias("resent")).where("resent")
-    same_trip = [F.equal_null(f"record.{name}", f"trip.{name}") for name in TRIP_KEY]
+    records = valid.select(*POSITION, *TRIP_KEY, "kafka_timestamp", "total_amount")
     kept = F.struct(
         F.col("kafka_partition").alias("kept_partition"),
         F.col("kafka_offset").alias("kept_offset"),
         F.col("total_amount").alias("kept_total"),
     )
     groups = (
-        records.alias("record")
-        .join(resent.alias("trip"), same_trip, "left_semi")
-        .distinct()
+        records.distinct()
         .groupBy(*GROUPING_KEY)
         .agg(
             F.count("*").alias("record_count"),
@@ -99,6 +93,7 @@ def duplicate_groups(typed: DataFrame) -> DataFrame:
             *_first_and_last_sent(),
             F.max_by(kept, precedence()).alias("kept"),
         )
+        .where(F.col("record_count") > 1)
     )
     figures = groups.drop(*TRIP_KEY, "kept").columns
     return groups.select(*TRIP_KEY, *figures, "kept.*")
