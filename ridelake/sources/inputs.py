@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,35 +36,58 @@ _ROWS_PER_FETCH = 10_000
 def read_zones(
     spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_LOOKUP_BYTES
 ) -> DataFrame:
-    """The zone lookup as ``location_id``, ``zone_name`` and ``borough``.
+    """The zone lookup as ``location_id``, ``zone_name`` and, if it has one, ``borough``.
 
     Files that spell the columns ``LocationID`` and ``Zone`` are read as well. The lookup is marked
     for broadcast if it is stored in at most ``broadcast_bytes``; a larger one is joined by shuffle.
     """
     zones = spark.read.parquet(path)
     zones = zones.withColumnsRenamed({"LocationID": "location_id", "Zone": "zone_name"})
-    zones = zones.select("location_id", "zone_name", "borough")
+    borough = ["borough"] if "borough" in map(str.lower, zones.columns) else []
+    zones = zones.select("location_id", "zone_name", *borough)
     return F.broadcast(zones) if Location(spark, path).size() <= broadcast_bytes else zones
 
 
 def read_extracts(
     spark: SparkSession, location: str, tables: Iterable[str] = EXTRACT_SCHEMAS
-) -> dict[str, DataFrame]:
+) -> Mapping[str, DataFrame]:
     """The live source tables, from a JDBC URL or a Parquet path with ``{table}`` in it."""
     if location.startswith("jdbc:"):
-        return {table: _read_database_table(spark, location, table) for table in tables}
+        return _Database(spark, location, tuple(tables))
     return {
         table: spark.read.schema(EXTRACT_SCHEMAS[table]).parquet(location.replace("{table}", table))
         for table in tables
     }
 
 
-def _read_database_table(spark: SparkSession, url: str, table: str) -> DataFrame:
-    """The table in ranges of its id, each read over its own connection."""
-    ids = f"(SELECT min(id) AS lowest, max(id) AS highest FROM {table}) ids"
-    lowest, highest = spark.read.jdbc(url, ids).first()
-    reader = spark.read.option("fetchsize", _ROWS_PER_FETCH)
-    return reader.jdbc(url, table, "id", lowest or 0, highest or 0, DATABASE_CONNECTIONS)
+def counted(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One row with a table's number of ``rows``. A database counts them itself."""
+    if isinstance(tables, _Database):
+        return tables.query(f"SELECT count(*) AS n FROM {name}").selectExpr("bigint(n) AS rows")
+    return tables[name].agg(F.count("*").alias("rows"))
+
+
+class _Database(Mapping):
+    """Tables that are read in ranges of their id, each range over its own connection."""
+
+    def __init__(self, spark: SparkSession, url: str, tables: tuple[str, ...]):
+        self._spark, self._url, self._tables = spark, url, tables
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._tables:
+            raise KeyError(table)
+        low, high = self.query(f"SELECT min(id) AS low, max(id) AS high FROM {table}").first()
+        reader = self._spark.read.option("fetchsize", _ROWS_PER_FETCH)
+        return reader.jdbc(self._url, table, "id", low or 0, high or 0, DATABASE_CONNECTIONS)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def query(self, sql: str) -> DataFrame:
+        return self._spark.read.jdbc(self._url, f"({sql}) answer")
 
 
 @dataclass(frozen=True)
@@ -93,7 +116,7 @@ class InputFolder:
     def extract(self, table: str) -> DataFrame:
         return self.extracts([table])[table]
 
-    def extracts(self, tables: Iterable[str] = EXTRACT_SCHEMAS) -> dict[str, DataFrame]:
+    def extracts(self, tables: Iterable[str] = EXTRACT_SCHEMAS) -> Mapping[str, DataFrame]:
         return read_extracts(self.spark, self.path("source_{table}"), tables)
 
     def offset_marks(self) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +30,8 @@ _MAX_TASKS_PER_SPLIT = 8
 class FileLog:
     """A log kept as one Parquet file or a folder of them.
 
-    ``topic`` and ``partitions`` matter only when publishing to it.
+    A micro-batch takes whole files up to ``max_bytes_per_batch``. With ``max_records_per_batch``,
+    it is then worked off in ``portions``. ``topic`` and ``partitions`` matter only for publishing.
     """
 
     spark: SparkSession
@@ -35,6 +39,11 @@ class FileLog:
     max_bytes_per_batch: int = 8 * 1024**3
     topic: str = "trips"
     partitions: int = 16
+    max_records_per_batch: int | None = None
+
+    @property
+    def needs_portions(self) -> bool:
+        return self.max_records_per_batch is not None
 
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         """The rows within ``offsets``, repeats included."""
@@ -79,9 +88,9 @@ class FileLog:
 class KafkaLog:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 
-    The connector seeks to given offsets only if all partitions are named. With ``partitions``
-    unknown, a range is therefore read from the start of the topic and filtered. ``client`` holds
-    further settings of the Kafka client, such as ``kafka.security.protocol``.
+    The connector seeks to given offsets only if all partitions are named, so the broker is asked
+    for their number unless ``partitions`` gives it. ``client`` holds further settings of the Kafka
+    client, such as ``kafka.security.protocol``.
     """
 
     spark: SparkSession
@@ -92,6 +101,9 @@ class KafkaLog:
     max_records_per_task: int = 1_000_000
     client: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    # The connector caps a micro-batch by itself.
+    needs_portions = False
+
     def read(self, offsets: OffsetRange = WHOLE_LOG) -> DataFrame:
         """The records within ``offsets``."""
         records = self.spark.read.format("kafka").options(**self.batch_options(offsets)).load()
@@ -114,12 +126,13 @@ class KafkaLog:
     def batch_options(self, offsets: OffsetRange) -> dict[str, str]:
         """Connector options for a bounded read."""
         options = self._subscription()
-        if self.partitions:
+        if offsets != WHOLE_LOG:
+            partitions = self.partitions or self._partitions_at_broker()
             for option, bound, open_offset in (
                 ("startingOffsets", offsets.start, EARLIEST),
                 ("endingOffsets", offsets.end, LATEST),
             ):
-                by_partition = {p: bound.get(p, open_offset) for p in range(self.partitions)}
+                by_partition = {p: bound.get(p, open_offset) for p in range(partitions)}
                 options[option] = json.dumps({self.topic: by_partition})
         return options
 
@@ -131,6 +144,13 @@ class KafkaLog:
             "maxOffsetsPerTrigger": str(self.max_records_per_batch),
         }
 
+    def _partitions_at_broker(self) -> int:
+        settings = {key.removeprefix("kafka."): value for key, value in self._connection().items()}
+        clients = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient")
+        with closing(clients.create(settings)) as admin:
+            described = admin.describeTopics([self.topic]).allTopicNames().get()
+            return len(described[self.topic].partitions())
+
     def _connection(self) -> dict[str, str]:
         return {**self.client, "kafka.bootstrap.servers": self.servers}
 
@@ -147,6 +167,17 @@ class KafkaLog:
 Log = FileLog | KafkaLog
 
 
+def portions(batch: DataFrame, log: Log) -> list[DataFrame]:
+    """A micro-batch in rising ranges of offsets, each of about the log's most records per batch."""
+    count = math.ceil(batch.count() / log.max_records_per_batch) if log.needs_portions else 1
+    if count <= 1:
+        return [batch]
+    offset, shares = F.col("kafka_offset"), [n / count for n in range(1, count + 1)]
+    ends = sorted(set(batch.agg(F.percentile_approx(offset, shares, 1_000 * count)).first()[0]))
+    later = (batch.where((offset > after) & (offset <= end)) for after, end in pairwise(ends))
+    return [batch.where(offset <= ends[0]), *later]
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a plain log scan out to idle cores, if it has too few splits to use them.
 
@@ -169,12 +200,12 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 def open_log(spark: SparkSession, location: str) -> Log:
     """The log at a path, or at ``kafka://host:port/topic``.
 
-    A topic's address may end in settings, as in ``?partitions=8&kafka.security.protocol=SSL``.
+    Either may end in settings, as in ``?max_records_per_batch=1000&kafka.security.protocol=SSL``.
     """
     address = urlsplit(location)
-    if address.scheme != "kafka":
-        return FileLog(spark, location)
     settings = dict(parse_qsl(address.query))
     client = {name: value for name, value in settings.items() if name.startswith("kafka.")}
     sizes = {name: int(value) for name, value in settings.items() if name not in client}
+    if address.scheme != "kafka":
+        return FileLog(spark, location.rpartition("?")[0] if sizes else location, **sizes)
     return KafkaLog(spark, address.netloc, address.path.lstrip("/"), client=client, **sizes)

@@ -10,15 +10,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.cdc.evolution import declared_columns
+from ridelake.logs.audits import moved_keys
 from ridelake.session import shared_folder, task_count
-from ridelake.sources.inputs import DATABASE_CONNECTIONS, read_extracts, read_zones
+from ridelake.sources.inputs import DATABASE_CONNECTIONS, counted, read_extracts, read_zones
 from ridelake.sources.logs import FileLog, KafkaLog, from_kafka_columns, open_log, spread
 from ridelake.sources.offsets import WHOLE_LOG, OffsetRange
 from ridelake.trips.events import FIELDS
 from ridelake.trips.publish import publish_file
 from ridelake.trips.queries import publish_events
 from tests.support.compare import frame, plan_of, records, rows
-from tests.support.records import Record, utc
+from tests.support.records import Record, log_rows, utc
 
 
 def test_offset_ranges_are_written_as_for_kafka():
@@ -82,11 +84,53 @@ def test_kafka_client_settings_come_from_the_address(spark):
 @pytest.mark.parametrize(("ids", "bounds"), [((-5, 2**40), (-5, 2**40)), ((None, None), (0, 0))])
 def test_a_database_table_is_read_in_ranges_of_its_id(ids, bounds):
     session, url = Mock(**{"read.jdbc.return_value.first.return_value": ids}), "jdbc:test:rides"
-    read_extracts(session, url, ["drivers"])
+    dict(read_extracts(session, url, ["drivers"]))
     read = session.read.option.return_value.jdbc
     read.assert_called_once_with(url, "drivers", "id", *bounds, DATABASE_CONNECTIONS)
 
 
+def test_a_database_counts_its_rows_itself():
+    session, url = Mock(), "jdbc:test:rides"
+    counted(read_extracts(session, url), "drivers")
+    session.read.jdbc.assert_called_once_with(url, "(SELECT count(*) AS n FROM drivers) answer")
+
+
+def test_kafka_is_asked_for_its_partitions_in_order_to_seek():
+    session = Mock()
+    create = getattr(session._jvm, "org.apache.kafka.clients.admin.AdminClient").create
+    described = create.return_value.describeTopics.return_value.allTopicNames.return_value
+    described.get.return_value = {"rides": Mock(**{"partitions.return_value": range(3)})}
+    options = open_log(session, "kafka://a:9092/rides").batch_options(OffsetRange({1: 7}))
+    assert json.loads(options["startingOffsets"]) == {"rides": {"0": -2, "1": 7, "2": -2}}
+    create.assert_called_once_with({"bootstrap.servers": "a:9092"})
+    create.return_value.close.assert_called_once()
+
+
+def test_a_lookup_needs_no_borough(spark, tmp_path):
+    pq.write_table(pa.table({"LocationID": [1], "Zone": ["Docks"]}), tmp_path / "zones.parquet")
+    assert rows(read_zones(spark, str(tmp_path / "zones.parquet"))) == [(1, "Docks")]
+
+
+def test_a_key_that_moved_is_listed_with_its_stay_in_each_partition(spark):
+    sent = [("a", 0, 1), ("a", 0, 4), ("a", 2, 9), ("b", 1, 1), (None, 0, 2), (None, 1, 2)]
+    log = log_rows(spark, *(Record(n, "", partition, kafka_key=key) for key, partition, n in sent))
+    moved = moved_keys(log.withColumn("log_name", F.lit("log"))).drop("first_sent", "last_sent")
+    assert rows(moved) == [("log", "a", 0, 1, 4, 2), ("log", "a", 2, 9, 9, 2)]
+
+
+def test_a_changed_encoding_shows_among_the_declared_columns(spark):
+    def declaring(ts_ms: int, **rating: str) -> str:
+        image = {"field": "after", "fields": [{"field": "rating", **rating}]}
+        return json.dumps({"schema": {"fields": [image]}, "payload": {"ts_ms": ts_ms}})
+
+    binary = (declaring(ts_ms, type="bytes", name="Decimal") for ts_ms in (1, 2))
+    log = log_rows(spark, *binary, declaring(3, type="double"))
+    assert rows(declared_columns(log.withColumn("source_table", F.lit("drivers")))) == [
+        ("drivers", "rating", "bytes", "Decimal", 1, 2, False),
+        ("drivers", "rating", "double", None, 3, 3, True),
+    ]
+
+
 def test_kafka_rows_get_the_columns_of_a_log(spark, log):
     sent = utc("2025-03-03T00:00:00")
     raw = frame(spark, key=[b"7"], value=["é".encode()], topic=["t"], offset=[5], timestamp=[sent])
