@@ -31,6 +31,12 @@ def bronze_table(lake: Lake, source: SourceTable) -> LogTable:
     return LogTable(lake.location(f"bronze_{source.name}"), BRONZE_COLUMNS)
 
 
+def tombstone_table(lake: Lake, source: SourceTable) -> LogTable:
+    """The positions of the records without a value, for those who account for every record."""
+    columns = "kafka_partition int, kafka_offset bigint"
+    return LogTable(lake.location(f"tombstones_{source.name}"), columns)
+
+
 def to_bronze(records: DataFrame) -> DataFrame:
     """Log rows with the columns of bronze."""
     parsed = parse_envelopes(records).withColumnRenamed("kafka_value", "value_json")

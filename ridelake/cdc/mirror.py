@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -18,12 +18,13 @@ from ridelake.cdc.evolution import find_new_keys
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions.json_text import object_entries
 from ridelake.functions.utc import instant
-from ridelake.operators.keyed import best_per_key, differences, side_by_side
+from ridelake.operators.bounded import split_by_keys
+from ridelake.operators.keyed import differences, side_by_side
 from ridelake.session import checkpoint
 from ridelake.sources.offsets import Marks
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Folder, Partitioning, Version, by_partition
+from ridelake.storage.versions import Backlog, Keying, Partitioning, Version
 
 logger = logging.getLogger(__name__)
 
@@ -37,33 +38,12 @@ _BOOKKEEPING = f"""
     >,
     `{_OTHER_KEYS}` map<string, string>
 """
+_KEYING = Keying(["id"], f"`{_LAST_CHANGE}`")
 
 MIN_BUCKETS = 8
 BUCKET_BYTES = 512 * 1024**2
 
 
-@dataclass(frozen=True)
-class Backlog:
-    """How many batches may lie beside a bucket before it is rewritten with them.
-
-    Ids scatter over all buckets, so rewriting for every small batch would rewrite the whole mirror
-    each time. A bucket below ``min_bytes`` is cheap enough to be rewritten at once.
-    """
-
-    max_share: float = 0.25
-    max_batches: int = 32
-    min_bytes: int = 16 * 1024**2
-
-    def allows(self, folders: Sequence[Folder]) -> bool:
-        """Whether a bucket's folders, oldest first, may stay as they are."""
-        bucket, *batches = folders
-        return (
-            bucket.size >= self.min_bytes
-            and len(batches) <= self.max_batches
-            and sum(batch.size for batch in batches) <= self.max_share * bucket.size
-        )
-
-
 class Mirror:
     """The stored mirror of ``source``.
 
@@ -72,8 +52,8 @@ class Mirror:
     is cut into batches, on their order or on replays, and an old update never revives a deleted id.
 
     Rows are stored in hash buckets of the id, whose number doubles whenever they outgrow
-    ``bucket_bytes``. A merge rewrites the buckets it touches once their ``backlog`` is full. Until
-    then it only appends to them, and readers pick each id's latest row.
+    ``bucket_bytes``. Ids scatter over all buckets, so batches wait beside them until the
+    ``backlog`` is full, and readers pick the latest row of each waiting id.
     """
 
     def __init__(
@@ -84,7 +64,7 @@ class Mirror:
         backlog: Backlog = Backlog(),
     ):
         self.source = source
-        self._bronze = bronze_table(lake, source)
+        self.bronze = bronze_table(lake, source)
         self._bucket_bytes = bucket_bytes
         self._backlog = backlog
         declared = ", ".join(f"{name} {kind.sql}" for name, kind in source.columns.items())
@@ -98,15 +78,14 @@ class Mirror:
         self, columns: Sequence[str] | None = None, version: Version | None = None
     ) -> DataFrame:
         """The live rows with ``id`` and ``columns`` (by default all); unknown columns are null."""
-        return live_rows(self.table, version or self.table.current(), columns)
+        return visible(self.table.read(version), columns)
 
     def changes_between(
         self, old: Version, new: Version, columns: Sequence[str] | None = None
     ) -> DataFrame:
-        """The net row changes from one version to another. Buckets they share aren't read."""
+        """The net row changes from one version to another. Only ids merged since are joined."""
         columns = columns or _value_columns(new.schema.names)
-        buckets = self.table.partitions_changed(old.number, new)
-        before, after = (live_rows(self.table, side, columns, buckets) for side in (old, new))
+        before, after = (visible(side, columns) for side in self.table.changed(old, new))
         return side_by_side(differences(before, after, "id", columns), "id", columns)
 
     def catch_up(self, up_to: Marks | None = None) -> Version:
@@ -115,7 +94,7 @@ class Mirror:
         ``up_to`` stops at given offsets instead of the end of bronze.
         """
         base = self.table.ensure()
-        increment = self._bronze.increment(base.progress, up_to)
+        increment = self.bronze.increment(base.progress, up_to)
         if increment is None:
             logger.info("%s has no new bronze rows.", self.source.mirror_name)
             return base
@@ -131,11 +110,13 @@ class Mirror:
         A repair outranks the change that the row last took, so a replay can't undo it, and any
         later change outranks the repair.
         """
+        repairs = repairs.withColumn("id", F.col("id").cast("bigint"))
         forced = [name for name in repairs.columns if name not in ("id", "op")]
         base = self.table.ensure()
         known = {name.lower() for name in base.schema.names}
         base = _with_text_columns(base, [name for name in forced if name.lower() not in known])
-        joined = repairs.alias("new").join(self.table.read(base).alias("old"), "id", "left")
+        stored, _ = split_by_keys(self.table.read(base), repairs, ["id"])
+        joined = repairs.alias("new").join(stored.alias("old"), "id", "left")
         last, alive = F.col(_LAST_CHANGE), F.col("new.op") != "d"
         other_keys = F.col(_OTHER_KEYS)
         for name in set(forced) - set(base.schema.names):
@@ -149,8 +130,7 @@ class Mirror:
             _last_change(last.getField, F.zeroifnull(last["repairs"]) + 1, F.col("new.op")),
             F.when(alive, other_keys).alias(_OTHER_KEYS),
         )
-        # An id in a bucket's backlog has met several stored rows, of which the latest counts.
-        return self._upsert(base, _latest_rows(rows, ["id"]))
+        return self._upsert(base, rows)
 
     def forget_deletes(self, before: datetime) -> Version:
         """Drop the hidden rows of deletes captured before a moment, which otherwise stay for good.
@@ -159,12 +139,7 @@ class Mirror:
         """
         base, last = self.table.ensure(), F.col(_LAST_CHANGE)
         is_old = (last["op"] == "d") & (last["ts_ms"] < F.unix_millis(instant(before)))
-
-        def remaining(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-            return _latest_rows(rows, keys).where(~is_old.eqNullSafe(True))
-
-        folders = self.table.restage(base, base.folders, ["id"], remaining)
-        return self.table.commit(base, "overwrite", folders=tuple(folders))
+        return self.table.replace(base, self.table.read(base).where(~is_old.eqNullSafe(True)))
 
     def _merge(self, base: Version, changes: DataFrame, **saved: Any) -> Version:
         image = F.when(F.col("op") != "d", object_entries("after_json")).alias("image")
@@ -182,7 +157,7 @@ class Mirror:
         return self._upsert(base, rows, **saved)
 
     def _upsert(self, base: Version, rows: DataFrame, **saved: Any) -> Version:
-        return self.table.merge(base, rows, ["id"], _latest_rows, self._backlog.allows, **saved)
+        return self.table.upsert(base, rows, _KEYING, self._backlog, **saved)
 
     def _with_columns_for(self, base: Version, images: DataFrame) -> Version:
         """``base`` with a column for each new key, to be published together with the rows."""
@@ -200,61 +175,29 @@ class Mirror:
         if buckets == stored:
             return base
         spread = replace(base, partitioning=_id_buckets(buckets))
-        folders = self.table.restage(spread, base.folders, ["id"], _latest_rows)
+        folders = self.table.restage(spread, self.table.scan(base.schema, base.folders))
         return self.table.commit(spread, "rebucket", folders=tuple(folders))
 
 
 def is_mirror(version: Version) -> bool:
-    """Whether a table is a mirror, and so has to be read with ``live_rows``."""
+    """Whether a table is a mirror, and so has rows that aren't ``visible``."""
     return _LAST_CHANGE in version.schema.names
 
 
-def live_rows(
-    table: Table,
-    version: Version,
-    columns: Sequence[str] | None = None,
-    buckets: Collection[str] | None = None,
-    of_last_change: Sequence[str] = (),
+def visible(
+    stored: DataFrame, columns: Sequence[str] | None = None, of_last_change: Sequence[str] = ()
 ) -> DataFrame:
-    """What readers see of a mirror, or of some of its ``buckets``: each live id's latest row.
+    """What readers see of rows of a mirror's table: the live ids, without the bookkeeping.
 
     ``of_last_change`` adds fields of the change that made each row, such as ``ts_ms``.
     """
-    present, last = _value_columns(version.schema.names), F.col(_LAST_CHANGE)
-    values = [
+    present, last = _value_columns(stored.columns), F.col(_LAST_CHANGE)
+    values = (
         F.col(name) if name in present else F.col(_OTHER_KEYS)[name].alias(name)
         for name in (present if columns is None else columns)
-    ]
-    origin = [last[name].alias(name) for name in of_last_change]
-
-    def scan(folders: Collection[Folder]) -> DataFrame:
-        return table.scan(version.schema, folders).select("id", *values, *origin, last)
-
-    wanted = [f for f in version.folders if buckets is None or f.partition in buckets]
-    settled, unsettled = _split_by_backlog(wanted)
-    rows = scan(settled)
-    if unsettled:
-        rows = rows.union(_latest_rows(scan(unsettled), ["id"]))
-    return rows.where(last["op"] != "d").drop(_LAST_CHANGE)
-
-
-def settle(table: Table) -> Version:
-    """Rewrite every bucket of a mirror that has a backlog, so that reading it is a plain scan."""
-    base = table.current()
-    settled, unsettled = _split_by_backlog(base.folders)
-    if not unsettled:
-        return base
-    rewritten = table.restage(base, unsettled, ["id"], _latest_rows)
-    return table.commit(base, "compact", folders=(*settled, *rewritten))
-
-
-def _split_by_backlog(folders: Collection[Folder]) -> tuple[list[Folder], list[Folder]]:
-    """The folders that are a bucket by themselves, and those of the buckets with a backlog."""
-    settled: list[Folder] = []
-    unsettled: list[Folder] = []
-    for bucket in by_partition(folders).values():
-        (settled if len(bucket) == 1 else unsettled).extend(bucket)
-    return settled, unsettled
+    )
+    origin = (last[name].alias(name) for name in of_last_change)
+    return stored.where(last["op"] != "d").select("id", *values, *origin)
 
 
 def _value_columns(names: Sequence[str]) -> list[str]:
@@ -266,10 +209,6 @@ def _last_change(field: Callable[[str], Column], repairs: Column, op: Column) ->
     return F.struct(*order, repairs.alias("repairs"), op.alias("op")).alias(_LAST_CHANGE)
 
 
-def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return best_per_key(rows, keys, F.col(_LAST_CHANGE))
-
-
 def _id_buckets(count: int) -> Partitioning:
     return Partitioning(f"bucket-of-{count}", f"pmod(xxhash64(id), {count})")
 

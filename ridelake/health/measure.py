@@ -15,7 +15,9 @@ from ridelake.cdc.source_tables import CUSTOMERS, SOURCE_TABLES
 from ridelake.functions import utc
 from ridelake.health.alerts import with_alerts
 from ridelake.operators.keyed import union_all, union_labelled
+from ridelake.sources.inputs import counted
 from ridelake.storage.lake import Lake
+from ridelake.storage.log_table import newest_capture
 from ridelake.storage.table import Table
 
 # The columns of a health row. silver_pg_delta is the mirrors' rows minus the source tables'.
@@ -68,50 +70,60 @@ def refresh_alerts(lake: Lake, health: DataFrame) -> Table:
 
 
 def health_row(
-    bronze: DataFrame, silver: DataFrame, source: DataFrame, earlier: DataFrame, run_time: datetime
+    lake: Lake, extracts: Mapping[str, DataFrame], last_run_ms: int | None, run_time: datetime
 ) -> DataFrame:
-    """The health figures at ``run_time``, from one aggregation over all three layers.
+    """The health figures at ``run_time``.
 
-    Events count as new if they were captured after the last of the ``earlier`` runs. The lag is the
-    age of the newest event; an empty bronze counts from 1970 and so raises the lag alert.
+    Events count as new if they were captured after ``last_run_ms``, and only the bronze folders
+    that hold such events are opened. Bronze's size and newest event were noted as it landed. The
+    lag is that event's age; an empty bronze counts from 1970 and so raises the lag alert.
     """
-    last_run_ms = earlier.agg(F.unix_seconds(F.max("run_timestamp")) * 1_000).first()[0]
-    is_new = F.lit(True) if last_run_ms is None else F.col("ts_ms") > last_run_ms
-    new_customer_op = F.when(is_new & (F.col("source_table") == CUSTOMERS.name), F.col("op"))
-
-    layers = {"bronze": bronze, "silver": silver.select(), "source": source.select()}
-    rows = {layer: F.count_if(F.col("layer") == layer) for layer in layers}
-    run = utc.instant(run_time)
-    return union_labelled("layer", layers).agg(
+    landed, events = [], {}
+    for name, source in SOURCE_TABLES.items():
+        table = bronze_table(lake, source)
+        version = table.current()
+        landed += version.folders
+        events[name] = table.captured_after(version, last_run_ms).select("op")
+    mirrors = stored_mirrors(lake)
+    figures = union_all(
+        [
+            union_labelled("source_table", events),
+            *(counted(mirrors, name).toDF("silver") for name in mirrors),
+            *(counted(extracts, name).toDF("source") for name in extracts),
+        ]
+    )
+    bronze, silver = F.lit(sum(folder.rows for folder in landed)).cast("bigint"), F.sum("silver")
+    newest, run = F.lit(newest_capture(landed) or 0).cast("bigint"), utc.instant(run_time)
+    customer_op = F.when(F.col("source_table") == CUSTOMERS.name, F.col("op"))
+    return figures.agg(
         run.alias("run_timestamp"),
-        *op_counts(among=is_new),
-        rows["bronze"].alias("bronze_row_count"),
-        rows["silver"].alias("silver_row_count"),
-        (rows["bronze"] - rows["silver"]).alias("bronze_silver_delta"),
-        (rows["silver"] - rows["source"]).alias("silver_pg_delta"),
-        *(F.count_if(new_customer_op == op).alias(name) for name, op in _CUSTOMER_EVENTS.items()),
-        utc.age_in_seconds(F.zeroifnull(F.max("ts_ms")), run).alias("processing_lag_seconds"),
+        *op_counts(),
+        bronze.alias("bronze_row_count"),
+        silver.alias("silver_row_count"),
+        (bronze - silver).alias("bronze_silver_delta"),
+        (silver - F.sum("source")).alias("silver_pg_delta"),
+        *(F.count_if(customer_op == op).alias(name) for name, op in _CUSTOMER_EVENTS.items()),
+        utc.age_in_seconds(newest, run).alias("processing_lag_seconds"),
     )
 
 
 def record_run(lake: Lake, extracts: Mapping[str, DataFrame], run_time: datetime) -> DataFrame:
     """Append the health row of the stored tables, rebuild the alerts and return that row.
 
-    The row is written whether or not it shows drift, and only once for the same ``run_time``.
+    The row is written whether or not it shows drift. If ``run_time`` already has one, the new
+    measurement takes its place.
     """
-    bronze = {name: bronze_table(lake, source).read() for name, source in SOURCE_TABLES.items()}
-    table = health_table(lake)
+    table, is_own = health_table(lake), F.equal_null("run_timestamp", utc.instant(run_time))
     base = table.ensure()
-    row = health_row(
-        union_labelled("source_table", bronze),
-        union_all(stored_mirrors(lake).values()),
-        union_all(extract.select() for extract in extracts.values()),
-        table.read(base),
-        run_time,
-    )
-    health = table.read(table.insert_missing(base, row, ["run_timestamp"]))
+    stored, last_run = table.read(base), F.max(F.when(~is_own, F.col("run_timestamp")))
+    last_run_ms, repeated = stored.agg(F.unix_seconds(last_run) * 1_000, F.bool_or(is_own)).first()
+    row = health_row(lake, extracts, last_run_ms, run_time)
+    if repeated:
+        health = table.read(table.replace(base, stored.where(~is_own).union(row)))
+    else:
+        health = table.read(table.append(base, row))
     refresh_alerts(lake, health)
-    return health.where(F.col("run_timestamp") == utc.instant(run_time))
+    return health.where(is_own)
 
 
 def stored_mirrors(lake: Lake) -> dict[str, DataFrame]:
@@ -124,9 +136,9 @@ def row_count_drift(
 ) -> DataFrame:
     """Mirror rows against source rows, with ``scope`` each source table and 'total'."""
     counts = union_all(
-        rows.agg(F.lit(name).alias("table"), F.count("*").alias(side))
+        counted(tables, name).select(F.lit(name).alias("table"), F.col("rows").alias(side))
         for side, tables in (("silver", mirrors), ("source", extracts))
-        for name, rows in tables.items()
+        for name in tables
     )
     silver, source = F.sum("silver"), F.sum("source")
     return (

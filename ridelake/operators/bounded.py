@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 _SALTS = 4_096
+_FILTER_WORDS = 2**19
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -20,7 +21,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
-    """Left join ``rows``, in which one key may dominate, with a table of narrow rows.
+    """Left join ``rows``, in which one key may dominate, with a table of fixed-width rows.
 
     ``table_rows`` is a counted upper bound of the table's size. A small table is broadcast.
     Otherwise ``rows`` are salted, and each table row is copied only to the salts in use for its
@@ -32,3 +33,21 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
     spread = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")
+
+
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be among ``others``, and those whose key surely isn't.
+
+    No row is shuffled. The keys of ``others`` set bits in a Bloom filter of at most
+    ``_FILTER_WORDS`` words, which is broadcast. Up to some millions of keys, few rows are mistaken
+    for one of them; beyond that their share rises gradually. Nulls in a key are equal.
+    """
+    digest = f"xxhash64('filter', {', '.join(keys)})"
+    word = F.expr(f"pmod(shiftright({digest}, 24), {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (6, 12, 18)))
+    words = others.groupBy(word.alias("filter-word")).agg(F.bit_or(bits).alias("filter-bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("filter-word"), "left")
+    possible = F.equal_null(F.col("filter-bits").bitwiseAND(bits), bits)
+    return tuple(probed.where(side).drop(*words.columns) for side in (possible, ~possible))

@@ -11,14 +11,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from ridelake.cdc import bronze as cdc_bronze
 from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import SOURCE_TABLES, SourceTable
 from ridelake.health.measure import DriftDetected, record_run, require_no_drift
+from ridelake.plans import ledger
 from ridelake.session import concurrently
 from ridelake.sources.inputs import TRIP_LOG
 from ridelake.sources.logs import Log
-from ridelake.storage.lake import Lake
+from ridelake.storage.lake import Lake, LakeBusy
+from ridelake.streaming.mirrors import into_bronze as changes_into_bronze
+from ridelake.streaming.mirrors import into_tombstones
 from ridelake.streaming.runner import wait_for
 from ridelake.streaming.trips import into_bronze
 from ridelake.trips import gold, silver
@@ -79,6 +81,7 @@ def run_lake(
     extracts: Mapping[str, DataFrame],
     run_time: datetime,
     retries: Retries = Retries(),
+    keep_ledger: bool = False,
 ) -> RunReport:
     """Bring every table up to date and validate the mirrors.
 
@@ -89,18 +92,21 @@ def run_lake(
     def validate() -> None:
         require_no_drift(record_run(lake, extracts, run_time).first().silver_pg_delta)
 
-    return run_phases(lake, [*loading_phases(lake, logs, zones), {"validate": validate}], retries)
+    phases = loading_phases(lake, logs, zones, keep_ledger)
+    return run_phases(lake, [*phases, {"validate": validate}], retries)
 
 
-def loading_phases(lake: Lake, logs: Mapping[str, Log], zones: DataFrame) -> list[Phase]:
-    """The check of the logs, bronze, silver and gold."""
+def loading_phases(
+    lake: Lake, logs: Mapping[str, Log], zones: DataFrame, keep_ledger: bool = False
+) -> list[Phase]:
+    """The check of the logs, bronze, silver and gold, and if wanted, their entry in the ledger."""
 
     def ingest(source: SourceTable) -> None:
-        offsets = cdc_bronze.offsets_to_resume(lake, source)
-        cdc_bronze.ingest(lake, source, logs[source.log_name], offsets)
+        streams = [changes_into_bronze, into_tombstones] if keep_ledger else [changes_into_bronze]
+        wait_for(*(stream(lake, source, logs[source.log_name]) for stream in streams))
 
     mirrors = {source.mirror_name: Mirror(lake, source) for source in SOURCE_TABLES.values()}
-    return [
+    phases = [
         {f"check_{name}": log.check for name, log in logs.items()},
         {
             **{f"bronze_{name}": partial(ingest, source) for name, source in SOURCE_TABLES.items()},
@@ -112,6 +118,7 @@ def loading_phases(lake: Lake, logs: Mapping[str, Log], zones: DataFrame) -> lis
         },
         {"gold_trips": partial(gold.refresh, lake)},
     ]
+    return [*phases, {"ledger": partial(ledger.record, lake)}] if keep_ledger else phases
 
 
 def run_phases(lake: Lake, phases: Sequence[Phase], retries: Retries = Retries()) -> RunReport:
@@ -138,9 +145,9 @@ def _attempt(name: str, stage: Callable[[], object], retries: Retries) -> Except
         try:
             stage()
             return None
-        except DriftDetected as drift:
-            logger.error("Stage %s failed: %s", name, drift)
-            return drift
+        except (DriftDetected, LakeBusy) as final:
+            logger.error("Stage %s failed: %s", name, final)
+            return final
         except Exception as error:
             logger.exception("Stage %s failed with %d retries left.", name, retries_left)
             if not retries_left:

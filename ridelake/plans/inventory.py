@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.cdc.mirror import is_mirror, live_rows
+from ridelake.cdc.mirror import is_mirror, visible
 from ridelake.operators.keyed import union_all
 from ridelake.storage.lake import Lake
 
@@ -20,6 +20,7 @@ _VERSION_SCHEMA = pa.schema(
         "operation": pa.string(),
         "folders": pa.int32(),
         "bytes": pa.int64(),
+        "rows_written": pa.int64(),
     }
 )
 
@@ -28,7 +29,7 @@ def read_table(lake: Lake, name: str, version: int | None = None) -> DataFrame:
     """The rows that a reader sees in a table, now or in an earlier version."""
     table = lake.table(name)
     chosen = table.current() if version is None else table.kept_version(version)
-    return live_rows(table, chosen) if is_mirror(chosen) else table.read(chosen)
+    return visible(table.read(chosen)) if is_mirror(chosen) else table.read(chosen)
 
 
 def create_views(lake: Lake) -> None:
@@ -53,7 +54,7 @@ def row_counts(lake: Lake, names: Iterable[str]) -> DataFrame:
 def versions(lake: Lake, names: Iterable[str]) -> DataFrame:
     """The versions that each named table can be rolled back to, with commit time and operation."""
     rows = [
-        (name, v.number, v.committed_at, v.operation, len(v.folders), v.size)
+        (name, v.number, v.committed_at, v.operation, len(v.folders), v.size, v.rows_written)
         for name in names
         for v in lake.table(name).history()
     ]

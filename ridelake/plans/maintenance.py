@@ -7,8 +7,8 @@ time to finish.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.cdc.mirror import is_mirror, settle
 from ridelake.operators.keyed import row_hash
 from ridelake.plans.inventory import read_table
 from ridelake.session import concurrently
 from ridelake.storage.lake import Lake
-from ridelake.storage.log_table import joint_spans
+from ridelake.storage.log_table import with_joint_figures
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Version, by_partition
 
-SMALL_FOLDER_BYTES = 128 * 1024**2
+SMALL_FILE_BYTES = 32 * 1024**2
+_COMPACTED_FILE_BYTES = 128 * 1024**2
 # A day's worth of runs at one every 15 minutes.
 KEPT_VERSIONS = 96
 
@@ -48,7 +48,7 @@ def maintain(
     lake: Lake,
     names: Iterable[str] | None = None,
     keep_versions: int = KEPT_VERSIONS,
-    small_bytes: int = SMALL_FOLDER_BYTES,
+    small_bytes: int = SMALL_FILE_BYTES,
 ) -> list[Tidied]:
     """Compact and expire the named tables, by default all, while no run is at work."""
 
@@ -62,8 +62,8 @@ def maintain(
             version_before=before.number,
             folders_before=len(before.folders),
             folders_after=len(after.folders),
-            files_before=len(table.read(before).inputFiles()),
-            files_after=len(table.read(after).inputFiles()),
+            files_before=sum(folder.files for folder in before.folders),
+            files_after=sum(folder.files for folder in after.folders),
             versions_expired=after.oldest_kept - before.oldest_kept,
             versions_kept=after.number - after.oldest_kept + 1,
             unused_folders=table.unused_folders(),
@@ -110,20 +110,25 @@ def _readings(lake: Lake, tidied: Tidied) -> Iterator[DataFrame]:
         yield rows.select(F.lit(name), F.lit(role), digest)
 
 
-def compact(table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> Version:
-    """Rewrite each partition's folders below ``small_bytes`` as one. Rows and progress stay."""
-    base = table.current()
-    if is_mirror(base):
-        return settle(table)
-    small = by_partition(folder for folder in base.folders if folder.size < small_bytes)
-    scattered = {folder for folders in small.values() if len(folders) > 1 for folder in folders}
+def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+    """Rewrite the folders whose mean file is below ``small_bytes``. Rows and progress stay.
+
+    A keyed table also has its waiting batches merged in, so that reading it is a plain scan.
+    """
+    base, scattered = table.current(), set()
+    for folders in by_partition(base.folders).values():
+        small = [folder for folder in folders if folder.size < small_bytes * folder.files]
+        if base.keying and len(folders) > 1:
+            scattered.update(folders)
+        elif sum(folder.files for folder in small) > 1:
+            scattered.update(small)
     if not scattered:
         return base
-    rows = table.scan(base.schema, scattered)
-    staged = table.stage(base, rows if base.partitioning else rows.hint("rebalance"))
-    landed = {"spans": joint_spans(scattered), "landed_in": max(f.landed_in for f in scattered)}
+    tasks = math.ceil(sum(folder.size for folder in scattered) / _COMPACTED_FILE_BYTES)
+    staged = table.restage(base, table.scan(base.schema, scattered), tasks)
     kept = (folder for folder in base.folders if folder not in scattered)
-    return table.commit(base, "compact", folders=(*kept, *(replace(f, **landed) for f in staged)))
+    merged = (with_joint_figures(folder, scattered) for folder in staged)
+    return table.commit(base, "compact", folders=(*kept, *merged))
 
 
 def expire(table: Table, keep_versions: int = KEPT_VERSIONS) -> Version:

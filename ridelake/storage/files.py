@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 from functools import cached_property
 from typing import Any
@@ -16,14 +17,18 @@ class WriteConflict(RuntimeError):
 
 
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through the session's Hadoop configuration.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``guard`` is called before any file is created here or below, and raises to forbid that.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, guard: Callable[[], None] = lambda: None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._guard = guard
 
     def __truediv__(self, name: str) -> Location:
-        child = Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}", self._guard)
         child._system = self._system
         return child
 
@@ -42,18 +47,15 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._handle).getLength()
 
+    def size_and_files(self) -> tuple[int, int]:
+        """The ``size`` and the number of files."""
+        summary = self._system.getContentSummary(self._handle)
+        return summary.getLength(), summary.getFileCount()
+
     def folders(self) -> list[str]:
         """The names of the folders directly below this one."""
-        return sorted(folder.getName() for folder in self._folder_handles())
-
-    def folder_sizes(self) -> dict[str, int]:
-        """The bytes in each folder directly below this one."""
-        summary_of = self._system.getContentSummary
-        return {path.getName(): summary_of(path).getLength() for path in self._folder_handles()}
-
-    def _folder_handles(self) -> list:
         entries = self._system.listStatus(self._handle) if self.exists() else []
-        return [entry.getPath() for entry in entries if entry.isDirectory()]
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def read_text(self) -> str:
         with closing(self._system.open(self._handle)) as stream:
@@ -64,6 +66,7 @@ class Location:
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._handle
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
+        self._guard()
         if self.exists() or not self._system.rename(draft, self._handle):
             raise WriteConflict(f"{self.path} was written by someone else.")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import threading
 import time
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
@@ -13,19 +15,57 @@ from ridelake.session import scratch_path
 from ridelake.storage.files import Journal, Location, WriteConflict
 from ridelake.storage.table import Table
 
-RUN_LEASE = timedelta(hours=1)
+logger = logging.getLogger(__name__)
+
+RUN_LEASE = timedelta(minutes=10)
+_RENEWALS_PER_LEASE = 4
 
 
 class LakeBusy(RuntimeError):
     """Another run holds the lake."""
 
 
+class _Lease:
+    """The last entry of the journal of runs. Whoever writes the next entry takes it over."""
+
+    def __init__(self, runs: Journal, seconds: float):
+        self._runs, self._seconds, self._next = runs, seconds, len(runs)
+        self._until = 0.0
+        self._taken = self._next > 0 and runs.read(self._next - 1)["held_until"] > time.time()
+        self._lock = threading.RLock()
+
+    def extend(self, seconds: float) -> bool:
+        """Hold on for ``seconds`` from now; false if another run has the lake."""
+        with self._lock:
+            if not self._taken:
+                until = time.time() + seconds
+                try:
+                    self._runs.write(self._next, {"held_until": until if seconds else 0})
+                    self._next, self._until = self._next + 1, until
+                except WriteConflict:
+                    self._taken = True
+            return not self._taken
+
+    def holds(self) -> bool:
+        """Whether this run has the lake. A lease that is over is taken up if nobody else has."""
+        with self._lock:
+            return (not self._taken and time.time() < self._until) or self.extend(self._seconds)
+
+    def renew_until(self, ended: threading.Event) -> None:
+        while self._seconds and not ended.wait(self._seconds / _RENEWALS_PER_LEASE):
+            try:
+                self.extend(self._seconds)
+            except Exception:
+                logger.exception("The lease wasn't renewed this time.")
+
+
 class Lake:
     """The lake under ``root``, a path on any file system that all executors reach."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Location(spark, root, self._require_lease)
+        self._lease: _Lease | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -60,19 +100,24 @@ class Lake:
     def exclusive(self, lease: timedelta = RUN_LEASE) -> Iterator[None]:
         """Hold the lake for one run, or raise ``LakeBusy``.
 
-        A run that is killed before it can let go blocks the others only until ``lease`` is over.
+        The ``lease`` is renewed for as long as the run lives, so one that is killed blocks the
+        others for no longer. A run that stalls until another has taken over commits nothing more.
         """
-        runs = Journal(self.root / "runs")
-        number = len(runs)
-        if number and runs.read(number - 1)["held_until"] > time.time():
+        runs = Journal(Location(self.spark, f"{self.root.path}/runs"))
+        held, ended = _Lease(runs, lease.total_seconds()), threading.Event()
+        if not held.holds():
             raise LakeBusy(f"Another run is working on {self.root.path}.")
-        try:
-            runs.write(number, {"held_until": time.time() + lease.total_seconds()})
-        except WriteConflict as conflict:
-            raise LakeBusy(f"Another run has just started on {self.root.path}.") from conflict
+        renewing = threading.Thread(target=held.renew_until, args=[ended], daemon=True)
+        renewing.start()
+        self._lease = held
         try:
             yield
         finally:
-            # A conflict means that the lease ran out and the next run already holds the lake.
-            with suppress(WriteConflict):
-                runs.write(number + 1, {"held_until": 0})
+            ended.set()
+            renewing.join()
+            self._lease = None
+            held.extend(0)
+
+    def _require_lease(self) -> None:
+        if self._lease and not self._lease.holds():
+            raise LakeBusy(f"Another run has taken over {self.root.path}.")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.operators.bounded import collect_at_most
 from ridelake.sources.logs import spread
 from ridelake.sources.offsets import (
+    MAX_PARTITIONS,
     POSITION,
     Marks,
     Spans,
@@ -37,7 +39,7 @@ class LogTable(Table):
     """A table keyed by partition and offset.
 
     Every row carries ``ingested_at`` and ``landed_in``, the version that added it. Every folder
-    knows its offsets, so that neither landing nor catching up opens the table's whole history.
+    knows its offsets and rows, so that landing, catching up and counting don't open the history.
     """
 
     def __init__(self, location: Location, columns: str):
@@ -47,6 +49,13 @@ class LogTable(Table):
         """The current rows without the two columns about their landing."""
         return self.read().drop("ingested_at", "landed_in")
 
+    def captured_after(self, version: Version, ts_ms: int | None) -> DataFrame:
+        """The rows with a greater ``ts_ms``, from only the folders that have any; all for None."""
+        if ts_ms is None:
+            return self.read(version)
+        recent = (f for f in version.folders if f.newest_ms is not None and f.newest_ms > ts_ms)
+        return self.scan(version.schema, recent).where(F.col("ts_ms") > ts_ms)
+
     def land(
         self, log: DataFrame, select: Step | None = None, parse: Step | None = None
     ) -> Version:
@@ -71,12 +80,25 @@ class LogTable(Table):
         """Append rows that have their ``ingested_at``, without looking for copies."""
         number = base.number + 1
         (folder,) = self.stage(base, rows.withColumn("landed_in", F.lit(number)))
-        spans = offset_spans(self.scan(base.schema, [folder]))
-        if not spans:
+        captured = F.col("ts_ms") if "ts_ms" in base.schema.names else F.lit(None)
+        figures = F.min("kafka_offset"), F.max("kafka_offset"), F.count("*"), F.max(captured)
+        per_partition = self.scan(base.schema, [folder]).groupBy("kafka_partition").agg(*figures)
+        parts = [
+            replace(folder, spans={partition: (first, last)}, rows=count, newest_ms=newest)
+            for partition, first, last, count, newest in collect_at_most(
+                per_partition, MAX_PARTITIONS, "log partitions"
+            )
+        ]
+        if not parts:
             return base
-        landed = replace(folder, spans=spans, landed_in=number)
+        landed = replace(with_joint_figures(folder, parts), landed_in=number)
         return self.commit(base, "append", folders=(*base.folders, landed))
 
+    def processed(self, progress: Progress) -> Column:
+        """True for the rows that a job with this ``progress`` has read."""
+        seen = self.current().number if progress.version is None else progress.version
+        return covered_by(progress.marks) & (F.col("landed_in") <= seen)
+
     def increment(self, progress: Progress, up_to: Marks | None = None) -> Increment | None:
         """The rows that ``progress`` doesn't cover, or None if there aren't any.
 
@@ -99,8 +121,7 @@ class LogTable(Table):
         if up_to is not None:
             reached = {p: min(last, up_to[p]) for p, last in reached.items() if p in up_to}
         advanced = {**marks, **{p: max(last, marks.get(p, last)) for p, last in reached.items()}}
-        unread = ~covered_by(marks) | (F.col("landed_in") > seen)
-        rows = self.scan(current.schema, folders).where(unread)
+        rows = self.scan(current.schema, folders).where(~self.processed(Progress(seen, marks)))
         if up_to is not None:
             rows = rows.where(covered_by(advanced))
         return Increment(rows, Progress(current.number, advanced))
@@ -120,6 +141,22 @@ class LogTable(Table):
         return records.join(stored.select(*POSITION), POSITION, "left_anti")
 
 
+def with_joint_figures(folder: Folder, parts: Collection[Folder]) -> Folder:
+    """``folder`` with the figures of the ``parts`` whose records it holds."""
+    return replace(
+        folder,
+        spans=joint_spans(parts),
+        rows=sum(part.rows for part in parts),
+        newest_ms=newest_capture(parts),
+        landed_in=max(part.landed_in for part in parts),
+    )
+
+
+def newest_capture(folders: Iterable[Folder]) -> int | None:
+    """The greatest ``ts_ms`` in all ``folders``, if they have any."""
+    return max((f.newest_ms for f in folders if f.newest_ms is not None), default=None)
+
+
 def joint_spans(folders: Iterable[Folder]) -> Spans:
     """The lowest and highest offset of every partition over all ``folders``."""
     joint: dict[int, tuple[int, int]] = {}

@@ -5,6 +5,9 @@ Spark writes every batch into a new folder under ``data/``. A small numbered fil
 Readers follow the highest number, so they never see half a write, and a job that stops at any
 point leaves rows and progress in step. Nothing is overwritten or deleted, which is what makes
 earlier versions available for a rollback.
+
+In a keyed table, a batch waits beside the rows that it replaces, so a merge costs what its batch
+costs. Readers shuffle only the rows of the waiting keys to find the ones that count.
 """
 
 from __future__ import annotations
@@ -12,16 +15,20 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ridelake.operators.bounded import split_by_keys
+from ridelake.sources.offsets import POSITION
 from ridelake.storage.files import Journal, Location, WriteConflict
-from ridelake.storage.versions import Folder, Partitioning, Version, by_partition
+from ridelake.storage.versions import Backlog, Folder, Keying, Partitioning, Version, by_partition
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +51,11 @@ class Table:
     ):
         self.spark = location.spark
         self.location = location
+        self.name = location.path.rpartition("/")[2]
         self._columns = columns
         self._partitioning = partitioning
         self._journal = Journal(location / "versions")
+        self._rows_written = 0
 
     def exists(self) -> bool:
         return len(self._journal) > 0
@@ -89,12 +98,6 @@ class Table:
         current = self.current()
         return [*map(self.version, range(current.oldest_kept, current.number)), current]
 
-    def commits(self) -> DataFrame:
-        """A stream with one row per version, for jobs that follow this table."""
-        self.ensure()
-        reader = self.spark.readStream.option("pathGlobFilter", "*.json")
-        return reader.text(f"{self.location.path}/versions", wholetext=True)
-
     def unused_folders(self) -> list[str]:
         """The data folders that no kept version uses, and that no write in progress will."""
         history = self.history()
@@ -120,7 +123,41 @@ class Table:
         """The rows of a version (by default the current one), or of some of its partitions."""
         version = version or self.current()
         folders = [f for f in version.folders if partitions is None or f.partition in partitions]
-        return self.scan(version.schema, folders)
+        if version.keying is None:
+            return self.scan(version.schema, folders)
+        settled, loaded, waiting = [], [], []
+        for first, *batches in by_partition(folders).values():
+            (loaded if batches else settled).append(first)
+            waiting += batches
+        rows = self.scan(version.schema, settled)
+        if not waiting:
+            return rows
+        stored, batches = (self.scan(version.schema, part) for part in (loaded, waiting))
+        keys = version.keying.columns
+        contested, untouched = split_by_keys(stored, batches, keys)
+        return rows.union(untouched).union(_winners(version.keying, contested.union(batches), keys))
+
+    def changed(
+        self, old: Version, new: Version, partitions: Collection[str] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """A keyed table's rows in two versions, but only for the keys written in between.
+
+        A few other keys may come too, with the same row on both sides. Both have the new columns.
+        """
+        earlier, later = (
+            {f for f in side.folders if partitions is None or f.partition in partitions}
+            for side in (old, new)
+        )
+        touched = by_partition(earlier ^ later)
+        scan, keying = partial(self.scan, new.schema), new.keying or old.keying
+        if keying is None:
+            return scan(earlier - later), scan(later - earlier)
+        shared = scan(folder for folder in earlier & later if folder.partition in touched)
+        contested, _ = split_by_keys(shared, scan(earlier ^ later), keying.columns)
+        return tuple(
+            _winners(keying, contested.union(scan(own)), keying.columns)
+            for own in (earlier - later, later - earlier)
+        )
 
     def scan(self, schema: StructType, folders: Iterable[Folder]) -> DataFrame:
         """The rows in ``folders``; columns added since a folder was written are null."""
@@ -142,11 +179,12 @@ class Table:
     def commit(self, base: Version, operation: str, **changes: Any) -> Version:
         """Publish the version after ``base``."""
         now = datetime.now(timezone.utc)
-        version = replace(
-            base, number=base.number + 1, operation=operation, committed_at=now, **changes
-        )
+        written, self._rows_written = self._rows_written, 0
+        made = {"operation": operation, "committed_at": now, "rows_written": written}
+        version = replace(base, number=base.number + 1, **made, **changes)
         self._journal.write(version.number, version.to_json())
-        logger.info("%s is at version %d (%s).", self.location.path, version.number, operation)
+        message = "%s is at version %d (%s, %d rows written)."
+        logger.info(message, self.location.path, version.number, operation, written)
         return version
 
     def append(self, base: Version, rows: DataFrame, **changes: Any) -> Version:
@@ -167,41 +205,40 @@ class Table:
         return self._swap(base, stored, staged, changes)
 
     def merge(
+        self, base: Version, rows: DataFrame, keys: Sequence[str], resolve: Resolve, **changes: Any
+    ) -> Version:
+        """Combine ``rows``, which hold each key once, with the partitions that they fall in.
+
+        All rows of a key must belong to the same partition. Those partitions are rewritten.
+        """
+        return self._merge(base, rows, keys, resolve, list, changes)
+
+    def upsert(
         self,
         base: Version,
         rows: DataFrame,
-        keys: Sequence[str],
-        resolve: Resolve,
-        can_wait: Callable[[list[Folder]], bool] | None = None,
+        keying: Keying,
+        backlog: Backlog = Backlog(),
         **changes: Any,
     ) -> Version:
-        """Upsert ``rows``, which hold each key once, rewriting only the partitions they fall in.
+        """Like ``merge``, keeping each key's highest rank. Only a full ``backlog`` is rewritten."""
+        keyed, resolve = replace(base, keying=keying), partial(_winners, keying)
+        merged = self._merge(keyed, rows, keying.columns, resolve, backlog.due, changes)
+        return base if merged is keyed else merged
+
+    def restage(self, base: Version, rows: DataFrame, tasks: int | None = None) -> list[Folder]:
+        """Stage rows that were scanned from this table again, as one folder per partition.
 
-        All rows of a key must belong to the same partition. If ``can_wait`` holds for a partition's
-        stored and new folders, these stay side by side, for the table's readers to resolve.
+        Of a keyed table, only the rows that count are written. By default, Spark picks the number
+        of ``tasks``.
         """
-        staged = self.stage(base, rows)
-        touched = {folder.partition for folder in staged}
-        due = [
-            folder
-            for partition, folders in by_partition([*base.folders, *staged]).items()
-            if partition in touched and len(folders) > 1 and not (can_wait and can_wait(folders))
-            for folder in folders
-        ]
-        return self._swap(base, due, staged + self.restage(base, due, keys, resolve), changes)
-
-    def restage(
-        self, base: Version, folders: Sequence[Folder], keys: Sequence[str], resolve: Resolve
-    ) -> list[Folder]:
-        """Stage the resolved rows of ``folders``, each of which holds a key at most once."""
-        if not folders:
-            return []
-        # No key has many rows here, so one shuffle serves both resolving and writing. Ranges give
-        # even tasks however large one partition is, and files whose keys don't overlap.
-        partition = [f"`{base.partitioning.name}`"] if base.partitioning else []
-        rows = self.scan(base.schema, folders).selectExpr(*_stored_columns(base))
-        resolved = resolve(rows.repartitionByRange(*partition, *keys), [*keys, *partition])
-        return self._write(base, resolved)
+        if base.keying is None:
+            # Log records stay in ranges of offsets, by which their readers skip files.
+            names = base.schema.names
+            order = POSITION if set(POSITION) <= set(names) else [f"`{n}`" for n in names[:2]]
+            return self._write(base, _in_ranges(base, rows, order, tasks))
+        keys = base.keying.columns
+        return self._resolve(base, rows, keys, partial(_winners, base.keying), tasks)
 
     def insert_missing(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> Version:
         """Append the ``rows`` whose key isn't stored yet; nulls are equal. Nothing is rewritten."""
@@ -209,8 +246,10 @@ class Table:
         shared = by_partition(staged).keys() & by_partition(base.folders).keys()
         if shared:
             new = self.scan(base.schema, [f for f in staged if f.partition in shared])
-            old = self.read(base, shared)
-            missing = new.join(old, [new[key].eqNullSafe(old[key]) for key in keys], "left_anti")
+            stored = self.scan(base.schema, [f for f in base.folders if f.partition in shared])
+            old, _ = split_by_keys(stored, new, keys)
+            same_key = [F.equal_null(f"new.{key}", f"old.{key}") for key in keys]
+            missing = new.alias("new").join(old.alias("old"), same_key, "left_anti")
             staged = [f for f in staged if f.partition not in shared] + self.stage(base, missing)
         return self._swap(base, [], staged, {})
 
@@ -227,31 +266,85 @@ class Table:
         restored = replace(
             self.kept_version(number), number=current.number, oldest_kept=current.oldest_kept
         )
-        return self.commit(restored, "rollback")
+        return self.commit(restored, "rollback", rollbacks=current.rollbacks + 1)
+
+    def _merge(
+        self,
+        base: Version,
+        rows: DataFrame,
+        keys: Sequence[str],
+        resolve: Resolve,
+        choose: Callable[[list[Folder]], list[Folder]],
+        changes: dict[str, Any],
+    ) -> Version:
+        staged = self.stage(base, rows)
+        partitions = by_partition([*base.folders, *staged])
+        touched = (partitions[folder.partition] for folder in staged)
+        due = [folder for folders in touched if len(folders) > 1 for folder in choose(folders)]
+        if due:
+            staged += self._resolve(base, self.scan(base.schema, due), keys, resolve)
+        return self._swap(base, due, staged, changes, "merge")
+
+    def _resolve(
+        self,
+        base: Version,
+        rows: DataFrame,
+        keys: Sequence[str],
+        resolve: Resolve,
+        tasks: int | None = None,
+    ) -> list[Folder]:
+        """A folder holds a key at most once, so one shuffle serves both resolving and writing."""
+        ranges = _in_ranges(base, rows, keys, tasks)
+        return self._write(base, resolve(ranges, [*keys, *_partition_column(base)]))
 
     def _write(self, base: Version, rows: DataFrame) -> list[Folder]:
-        path = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}"
-        target = self.location / path
+        path, counted = f"data/{base.number + 1:010d}-{uuid.uuid4().hex}", Observation()
+        target, writer = self.location / path, rows.observe(counted, F.count("*").alias("n")).write
+        writer.parquet(target.path, partitionBy=base.partitioning and base.partitioning.name)
+        self._rows_written += counted.get["n"]
         if base.partitioning is None:
-            rows.write.parquet(target.path)
-            return [Folder(path, None, target.size())]
-        rows.write.partitionBy(base.partitioning.name).parquet(target.path)
-        prefix = f"{base.partitioning.name}="
-        return [
-            Folder(f"{path}/{child}", child.removeprefix(prefix), size)
-            for child, size in target.folder_sizes().items()
-            if child.startswith(prefix)
-        ]
+            size, files = target.size_and_files()
+            return [Folder(path, None, size, files - (target / "_SUCCESS").exists())]
+
+        def described(child: str) -> Folder:
+            size, files = (target / child).size_and_files()
+            return Folder(f"{path}/{child}", child.partition("=")[2], size, files)
+
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(described, (name for name in target.folders() if "=" in name)))
 
     def _swap(
-        self, base: Version, old: Collection[Folder], new: list[Folder], changes: dict[str, Any]
+        self,
+        base: Version,
+        old: Collection[Folder],
+        new: list[Folder],
+        changes: dict[str, Any],
+        operation: str | None = None,
     ) -> Version:
         """Publish ``base`` with the ``new`` folders added, and then the ``old`` ones taken out."""
         if not (old or new or changes):
             return base
         dropped = set(old)
         folders = tuple(folder for folder in (*base.folders, *new) if folder not in dropped)
-        return self.commit(base, "overwrite" if dropped else "append", folders=folders, **changes)
+        operation = operation or ("overwrite" if dropped else "append")
+        return self.commit(base, operation, folders=folders, **changes)
+
+
+def _winners(keying: Keying, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """No key has more rows than there are folders, and a window lets readers prune columns."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.expr(keying.rank).desc()))
+    return rows.withColumn("its-place", place).where("`its-place` = 1").drop("its-place")
+
+
+def _in_ranges(base: Version, rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Ranges give even tasks however large one partition is, and files whose keys don't overlap."""
+    order = [F.expr(term) for term in (*_partition_column(base), *keys)]
+    stored = rows.selectExpr(*_stored_columns(base))
+    return stored.repartitionByRange(tasks, *order) if tasks else stored.repartitionByRange(*order)
+
+
+def _partition_column(version: Version) -> list[str]:
+    return [f"`{version.partitioning.name}`"] if version.partitioning else []
 
 
 def _stored_columns(version: Version) -> list[str]:

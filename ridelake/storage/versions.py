@@ -23,17 +23,28 @@ class Partitioning(NamedTuple):
     bounded: bool = False
 
 
+class Keying(NamedTuple):
+    """The columns that identify a row, and SQL that is greatest for the stored row that counts."""
+
+    columns: list[str]
+    rank: str
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder of Parquet files that never changes once it is written.
 
-    Tables of log records also note its offsets, and the latest version whose records it holds.
+    Tables of log records also note its offsets, its rows, their newest capture time, and the latest
+    version whose records it holds.
     """
 
     path: str
     partition: str | None
     size: int
+    files: int = field(default=1, compare=False)
     spans: Spans = field(default_factory=dict, compare=False)
+    rows: int = field(default=0, compare=False)
+    newest_ms: int | None = field(default=None, compare=False)
     landed_in: int = field(default=0, compare=False)
 
 
@@ -45,6 +56,29 @@ def by_partition(folders: Iterable[Folder]) -> dict[str | None, list[Folder]]:
     return grouped
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """When the batches that lie beside a partition of a keyed table are rewritten.
+
+    A folder is rewritten with all later ones only once they weigh over ``max_share`` of it. Too
+    many batches are merged with each other, so a row is rewritten a logarithmic number of times.
+    """
+
+    max_share: float = 1.0
+    max_batches: int = 16
+
+    def due(self, folders: list[Folder]) -> list[Folder]:
+        """Those of a partition's folders, oldest first, that have to become one."""
+        outweighed = [
+            first
+            for first, folder in enumerate(folders)
+            if sum(later.size for later in folders[first + 1 :]) > self.max_share * folder.size
+        ]
+        if 0 in outweighed or len(folders) > 1 + self.max_batches:
+            return folders[min(outweighed, default=-2) :]
+        return []
+
+
 @dataclass(frozen=True)
 class Progress:
     """How much of the table upstream has been processed: up to which version and offsets."""
@@ -55,7 +89,10 @@ class Progress:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Versions below ``oldest_kept`` have expired."""
+    """One published state of a table. Versions below ``oldest_kept`` have expired.
+
+    ``rows_written`` is what making it cost, and ``rollbacks`` counts those up to and including it.
+    """
 
     number: int
     operation: str
@@ -65,6 +102,9 @@ class Version:
     folders: tuple[Folder, ...] = ()
     progress: Progress = Progress()
     oldest_kept: int = 0
+    keying: Keying | None = None
+    rows_written: int = 0
+    rollbacks: int = 0
 
     @property
     def size(self) -> int:
@@ -96,4 +136,7 @@ class Version:
             folders=tuple(map(folder, document["folders"])),
             progress=Progress(progress["version"], marks),
             oldest_kept=document["oldest_kept"],
+            keying=Keying(*document["keying"]) if document["keying"] else None,
+            rows_written=document["rows_written"],
+            rollbacks=document["rollbacks"],
         )

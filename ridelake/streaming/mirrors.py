@@ -1,24 +1,50 @@
-"""Streams that keep a mirror, and a summary of it, current."""
+"""Streams of the change path: into bronze, into a mirror, and into a summary of one."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.cdc import bronze
 from ridelake.cdc.envelope import parse_changes
-from ridelake.cdc.mirror import Mirror, live_rows
+from ridelake.cdc.mirror import Mirror, visible
 from ridelake.cdc.source_tables import DECODED_DRIVERS, SourceTable
 from ridelake.sources.logs import Log, spread
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Progress
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow
+
+# What one driver adds to each sum of the summary.
+_FLEET_SUMS = {
+    "driver_count": "1",
+    "active_drivers": "if(active, 1, 0)",
+    "rated_drivers": "if(rating IS NULL, 0, 1)",
+    "rating_hundredths": "zeroifnull(bigint(rating * 100))",
+}
+
+
+def into_bronze(
+    lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE
+) -> StreamingQuery:
+    """Land a change log in bronze, also the files that arrive after ones with higher offsets."""
+    table, land = bronze.bronze_table(lake, source), partial(bronze.land, lake, source)
+    return follow(lake, f"bronze_{source.name}", log, table, land, trigger)
+
 
-_FLEET_COLUMNS = """
-    bucket string, city string,
-    driver_count bigint, active_drivers bigint, rated_drivers bigint, rating_hundredths bigint
-"""
+def into_tombstones(
+    lake: Lake, source: SourceTable, log: Log, trigger: Trigger = ONCE
+) -> StreamingQuery:
+    """Note each record of a change log that bronze drops for having no value."""
+    table = bronze.tombstone_table(lake, source)
+
+    def apply(records: DataFrame) -> None:
+        table.land(records.where(F.isnull("kafka_value")))
+
+    return follow(lake, f"tombstones_{source.name}", log, table, apply, trigger)
 
 
 def into_mirror(
@@ -26,49 +52,52 @@ def into_mirror(
 ) -> StreamingQuery:
     """Merge a change log into its stored mirror as it arrives, adding columns on the way."""
     mirror = Mirror(lake, source)
-    mirror.table.ensure()
 
     def apply(records: DataFrame) -> None:
         mirror.merge(parse_changes(spread(records)))
 
-    return start(lake, source.mirror_name, log.stream(), apply, trigger)
+    return follow(lake, source.mirror_name, log, mirror.table, apply, trigger)
 
 
 def into_fleet_summary(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
     """Keep the number and rating of drivers per city current.
 
-    The summary is stored in parts, one per bucket of a decoded mirror. A batch recounts just the
-    buckets that it rewrote, which takes back whatever its moves and deletes undid.
+    A batch is merged into a decoded mirror. The summary then gives up the earlier rows of the
+    batch's ids and takes their new ones, so it never recounts the fleet.
     """
-    mirror, summary = Mirror(lake, DECODED_DRIVERS), _fleet_table(lake)
+    mirror = Mirror(lake, DECODED_DRIVERS)
 
     def apply(records: DataFrame) -> None:
-        merged, base = mirror.merge(parse_changes(spread(records))), summary.ensure()
-        buckets = mirror.table.partitions_changed(base.progress.version, merged)
-        if not buckets:
-            return
-        recounted = (
-            live_rows(mirror.table, merged, ["city", "active", "rating"], buckets)
-            .groupBy(F.expr(merged.partitioning.expression).cast("string").alias("bucket"), "city")
-            .agg(
-                F.count("*").alias("driver_count"),
-                F.count_if("active").alias("active_drivers"),
-                F.count("rating").alias("rated_drivers"),
-                F.sum((F.col("rating") * 100).cast("bigint")).alias("rating_hundredths"),
-            )
-        )
-        unchanged = summary.read(base).where(~F.col("bucket").isin(buckets))
-        summary.replace(base, unchanged.unionByName(recounted), progress=Progress(merged.number))
-
-    return start(lake, "fleet_by_city", log.stream(), apply, trigger)
+        mirror.merge(parse_changes(spread(records)))
+        _update_fleet(_fleet_table(lake), mirror.table)
+
+    return follow(lake, "fleet_by_city", log, mirror.table, apply, trigger)
 
 
 def fleet_summary(lake: Lake) -> DataFrame:
     """The stored summary, one row per city that has drivers."""
-    counts = (F.sum(c).alias(c) for c in ("driver_count", "active_drivers", "rated_drivers"))
-    rating = F.try_divide(F.sum("rating_hundredths"), 100 * F.sum("rated_drivers"))
-    return _fleet_table(lake).read().groupBy("city").agg(*counts, rating.alias("avg_rating"))
+    rating = F.try_divide("rating_hundredths", 100 * F.col("rated_drivers"))
+    return _fleet_table(lake).read().withColumn("avg_rating", rating).drop("rating_hundredths")
 
 
 def _fleet_table(lake: Lake) -> Table:
-    return Table(lake.location("fleet_by_city"), _FLEET_COLUMNS)
+    sums = ", ".join(f"{name} bigint" for name in _FLEET_SUMS)
+    return Table(lake.location("fleet_by_city"), f"city string, {sums}")
+
+
+def _update_fleet(summary: Table, drivers: Table) -> None:
+    def shares(stored: DataFrame, sign: int) -> DataFrame:
+        terms = (f"{sign}L * {term} AS {name}" for name, term in _FLEET_SUMS.items())
+        return visible(stored, ["city", "active", "rating"]).selectExpr("city", *terms)
+
+    base, merged = summary.ensure(), drivers.current()
+    seen = base.progress.version
+    if seen == merged.number:
+        return
+    if seen is None or seen < merged.oldest_kept:
+        parts = shares(drivers.read(merged), 1)
+    else:
+        before, after = drivers.changed(drivers.version(seen), merged)
+        parts = summary.read(base).union(shares(before, -1)).union(shares(after, 1))
+    sums = parts.groupBy("city").agg(*(F.sum(name).alias(name) for name in _FLEET_SUMS))
+    summary.replace(base, sums.where("driver_count > 0"), progress=Progress(merged.number))

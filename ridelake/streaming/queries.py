@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.cdc.mirror import Mirror, live_rows
+from ridelake.cdc.mirror import Mirror, visible
 from ridelake.cdc.queries import for_each_source
 from ridelake.cdc.source_tables import DRIVERS, SourceTable
 from ridelake.sources.inputs import TRIP_LOG, InputFolder
@@ -44,8 +44,8 @@ def cdc_mirrors(spark: SparkSession, folder: str) -> DataFrame:
 
     def follow(source: SourceTable) -> DataFrame:
         wait_for(mirrors.into_mirror(lake, source, inputs.log(source.log_name)))
-        table, shown = Mirror(lake, source).table, ["name", "created_at"]
-        return live_rows(table, table.current(), shown, of_last_change=["ts_ms", "source_lsn"])
+        stored = Mirror(lake, source).table.read()
+        return visible(stored, ["name", "created_at"], of_last_change=["ts_ms", "source_lsn"])
 
     return for_each_source(spark, follow)
 

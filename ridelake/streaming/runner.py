@@ -17,8 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.sources.logs import Log, portions
 from ridelake.storage.files import WriteConflict
 from ridelake.storage.lake import Lake
+from ridelake.storage.log_table import LogTable
+from ridelake.storage.table import Table
 
 logger = logging.getLogger(__name__)
 
@@ -70,6 +73,35 @@ def start(
     return writer.start(checkpointLocation=lake.stream_checkpoint(name))
 
 
+def follow(
+    lake: Lake,
+    name: str,
+    log: Log,
+    table: Table,
+    apply: Callable[[DataFrame], object],
+    trigger: Trigger,
+) -> StreamingQuery:
+    """``start`` a stream of ``log`` that ``apply`` stores in ``table``, where replays do no harm.
+
+    A rollback of the table takes back what the stream has stored. So each rollback gives the
+    stream a new checkpoint, with which its next start reads the log again.
+    """
+
+    def apply_in_portions(batch: DataFrame) -> None:
+        # Landing beside stored records, and cutting a batch up, both go over it several times.
+        if log.needs_portions or (isinstance(table, LogTable) and table.current().folders):
+            batch.persist()
+        try:
+            for portion in portions(batch, log):
+                apply(portion)
+        finally:
+            batch.unpersist()
+
+    rollbacks = table.ensure().rollbacks
+    position = f"{name}-after-rollback-{rollbacks}" if rollbacks else name
+    return start(lake, position, log.stream(), apply_in_portions, trigger)
+
+
 def wait_for(*queries: StreamingQuery, max_seconds: float = math.inf) -> None:
     """Block until all streams have ended. If one fails, stop the others and raise its error.
 

@@ -9,31 +9,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.sources.logs import Log
 from ridelake.storage.lake import Lake
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow, start
 from ridelake.trips import bronze, gold, silver
 
 
 def into_bronze(lake: Lake, log: Log, trigger: Trigger = ONCE) -> StreamingQuery:
     """Land the trip log in bronze, each record once even if it recurs in a later micro-batch."""
-    bronze.bronze_table(lake).ensure()
-    return start(lake, "bronze_trips", log.stream(), partial(bronze.land, lake), trigger)
+    table = bronze.bronze_table(lake)
+    return follow(lake, "bronze_trips", log, table, partial(bronze.land, lake), trigger)
 
 
 def bronze_into_silver(lake: Lake, zones: DataFrame, trigger: Trigger = ONCE) -> StreamingQuery:
-    """Follow bronze as it grows: each new bronze version sets off a silver merge."""
-    commits = bronze.bronze_table(lake).commits()
-    return start(lake, "silver_trips", commits, lambda _: silver.catch_up(lake, zones), trigger)
+    """Follow bronze as it grows.
+
+    The stream is only a clock. Silver keeps its own position, and finds bronze's newest version in
+    a few look-ups, where a stream of files would list all of them at every trigger.
+    """
+    clock = lake.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return start(lake, "silver_trips", clock, lambda _: silver.catch_up(lake, zones), trigger)
 
 
 def into_gold(lake: Lake, log: Log, zones: DataFrame, trigger: Trigger = ONCE) -> StreamingQuery:
     """Keep gold live from the trip log, by way of silver but without waiting for bronze.
 
     Adding each batch to the totals would count resent trips twice and miss corrections. So a batch
-    is merged into silver, and the days it touched are totalled again.
+    is merged into silver, and gold takes the difference that this made.
     """
 
     def apply(records: DataFrame) -> None:
         silver.merge(lake, records, zones)
         gold.refresh(lake)
 
-    return start(lake, "gold_trips", log.stream(), apply, trigger)
+    return follow(lake, "gold_trips", log, silver.silver_table(lake), apply, trigger)

@@ -25,16 +25,21 @@ def bronze_table(lake: Lake) -> LogTable:
     return LogTable(lake.location("bronze_trips"), BRONZE_COLUMNS)
 
 
+def rejects_table(lake: Lake) -> LogTable:
+    """The quarantine of the trip log."""
+    return LogTable(lake.location("rejects_trips"), REJECT_COLUMNS)
+
+
 def land(lake: Lake, records: DataFrame) -> LogTable:
     """Append the log rows that bronze lacks. An unreadable value keeps its row, all null."""
     table = bronze_table(lake)
-    table.land(records, parse=to_bronze)
+    table.land(records, select=to_bronze)
     return table
 
 
 def quarantine(lake: Lake, records: DataFrame) -> LogTable:
     """Store the records that silver turns down, each once, with the reason and the raw value."""
-    table = LogTable(lake.location("rejects_trips"), REJECT_COLUMNS)
+    table = rejects_table(lake)
     table.land(records, select=rejects)
     return table
 

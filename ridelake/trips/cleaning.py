@@ -27,6 +27,7 @@ CHECKS = {
     "distance": "trip_distance > 0",
     "passengers": "passenger_count BETWEEN 1 AND 8",
 }
+PRECEDENCE = "struct(-kafka_partition, kafka_offset)"
 CHECKED_COLUMNS = ("fare_amount", "trip_distance", "passenger_count")
 
 
@@ -80,12 +81,12 @@ def precedence() -> Column:
 
     A stored trip without a log position loses to every record.
     """
-    return F.struct(-F.col("kafka_partition"), "kafka_offset")
+    return F.expr(PRECEDENCE)
 
 
-def winning_copies(trips: DataFrame, key: Sequence[str] = GROUPING_KEY) -> DataFrame:
+def winning_copies(trips: DataFrame) -> DataFrame:
     """One row per trip."""
-    return best_per_key(trips, key, precedence())
+    return best_per_key(trips, GROUPING_KEY, precedence())
 
 
 def clean_trips(typed: DataFrame) -> DataFrame:

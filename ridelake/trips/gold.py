@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.utc import date_sql, hour_start
+from ridelake.operators.bounded import collect_at_most
+from ridelake.operators.keyed import union_all
+from ridelake.session import checkpoint
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Partitioning, Progress
+from ridelake.storage.versions import Partitioning, Progress, by_partition
 from ridelake.trips.silver import silver_table
 
 # The columns of gold: the hour and zone, then their totals.
@@ -16,6 +22,9 @@ GOLD_COLUMNS = """
     pickup_hour timestamp, pickup_zone string,
     trip_count bigint, avg_fare double, avg_distance double, total_revenue double
 """
+_AMOUNTS = ("fare_amount", "trip_distance", "total_amount")
+# A sum keeps enough digits as long as no more than this multiple of it was subtracted.
+_SAFE_SUBTRACTION = 1_000
 
 
 def gold_table(lake: Lake) -> Table:
@@ -37,13 +46,65 @@ def hourly_totals(trips: DataFrame) -> DataFrame:
 def refresh(lake: Lake) -> set[str]:
     """Bring gold up to date with the stored silver table, and return the days that it replaced.
 
-    Those are the days that silver has rewritten since the last refresh. The others are neither
-    read nor written, and a day that has vanished from silver vanishes from gold.
+    Those are the days to which silver has written since the last refresh. Where it only added
+    batches, their trips are added to the stored totals and the copies that they beat are taken
+    out. Days that it rewrote are totalled anew, and a day that has vanished from silver vanishes.
     """
     silver, gold = silver_table(lake), gold_table(lake)
     base, source = gold.ensure(), silver.current()
-    days = silver.partitions_changed(base.progress.version, source)
-    if days:
-        totals = hourly_totals(silver.read(source, days))
-        gold.replace_partitions(base, totals, days, progress=Progress(source.number))
+    seen = base.progress.version
+    days = silver.partitions_changed(seen, source)
+    if not days:
+        return days
+    anew, parts = set(days), []
+    if seen is not None:
+        earlier = silver.version(seen)
+        rewritten = by_partition(set(earlier.folders) - set(source.folders))
+        if grown := days & by_partition(earlier.folders).keys() - rewritten.keys():
+            before, after = silver.changed(earlier, source, grown)
+            adjusted, unsafe = _adjusted(gold.read(base, grown), before, after, len(grown))
+            anew, parts = days - grown | unsafe, [adjusted]
+    totals = union_all([*parts, hourly_totals(silver.read(source, anew))])
+    gold.replace_partitions(base, totals, days, progress=Progress(source.number))
     return days
+
+
+def _adjusted(
+    stored: DataFrame, before: DataFrame, after: DataFrame, day_count: int
+) -> tuple[DataFrame, set[str]]:
+    """``stored`` totals without the trips ``before`` and with those ``after``.
+
+    Also returns the days that are left out, because taking back an absurd amount or a group's only
+    revenue would leave a sum that can't be trusted.
+    """
+    group, count = ["pickup_hour", "pickup_zone"], F.col("trip_count")
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    moves = (
+        signed.groupBy(hour_start("pickup_datetime").alias("pickup_hour"), "pickup_zone", *_AMOUNTS)
+        .agg(F.sum("sign").alias("trip_count"))
+        .where(count != 0)
+        .select(*group, count, *((count * F.col(name)).alias(name) for name in _AMOUNTS))
+    )
+    kept = stored.select(
+        *group, count, count * F.col("avg_fare"), count * F.col("avg_distance"), "total_revenue"
+    )
+    doubts = (
+        F.isnan(F.sum(name) * 0)
+        | (F.max(F.when(count < 0, F.abs(name))) >= _SAFE_SUBTRACTION * F.abs(F.sum(name)))
+        for name in _AMOUNTS
+    )
+    sums = checkpoint(
+        moves.union(kept)
+        .groupBy(*group)
+        .agg(
+            F.sum(count).alias("trip_count"),
+            F.try_divide(F.sum("fare_amount"), F.sum(count)).alias("avg_fare"),
+            F.try_divide(F.sum("trip_distance"), F.sum(count)).alias("avg_distance"),
+            F.sum("total_amount").alias("total_revenue"),
+            reduce(or_, doubts).alias("unsafe"),
+        )
+    )
+    day = F.expr(date_sql("pickup_hour")).cast("string")
+    doubted = collect_at_most(sums.where("unsafe").select(day).distinct(), day_count, "days")
+    unsafe = {name for (name,) in doubted}
+    return sums.where(~day.isin(unsafe) & (count > 0)).drop("unsafe"), unsafe

@@ -1,7 +1,7 @@
 """Silver for the trip path: one typed, valid row per trip, stored by pickup day.
 
-The pickup time is part of the trip key, so all copies of a trip meet in one day, and a merge
-rewrites only the days that its batch touches.
+The pickup time is part of the trip key, so all copies of a trip meet in one day. A merge writes
+its batch beside those days, and readers pick the winning copy of each trip in it.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ from ridelake.sources.logs import spread
 from ridelake.sources.offsets import Marks
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Partitioning, Version
+from ridelake.storage.versions import Keying, Partitioning, Version
 from ridelake.trips.bronze import bronze_table
 from ridelake.trips.cleaning import (
     GROUPING_KEY,
+    PRECEDENCE,
     clean_trips,
     is_valid,
     type_trips,
-    winning_copies,
     with_zone_names,
 )
 from ridelake.trips.events import FIELDS, parse_events
@@ -98,4 +98,4 @@ def backfill(lake: Lake, trip_file: DataFrame, zones: DataFrame) -> Version:
 def _merge(
     table: Table, base: Version, events: DataFrame, zones: DataFrame, **saved: Any
 ) -> Version:
-    return table.merge(base, to_silver(events, zones), GROUPING_KEY, winning_copies, **saved)
+    return table.upsert(base, to_silver(events, zones), Keying(GROUPING_KEY, PRECEDENCE), **saved)

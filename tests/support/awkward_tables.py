@@ -180,8 +180,9 @@ def _trip_file(rng: random.Random) -> pa.Table:
 
 def _zones() -> pa.Table:
     ids, boroughs, names = zip(*ZONES)
+    areas = ["Airfield" if location in (2, 5) else "City" for location in ids]
     return pa.table(
-        {"location_id": ids, "borough": boroughs, "zone_name": names, "service_zone": names}
+        {"location_id": ids, "borough": boroughs, "zone_name": names, "service_zone": areas}
     )
 
 

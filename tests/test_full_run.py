@@ -6,16 +6,33 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from ridelake.health.measure import DriftDetected, alerts_table, health_table, record_run
+from ridelake.cdc import bronze as change_bronze
+from ridelake.cdc.source_tables import CUSTOMERS
+from ridelake.health.measure import (
+    DriftDetected,
+    alerts_table,
+    health_row,
+    health_table,
+    record_run,
+)
 from ridelake.plain_sql import statement
 from ridelake.plans import inventory, maintenance
-from ridelake.plans.full_run import Retries, RunFailed, run_lake, run_phases
-from ridelake.sources.inputs import InputFolder
+from ridelake.plans.full_run import (
+    LOADED_TABLES,
+    Retries,
+    RunFailed,
+    loading_phases,
+    run_lake,
+    run_phases,
+)
+from ridelake.plans.ledger import ledger_table
+from ridelake.sources.inputs import LOG_NAMES, InputFolder
 from ridelake.sources.logs import FileLog
 from ridelake.storage.lake import Lake, LakeBusy
+from ridelake.storage.table import Table
 from ridelake.trips import bronze, gold, silver
-from tests.support.compare import assert_same_rows, rows, run_sql
-from tests.support.records import Record, log_rows, trip, utc
+from tests.support.compare import assert_same_rows, plan_of, rows, run_sql
+from tests.support.records import GrowingLog, Record, change, log_rows, numbered, trip, utc
 
 AT_ONCE = Retries(delay_seconds=0)
 RUN_TIME = utc("2025-03-31T00:00:00")
@@ -82,6 +99,70 @@ def test_a_retried_health_stage_appends_one_row(lake, inputs):
     assert health_table(lake).read().count() == alerts_table(lake).read().count() == 1
 
 
+def test_a_repeated_run_time_is_judged_by_its_new_figures(spark, lake):
+    def delta(source_rows: int) -> int:
+        extracts = {"customers": spark.range(source_rows)}
+        return record_run(lake, extracts, RUN_TIME).first().silver_pg_delta
+
+    assert [delta(0), delta(3), delta(0)] == [0, -3, 0]
+    assert rows(alerts_table(lake).read().select("drift_alert")) == [(None,)]
+
+
+def test_health_opens_only_the_bronze_folders_with_new_events(spark, lake):
+    for offset, ts_ms in enumerate([1_000, 9_000, None]):
+        records = log_rows(spark, Record(offset, change("u", 1, ts_ms)))
+        change_bronze.land(lake, CUSTOMERS, records)
+    row = health_row(lake, {"customers": spark.range(0)}, 5_000, utc("1970-01-01T00:00:10"))
+    assert "GreaterThan(ts_ms,5000)" in plan_of(row) and len(row.inputFiles()) == 1
+    assert rows(row.select("events_u", "bronze_row_count", "processing_lag_seconds")) == [(1, 3, 1)]
+
+
+def test_late_files_and_a_rollback_of_bronze_lose_no_record(spark, lake, zones, tmp_path):
+    logs = {name: GrowingLog.create(spark, tmp_path / name) for name in LOG_NAMES}
+    extracts = dict.fromkeys(["customers", "drivers"], spark.range(10))
+
+    def run(offsets: range) -> list[int]:
+        for name, log in logs.items():
+            value = (lambda n: trip(VendorID=n)) if name == "trip_log" else partial(change, "c")
+            log.add(*(Record(offset, value(offset)) for offset in offsets))
+        run_lake(lake, logs, zones, extracts, RUN_TIME, AT_ONCE).raise_on_failure(DriftDetected)
+        return [count for _, count in rows(inventory.row_counts(lake, LOADED_TABLES[:6]))]
+
+    assert (run(range(5, 10)), run(range(5))) == ([5] * 6, [10] * 6)
+    for name in LOADED_TABLES[:3]:
+        lake.table(name).rollback(1)
+    assert run(range(0)) == [10] * 6
+
+
+def test_the_ledger_counts_what_each_run_did(spark, lake, zones, tmp_path):
+    logs = {name: GrowingLog.create(spark, tmp_path / name) for name in LOG_NAMES}
+    logs["driver_log"].add()
+    batches = [
+        ([change("c", 1), change("c", 2)], [trip(), trip("2025-03-10T09:00:00")]),
+        (
+            [change("u", 1, 2), change("d", 2, 2), None, change("c", 3), "junk"],
+            [trip(), trip("2025-03-11T09:00:00"), trip(fare_amount=-1)],
+        ),
+    ]
+    for number, (changes, trips) in enumerate(batches):
+        logs["customer_log"].add(*numbered(changes, 10 * number) * 2)
+        logs["trip_log"].add(*numbered(trips, 10 * number))
+        run_phases(lake, loading_phases(lake, logs, zones, True), AT_ONCE).raise_on_failure()
+    entries = ledger_table(lake).read().where("input_rows > 0").drop("rows_written", "versions")
+    assert rows(entries) == [
+        (1, "bronze_customers", 2, 2, 0, 0, 2),
+        (1, "bronze_trips", 2, 2, 0, 0, 2),
+        (1, "gold_trips", 2, 2, 0, 0, 2),
+        (1, "silver_customers", 2, 2, 0, 0, 2),
+        (1, "silver_trips", 2, 2, 0, 0, 2),
+        (2, "bronze_customers", 5, 4, 0, 0, 6),
+        (2, "bronze_trips", 3, 3, 0, 0, 5),
+        (2, "gold_trips", 2, 1, 1, 0, 3),
+        (2, "silver_customers", 4, 1, 1, 1, 2),
+        (2, "silver_trips", 3, 1, 1, 0, 3),
+    ]
+
+
 def test_row_counts_include_empty_and_absent_tables(spark, lake):
     bronze.land(lake, log_rows(spark, trip(), None))
     silver.silver_table(lake).ensure()
@@ -149,6 +230,12 @@ class TestMaintenance:
         maintenance.compact(table)
         assert rows(table.increment(progress).rows.select("kafka_offset")) == [(2,), (6,)]
 
+    def test_a_lone_folder_of_tiny_files_is_compacted(self, spark, lake):
+        table = Table(lake.location("numbers"), "id bigint")
+        table.append(table.ensure(), spark.range(0, 500, 1, 50))
+        (tidied,) = maintenance.maintain(lake)
+        assert (tidied.files_before, tidied.files_after, table.read().count()) == (50, 1, 500)
+
     def test_large_folders_and_a_tidy_table_are_left_alone(self, spark, lake):
         for offset in range(2):
             table = bronze.land(lake, log_rows(spark, Record(offset, trip())))

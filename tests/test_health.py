@@ -62,3 +62,11 @@ def test_an_incident_lasts_until_the_next_quiet_run(health):
         (datetime(2025, 3, 3, 0, 0), 2, 1_800.0),
         (datetime(2025, 3, 3, 0, 45), 1, None),
     ]
+
+
+@pytest.mark.parametrize("report", [alerts.active_alerts, alerts.drift_runs, alerts.recent_runs])
+def test_reports_list_the_newest_run_first(health, report):
+    runs = health(*({"silver_pg_delta": delta} for delta in (1, 2, 3))).repartition(3)
+    others = "bronze_row_count silver_row_count bronze_silver_delta".split()
+    listed = report(runs.withColumns(dict.fromkeys(others, runs.events_c))).collect()
+    assert [run.silver_pg_delta for run in listed] == [3, 2, 1]

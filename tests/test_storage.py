@@ -1,3 +1,4 @@
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,7 +8,7 @@ from pyspark.sql.types import StringType, StructField
 
 from ridelake.operators.keyed import best_per_key
 from ridelake.storage.files import Journal, WriteConflict
-from ridelake.storage.lake import LakeBusy
+from ridelake.storage.lake import Lake, LakeBusy
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Partitioning, Progress
@@ -49,7 +50,7 @@ def test_merge_rewrites_only_the_partitions_it_touches(table, numbers):
     assert rows(table.read()) == [(1, 9), (2, 5), (11, 5), (21, 1)]
     assert folders_of(second)["1"] == folders_of(first)["1"]
     assert table.partitions_changed(first.number, second) == {"0", "2"}
-    assert [version.operation for version in table.history()] == ["create", "append", "overwrite"]
+    assert [version.operation for version in table.history()] == ["create", "merge", "merge"]
 
 
 def test_a_reader_keeps_its_version_while_the_table_moves_on(table, numbers):
@@ -136,6 +137,21 @@ def test_the_lease_of_a_dead_run_ends(lake):
         pass
 
 
+def test_a_run_that_outlives_its_lease_still_keeps_others_out(spark, lake):
+    with lake.exclusive(lease=timedelta(seconds=2)):
+        time.sleep(3)
+        with pytest.raises(LakeBusy), Lake(spark, lake.root.path).exclusive():
+            pass
+
+
+def test_a_run_that_has_lost_the_lake_commits_nothing(spark, lake, table, numbers):
+    with lake.exclusive(lease=timedelta(0)):
+        base = table.append(table.ensure(), numbers({1: 1}))
+        with Lake(spark, lake.root.path).exclusive(), pytest.raises(LakeBusy, match="taken over"):
+            table.append(base, numbers({2: 2}))
+    assert rows(table.read()) == [(1, 1)]
+
+
 class TestLogTable:
     @pytest.fixture
     def ledger(self, lake) -> LogTable:

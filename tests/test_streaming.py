@@ -1,5 +1,6 @@
 """The streams over many micro-batches, in any order, with repeats, stops and restarts."""
 
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import CUSTOMER_COLUMNS, CUSTOMERS
 from ridelake.operators.keyed import union_labelled
 from ridelake.plain_sql import statement
+from ridelake.sources.logs import open_log
 from ridelake.streaming import mirrors, monitors, trips
 from ridelake.streaming.runner import ONCE, Trigger, start, wait_for
 from ridelake.trips.bronze import bronze_table
@@ -18,6 +20,7 @@ from ridelake.trips.silver import silver_table
 from tests.support.compare import assert_same_rows, rows, run_sql
 from tests.support.faults import stops_before_committing
 from tests.support.records import Record, change, numbered, trip
+from tests.support.traffic import rows_shuffled
 
 
 @pytest.fixture
@@ -73,6 +76,20 @@ def test_input_is_capped_per_batch_and_a_second_run_reads_nothing(lake, log):
     assert bronze_table(lake).read().count() == 3
 
 
+def test_a_micro_batch_is_read_once_even_if_it_overlaps_bronze(lake, log):
+    log.add(*numbered([trip()] * 6))
+    log.add(*numbered([trip()] * 7, first_offset=3))
+    wait_for(query := trips.into_bronze(lake, log))
+    assert [progress.numInputRows for progress in query.recentProgress] == [6, 7]
+    assert bronze_table(lake).read().count() == 10
+
+
+def test_one_large_file_is_landed_in_portions(spark, lake, log):
+    log.add(*numbered([trip()] * 30))
+    wait_for(trips.into_bronze(lake, open_log(spark, f"{log.path}?max_records_per_batch=10")))
+    assert [version.rows_written for version in bronze_table(lake).history()] == [0, 10, 10, 10]
+
+
 @pytest.mark.parametrize("stopped_table", ["bronze_trips", "silver_trips"])
 def test_bronze_and_silver(lake, log, zones, feed, expected, stopped_table):
     def both_streams():
@@ -93,9 +110,10 @@ def test_running_streams_pick_up_new_records(lake, log, zones):
     try:
         for offset, value in enumerate(["junk", trip(total_amount=1), trip(total_amount=2)]):
             log.add(Record(offset, value))
-            for stream in reversed(streams):
-                stream.processAllAvailable()
-            assert silver_table(lake).current().progress.marks == {0: offset}
+            deadline = time.monotonic() + 120
+            while silver_table(lake).current().progress.marks != {0: offset}:
+                assert all(stream.isActive for stream in streams) and time.monotonic() < deadline
+                time.sleep(0.2)
     finally:
         for stream in streams:
             stream.stop()
@@ -139,6 +157,15 @@ def test_fleet_summary(lake, log, feed, expected):
     assert_same_rows(mirrors.fleet_summary(lake), expected("fleet_by_city"))
 
 
+def test_the_fleet_summary_shuffles_only_the_batch(spark, lake, log, tmp_path):
+    run = to_the_end(mirrors.into_fleet_summary, lake, log)
+    log.add(*numbered(change("r", n, city="A") for n in range(10_000)))
+    run()
+    log.add(*numbered((change("u", n, 2, city="B", rating=4) for n in range(100)), 10_000))
+    assert rows_shuffled(spark, tmp_path / "events", run) <= 1_000
+    assert rows(mirrors.fleet_summary(lake)) == [("A", 9_900, 0, 0, None), ("B", 100, 0, 100, 4)]
+
+
 def test_a_city_left_empty_has_no_row(lake, log):
     log.add(*numbered([change("c", 1, city="A", rating="AZ8="), change("c", 2, city="B")]))
     log.add(*numbered([change("u", 1, 2, city="C", rating=-1, active="y"), change("d", 2, 2)], 2))
