@@ -81,19 +81,6 @@ def _merged_in_two_steps(
     return mirror, at_marks
 
 
-def _against_sources(
-    spark: SparkSession, folder: str, compare: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    """``compare`` of each source table's mirrored rows and its extract."""
-    compared = {}
-    for source in (CUSTOMERS, DECODED_DRIVERS):
-        extract = InputFolder(spark, folder).extract(source.name)
-        changes = _changes(spark, folder, source)
-        mirrored = replay.final_state(changes, source, extract.drop("id").columns)
-        compared[source.name] = compare(mirrored, extract)
-    return union_labelled("source_table", compared)
-
-
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land both change logs in bronze and return the stored rows."""
     inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
@@ -213,12 +200,24 @@ def version_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Compare both mirrors with their source tables, row by row."""
-    return _against_sources(spark, folder, reconcile.disagreements)
+    compared = {}
+    for source in (CUSTOMERS, DECODED_DRIVERS):
+        extract = InputFolder(spark, folder).extract(source.name)
+        changes = _changes(spark, folder, source)
+        mirrored = replay.final_state(changes, source, extract.drop("id").columns)
+        compared[source.name] = reconcile.disagreements(mirrored, extract)
+    return union_labelled("source_table", compared)
 
 
 def range_checksums(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare both mirrors with their source tables by a checksum per range of ids."""
-    return _against_sources(spark, folder, reconcile.range_checksums)
+    """Store both mirrors, and narrow down by checksums where they differ from their sources."""
+
+    def compare(source: SourceTable) -> DataFrame:
+        mirror = _merged_mirror(spark, folder, DECODED_DRIVERS if source is DRIVERS else source)
+        extract = InputFolder(spark, folder).extract(source.name)
+        return reconcile.stored_checksums(mirror, extract)
+
+    return for_each_source(spark, compare)
 
 
 def resync_from_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.cdc.envelope import select_changes
 from ridelake.cdc.mirror import Mirror
-from ridelake.cdc.source_tables import EPOCH_MICROS
+from ridelake.cdc.replay import final_state
+from ridelake.cdc.source_tables import EPOCH_MICROS, SOURCE_TABLES
+from ridelake.operators.bounded import split_by_keys
 from ridelake.operators.keyed import differences, row_hash, union_labelled
-from ridelake.session import checkpoint
+from ridelake.session import checkpoint, concurrently
+from ridelake.storage.lake import Lake
 
-RANGE_BITS = 8
+RANGE_BITS, FINE_BITS = 8, 2
 
 
 class RepairFailed(RuntimeError):
     """The mirror still differs from the source after a repair."""
 
 
+def for_each_mirror(
+    lake: Lake, extracts: Mapping[str, DataFrame], compare: Callable[[Mirror, DataFrame], DataFrame]
+) -> DataFrame:
+    """``compare`` of each stored mirror and its extract, labelled with ``source_table``."""
+    mirrors = {name: Mirror(lake, SOURCE_TABLES[name]) for name in extracts}
+    results = concurrently(lake.spark, lambda name: compare(mirrors[name], extracts[name]), mirrors)
+    return union_labelled("source_table", dict(zip(extracts, results)))
+
+
 def range_checksums(mirrored: DataFrame, extract: DataFrame, bits: int = RANGE_BITS) -> DataFrame:
     """Per range of ``2 ** bits`` ids: the rows on either side, and whether all their values agree.
 
@@ -25,8 +40,7 @@ def range_checksums(mirrored: DataFrame, extract: DataFrame, bits: int = RANGE_B
     """
     sides = union_labelled("side", {"silver": _comparable(mirrored, extract), "source": extract})
     in_silver, digest = F.col("side") == "silver", row_hash(extract.columns)
-    first_id = F.shiftleft(F.shiftright("id", bits), bits)
-    ranges = sides.withColumn("first_id", first_id).groupBy("first_id")
+    ranges = sides.withColumn("first_id", _first_id(bits)).groupBy("first_id")
     return ranges.agg(
         (F.col("first_id") + (2**bits - 1)).alias("last_id"),
         F.count_if(in_silver).alias("silver_rows"),
@@ -35,6 +49,64 @@ def range_checksums(mirrored: DataFrame, extract: DataFrame, bits: int = RANGE_B
     )
 
 
+def stored_checksums(mirror: Mirror, extract: DataFrame) -> DataFrame:
+    """A stored mirror's ``range_checksums`` that agree, and those of the parts of each other one.
+
+    The parts have ``2 ** FINE_BITS`` ids. Rows in the ranges that agree are hashed only once.
+    """
+    mirrored, extract = _as_stored(mirror, extract)
+    wide = checkpoint(range_checksums(mirrored, extract))
+    differing = wide.where(~F.col("agrees"))
+
+    def inside(rows: DataFrame) -> DataFrame:
+        ranged = rows.withColumn("first_id", _first_id(RANGE_BITS))
+        return split_by_keys(ranged, differing, ["first_id"])[0].drop("first_id")
+
+    fine = range_checksums(inside(mirrored), inside(extract), FINE_BITS)
+    whole = differing.select(F.col("first_id").alias("whole"))
+    parts = fine.join(whole, _first_id(RANGE_BITS, "first_id") == F.col("whole"), "left_semi")
+    return wide.where("agrees").union(parts)
+
+
+def _first_id(bits: int, column: str = "id") -> Column:
+    return F.shiftleft(F.shiftright(column, bits), bits)
+
+
+def _as_stored(mirror: Mirror, extract: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A mirror's stored rows, and its source with doubles wherever the mirror keeps doubles."""
+    stored = mirror.rows(extract.drop("id").columns)
+    doubles = {name: F.col(name).cast(kind) for name, kind in stored.dtypes if kind == "double"}
+    return stored, extract.withColumns(doubles)
+
+
+def audit_stored(mirror: Mirror, extract: DataFrame) -> DataFrame:
+    """The ``disagreements`` of the rows as they are stored, each with its ``cause``.
+
+    Bronze is replayed for just these ids. A row is 'damaged' if it isn't what the records up to the
+    saved offsets make it, and 'behind' if the later records will set it right. Otherwise the log
+    itself misinforms the mirror, and the fault lies 'upstream'. Nothing is written to the lake.
+    """
+    stored, extract = _as_stored(mirror, extract)
+    differing = checkpoint(disagreements(stored, extract))
+
+    def suspects(rows: DataFrame) -> DataFrame:
+        return split_by_keys(rows, differing, ["id"])[0]
+
+    def unlike(rows: DataFrame, changes: DataFrame, flag: str) -> DataFrame:
+        replayed = final_state(changes, mirror.source, stored.columns[1:])
+        found = disagreements(replayed, _comparable(suspects(rows), extract))
+        return found.select("id", F.lit(True).alias(flag))
+
+    changes = checkpoint(suspects(select_changes(mirror.bronze.read().drop("value_json"))))
+    merged = changes.where(mirror.bronze.processed(mirror.table.current().progress))
+    cause = F.when(F.col("damaged"), "damaged").when(F.col("wrong"), "upstream").otherwise("behind")
+    return (
+        differing.join(unlike(stored, merged, "damaged"), "id", "left")
+        .join(unlike(extract, changes, "wrong"), "id", "left")
+        .select(*differing.columns, cause.alias("cause"))
+    )
+
+
 def disagreements(mirrored: DataFrame, extract: DataFrame) -> DataFrame:
     """The ids on which the two differ in any column of ``extract``, with ``status`` and columns."""
     columns = sorted(set(extract.columns) - {"id"})

@@ -46,6 +46,7 @@ _OPTIONS = {
         "default": Retries().delay_seconds,
         "help": "seconds before a failed stage is tried again",
     },
+    "--ledger": {"action": "store_true", "help": "record the rows that each stage changed"},
     "--keep-versions": {"type": int, "default": KEPT_VERSIONS, "help": "versions kept per table"},
     "--verify": {"action": "store_true", "help": "also read the tables to compare their rows"},
     "--name": {"required": True, "help": "name of a lake table"},
@@ -57,6 +58,7 @@ _OPTIONS = {
     "query": {"metavar": "QUERY", "help": "SQL in which the tables go by their names"},
     "--inputs": {"required": True, "help": "folder with each input table as NAME.parquet"},
     "--zones": {"help": "Parquet file of the zones, for the reports that need it"},
+    "--against": {"help": "the source tables as for --source, for the reports that need them"},
     "--at": {"type": datetime.fromisoformat, "help": "moment to report on, in UTC (default now)"},
     "--output": {"help": "new folder for the whole result as Parquet (default print its start)"},
 }
@@ -65,7 +67,7 @@ _STREAM = "--lake --log --once --trigger --max-seconds"
 _COMMANDS = {
     commands.run: (
         "--lake --customer-log --driver-log --trip-log --zone-lookup --source "
-        "--run-time --retry-delay"
+        "--run-time --retry-delay --ledger"
     ),
     commands.cdc_bronze: "--lake --table --log --starting-offsets --ending-offsets",
     commands.cdc_silver: "--lake --table",
@@ -82,7 +84,9 @@ _COMMANDS = {
     commands.trip_gold: "--lake",
     commands.trip_quarantine: "--lake --log",
     commands.trip_backfill: "--lake --file --zone-lookup",
-    commands.health: "--lake --source --run-time",
+    commands.trip_replay: "--lake --zone-lookup",
+    commands.trip_restate: "--lake --zone-lookup --output",
+    commands.health: "--lake --source --run-time --output",
     commands.health_import: "--lake --file",
     commands.validate: "--lake --source",
     commands.stream_mirror: f"{_STREAM} --table",
@@ -92,10 +96,10 @@ _COMMANDS = {
     commands.stream_gold: f"{_STREAM} --zone-lookup",
     commands.tables: "--lake",
     commands.show: "--lake --name --version --output",
-    commands.versions: "--lake --name",
+    commands.versions: "--lake --name --output",
     commands.rollback: "--lake --name --to-version",
     commands.maintain: "--lake --keep-versions --verify",
-    commands.report: "report --lake --zones --at --output",
+    commands.report: "report --lake --zones --against --at --output",
     commands.audit: "audit --inputs --output",
     commands.sql: "query --lake --output",
 }

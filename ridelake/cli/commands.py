@@ -25,7 +25,7 @@ from ridelake.storage.lake import Lake
 from ridelake.streaming import mirrors, monitors, trips
 from ridelake.streaming.runner import ONCE, Trigger, wait_for
 from ridelake.trips import bronze as event_bronze
-from ridelake.trips import gold, publish, silver
+from ridelake.trips import gold, publish, recovery, restatement, silver
 from ridelake.trips.events import read_trip_file
 
 _PRINTED_ROWS = 100
@@ -40,6 +40,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         read_extracts(spark, args.source),
         args.run_time or _now(),
         Retries(delay_seconds=args.retry_delay),
+        args.ledger,
     ).raise_on_failure()
     print("OK: all stages are done and the mirrors match the source tables.")
 
@@ -141,13 +142,25 @@ def trip_backfill(spark: SparkSession, args: Namespace) -> None:
     silver.backfill(Lake(spark, args.lake), read_trip_file(spark, args.file), zones)
 
 
+def trip_replay(spark: SparkSession, args: Namespace) -> None:
+    """Recover the quarantined trips that failed only on the form of a time or number."""
+    outcomes = recovery.replay(Lake.existing(spark, args.lake), read_zones(spark, args.zone_lookup))
+    _print("Outcomes so far", outcomes.read().groupBy("outcome").count())
+
+
+def trip_restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry a corrected zone lookup into silver and gold, and print or export what moved."""
+    lake, zones = Lake.existing(spark, args.lake), read_zones(spark, args.zone_lookup)
+    _deliver("Restated", restatement.restate_zones(lake, zones), args)
+
+
 def health(spark: SparkSession, args: Namespace) -> None:
     """Append a health row, rebuild and print the alerts, and fail on drift."""
     lake = Lake.existing(spark, args.lake)
     row = measure.record_run(lake, read_extracts(spark, args.source), args.run_time or _now())
     runs = measure.health_table(lake).read()
     _print("This run", row)
-    _print("Runs with alerts", alerts.active_alerts(runs))
+    _deliver("Runs with alerts", alerts.active_alerts(runs), args)
     _print("Mean lag of the last ten runs", alerts.average_lag(runs))
     _print("Runs with drift", alerts.drift_runs(runs))
     measure.require_no_drift(row.first().silver_pg_delta)
@@ -214,7 +227,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
 def versions(spark: SparkSession, args: Namespace) -> None:
     """List a table's versions with their commit time and operation, newest first."""
     listed = inventory.versions(Lake.existing(spark, args.lake), [args.name])
-    _print("Versions", listed.orderBy("version", ascending=False))
+    _deliver("Versions", listed.orderBy("version", ascending=False), args)
 
 
 def rollback(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +250,8 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Print or export a report on the stored tables."""
-    stored = StoredLake(Lake.existing(spark, args.lake), args.at or _now(), args.zones)
+    lake = Lake.existing(spark, args.lake)
+    stored = StoredLake(lake, args.at or _now(), args.zones, args.against)
     _deliver(args.report, REPORTS[args.report](stored), args)
 
 

@@ -12,10 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.cdc import audits, evolution, history, identity, replay
+from ridelake.cdc import audits, evolution, history, identity, reconcile, replay
 from ridelake.cdc import bronze as change_bronze
 from ridelake.cdc import queries as change_queries
 from ridelake.cdc.envelope import select_changes
+from ridelake.cdc.mirror import Mirror
 from ridelake.cdc.source_tables import (
     CUSTOMER_COLUMNS,
     CUSTOMERS,
@@ -28,7 +29,7 @@ from ridelake.health import alerts, hindsight, measure
 from ridelake.logs import queries as log_queries
 from ridelake.models import anomalies, clusters, fares, flow, forecast
 from ridelake.operators.keyed import union_labelled
-from ridelake.sources.inputs import read_zones
+from ridelake.sources.inputs import read_extracts, read_zones
 from ridelake.storage.lake import Lake
 from ridelake.storage.table import Table
 from ridelake.streaming import mirrors, monitors
@@ -44,6 +45,14 @@ class StoredLake:
     lake: Lake
     at: datetime
     zone_lookup: str | None = None
+    source: str | None = None
+
+    def against_source(self, compare: Callable[[Mirror, DataFrame], DataFrame]) -> DataFrame:
+        """``compare`` of each stored mirror and its source table, labelled with its name."""
+        if self.source is None:
+            raise ValueError("This report needs the source tables.")
+        extracts = read_extracts(self.lake.spark, self.source)
+        return reconcile.for_each_mirror(self.lake, extracts, compare)
 
     def per_source(self, table: Callable[[Lake, SourceTable], Table]) -> DataFrame:
         """The rows of a table that each source table has, labelled with ``source_table``."""
@@ -100,6 +109,8 @@ REPORTS: dict[str, Callable[[StoredLake], DataFrame]] = {
     "sequence-anomalies": lambda s: audits.sequence_anomalies(s.changes()),
     "out-of-order-changes": lambda s: audits.out_of_order_changes(s.changes()),
     "changed-ids": lambda s: audits.changed_id_estimates(s.changes()),
+    "differing-rows": lambda s: s.against_source(reconcile.audit_stored),
+    "range-checksums": lambda s: s.against_source(reconcile.stored_checksums),
     "number-profiles": lambda s: quality.profile_numbers(s.events),
     "duplicate-trips": lambda s: quality.duplicate_groups(type_trips(s.events)),
     "arrival-delays": lambda s: quality.arrival_delays(type_trips(s.events)),
@@ -142,7 +153,6 @@ AUDITS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "declared-columns": change_queries.declared_columns,
     "capture-lag": change_queries.approx_capture_lag,
     "deletes": change_queries.delete_audit,
-    "range-checksums": change_queries.range_checksums,
     "differing-rows": change_queries.reconcile_rows,
     "field-drift": trip_queries.field_drift,
     "deliveries": trip_queries.delivery_audit,

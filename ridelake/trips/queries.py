@@ -27,6 +27,7 @@ from ridelake.trips.cleaning import (
     typed_records,
     with_zone_names,
 )
+from ridelake.trips.recovery import replay
 
 
 def derived_trips(inputs: InputFolder, *columns: str) -> DataFrame:
@@ -106,6 +107,15 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return bronze.quarantine(Lake.scratch(spark), records).records()
 
 
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Build silver and the quarantine, recover what can be, and return each reject's outcome."""
+    inputs, lake = InputFolder(spark, folder), Lake.scratch(spark)
+    records, zones = inputs.log(TRIP_LOG).read(), inputs.zones()
+    silver.merge(lake, records, zones)
+    bronze.quarantine(lake, records)
+    return replay(lake, zones).read()
+
+
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every numeric trip field before any cleaning."""
     records = distinct_records(InputFolder(spark, folder).log(TRIP_LOG).read())

@@ -48,6 +48,7 @@ STATEMENTS = {
     trips.gold_hourly: "trip_gold",
     trips.file_backfill: "backfilled_trips",
     trips.reject_quarantine: "trip_rejects",
+    trips.quarantine_replay: "replay_outcomes",
     trips.bronze_profile: "number_profiles",
     trips.field_drift: "sent_fields",
     trips.duplicate_groups: "resent_trips",

@@ -19,6 +19,7 @@ from ridelake.storage.versions import Folder
 from tests.support.compare import assert_same_rows, frame, records, rows, run_sql
 from tests.support.faults import stops_before_committing
 from tests.support.records import Record, change, log_rows, numbered, utc
+from tests.support.traffic import rows_shuffled
 
 
 @pytest.fixture
@@ -131,17 +132,46 @@ def test_keys_that_cannot_be_columns_are_reported_and_kept(run, mirror, caplog):
     assert rows(mirror.rows(["NAME", "x;y", "_winner", "op"])) == [(1, "b", "c", "d", "e")]
 
 
-def test_keys_beyond_the_column_limit_lose_no_value(run, mirror, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_COLUMNS", 6)
-    run(change("c", 1, **{f"k{n}": n for n in range(9)}))
-    assert mirror.rows().columns == ["id", *CUSTOMERS.columns, "k0"]
-    assert rows(mirror.rows(["k0", "k8"])) == [(1, "0", "8")]
+def test_thousands_of_new_keys_all_become_columns(run, mirror, caplog):
+    keys = {f"k{n:04d}": n for n in range(2_100)}
+    run(change("c", 1, **keys, **{"z z": "unsafe"}))
+    assert mirror.rows().columns == ["id", *CUSTOMERS.columns, *keys]
+    assert rows(mirror.rows(["k0000", "k2099"])) == [(1, "0", "2099")]
+    assert "['z z']" in caplog.text
 
 
-def test_a_merge_rewrites_only_the_buckets_of_its_ids(run):
+def test_more_new_keys_than_can_be_fetched_fail_the_merge(run, mirror, monkeypatch):
+    monkeypatch.setattr(evolution, "MAX_NEW_KEYS", 8)
+    with pytest.raises(ValueError, match="at most 8 new image keys"):
+        run(change("c", 1, **{f"k{n}": n for n in range(9)}))
+    assert rows(mirror.rows()) == []
+
+
+def test_a_small_batch_writes_only_its_own_rows(run):
     first = run(*(change("r", n) for n in range(200)))
     second = run(change("u", 7, ts_ms=2))
-    assert len(set(first.folders) & set(second.folders)) == MIN_BUCKETS - 1
+    assert set(first.folders) < set(second.folders)
+    assert (second.operation, second.rows_written) == ("merge", 1)
+
+
+def test_an_image_keeps_its_json_type_and_digits(spark):
+    images = [
+        '"abc"',
+        '"{\\"id\\":5}"',
+        '[{"id":5}]',
+        '{"z":12345678901234567.89,"id":5,"e":[1e400,-0.10],"s":"1e400 \\" 7"}',
+    ]
+    values = [f'{{"payload": {{"op": "c", "before": null, "after": {image}}}}}' for image in images]
+    landed = bronze.to_bronze(log_rows(spark, *values)).orderBy("kafka_offset").collect()
+    assert [(row.before_json, row.after_json) for row in landed] == [(None, i) for i in images]
+    rejected = bronze.rejects(log_rows(spark, *values)).select("kafka_offset", "reason")
+    assert rows(rejected) == [(0, "no_id"), (1, "no_id"), (2, "no_id")]
+
+
+def test_a_record_cannot_bring_its_own_seal(spark):
+    forged = '{"<seal>":true,"payload":{"op":"c","after":{"id":5}}} junk}'
+    assert rows(bronze.to_bronze(log_rows(spark, forged)).select("op")) == [(None,)]
+    assert rows(bronze.rejects(log_rows(spark, forged)).select("reason")) == [("not_json",)]
 
 
 def test_buckets_double_as_the_mirror_grows(spark, lake):
@@ -150,7 +180,7 @@ def test_buckets_double_as_the_mirror_grows(spark, lake):
     )
     mirror = Mirror(lake, CUSTOMERS, bucket_bytes=first.size // MIN_BUCKETS - 1)
     second = mirror.merge(parse_changes(log_rows(spark, Record(200, change("d", 0, ts_ms=2)))))
-    assert len(second.folders) == 2 * MIN_BUCKETS
+    assert len({folder.partition for folder in second.folders}) == 2 * MIN_BUCKETS
     assert rows(mirror.rows([])) == [(n,) for n in range(1, 200)]
 
 
@@ -245,10 +275,28 @@ def test_checksums_find_a_value_that_moved_to_another_column(spark):
     ]
 
 
+def test_the_stored_rows_are_audited_and_each_difference_has_its_cause(spark, run, lake, mirror):
+    run(*(change("r", n, name="a") for n in range(600)))
+    mirror.repair(frame(spark, id=[301], op=["u"], name=["planted"]))
+    bronze.land(lake, CUSTOMERS, log_rows(spark, Record(900, change("d", 302, ts_ms=2))))
+    ids = [n for n in range(601) if n != 302]
+    extract = frame(spark, id=ids, name=["a"] * len(ids))
+    before = mirror.table.current()
+    assert rows(reconcile.audit_stored(mirror, extract)) == [
+        (301, "different", "name", "damaged"),
+        (302, "missing_in_source", None, "behind"),
+        (600, "missing_in_silver", None, "upstream"),
+    ]
+    ranges = rows(reconcile.stored_checksums(mirror, extract))
+    assert ranges[0] == (0, 255, 256, 256, True)
+    assert [row[:4] for row in ranges if not row[4]] == [(300, 303, 4, 3), (600, 603, 0, 1)]
+    assert mirror.table.current() == before
+
+
 class TestBacklog:
     @pytest.fixture
     def mirror(self, lake) -> Mirror:
-        return Mirror(lake, CUSTOMERS, backlog=Backlog(max_share=9, max_batches=2, min_bytes=0))
+        return Mirror(lake, CUSTOMERS, backlog=Backlog(max_share=9, max_batches=2))
 
     @pytest.fixture
     def loaded(self, run):
@@ -258,14 +306,30 @@ class TestBacklog:
     def changed(mirror) -> list[tuple]:
         return rows(mirror.rows(["name"]).where("id < 4"))
 
-    def test_only_small_batches_wait_beside_a_large_bucket(self):
-        def allows(*sizes):
-            return Backlog(min_bytes=100).allows([Folder("", "0", size) for size in sizes])
-
-        assert allows(100, 25) and allows(1_000, *[1] * 32)
-        assert not (allows(99, 1) or allows(100, 25, 1) or allows(1_000, *[1] * 33))
-
-    def test_a_bucket_is_rewritten_only_when_its_backlog_is_full(self, run, mirror, loaded):
+    @pytest.mark.parametrize("unit", [1, 2**30])
+    def test_only_what_is_outweighed_is_rewritten_whatever_the_size(self, unit):
+        def due(*sizes):
+            folders = [Folder("", "0", size * unit) for size in sizes]
+            return [folder.size // unit for folder in Backlog(max_batches=4).due(folders)]
+
+        assert due(100, 60, 40) == due(100, 1, 1, 1, 1) == []
+        assert due(100, 60, 41) == [100, 60, 41]
+        assert due(100, 20, 2, 1, 1, 1) == [2, 1, 1, 1]
+        assert due(100, 16, 8, 4, 2, 1) == [2, 1]
+
+    def test_reading_and_comparing_shuffle_only_the_batch(
+        self, spark, run, mirror, tmp_path, nothing_is_small
+    ):
+        old = run(*(change("r", n, name="a") for n in range(10_000)))
+        new = run(*(change("u", n, ts_ms=2, name="b") for n in range(100)))
+        assert len(mirror.table.partitions_changed(old.number, new)) == MIN_BUCKETS
+        live, feed = mirror.rows(), mirror.changes_between(old, new)
+        assert 200 <= rows_shuffled(spark, tmp_path / "live", live.toArrow) <= 400
+        assert rows_shuffled(spark, tmp_path / "feed", feed.toArrow) <= 800
+        shown = feed.select("id", "old_name", "new_name")
+        assert (live.count(), rows(shown)) == (10_000, [(n, "a", "b") for n in range(100)])
+
+    def test_too_many_batches_are_merged_with_each_other(self, run, mirror, loaded):
         run(change("u", 1, 7, name="newer"), change("d", 2, 7), change("u", 3, 4, name="older"))
         waiting = run(change("u", 1, 6, name="late"), change("u", 2, 6, name="revived"))
         assert set(loaded.folders) < set(waiting.folders)
@@ -273,7 +337,8 @@ class TestBacklog:
         assert mirror.rows().count() == 99
 
         full = run(change("u", 1, 8, name="newest"))
-        assert len(set(loaded.folders) - set(full.folders)) == 1
+        assert set(loaded.folders) < set(full.folders)
+        assert len(full.folders) <= len(waiting.folders)
         assert self.changed(mirror) == [(0, "first"), (1, "newest"), (3, "first")]
         assert mirror.rows().count() == 99
 

@@ -13,7 +13,7 @@ from tests.support.compare import assert_same_rows, run_sql
 RUN = """
     run --lake {lake} --customer-log {tables}/customer_log.parquet
     --driver-log {tables}/driver_log.parquet --trip-log {tables}/trip_log.parquet
-    --zone-lookup {zones} --source {source} --run-time 2025-03-31T00:00:00
+    --zone-lookup {zones} --source {source} --run-time 2025-03-31T00:00:00 --ledger
 """
 
 # The reports on stored tables that have a statement over the raw tables to be compared with.
@@ -113,7 +113,9 @@ def test_a_published_file_reaches_gold(cli, lake, tmp_path):
     merged = lake.table("silver_trips").current()
     cli("trip-backfill --lake {lake} --file {tables}/trip_records.parquet --zone-lookup {zones}")
     cli("trip-gold --lake {lake}")
+    cli("trip-restate --lake {lake} --zone-lookup {zones}")
     assert lake.table("silver_trips").current() == merged
+    cli("trip-replay --lake {lake} --zone-lookup {zones}")
     assert lake.table("bronze_trips").read().count() == 300
     assert 0 < lake.table("rejects_trips").read().count() < 300
     (in_gold,) = lake.table("gold_trips").read().groupBy().sum("trip_count").first()
@@ -124,6 +126,8 @@ def test_versions_rollback_and_maintenance(cli, lake, awkward, tmp_path, capsys)
     cli("stream-gold --lake {lake} --log {tables}/trip_log.parquet --zone-lookup {zones} --once")
     cli("rollback --lake {lake} --name gold_trips --to-version 0")
     cli("versions --lake {lake} --name gold_trips")
+    cli("versions --lake {lake} --name gold_trips --output {out}", out=tmp_path / "versions")
+    assert pq.read_table(tmp_path / "versions")["version"].to_pylist() == [2, 1, 0]
     cli("tables --lake {lake}")
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|rollback|0|" in printed and "|gold_trips|0|\n" in printed
@@ -207,7 +211,7 @@ def test_audits_of_the_inputs(cli, tmp_path, audit):
 
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_on_stored_tables(loaded, awkward, tmp_path, report):
-    options = "--lake {lake} --zones {zones} --at 2025-03-17 --output {out}"
+    options = "--lake {lake} --zones {zones} --against {source} --at 2025-03-17 --output {out}"
     loaded(f"report {report} {options}", out=tmp_path / "report")
     result = pq.read_table(tmp_path / "report")
     assert result.num_rows > 0 or report in ("schedule-gaps", "missed-events")

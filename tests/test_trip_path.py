@@ -7,12 +7,13 @@ import pytest
 
 from ridelake.plain_sql import statement
 from ridelake.storage.table import Table
-from ridelake.trips import bronze, gold, quality, silver
-from ridelake.trips.cleaning import failed_check, type_trips, typed_records
+from ridelake.trips import bronze, gold, quality, recovery, restatement, revenue, silver
+from ridelake.trips.cleaning import failed_check, trips_in_log, type_trips, typed_records
 from ridelake.trips.events import parse_events, read_trip_file
-from tests.support.compare import assert_same_rows, rows, run_sql
+from tests.support.compare import assert_same_rows, frame, rows, run_sql
 from tests.support.faults import stops_before_committing
-from tests.support.records import Record, log_rows, trip
+from tests.support.records import Record, log_rows, numbered, trip
+from tests.support.traffic import rows_shuffled
 
 NAN = float("nan")
 NEXT_DAY = "2025-03-11T00:00:00"
@@ -148,3 +149,95 @@ def test_trips_at_the_ends_of_the_calendar_are_stored(run, lake):
     assert gold.refresh(lake) == {"0001-01-01", "9999-12-31"}
     hours = rows(gold.gold_table(lake).read().select("pickup_hour"))
     assert hours == [(datetime(1, 1, 1),), (datetime(9999, 12, 31, 23),)]
+
+
+def test_a_small_batch_costs_silver_and_gold_only_its_own_rows(spark, run, lake, tmp_path):
+    run(*(trip(VendorID=n, fare_amount=n % 2) for n in range(5_000)))
+    gold.refresh(lake)
+    batch = (trip(VendorID=n, fare_amount=n % 2, total_amount=13) for n in range(4_970, 5_020))
+    assert run(*numbered(batch, 5_000)).rows_written == 50
+    assert rows_shuffled(spark, tmp_path / "events", lambda: gold.refresh(lake)) <= 300
+    totals = gold.gold_table(lake).read().select("trip_count", "avg_fare", "total_revenue")
+    assert rows(totals) == [(5_020, 0.5, 4_970 * 12 + 50 * 13)]
+
+
+@pytest.mark.parametrize(("wrong", "right", "revenue"), [(1e300, 2.5, 2.5), (0, None, None)])
+def test_taking_back_an_amount_leaves_no_trace_in_gold(run, lake, wrong, right, revenue):
+    run(trip(total_amount=wrong), *(trip(VendorID=n, total_amount=None) for n in range(2, 500)))
+    gold.refresh(lake)
+    assert run(Record(999, trip(total_amount=right))).rows_written == 1
+    gold.refresh(lake)
+    totals = gold.gold_table(lake).read().select("trip_count", "total_revenue")
+    assert rows(totals) == [(499, revenue)]
+
+
+def test_many_small_batches_give_the_gold_of_one_run(spark, lake, zones, generated):
+    whole = pq.read_table(f"{generated}/trip_log.parquet")
+    for batch in (whole[600:], whole[:300], whole[250:600]):
+        silver.merge(lake, spark.createDataFrame(batch), zones)
+        gold.refresh(lake)
+    trips = silver.to_silver(parse_events(spark.createDataFrame(whole)), zones)
+    assert_same_rows(gold.gold_table(lake).read(), gold.hourly_totals(trips))
+
+
+def test_a_replay_adds_repaired_trips_once_even_if_it_is_stopped(spark, run, lake, zones):
+    values = [
+        trip(),
+        trip("2025-03-10 08:15:00", total_amount=99),
+        trip("2025-03-10T08:20:00.25Z", fare_amount="7.5"),
+        trip("2025-03-10T08:20:00", fare_amount="8"),
+        trip(fare_amount="1e3"),
+    ]
+    merged = run(*values)
+    bronze.quarantine(lake, log_rows(spark, *values))
+    with stops_before_committing("replayed_trips"):
+        recovery.replay(lake, zones)
+    for _ in range(2):
+        outcomes = recovery.replay(lake, zones).read().select("kafka_offset", "outcome")
+        assert rows(outcomes) == [(1, "known"), (2, "superseded"), (3, "added"), (4, "rejected")]
+    assert stored(lake, "fare_amount", "total_amount") == [(8, 12), (10, 12)]
+    assert rows(gold.gold_table(lake).read().select("trip_count", "avg_fare")) == [(2, 9)]
+    assert silver.silver_table(lake).current().progress == merged.progress
+
+
+def test_a_corrected_lookup_rewrites_only_the_days_with_a_wrong_name(spark, run, lake):
+    elsewhere = trip(NEXT_DAY, PULocationID=3, DOLocationID=3)
+    merged = run(trip(), trip(PULocationID=2, DOLocationID=1, total_amount=5), elsewhere)
+    corrected = frame(spark, location_id=[1, 2, 3], zone_name=["Pier", "Docks", "docks "])
+    hour = datetime(2025, 3, 10, 8)
+    assert rows(restatement.restate_zones(lake, corrected)) == [
+        (hour, "Docks", 2, 1, 17, 5),
+        (hour, "Pier", 0, 1, None, 12),
+    ]
+    restated = silver.silver_table(lake).current()
+    assert stored(lake, "pickup_zone", "dropoff_zone")[:2] == [("Docks", "Pier"), ("Pier", "Docks")]
+    assert (restated.rows_written, restated.progress) == (2, merged.progress)
+    assert rows(restatement.restate_zones(lake, corrected)) == []
+    assert silver.silver_table(lake).current() == restated
+
+
+def test_refunds_are_matched_with_their_trips(spark):
+    refund = {"fare_amount": -10, "total_amount": -12}
+    log = log_rows(
+        spark,
+        trip(),
+        trip(**refund),
+        trip(fare_amount=-4, total_amount=-5),
+        trip(DOLocationID=3, total_amount=20),
+        trip(DOLocationID=4, **refund),
+        trip(DOLocationID=3, fare_amount=-1),
+    )
+    net = revenue.net_of_refunds(typed_records(log, "total_amount"))
+    assert rows(net) == [(1, date(2025, 3, 10), 2, 1, 1, 32, 5, 27)]
+
+
+def test_totals_beyond_their_parts_are_grouped_by_their_gap(spark):
+    log = log_rows(
+        spark,
+        trip(total_amount=11.75),
+        trip(NEXT_DAY, tip_amount=1, total_amount=12.75),
+        trip(DOLocationID=3, tip_amount=1.1, extra=0.9),
+        trip(DOLocationID=4, total_amount=None),
+    )
+    gaps = revenue.unexplained_amounts(trips_in_log(log, "total_amount", *revenue.CHARGES))
+    assert rows(gaps) == [(1, 175, 2, datetime(2025, 3, 10, 8, 15), datetime(2025, 3, 11))]
