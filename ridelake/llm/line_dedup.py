@@ -84,8 +84,9 @@ class LineIndex:
         """Levels only fall along the list, so a full level is always at its end."""
         while len(runs) >= self._fanout and runs[-self._fanout].level == runs[-1].level:
             runs, full = runs[: -self._fanout], runs[-self._fanout :]
-            # A union of equally bucketed tables keeps their buckets, so this moves no row either.
-            merged = union_all(self._read(run.folder) for run in full).dropDuplicates(_HASH)
+            # Spark unites equal buckets in one task, but only row by row, which the filter ensures.
+            parts = (self._read(run.folder).where(F.isnotnull("doc_id")) for run in full)
+            merged = union_all(parts).dropDuplicates(_HASH)
             runs.append(Run(self._write(merged), full[0].level + 1))
         return runs
 
