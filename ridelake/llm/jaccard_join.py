@@ -2,8 +2,7 @@
 
 1. Documents with equal sets are copies. Only the smallest id of each goes on, with their number.
 2. The chosen-path search connects the sets that may be similar into neighbourhoods.
-3. Within each neighbourhood, the whole sets are compared exactly. A large one is cut into blocks of
-   bounded size, and each task compares two blocks. It returns a count and at most one link per set.
+3. Within each neighbourhood, the links between the whole sets are counted exactly.
 4. The connected components of those links are the classes.
 
 So no link is false, each is counted once, and there is never a row per pair.
@@ -11,24 +10,19 @@ So no link is false, each is counted once, and there is never a row per pair.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrays import unite
 from ridelake.llm.chosen_path import Search, candidate_links
-from ridelake.llm.shingles import overlaps, shingles_of, signature_of
+from ridelake.llm.exact_links import BLOCK_BYTES, exact_links
+from ridelake.llm.shingles import shingles_of, signature_of
 from ridelake.operators.bounded import look_up
 from ridelake.operators.graphs import connected_components
 from ridelake.operators.keyed import best_per_key
 from ridelake.session import materialize, materialize_counted
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 4 * 2**20
 
-# What a set weighs in a block beyond its text, which also bounds a block's number of sets.
-_SET_BYTES = 4_096
 _VERSION = ["doc_id", "text_hash"]
 _FINGERPRINT = ["high", "low"]
 
@@ -42,8 +36,8 @@ def similarity_classes(
     """Per document: ``doc_id``, ``class_id``, ``n_links`` and the ``text_hash`` it was judged by.
 
     ``n_links`` counts the other documents that reach the threshold, copies included. ``class_id``
-    is the smallest id that links lead to. Time grows with the square of a neighbourhood's distinct
-    sets, as their links do, but is spread over tasks.
+    is the smallest id that links lead to. Copies and close near copies take linear time. Looser
+    groups take time with the square of their size, as their links do, but spread over tasks.
 
     Whole texts count, without case. One of under ``shingle_words`` words links only to texts of the
     same words, so null and empty texts are copies of each other. Rows with the same id are one
@@ -56,8 +50,14 @@ def similarity_classes(
     sets = materialize(
         best_per_key(signed, _FINGERPRINT, F.bitwise_not("doc_id"), F.count("*").alias("copies"))
     )
-    members = _neighbourhoods(sets, candidate_links(sets, search), block_bytes)
-    found = materialize(_compare(texts, members, search.threshold, shingle_words))
+    members = _neighbourhoods(sets, candidate_links(sets, search))
+    whole = (
+        texts.join(members.hint("shuffle_hash"), _VERSION)
+        .dropDuplicates(_VERSION)
+        .withColumn("shingles", shingles_of(F.col("text"), shingle_words))
+        .drop("text", "text_hash")
+    )
+    found = materialize(exact_links(whole, search.threshold, block_bytes))
     roots = connected_components(found.select("doc_id", "root").toDF("a", "b"))
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes, class_count = materialize_counted(
@@ -88,61 +88,12 @@ def drop_near_duplicates(docs: DataFrame, search: Search = Search()) -> DataFram
 
 
 def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
-    weight = F.zeroifnull(F.octet_length("text")).cast("long") + _SET_BYTES
-    signature = signature_of(F.col("text"), shingle_words)
-    signed = texts.select(*_VERSION, weight.alias("weight"), signature.alias("signature"))
-    flat = signed.select(*_VERSION, "weight", "signature.*")
-    return best_per_key(flat, ["doc_id"], F.col("text_hash"))
+    signed = texts.select(*_VERSION, signature_of(F.col("text"), shingle_words).alias("signature"))
+    return best_per_key(signed.select(*_VERSION, "signature.*"), ["doc_id"], F.col("text_hash"))
 
 
-def _neighbourhoods(sets: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
-    """The sets that have a candidate, with their ``neighbourhood`` and its number of ``blocks``."""
+def _neighbourhoods(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets that have a candidate, with the smallest id that candidates lead to."""
     others = connected_components(links).toDF("doc_id", "neighbourhood")
     everyone = others.union(others.select("neighbourhood", "neighbourhood").distinct())
-    members, count = materialize_counted(
-        sets.select(*_VERSION, "copies", "weight").join(everyone, "doc_id")
-    )
-    blocks = F.least(F.count("*"), F.ceil(F.sum("weight") / block_bytes)).alias("blocks")
-    return look_up(members, members.groupBy("neighbourhood").agg(blocks), ["neighbourhood"], count)
-
-
-def _compare(texts: DataFrame, members: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Send each set to every pair of its neighbourhood's blocks that includes its own."""
-    whole = (
-        texts.join(members.hint("shuffle_hash"), _VERSION)
-        .dropDuplicates(_VERSION)
-        .withColumn("shingles", shingles_of(F.col("text"), size))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    tiled = whole.select(
-        "neighbourhood",
-        F.least("block", "partner").alias("first"),
-        F.greatest("block", "partner").alias("second"),
-        *("block", "doc_id", "copies", "shingles"),
-    )
-
-    def compare_blocks(tile: pa.Table) -> pa.Table:
-        return _links_between_blocks(tile, threshold)
-
-    tiles = tiled.groupBy("neighbourhood", "first", "second")
-    return tiles.applyInArrow(compare_blocks, "doc_id long, links long, root long")
-
-
-def _links_between_blocks(tile: pa.Table, threshold: float) -> pa.Table:
-    """Per linked set, the documents it is linked to here, and the smallest id it reaches."""
-    tile = tile.sort_by("doc_id")
-    doc_ids, copies, block = (tile[name].to_numpy() for name in ("doc_id", "copies", "block"))
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("first", "second"))
-    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    if len(left) and len(right):
-        sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in tile["shingles"]]
-        sizes = np.array([len(one) for one in sets])
-        shared = overlaps([sets[row] for row in left], [sets[row] for row in right])
-        similar = shared / (sizes[left, None] + sizes[right] - shared) >= threshold
-        rows, columns = np.nonzero(np.triu(similar, 1) if left[0] == right[0] else similar)
-        a, b = left[rows], right[columns]
-        np.add.at(links, a, copies[b])
-        np.add.at(links, b, copies[a])
-        unite(roots, a, b)
-    return pa.table({"doc_id": doc_ids, "links": links, "root": doc_ids[roots]}).filter(links > 0)
+    return sets.select(*_VERSION, "copies").join(everyone, "doc_id")
