@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import collect_at_most
+from ridelake.session import materialize
 
 
 class SampleBound(NamedTuple):
@@ -32,20 +34,25 @@ def labelled_sample(examples: DataFrame, bound: SampleBound) -> list[tuple]:
     """
     usable = examples.where(F.isnotnull("label") & (F.col("text") != ""))
     hashed = usable.select("label", "text", F.xxhash64("text").alias("hash"))
-    in_order = Window.partitionBy("label").orderBy("hash")
-    bytes_before = F.sum("bytes").over(in_order) - F.col("bytes")
-    chosen = (
-        hashed.select("label", "hash", F.octet_length("text").alias("bytes"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(in_order))
-        .where(F.col("rank") <= bound.texts)
-        .withColumn("before", bytes_before)
-        .where(F.col("before") < bound.text_bytes)
-        .select("label", "hash")
-    )
-    keys = collect_at_most(chosen, bound.texts * bound.labels, "sampled texts")
-    if len({label for label, _ in keys}) > bound.labels:
-        raise ValueError(f"Expected at most {bound.labels:,} labels, found more.")
-    wanted = F.broadcast(examples.sparkSession.createDataFrame(keys, chosen.schema))
-    sample = hashed.join(wanted, ["label", "hash"], "left_semi").distinct().collect()
+    sized = hashed.select("label", "hash", F.octet_length("text").alias("bytes"))
+    keys, texts, text_bytes = [], Counter(), Counter()
+    for label, digest, size in sorted(_lowest_hashes(materialize(sized.distinct()), bound)):
+        if texts[label] < bound.texts and text_bytes[label] < bound.text_bytes:
+            keys.append((label, digest))
+            texts[label] += 1
+            text_bytes[label] += size
+    wanted = examples.sparkSession.createDataFrame(keys, sized.drop("bytes").schema)
+    sample = hashed.join(F.broadcast(wanted), ["label", "hash"], "left_semi").distinct().collect()
     return [(row.label, row.text) for row in sorted(sample, key=lambda row: (row.hash, row.label))]
+
+
+def _lowest_hashes(sized: DataFrame, bound: SampleBound) -> list[Row]:
+    """Per label, safely more rows than it may keep. A filter finds them, so no label is sorted."""
+    counts = collect_at_most(sized.groupBy("label").count(), bound.labels, "labels")
+    if not counts:
+        return []
+    expected = 2 * bound.texts + 30
+    labels, shares = zip(*((label, expected / count) for label, count in counts))
+    share = F.map_from_arrays(F.lit(list(labels)), F.lit(list(shares)))[F.col("label")]
+    lowest = sized.where(F.col("hash") / 2.0**64 + 0.5 <= share)
+    return collect_at_most(lowest, 3 * expected * len(counts), "sampled texts")
