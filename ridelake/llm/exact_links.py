@@ -26,6 +26,8 @@ BLOCK_BYTES = 4 * 2**20
 
 # What a set weighs in a block beyond its shingles, which also bounds a block's number of sets.
 _SET_BYTES = 4_096
+# Blocks grow towards their bound only once there are enough of them for some hundred tasks.
+_SMALL_BLOCK_SETS, _SMALL_BLOCKS = 100, 32
 _SHINGLE_BYTES = 8
 _SET = ["neighbourhood", "doc_id", "copies", "size", "shingles"]
 
@@ -59,9 +61,10 @@ def _shingle_count() -> Column:
 
 
 def _blocks_for(shingles: Column, block_bytes: int) -> Column:
-    """The blocks that sets of these sizes need; nulls don't count."""
-    weight = F.zeroifnull(F.sum(shingles * _SHINGLE_BYTES + _SET_BYTES))
-    return F.least(F.count(shingles), F.ceil(weight / block_bytes))
+    """The blocks for sets of these sizes; nulls don't count."""
+    sets, weight = F.count(shingles), F.sum(shingles * _SHINGLE_BYTES + _SET_BYTES)
+    to_share_the_work = F.least(F.ceil(sets / _SMALL_BLOCK_SETS), F.lit(_SMALL_BLOCKS))
+    return F.least(sets, F.greatest(F.ceil(weight / block_bytes), to_share_the_work))
 
 
 def _block_among(blocks: Column) -> Column:
