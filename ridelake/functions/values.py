@@ -58,4 +58,6 @@ def captured_decimal(text: Column, precision: int, scale: int) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower the letters A to Z and leave every other character alone."""
-    return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    # ``lower`` is much faster, and does the same where all characters are ASCII.
+    exact = F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)

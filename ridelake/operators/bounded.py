@@ -47,7 +47,8 @@ def split_by_keys(
     digest = f"xxhash64('filter', {', '.join(keys)})"
     word = F.expr(f"pmod(shiftright({digest}, 24), {_FILTER_WORDS})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (6, 12, 18)))
-    words = others.groupBy(word.alias("filter-word")).agg(F.bit_or(bits).alias("filter-bits"))
+    alike = others.select(*(F.col(k).try_cast(rows.schema[k].dataType).alias(k) for k in keys))
+    words = alike.groupBy(word.alias("filter-word")).agg(F.bit_or(bits).alias("filter-bits"))
     probed = rows.join(F.broadcast(words), word == F.col("filter-word"), "left")
     possible = F.equal_null(F.col("filter-bits").bitwiseAND(bits), bits)
     return tuple(probed.where(side).drop(*words.columns) for side in (possible, ~possible))

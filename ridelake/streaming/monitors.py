@@ -19,7 +19,7 @@ from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Partitioning
-from ridelake.streaming.runner import ONCE, Trigger, start
+from ridelake.streaming.runner import ONCE, Trigger, follow
 
 WINDOW_MS = 15 * 60 * 1_000
 SILENCE_MS = 300 * 1_000
@@ -70,7 +70,7 @@ def into_counts(
             )
             counts.merge(base, added, ["window_start"], add_up, progress=new.progress)
 
-    return start(lake, f"change_counts_{source.name}", log.stream(), apply, trigger)
+    return follow(lake, f"change_counts_{source.name}", log, counts, apply, trigger)
 
 
 def signs_of_life_table(lake: Lake, source: SourceTable) -> Table:
@@ -105,7 +105,7 @@ def into_signs_of_life(
         )
         table.merge(table.ensure(), widest(signs.dropna(), ["slot"]), ["slot"], widest)
 
-    return start(lake, f"signs_of_life_{source.name}", log.stream(), apply, trigger)
+    return follow(lake, f"signs_of_life_{source.name}", log, table, apply, trigger)
 
 
 def silences(signs_of_life: DataFrame) -> DataFrame:

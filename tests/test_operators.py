@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ridelake.operators.bounded import collect_at_most, look_up
+from ridelake.operators.bounded import collect_at_most, look_up, split_by_keys
 from ridelake.operators.graphs import connected_components, page_rank
 from ridelake.operators.keyed import best_per_key, differences
 from ridelake.operators.ordered import (
@@ -159,3 +159,11 @@ def test_page_rank_where_mixing_steps_gains_little(spark, links):
     origins, targets = zip(*links)
     edges = frame(spark, origin=origins, target=targets, weight=[1] * len(links))
     assert dict(rows(page_rank(edges))) == pytest.approx(exact_page_rank(Counter(links)), rel=5e-4)
+
+
+def test_splitting_by_keys_misses_none_and_mistakes_few(spark):
+    many = spark.range(100_000).selectExpr("nullif(id, 7) AS key")
+    few = spark.range(1_000).selectExpr("int(nullif(id, 7)) AS key")
+    maybe, surely_not = split_by_keys(many, few, ["key"])
+    assert 1_000 <= maybe.count() == 100_000 - surely_not.count() <= 1_010
+    assert surely_not.where("key IS NULL OR key < 1000").isEmpty()
