@@ -16,7 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import WHITE_SPACE, ascii_lower, joined_without, lines_of
+from ridelake.functions.values import ascii_lower
+from ridelake.llm.text import WHITE_SPACE, joined_without, lines_of
 from ridelake.operators.keyed import union_all
 from ridelake.session import materialize, scratch_path
 from ridelake.storage.files import Journal, Location

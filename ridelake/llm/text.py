@@ -42,12 +42,6 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     return F.arrow_udf(computed, returns)(text.cast("string"))
 
 
-def ascii_lower(text: Column) -> Column:
-    """A-Z in lower case. ``lower`` is much faster, but would change other capitals as well."""
-    exact = F.translate(text, CAPITALS.decode(), CAPITALS.decode().lower())
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(exact)
-
-
 def lines_of(text: Column) -> Column:
     """The lines of a text; a null or empty text has one empty line."""
     return F.split(F.coalesce(text, F.lit("")), "\n")

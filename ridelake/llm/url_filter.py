@@ -16,9 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.text import ascii_lower
+from ridelake.functions.values import ascii_lower
 from ridelake.operators.bounded import look_up
-from ridelake.session import materialize
+from ridelake.session import materialize, materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
 MAX_FILTER_BYTES = 64 * 2**20
@@ -85,8 +85,8 @@ class UrlList:
         self, listed: DataFrame, bits_per_url: int = 12, max_filter_bytes: int = MAX_FILTER_BYTES
     ):
         urls = listed.select(canonical(F.col("url")).alias("canonical"))
-        self._urls = materialize(urls.dropna().distinct())
-        wanted = min(self._urls.count() * bits_per_url / 8, max_filter_bytes)
+        self._urls, count = materialize_counted(urls.dropna().distinct())
+        wanted = min(count * bits_per_url / 8, max_filter_bytes)
         self._block_count = max(1, math.ceil(wanted / _BLOCK_BYTES))
         words = (F.bit_or(_bit(word)).alias(word) for word in _BLOCK_WORDS)
         self._blocks = materialize(self._hashed(self._urls).groupBy("block").agg(*words))
@@ -103,9 +103,12 @@ class UrlList:
         probed = self.probe(rows)
         hits, misses = probed.where("possible"), probed.where(~F.col("possible"))
         candidates = hits.select("canonical").distinct().hint("shuffle_hash")
-        confirmed = materialize(self._urls.join(candidates, "canonical"))
-        flags = confirmed.withColumn("listed", F.lit(True))
-        checked = look_up(hits, flags, ["canonical"], confirmed.count())
+        # The answers go back as digests, so that their number also bounds their bytes.
+        digest = F.unhex(F.sha2("canonical", 256)).alias("digest")
+        confirmed, count = materialize_counted(
+            self._urls.join(candidates, "canonical").select(digest, F.lit(True).alias("listed"))
+        )
+        checked = look_up(hits.select("*", digest), confirmed, ["digest"], count)
         marked = checked.unionByName(misses, allowMissingColumns=True)
         return marked.select(*rows.columns, F.isnotnull("listed").alias("listed"))
 
