@@ -32,7 +32,9 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _BOUNDARY = np.uint32(ord(" "))
 _CHARACTERS_PER_STEP = 2**18
 _PASSAGE_WORDS = (2, 4, 8, 16, 32, 64)
-_MINIBATCH, _LEAST_STEPS, _LEARNING_RATE = 32, 300, 4.0
+_MINIBATCH, _LEAST_STEPS, _LEARNING_RATE = 32, 300, 16.0
+# Averaging dilutes an embedding's gradient but not the output layer's, whose steps need a limit.
+_LARGEST_OUTPUT_STEP = 0.1
 _CALIBRATION_EVERY = 5
 
 
@@ -73,7 +75,7 @@ class Subwords(NamedTuple):
             by_place = sum(table.take(buckets, axis=0) for buckets in self.buckets(first, last))
             low, high = np.searchsorted(self.offsets, [first, last - 1], "right")
             starts = np.maximum(self.offsets[low - 1 : high] - first, 0)
-            totals[low - 1 : high] += np.add.reduceat(by_place, starts)
+            totals[low - 1 : high] += np.add.reduceat(by_place, starts, dtype=np.float64)
         return totals
 
 
@@ -92,13 +94,14 @@ class Evidence(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, and per bucket its logits, whether it was trained, and a 1 that counts it.
+    """The languages, a row per bucket, and the ``output`` layer from an average to logits.
 
-    The softmax layer is linear, so it is applied to each embedding once instead of to each average.
+    A bucket's row holds its embedding, whether it was trained, and a 1 that counts it.
     """
 
     languages: tuple[str, ...]
     table: np.ndarray
+    output: np.ndarray
     sharpness: float = 1.0
     growth: float = 0.0
     least_score: float = 0.5
@@ -128,7 +131,7 @@ class LanguageModel:
     def _evidence(self, texts: Sequence[str]) -> Evidence:
         sums = Subwords.of(texts).sums(self.table)
         means = sums / np.maximum(sums[:, -1:], 1)
-        return Evidence(means[:, :-2], sums[:, -1], means[:, -2])
+        return Evidence(means[:, :-2] @ self.output, sums[:, -1], means[:, -2])
 
     def calibrated(self, passages: list[str], truth: np.ndarray, precision: float) -> LanguageModel:
         """With the temperature and the limits of rejection that suit these unseen passages."""
@@ -175,8 +178,8 @@ def learn_languages(
         share = training if met[language] % _CALIBRATION_EVERY else calibration
         share.append((languages.index(language), text))
     random = np.random.default_rng(0)
-    table = _descend(*_passages(training, random), len(languages), epochs, random)
-    return LanguageModel(languages, table).calibrated(*_passages(calibration, random), precision)
+    layers = _descend(*_passages(training, random), len(languages), epochs, random)
+    return LanguageModel(languages, *layers).calibrated(*_passages(calibration, random), precision)
 
 
 def _passages(
@@ -197,8 +200,8 @@ def _passages(
 
 def _descend(
     passages: list[str], labels: np.ndarray, classes: int, epochs: int, random: np.random.Generator
-) -> np.ndarray:
-    """The table of a ``LanguageModel``, after minibatch steps at a rate that falls to zero."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """A model's table and output layer, after minibatch steps at a rate that falls to zero."""
     embeddings = np.zeros((2**_BUCKET_BITS + 1, _DIMENSIONS), np.float32)
     output = random.normal(size=(_DIMENSIONS, classes)).astype(np.float32)
     trained = np.zeros(len(embeddings), bool)
@@ -212,10 +215,13 @@ def _descend(
         error[np.arange(_MINIBATCH), labels[batch]] -= 1
         error *= _LEARNING_RATE * (1 - step / steps) / _MINIBATCH
         embeddings[used] -= shares.T @ (error @ output.T)
-        output -= hidden.T @ error
+        output -= (hidden.T @ error).clip(-_LARGEST_OUTPUT_STEP, _LARGEST_OUTPUT_STEP)
         trained[used] = True
+    if classes < _DIMENSIONS:
+        # The layer is linear, so applying it first gives the same logits from narrower rows.
+        embeddings, output = embeddings @ output, np.eye(classes)
     counted = np.arange(len(embeddings)) > 0
-    return np.column_stack([embeddings @ output, trained, counted])
+    return np.column_stack([embeddings, trained, counted]), output
 
 
 def _subword_shares(passages: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.language_id import Subwords, learn_languages
 from ridelake.llm.queries import languages
-from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns, words
 from tests.support.compare import assert_same_rows, records, rows
 
 # Made-up languages, of which the first two share some syllables.
@@ -46,6 +46,15 @@ def test_unseen_texts_are_named_and_an_unknown_language_is_rejected(spark, model
     assert unknown[0] in LANGUAGES and unknown[2]
 
 
+def test_more_languages_than_dimensions(spark):
+    syllables = {f"l{n:02d}": words(n, 12) for n in range(24)}
+    labels = [*syllables] * 10
+    texts = [prose(n, 100, syllables[label]) for n, label in enumerate(labels)]
+    learnt = learn_languages(documents(spark, texts, lang=labels))
+    unseen = [prose("unseen", 100, own) for own in syllables.values()]
+    assert [name for name, *_ in predictions(spark, learnt, unseen)] == [*syllables]
+
+
 def test_scores_match_the_share_of_right_predictions(spark, model):
     truth = ["aa", "bb"] * 400
     found = predictions(spark, model, (prose(-n, 2, LANGUAGES[t]) for n, t in enumerate(truth, 1)))
@@ -72,6 +81,12 @@ def test_no_language_or_only_one_to_learn(spark, labels, expected):
     assert predictions(spark, learnt, ["word"])[0][:2] == expected
 
 
+def test_labels_that_contradict_each_other_still_give_a_probability(spark):
+    learnt = learn_languages(documents(spark, ["a"] * 3, lang=["xx", "yy", "zz"]))
+    ((name, score, _),) = predictions(spark, learnt, ["a"])
+    assert name in learnt.languages and 0 < score <= 1
+
+
 def test_held_out_documents_are_named_without_their_labels(spark, generated, tmp_path):
     docs = pq.read_table(f"{generated}/documents.parquet").to_pylist()
     truth = {d["doc_id"]: d["lang"] for d in docs if zlib.crc32(b"%d" % d["doc_id"]) % 4 == 2}
