@@ -31,6 +31,8 @@ _SESSION_SETTINGS = {
     # A run or a stream cycles through more generated classes than the 100 that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Buckets that were written sorted are merge-joined without being sorted again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
