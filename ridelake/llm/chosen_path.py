@@ -25,7 +25,7 @@ from ridelake.operators.bounded import look_up
 from ridelake.operators.keyed import union_all
 from ridelake.session import materialize, materialize_counted
 
-_LEVELS_PER_ROUND, _ROUNDS = 4, 3
+_LEVELS_PER_PASS, _PASSES = 4, 3
 _MAX_RUNS = 1_000
 _ROWS_PER_STEP = 2**15
 
@@ -58,7 +58,7 @@ class Search:
         agreeing = np.arange(SKETCH_SIZE + 1) / SKETCH_SIZE
         always, sometimes = divmod(1 / self.threshold, 1)
         died = np.zeros_like(agreeing)
-        for _ in range(_LEVELS_PER_ROUND * _ROUNDS):
+        for _ in range(_LEVELS_PER_PASS * _PASSES):
             lost = 1 - agreeing * (1 - died)
             died = lost**always * (1 - sometimes + sometimes * lost)
         died[: self.least_agreement()] = 1
@@ -82,7 +82,7 @@ def candidate_links(sets: DataFrame, search: Search) -> DataFrame:
     sets = sets.select("doc_id", "sketch")
     descending = sets.withColumn("paths", F.sequence(F.lit(1).cast("long"), F.lit(search.runs())))
     descend, small, links = partial(_descend, search.threshold), [], []
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         members = materialize(descending.mapInArrow(descend, "path long, doc_id long"))
         crowded, crowded_count = materialize_counted(
             members.groupBy("path")
@@ -115,7 +115,7 @@ def _sketches(column: pa.Array) -> np.ndarray:
 
 
 def _descend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The buckets that each set reaches one round below its ``paths``.
+    """The buckets that each set reaches some levels below its ``paths``.
 
     What a bucket samples is a hash of its path, so all of its members sample alike without meeting.
     """
@@ -124,7 +124,7 @@ def _descend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         for some in chunks(counts, _ROWS_PER_STEP):
             sketches, rows = _sketches(batch["sketch"][some]), expand(counts[some])[0]
             paths = mix(batch["paths"][some].flatten().to_numpy())
-            for _ in range(_LEVELS_PER_ROUND):
+            for _ in range(_LEVELS_PER_PASS):
                 parent, branch = expand((1 / threshold + paths / 2**64).astype(np.int64))
                 rows, draws = rows[parent], mix(paths[parent] + branch.astype(np.uint64))
                 paths = mix(draws + sketches[rows, draws % SKETCH_SIZE])

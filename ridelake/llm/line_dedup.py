@@ -3,7 +3,7 @@
 The lines seen so far are kept as runs of 128-bit hashes: Parquet folders that are bucketed and
 sorted by hash. A batch reduces its lines to one row per hash, merge-anti-joins the runs, and stores
 what is left as a new run of level 0. Whenever a level is full, its runs are compacted into one run
-of the next. A batch so meets a logarithmic number of runs, and no run is ever shuffled.
+of the next. A batch so meets a logarithmic number of runs, which need no shuffle for that.
 """
 
 from __future__ import annotations

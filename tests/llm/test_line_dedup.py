@@ -82,7 +82,7 @@ def test_a_batch_that_stops_before_it_is_listed_claims_nothing(spark, tmp_path,
     assert rows(index.deduplicate(docs, 0)) == [(0, SHARED, 1, 0)]
 
 
-def test_runs_are_merged_without_being_shuffled(spark, tmp_path, monkeypatch):
+def test_runs_are_merged_without_a_shuffle_or_sort(spark, tmp_path, monkeypatch):
     plans, write = [], LineIndex._write
     monkeypatch.setattr(
         LineIndex, "_write", lambda index, run: plans.append(plan_of(run)) or write(index, run)
@@ -90,5 +90,5 @@ def test_runs_are_merged_without_being_shuffled(spark, tmp_path, monkeypatch):
     for number in range(2):
         LineIndex(spark, str(tmp_path), fanout=2).deduplicate(documents(spark, [SHARED]), number)
     first, second, compaction = (len(re.findall(r"\) Exchange", plan)) for plan in plans)
-    assert "SortMergeJoin LeftAnti" in plans[1]
+    assert "SortMergeJoin LeftAnti" in plans[1] and len(re.findall(r"\) Sort\n", plans[1])) == 1
     assert (second, compaction) == (first, 0)
