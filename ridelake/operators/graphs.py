@@ -27,9 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, size = materialize_counted(_downhill(links.withColumn("moved", F.lit(True))))
     moved = size
     while moved:
-        tasks = math.ceil(size / _LINKS_PER_TASK)
-        smallest = edges.groupBy("high").agg(F.min("low").alias("parent"))
-        parents = materialize(smallest.coalesce(tasks))
+        # Both look-ups have the same table, so Spark computes and ships it once.
+        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
         is_parent = F.col("low") == F.col("parent")
         handed_over = look_up(edges, parents, ["high"], size).select(
             F.when(is_parent, F.col("high")).otherwise(F.col("parent")).alias("a"),
@@ -39,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         skipping = look_up(handed_over, parents.toDF("b", "above"), ["b"], size).withColumns(
             {"b": F.coalesce("above", "b"), "moved": F.col("moved") | F.isnotnull("above")}
         )
-        shorter = _downhill(skipping).coalesce(tasks)
+        shorter = _downhill(skipping).coalesce(math.ceil(size / _LINKS_PER_TASK))
         edges, size, moved = materialize_counted(shorter, F.col("moved"))
     return edges.select("high", "low").toDF("node", "root")
 
