@@ -70,8 +70,9 @@ def with_leaks(
     then the smallest id.
 
     Tasks hold about ``shard_bytes`` of the benchmark. A larger one is searched shard by shard, with
-    the documents stored in between. Every row is judged by its whole text alone and keeps its other
-    columns. A null or empty text has no leaks. Items with a null are ignored; repeats count once.
+    the documents stored in between. Every row, also a repeated one or one without an id, is judged
+    by its whole text alone and keeps its other columns. A null or empty text has no leaks, and an
+    empty table stays empty. Items with a null are ignored, and repeated ones count once.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     items = items.dropna().distinct()

@@ -41,7 +41,8 @@ def similarity_classes(
 
     Whole texts count, without case. One of under ``shingle_words`` words links only to texts of the
     same words, so null and empty texts are copies of each other. Rows with the same id are one
-    document, with the text of the greatest hash. Rows without an id and other columns are ignored.
+    document, with the text of the greatest hash. Rows without an id and other columns are ignored,
+    and an empty table has no classes.
     """
     texts = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")

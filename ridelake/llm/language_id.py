@@ -112,7 +112,8 @@ class LanguageModel:
 
         The whole text counts, however long. A rejected text still names its likeliest language;
         of equally likely ones, the first in alphabetical order. A text that is null or has no
-        letter is ``und`` with score 0, as is every text if there was nothing to learn from.
+        letter is ``und`` with score 0, as is every text if there was nothing to learn from. Being
+        a column, this suits any table: empty, with repeated rows or with any other columns.
         """
         return over_texts(self._predictions, _PREDICTION, text)
 

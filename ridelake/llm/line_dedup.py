@@ -127,7 +127,8 @@ def deduplicate_lines(docs: DataFrame, batches: int = 4) -> DataFrame:
 
     Every row comes back, with its other columns; the two counts replace columns of their names.
     A null or empty text is one empty line and stays as it is. Rows with the same id take no lines
-    from each other, and a row without an id neither takes nor loses any. Length is no limit.
+    from each other, and a row without an id neither takes nor loses any. A text may have any number
+    of lines, and an empty table stays empty.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "lines")

@@ -94,7 +94,8 @@ def pack(
 
     A null or empty text is the single id 0, and a long one takes as many windows as it needs. Rows
     with the same id are one document, with the least of their texts. Rows without an id and other
-    columns are ignored. Of equally long pieces, that of the greatest id is placed first.
+    columns are ignored. Of equally long pieces, that of the greatest id is placed first. An empty
+    table has no pieces.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     rows = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text)

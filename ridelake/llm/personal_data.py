@@ -141,8 +141,9 @@ def personal_spans(text: Column, min_score: float = MIN_SCORE) -> Column:
 def find_personal_data(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id``, the ``personal_spans`` as ``spans``, and the text with them ``redacted``.
 
-    Every row gives one row, repeated ones too, and other columns are ignored. A null or empty text
-    has no spans and stays as it is. The search takes linear time on texts of any length.
+    Every row, also a repeated one or one without an id, gives one row, and an empty table none.
+    Other columns are ignored. A null or empty text has no spans and stays as it is. The search
+    takes linear time on texts of any length.
     """
     text = F.col("text").cast("string")
     found = docs.select("doc_id", text, personal_spans(text, min_score).alias("spans"))

@@ -151,18 +151,26 @@ def _moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``statistics`` of every row."""
+    """``doc_id`` and the ``statistics`` of every row's whole text, however long.
+
+    Repeated rows and rows without an id are measured like any other, and so get the same score as
+    any row with their text. Other columns are ignored, and an empty table stays empty.
+    """
     return docs.select("doc_id", statistics(F.col("text")).alias("statistics"))
 
 
 def learn_quality(measured: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit measured documents to ``labels`` (``doc_id``, ``quality``), without moving any text.
 
-    A repeated label counts once, and a document with both labels counts for both classes.
+    A repeated label counts once, and a document with both labels counts for both classes. Labels
+    with a null, and those of no document, are ignored.
     """
     return QualityModel.fit(measured.join(labels.select("doc_id", "quality").distinct(), "doc_id"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, accept: float = ACCEPT_SCORE) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``text`` alone scores at least ``accept``."""
+    """The rows of ``docs``, unchanged, whose ``text`` alone scores at least ``accept``.
+
+    A null text is judged as an empty one. No other column, whatever its name, plays a part.
+    """
     return docs.where(model.score(statistics(F.col("text"))) >= accept)

@@ -68,8 +68,9 @@ def apply_rules(
     ``MAX_REPEAT_PERCENT`` percent repeated ones. It is kept if it passes them and has at least
     ``min_content_share``. ``content`` is its text without the boilerplate lines.
 
-    Every row gives one row, judged by its whole text alone; other columns are ignored. A null or
-    empty text has no words and isn't kept.
+    Every row, also a repeated one or one without an id, gives one row, and an empty table none. It
+    is judged by its whole text alone, however long; other columns are ignored. A null or empty text
+    has no words and isn't kept.
     """
     found = over_texts(partial(_examine, field), _FINDINGS, F.col("text"))
     examined = docs.select("doc_id", lines_of(F.col("text")).alias("lines"), found.alias("found"))

@@ -28,16 +28,18 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 def labelled_sample(examples: DataFrame, bound: SampleBound) -> list[tuple]:
     """Distinct pairs of ``label`` and whole ``text``, the same however the rows are partitioned.
 
-    Each label takes texts in the order of their hashes until it has reached either bound, so a
-    rare label counts as much as a common one. Rows with a null or an empty text are left out, and
-    more labels than the bound allows are an error. Only hashes and the chosen texts are shuffled.
+    Each label takes the texts that fit its bounds, in the order of their hashes, and one at least.
+    A rare label so counts as much as a common one. Rows with a null or an empty text are left out,
+    and too many labels are an error. Only hashes and the chosen texts are shuffled.
     """
     usable = examples.where(F.isnotnull("label") & (F.col("text") != ""))
     hashed = usable.select("label", "text", F.xxhash64("text").alias("hash"))
     sized = hashed.select("label", "hash", F.octet_length("text").alias("bytes"))
     keys, texts, text_bytes = [], Counter(), Counter()
-    for label, digest, size in sorted(_lowest_hashes(materialize(sized.distinct()), bound)):
-        if texts[label] < bound.texts and text_bytes[label] < bound.text_bytes:
+    lowest = _lowest_hashes(materialize(sized.distinct()), bound)
+    for label, digest, size in sorted(lowest, key=lambda r: (r.bytes > bound.text_bytes, r.hash)):
+        fits = texts[label] < bound.texts and text_bytes[label] + size <= bound.text_bytes
+        if fits or not texts[label]:
             keys.append((label, digest))
             texts[label] += 1
             text_bytes[label] += size

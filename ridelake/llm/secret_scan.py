@@ -75,7 +75,7 @@ def scan_secrets(
 
     ``owner`` and ``repository`` name columns; others are ignored. Null counts as one more owner or
     repository. Every row gives one row, but a repeated row adds to no count. A null or empty text
-    has no spans, and a long one is searched whole.
+    has no spans, a long one is searched whole, and an empty table stays empty.
     """
     scanned = materialize(
         docs.select(

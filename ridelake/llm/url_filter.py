@@ -127,7 +127,8 @@ def judge_urls(pages: DataFrame, blocked: UrlList, rules: Iterable[Rule] = ()) -
 
     The longest rule that fits decides; of equally long ones, a block. Without a rule, a page is
     blocked if its ``url`` is listed. Every row of ``pages`` gives one row, repeated ones too, and
-    other columns are ignored. A URL that is null, empty or has no ``://`` is allowed.
+    other columns are ignored. A URL that is null, empty or has no ``://`` is allowed, and a long
+    one is read whole. The pages and the list may both be empty.
     """
     host, path, url = F.col("host"), F.col("path"), F.col("url").cast("string")
     urls = pages.select(
