@@ -131,9 +131,17 @@ def _compared(tiles: DataFrame, threshold: float) -> DataFrame:
     def compare(tile: pa.Table) -> pa.Table:
         return _links_between_blocks(tile, threshold)
 
-    sides = {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
-    pairs_of_blocks = tiles.withColumns(sides).groupBy("neighbourhood", *sides)
-    return pairs_of_blocks.applyInArrow(compare, "doc_id long, links long, root long")
+    first, second = F.least("block", "partner"), F.greatest("block", "partner")
+    # A neighbourhood's tiles go to consecutive tasks, where hashing would give some task several.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.hash("neighbourhood") + F.shiftright(second * (second + 1), 1) + first
+    place = {"task": F.pmod(number, F.lit(tasks)).cast("int"), "first": first, "second": second}
+    return (
+        tiles.withColumns(place)
+        .repartitionById(tasks, "task")
+        .groupBy("neighbourhood", *place)
+        .applyInArrow(compare, "doc_id long, links long, root long")
+    )
 
 
 def _links_between_blocks(tile: pa.Table, threshold: float) -> pa.Table:
