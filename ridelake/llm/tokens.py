@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,6 +20,7 @@ ID_BYTES = 4
 
 # The bytes with which a white-space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
 _REMEMBERED_BYTES = 64 * 2**20
 _ENTRY_BYTES = 128
 _WORDS_PER_CALL = 128
@@ -33,9 +35,9 @@ def read_tokenizer(name: str = DEFAULT_TOKENIZER, folder: str | None = None) ->
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, as little-endian bytes.
 
-    A byte-level tokenizer never merges across a space that is followed by a visible character.
-    Texts are cut there, and the words' ids are remembered up to a fixed size, which is several
-    times faster. Any other tokenizer is given the texts as they are.
+    A byte-level tokenizer always begins anew at a space before a visible character, and at a
+    punctuation mark after a letter. Texts are cut there, and the words' ids are remembered up to a
+    fixed size, which is several times faster. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -55,6 +57,8 @@ class Encoder:
         )
         self._begins_word = np.ones(256, bool)
         self._begins_word[_WHITE_SPACE_LEADS] = False
+        marks = set(string.punctuation).difference(*(token.content for token in added.values()))
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
         # A byte-level token has one character for each byte of text.
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
         for number, token in added.items():
@@ -84,6 +88,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cut[spaces] = self._begins_word[data[spaces + 1]]
+        before_marks = np.flatnonzero(np.frombuffer(bytes(data[1:]).translate(self._is_mark), bool))
+        cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
         return cut
 
     def _remembered_ids(self, distinct: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ from ridelake.llm.tokens import Encoder, read_tokenizer
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 from tests.support.compare import records, rows
 
-BITS = [*" " * 6, *"\n\t\r\x1c\x85\u00a0\u2003\u3000aZ9'.é€😀<", "'s", "the", "<|endoftext|>"]
+BITS = [*" " * 6, *"\n\t\r\x1c\x85\u00a0\u2003\u3000aZ9'.é€😀<", "'s", "'r", "e", "<|endoftext|>"]
 QUICKLY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
