@@ -11,11 +11,15 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def with_many_tasks(spark: SparkSession):
