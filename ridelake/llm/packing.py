@@ -8,7 +8,8 @@ makes the result independent of how the input is partitioned. One task tokenizes
 2. From the longest tier down, each piece opens a window. The longest pieces that fit, all of
    shorter tiers, fill the gap. Only if none fits is a piece cut to close it.
 3. Each tier's windows are ranked by attention cost and grouped into steps of equally many tokens,
-   so that the ranks of a step take about equally long.
+   so that the ranks of a step take about equally long. What a shorter tier has beyond its last
+   whole step moves up into windows of the longest.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.tokens import ID_BYTES, Encoder
+from ridelake.operators.bounded import split_by_keys
 
 POOL_BYTES = 32 * 2**20
 END_OF_DOCUMENT = 0
@@ -43,6 +45,9 @@ _NUMBERS = (
 )
 _PIECES = f"{', '.join(f'{name} bigint' for name in _NUMBERS)}, ids binary"
 _DOCUMENT_BYTES = 256
+# Pools grow towards their bound only once there are enough of them to share the work.
+_SMALL_POOL_BYTES, _SMALL_POOLS = 4 * 2**20, 6
+_MOST_POOLS_PER_TASK = 16
 _POOL_SHIFT = 32
 _STEPS_PER_BATCH = 32
 
@@ -76,6 +81,10 @@ class Window(NamedTuple):
     size: int
     pieces: list[Piece]
 
+    @property
+    def is_full(self) -> bool:
+        return sum(piece.length for piece in self.pieces) == self.size
+
     @property
     def cost(self) -> int:
         """Attention stays within a piece, and grows with the square of its length."""
@@ -90,7 +99,8 @@ def pack(
     The columns are ``doc_id``, the piece's ``start`` and ``length`` among ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, that sequence's ``window``, ``step_id`` and ``rank``, and
     ``ids`` as little-endian 32-bit numbers. Every sequence fills its window, but for at most one in
-    each pool of about ``pool_bytes`` of text, which is padded to the longest tier.
+    each pool of up to about ``pool_bytes`` of text, which is padded to the longest tier. Likewise,
+    at most one step of a pool is short of windows.
 
     A null or empty text is the single id 0, and a long one takes as many windows as it needs. Rows
     with the same id are one document, with the least of their texts. Rows without an id and other
@@ -99,8 +109,10 @@ def pack(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     rows = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text)
-    size = rows.agg(F.sum(F.octet_length("text").cast("long") + _DOCUMENT_BYTES)).first()[0]
-    pools = math.ceil((size or 1) / pool_bytes)
+    rows, size = _one_text_per_id(rows)
+    pools, tasks = pools_and_tasks(
+        size, pool_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
 
     def pack_pool(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -109,7 +121,33 @@ def pack(
         yield from _pieces(key[0].as_py(), tokens, layout)
 
     pooled = rows.withColumn("pool", F.pmod(F.xxhash64("doc_id"), F.lit(pools)).cast("int"))
-    return pooled.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    return pooled.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, _PIECES)
+
+
+def pools_and_tasks(size: int, pool_bytes: int, partitions: int) -> tuple[int, int]:
+    """The pools for ``size`` bytes, and the tasks that take them in turn.
+
+    Only the tasks depend on the session's shuffle ``partitions``, so the result doesn't.
+    """
+    to_share_the_work = min(math.ceil(size / _SMALL_POOL_BYTES), _SMALL_POOLS)
+    pools = max(math.ceil(size / pool_bytes), to_share_the_work, 1)
+    return pools, min(pools, max(partitions, math.ceil(pools / _MOST_POOLS_PER_TASK)))
+
+
+def _one_text_per_id(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each id with the least of its texts, and at most how many bytes they weigh together.
+
+    Repeated ids are reduced where they lie, so that none floods a pool. Other texts don't move.
+    """
+    weights = rows.groupBy("doc_id").agg(
+        (F.count("*") > 1).alias("repeated"),
+        (F.max(F.octet_length("text")).cast("long") + _DOCUMENT_BYTES).alias("bytes"),
+    )
+    size, any_repeated = weights.agg(F.sum("bytes"), F.bool_or("repeated")).first()
+    if any_repeated:
+        contested, single = split_by_keys(rows, weights.where("repeated"), ["doc_id"])
+        rows = single.union(contested.groupBy("doc_id").agg(F.min("text")))
+    return rows, size or 0
 
 
 def assemble(pieces: DataFrame) -> DataFrame:
@@ -144,6 +182,14 @@ class _Waiting:
         self.add(Piece(piece.document, piece.start + gap, piece.length - gap))
         return piece._replace(length=gap)
 
+    def window(self, size: int, padded_size: int) -> Window:
+        """The next window of ``size``, or one of ``padded_size`` if the pieces run out."""
+        pieces, gap = [], size
+        while gap and self.lengths:
+            pieces.append(self.take(gap))
+            gap -= pieces[-1].length
+        return Window(padded_size if gap else size, pieces)
+
 
 def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[Window]:
     """The windows for documents of these lengths. Only the last may be left with a gap."""
@@ -156,11 +202,23 @@ def fill_windows(lengths: Sequence[int], tiers: Sequence[int]) -> Iterator[Windo
             waiting.add(Piece(document, length - rest, rest))
     for shorter, size in reversed(list(zip((0, *tiers), tiers))):
         while waiting.lengths and waiting.lengths[-1] > shorter:
-            pieces, gap = [], size
-            while gap and waiting.lengths:
-                pieces.append(waiting.take(gap))
-                gap -= pieces[-1].length
-            yield Window(longest if gap else size, pieces)
+            yield waiting.window(size, longest)
+
+
+def in_whole_steps(windows: Sequence[Window], layout: Layout) -> Iterator[Window]:
+    """The same tokens, in windows of which only the longest tier can leave a step short."""
+    longest, waiting = layout.tiers[-1], _Waiting()
+    reopened = [window for window in windows if not window.is_full]
+    for size in layout.tiers:
+        full = [window for window in windows if window.size == size and window.is_full]
+        staying = len(full) - (len(full) % (layout.step_tokens // size) if size < longest else 0)
+        yield from full[:staying]
+        reopened += full[staying:]
+    for window in reopened:
+        for piece in window.pieces:
+            waiting.add(piece)
+    while waiting.lengths:
+        yield waiting.window(longest, longest)
 
 
 def balanced_steps(windows: Sequence[Window], layout: Layout) -> Iterator[list[tuple[int, Window]]]:
@@ -175,20 +233,18 @@ def balanced_steps(windows: Sequence[Window], layout: Layout) -> Iterator[list[t
 
 
 def _tokens_by_id(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> dict[int, bytes]:
-    """The ids of each of a pool's documents. Repeated rows are dropped as they stream by."""
-    texts: dict[int, bytes] = {}
+    """The ids of each of a pool's documents, by ascending ``doc_id``. No text is held on to."""
+    tokens, end = [], END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
     for batch in batches:
-        encoded = batch["text"].cast(pa.binary())
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), encoded.to_pylist()):
-            texts[doc_id] = min(text, texts.get(doc_id, text))
-    doc_ids, end = sorted(texts), END_OF_DOCUMENT.to_bytes(ID_BYTES, "little")
-    in_order = pa.array(map(texts.pop, doc_ids), pa.large_binary())
-    return {doc_id: ids + end for doc_id, ids in zip(doc_ids, encoder.encode(in_order))}
+        encoded = (ids + end for ids in encoder.encode(batch["text"]))
+        tokens += zip(batch["doc_id"].to_pylist(), encoded)
+    return dict(sorted(tokens))
 
 
 def _pieces(pool: int, tokens: dict[int, bytes], layout: Layout) -> Iterator[pa.RecordBatch]:
     doc_ids, lengths = list(tokens), [len(ids) // ID_BYTES for ids in tokens.values()]
-    steps = list(balanced_steps(list(fill_windows(lengths, layout.tiers)), layout))
+    windows = list(in_whole_steps(list(fill_windows(lengths, layout.tiers)), layout))
+    steps = list(balanced_steps(windows, layout))
     first_id = sequence_id = pool << _POOL_SHIFT
     for first in range(0, len(steps), _STEPS_PER_BATCH):
         numbers, ids = [], []

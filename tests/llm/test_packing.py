@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ridelake.llm import tokens
-from ridelake.llm.packing import Layout, assemble, balanced_steps, fill_windows, pack
+from ridelake.llm.packing import (
+    POOL_BYTES,
+    Layout,
+    assemble,
+    balanced_steps,
+    fill_windows,
+    in_whole_steps,
+    pack,
+    pools_and_tasks,
+)
 from ridelake.llm.queries import packed_pieces, with_checksums
 from ridelake.llm.tokens import Encoder, read_tokenizer
+from ridelake.session import materialize
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, prose, with_clashing_columns
 from tests.support.compare import records, rows
+from tests.support.settings import setting
+from tests.support.traffic import rows_shuffled
 
 BITS = [*" " * 6, *"\n\t\r\x1c\x85\u00a0\u2003\u3000aZ9'.é€😀<", "'s", "'r", "e", "<|endoftext|>"]
 QUICKLY = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -96,6 +108,26 @@ def test_all_windows_but_the_last_are_full(lengths):
     assert sizes[:-1] == [window.size for window in windows[:-1]] and sum(sizes) == sum(lengths)
 
 
+@QUICKLY
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=80))
+def test_at_most_one_step_is_short_and_no_token_is_lost(lengths):
+    layout = Layout(tiers=(4, 8, 16), step_tokens=32, ranks=2)
+    windows = list(in_whole_steps(list(fill_windows(lengths, layout.tiers)), layout))
+    steps = [sum(window.size for _, window in step) for step in balanced_steps(windows, layout)]
+    assert set(steps[:-1]) <= {32} and sum(not window.is_full for window in windows) <= 1
+    pieces = (piece for window in windows for piece in window.pieces)
+    placed = [(document, start + at) for document, start, length in pieces for at in range(length)]
+    assert sorted(placed) == [(n, at) for n, length in enumerate(lengths) for at in range(length)]
+
+
+@pytest.mark.parametrize(
+    ("mebibytes", "expected"),
+    [(0, (1, 1)), (10, (3, 3)), (100, (6, 6)), (32_000, (1_000, 200)), (320_000, (10_000, 625))],
+)
+def test_small_corpora_are_shared_out_and_large_ones_share_tasks(mebibytes, expected):
+    assert pools_and_tasks(mebibytes * 2**20, POOL_BYTES, partitions=200) == expected
+
+
 def test_the_ranks_of_a_step_have_similar_work():
     layout, lengths = Layout(), np.random.default_rng(6).lognormal(6, 1, 5_000).astype(int) + 1
     waited = worked = 0
@@ -127,6 +159,23 @@ def test_odd_rows_in_several_pools_whatever_their_order(spark, vocabulary):
     assert rows(pack(documents(spark, []), vocabulary)) == []
 
 
+def test_the_number_of_tasks_changes_no_piece(spark, vocabulary):
+    docs = documents(spark, list(map(prose, range(60))))
+    apart = rows(pack(docs, vocabulary, pool_bytes=15_000))
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        shared = pack(docs, vocabulary, pool_bytes=15_000)
+        assert rows(shared) == apart and shared.rdd.getNumPartitions() == 2
+
+
+def test_the_rows_of_a_repeated_id_are_reduced_before_they_move(spark, vocabulary, tmp_path):
+    texts = {n: f"text {n}" for n in range(10)}
+    flood = [f"version {n}" for n in range(3_000)]
+    docs = materialize(documents(spark, [*flood, *texts.values()], [7] * len(flood) + [*texts]))
+    pieces = with_checksums(pack(docs, vocabulary))
+    assert rows_shuffled(spark, tmp_path / "events", pieces.collect) < 100
+    assert padding_of(records(pieces), texts, vocabulary) < 1024
+
+
 def test_sequences_are_assembled_from_their_pieces(spark, vocabulary):
     layout = Layout(tiers=(2, 4), step_tokens=8, ranks=2)
     sequences = assemble(pack(documents(spark, ["a b c d e", "x y"]), vocabulary, layout))
