@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.arrays import binaries, chunks, expand, lists, offsets_of, structs, unpack
 from ridelake.llm.text import Parts, Texts, over_texts
+from ridelake.operators.bounded import split_by_keys
+from ridelake.operators.keyed import union_all
 from ridelake.session import materialize
 
 SHARD_BYTES = 8 * 2**20
@@ -69,35 +71,74 @@ def with_leaks(
     ``n_words`` of that, and its least edit ``distance``. Whole items come first, then the closest,
     then the smallest id.
 
-    Tasks hold about ``shard_bytes`` of the benchmark. A larger one is searched shard by shard, with
-    the documents stored in between. Every row, also a repeated one or one without an id, is judged
-    by its whole text alone and keeps its other columns. A null or empty text has no leaks, and an
-    empty table stays empty. Items with a null are ignored, and repeated ones count once.
+    Tasks hold about ``shard_bytes`` of the benchmark. A larger one is searched shard by shard, and
+    only the documents that may leak are stored in between. Every row, also a repeated one or one
+    without an id, is judged by its whole text alone and keeps its other columns. A null or empty
+    text has no leaks, and an empty table stays empty. Items with a null are ignored. An id counts
+    once, by the best match among its texts.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = items.dropna().distinct()
-    total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    shards = math.ceil(total / shard_bytes)
-    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).toArrow()
-        more = over_texts(ItemIndex(own, tolerance).search, _LEAKS, F.col("text"))
-        found = materialize(found) if shard else found
-        found = found.withColumn("leaks", F.concat("leaks", more))
-    ranked = F.transform(
-        "leaks", lambda leak: F.struct(~leak.whole, leak.distance, leak.alias("leak"))
-    )
-    return found.withColumn("leaks", F.sort_array(ranked)["leak"])
+    leaks = F.col("leaks")
+
+    def is_first_of_its_item(leak: Column, place: Column) -> Column:
+        return ~F.equal_null(leak.item_id, F.get(leaks, place - 1).item_id)
+
+    by_item = _sorted_by(leaks, lambda x: (x.item_id, ~x.whole, x.distance, -x.n_words))
+    best = _sorted_by(F.filter(leaks, is_first_of_its_item), lambda x: (~x.whole, x.distance))
+    found = _searched(docs, benchmark, tolerance, shard_bytes)
+    return found.withColumn("leaks", by_item).withColumn("leaks", best)
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``with_leaks`` finds nothing."""
-    found = with_leaks(docs.select(F.struct("*").alias("doc"), "text"), benchmark, tolerance)
+    wrapped = docs.select(F.struct("*").alias("doc"), "text")
+    found = _searched(wrapped, benchmark, tolerance, shard_bytes)
     return found.where(F.size("leaks") == 0).select("doc.*")
 
 
+def shards_of(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
+    """The distinct items in parts of about ``shard_bytes``, even if many of them share an id."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = items.dropna().distinct()
+    total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    count = math.ceil(total / shard_bytes)
+    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(shard == number) for number in range(count)]
+
+
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, shard_bytes: int
+) -> DataFrame:
+    """``docs`` with the ``leaks`` that each shard finds, in no order."""
+
+    def search(shard: DataFrame) -> Column:
+        return over_texts(ItemIndex(shard.toArrow(), tolerance).search, _LEAKS, F.col("text"))
+
+    def with_more(found: DataFrame, shard: DataFrame) -> DataFrame:
+        return found.withColumn("leaks", F.concat("leaks", search(shard)))
+
+    *earlier, last = shards_of(benchmark, shard_bytes)
+    found = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    if earlier:
+        texts = docs.select("text")
+        leaking = union_all(materialize(texts.where(F.size(search(one)) > 0)) for one in earlier)
+        suspects, clean = split_by_keys(found, leaking, ["text"])
+        for shard in earlier:
+            suspects = materialize(with_more(suspects, shard))
+        found = clean.union(suspects)
+    return with_more(found, last)
+
+
+def _sorted_by(leaks: Column, rank: Callable[[Column], tuple[Column, ...]]) -> Column:
+    """The leaks by ascending ``rank``, and then by their own fields."""
+    ranked = F.transform(leaks, lambda leak: F.struct(*rank(leak), leak.alias("leak")))
+    return F.sort_array(ranked)["leak"]
+
+
 class ItemIndex:
     """The patterns, which are whole items and their passages, by the hashes of their pieces."""
 

@@ -7,14 +7,17 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ridelake.llm import decontamination
 from ridelake.llm.decontamination import (
     ItemIndex,
     Tolerance,
     decontaminate,
     myers_distances,
+    shards_of,
     with_leaks,
 )
 from ridelake.llm.queries import benchmark_leaks
+from ridelake.session import materialize
 from tests.llm.support import (
     ODD_TEXTS,
     column_by_id,
@@ -107,6 +110,32 @@ def test_odd_documents_and_items(spark, shard_bytes):
     }
 
 
+def test_many_texts_of_one_id_are_spread_over_shards_and_reported_once(spark):
+    variants = [words(n, 20) for n in range(60)]
+    benchmark = items(spark, list(map(" ".join, variants)), [3] * len(variants))
+    assert max(shard.count() for shard in shards_of(benchmark, 3_000)) < 35
+    spoilt = [word for variant in variants[:20] for word in variant[2:]]
+    docs = documents(spark, [" ".join(spoilt), " ".join(spoilt + variants[40]), prose("clean")])
+    found = records(with_leaks(docs, benchmark, shard_bytes=3_000).orderBy("doc_id"))
+    leaks = [[tuple(leak.values()) for leak in row["leaks"]] for row in found]
+    assert leaks == [[(3, True, 20, 2)], [(3, True, 20, 0)], []]
+
+
+def test_clean_documents_are_not_stored_between_shards(spark, monkeypatch):
+    stored = []
+
+    def noting(some):
+        stored.append(materialize(some))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", noting)
+    sought = [prose(f"item {n}", 20) for n in range(6)]
+    docs = documents(spark, [*sought, *map(prose, range(200))])
+    kept = decontaminate(docs, items(spark, sought), shard_bytes=300)
+    assert rows(kept) == rows(docs.where("doc_id >= 6"))
+    assert 0 < max(table.count() for table in stored) <= 6
+
+
 def test_clean_rows_stay_as_they_are_and_empty_tables_work(spark):
     item = " ".join(ITEM)
     docs = with_clashing_columns(documents(spark, [item, "clean", None]))
