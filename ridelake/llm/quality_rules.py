@@ -1,12 +1,12 @@
 """Keeping the documents that are long enough, don't repeat themselves, and are mostly content.
 
 A conditional random field labels every line as content or boilerplate. The content share is the
-part of a text's word characters that lie in content lines. Nothing is shuffled.
+part of a text's word characters that lie in content lines. Judging shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -25,6 +25,8 @@ MIN_CONTENT_SHARE = 0.5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _REPEAT_WINDOW = 3
+# A line is boilerplate if it has this many times the holders that most of its text has.
+_BOILERPLATE_SPREAD = 3
 _FINDINGS = (
     f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}, "
     "content_share: double, boilerplate: array<int>>"
@@ -35,8 +37,9 @@ def learn_lines(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleB
     """Fit the field to a sample, within ``bound``, of the documents that have a ``quality``.
 
     Nobody labels lines, so their labels are inferred. All lines of a bad document are boilerplate.
-    So are the lines that a good one shares with other sampled texts, unless they make up most of
-    it, as in a near copy. Without labels, the field keeps its prior weights.
+    So is a line of a good one that far more of all ``docs`` hold than hold most of its text, which
+    spares the lines of a much copied document. A repeated row counts as a copy, and a null or empty
+    text teaches nothing. Without labels, the field keeps its prior weights.
     """
     rated = labels.select("doc_id", F.col("quality").alias("label")).dropna().distinct()
     bad, good = (
@@ -47,14 +50,30 @@ def learn_lines(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleB
     sample = labelled_sample(examples, bound)
     if not sample:
         return LineCrf.prior()
-    holders = Counter(line for _, text in sample for line in set(text.split("\n")))
-    content = []
-    for quality, text in sample:
-        lines = text.split("\n")
-        copied = 2 * sum(len(line) for line in lines if holders[line] > 1) > len(text)
-        content += [quality == 1 and (copied or holders[line] == 1) for line in lines]
-    texts = Texts(pa.array([text for _, text in sample]))
-    return LineCrf.fit(Lines(texts), np.array(content, np.int64))
+    sampled = [text for _, text in sample]
+    holders = count_holders(docs, {line for text in sampled for line in text.split("\n")})
+    content = [own_lines(text.split("\n"), holders) & (quality == 1) for quality, text in sample]
+    return LineCrf.fit(Lines(Texts(pa.array(sampled))), np.concatenate(content).astype(np.int64))
+
+
+def count_holders(docs: DataFrame, lines: set[str]) -> dict[str, int]:
+    """In how many rows of ``docs`` each of a bounded sample of their ``lines`` occurs.
+
+    The lines are broadcast, and a task sends at most one count for each.
+    """
+    numbered = sorted(lines)
+    sought = pa.table({"line": pa.array(numbered, pa.string()), "number": np.arange(len(lines))})
+    held = docs.select(F.explode(F.array_distinct(lines_of(F.col("text")))).alias("line"))
+    found = held.join(F.broadcast(docs.sparkSession.createDataFrame(sought)), "line")
+    return {numbered[number]: count for number, count in found.groupBy("number").count().collect()}
+
+
+def own_lines(lines: list[str], holders: Mapping[str, int]) -> np.ndarray:
+    """Which of a text's lines are about as rare as the one that holds its median character."""
+    counts = np.array([holders[line] for line in lines])
+    weights = [len(line) + 1 for line in lines]
+    usual = np.quantile(counts, 0.5, weights=weights, method="inverted_cdf")
+    return counts < _BOILERPLATE_SPREAD * usual
 
 
 def apply_rules(

@@ -9,8 +9,9 @@ import pyarrow as pa
 import pytest
 
 from ridelake.llm.line_crf import PRIOR_WEIGHTS, LineCrf, Lines
-from ridelake.llm.quality_rules import COUNTS, apply_rules, learn_lines
+from ridelake.llm.quality_rules import COUNTS, apply_rules, count_holders, learn_lines, own_lines
 from ridelake.llm.queries import rule_verdicts
+from ridelake.llm.sampling import SampleBound
 from ridelake.llm.text import Texts
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, junk, prose, with_clashing_columns
 from tests.support.compare import frame, rows
@@ -89,6 +90,24 @@ def test_a_learnt_field_cuts_out_boilerplate_and_the_share_decides(spark):
     assert np.allclose(learn_lines(documents(spark, []), labels).weights, LineCrf.prior().weights)
 
 
+def test_a_line_is_counted_once_for_each_row_that_holds_it(spark):
+    docs = with_clashing_columns(documents(spark, ["a\nb\na", "a\nc", "a\nc", None, "d"]))
+    assert count_holders(docs, {"a", "b", "c"}) == {"a": 3, "b": 1, "c": 2}
+
+
+def test_the_lines_of_a_much_copied_text_stay_its_own():
+    lines = [MENU, prose(1, 30), prose(2, 30), prose(3, 10)]
+    for counts in ([3, 1, 1, 2], [9_000, 500, 480, 1]):
+        assert own_lines(lines, dict(zip(lines, counts))).tolist() == [False, True, True, True]
+
+
+def test_rows_beyond_the_sample_tell_which_lines_are_boilerplate(spark, monkeypatch):
+    monkeypatch.setattr(LineCrf, "fit", lambda lines, labels: labels.tolist())
+    docs = documents(spark, [f"{prose(n, 60)}\n{prose('footer', 10)}" for n in range(9)])
+    labels = frame(spark, doc_id=[0, 1], quality=[1, 1])
+    assert learn_lines(docs, labels, SampleBound(texts=1)) == [1, 1, 0]
+
+
 def test_generated_junk_goes_and_good_documents_stay(spark, generated):
     texts = column_by_id(generated, "documents", "text")
     labels = column_by_id(generated, "labels", "quality")
