@@ -8,6 +8,7 @@ only if one of them begins with it, so two summary rows per block complete the a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from enum import Enum
 from functools import reduce
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import look_up
-from ridelake.session import checkpoint, task_count
+from ridelake.session import checkpoint, materialize_counted, task_count
 
 _BLOCK, _PLACE = "_block", "_place"
 # Spark's increasing ids count a task's rows in their lower bits, starting from 0.
 _PLACE_MASK = 2**33 - 1
+_BLOCK_ROWS = 4_000_000
+_SAMPLED_PER_BLOCK, _MOST_SAMPLED = 100, 1_000_000
 
 
 class Rows(Enum):
@@ -62,17 +65,19 @@ def with_folds(
     """Add one column per fold, taken over rows of the same key.
 
     ``order`` is ascending with nulls first and must be unique within a key. ``keys`` may be empty;
-    nulls in a key are equal. The input is computed here and checkpointed.
+    nulls in a key are equal. The input is computed here and stored, and then shuffled once.
     """
-    blocks = _pinned_blocks(rows.repartitionByRange(*keys, *order), [*keys, *order])
-    block_count = task_count(blocks)
+    stored, row_count = materialize_counted(rows)
+    block_count = max(task_count(stored), math.ceil(row_count / _BLOCK_ROWS), 1)
+    keyed = stored.withColumn("_key", F.struct(*keys))
+    blocks = _in_ranges(keyed, order, block_count, row_count)
     inside = F.struct(
-        *(_in_window(fold, [*keys, _BLOCK], _PLACE).alias(name) for name, fold in folds.items())
+        *(_in_window(fold, [*keys, _BLOCK], order).alias(name) for name, fold in folds.items())
     )
-    folded = blocks.repartitionById(max(block_count, 1), _BLOCK).withColumn("_inside", inside)
+    folded = blocks.repartitionById(block_count, _BLOCK).withColumn("_inside", inside)
     if block_count > 1:
-        beyond = F.broadcast(_from_other_blocks(blocks, keys, folds))
-        folded = folded.withColumn("_key", F.struct(*keys)).join(beyond, ["_key", _BLOCK], "left")
+        beyond = F.broadcast(_from_other_blocks(blocks.where("_at_edge"), folds))
+        folded = folded.join(beyond, ["_key", _BLOCK], "left")
     else:
         folded = folded.withColumn("_outside", F.lit(None).cast(folded.schema["_inside"].dataType))
     results = (
@@ -96,7 +101,7 @@ def with_row_numbers(rows: DataFrame, key: str, key_count: int, name: str) -> Da
     these numbers are then shifted by what the tasks before it hold.
     """
     blocks = _pinned_blocks(rows.withColumn(name, F.monotonically_increasing_id()), [key, name])
-    rows_before = F.zeroifnull(_in_window(total(F.col("rows")), [key], _BLOCK))
+    rows_before = F.zeroifnull(_in_window(total(F.col("rows")), [key], [_BLOCK]))
     shifts = (
         blocks.groupBy(key, _BLOCK)
         .agg(F.min(_PLACE).alias("first"), F.count("*").alias("rows"))
@@ -116,35 +121,55 @@ def _pinned_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return checkpoint(in_order.withColumns({_BLOCK: F.spark_partition_id(), _PLACE: place}))
 
 
-def _in_window(fold: Fold, keys: Sequence[str], order: str) -> Column:
+def _in_ranges(
+    keyed: DataFrame, order: Sequence[str], block_count: int, row_count: int
+) -> DataFrame:
+    """Each row's block, and ``_at_edge`` for the two keys that may go on beyond it.
+
+    The blocks begin at quantiles of the rows that a hash picks, which unlike a random sample are
+    the same for tasks that run again. A row finds its block by bisection.
+    """
+    if block_count == 1:
+        return keyed.withColumn(_BLOCK, F.lit(0))
+    position, block = F.struct("_key", *order), F.col(_BLOCK)
+    stride = math.ceil(row_count / min(_SAMPLED_PER_BLOCK * block_count, _MOST_SAMPLED)) or 1
+    sampled = keyed.where(F.xxhash64(position) % stride == 0)
+    sample = sampled.agg(F.sort_array(F.collect_list(position)).alias("sample"))
+    quantile = f"n -> get(sample, int(bigint(n) * size(sample) div {block_count}))"
+    starts = sample.selectExpr(f"transform(sequence(0, {block_count - 1}), {quantile})").scalar()
+    placed = keyed.withColumn(_BLOCK, F.lit(0))
+    for bit in reversed(range((block_count - 1).bit_length())):
+        reached = F.get(starts, block + 2**bit) <= position
+        placed = placed.withColumn(_BLOCK, F.when(reached, block + 2**bit).otherwise(block))
+    first, following = (F.get(starts, number)["_key"] for number in (block, block + 1))
+    at_edge = (F.col("_key") == first) | (F.col("_key") == following)
+    # As a generator, the bisection isn't copied into a filter, where each step would multiply it.
+    return placed.withColumn("_at_edge", F.explode(F.array(at_edge)))
+
+
+def _in_window(fold: Fold, keys: Sequence[str], order: Sequence[str]) -> Column:
     window = Window.partitionBy(*keys)
     if fold.over is Rows.LATER:
         # Spark recomputes a frame that shrinks for every row, but extends one that grows.
-        window = window.orderBy(F.desc(order)).rowsBetween(*Rows.EARLIER.value)
+        window = window.orderBy(*map(F.desc, order)).rowsBetween(*Rows.EARLIER.value)
     else:
-        window = window.orderBy(order).rowsBetween(*fold.over.value)
+        window = window.orderBy(*order).rowsBetween(*fold.over.value)
     return fold.aggregate(fold.value).over(window)
 
 
-def _from_other_blocks(
-    blocks: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
-) -> DataFrame:
-    """Per block, what the other blocks contribute for the keys with which any block begins.
+def _from_other_blocks(at_edges: DataFrame, folds: Mapping[str, Fold]) -> DataFrame:
+    """Per block, what the other blocks contribute for the keys at its edges.
 
     There are at most two rows per block, whatever the size of the input.
     """
-    keyed = blocks.withColumn("_key", F.struct(*keys))
-    if keys:
-        first_keys = keyed.where(F.col(_PLACE) == 0).select("_key")
-        keyed = keyed.join(F.broadcast(first_keys), "_key", "left_semi")
-    summaries = keyed.groupBy("_key", _BLOCK).agg(
+    summaries = at_edges.groupBy("_key", _BLOCK).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
 
     def contribution(name: str, fold: Fold) -> Column:
         sides = [Rows.EARLIER, Rows.LATER] if fold.over is Rows.ALL else [fold.over]
         parts = (fold._replace(value=F.col(name), over=side) for side in sides)
-        return reduce(fold.combine, (_in_window(part, ["_key"], _BLOCK) for part in parts))
+        return reduce(fold.combine, (_in_window(part, ["_key"], [_BLOCK]) for part in parts))
 
     outside = F.struct(*(contribution(name, fold).alias(name) for name, fold in folds.items()))
     return summaries.select("_key", _BLOCK, outside.alias("_outside"))

@@ -23,6 +23,7 @@ from ridelake.operators.ordered import (
 from ridelake.operators.quantiles import exact_median
 from tests.support.brute_force import exact_page_rank
 from tests.support.compare import assert_same_rows, frame, plan_of, rows
+from tests.support.traffic import rows_shuffled
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -66,6 +67,20 @@ def test_a_dominant_key_is_shared_among_tasks(skewed):
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 5
 
 
+def test_folded_rows_are_shuffled_once(spark, skewed, tmp_path):
+    def fold() -> None:
+        with_folds(skewed, ["key"], ["place"], sum=total(F.col("value"))).collect()
+
+    assert 2_000 <= rows_shuffled(spark, tmp_path / "events", fold) < 2_300
+
+
+def test_folds_over_blocks_of_a_few_rows(skewed, monkeypatch):
+    monkeypatch.setattr("ridelake.operators.ordered._BLOCK_ROWS", 15)
+    folded = with_folds(skewed, ["key"], ["place"], sum=total(F.col("value"), Rows.ALL))
+    plain = F.zeroifnull(F.sum("value").over(Window.partitionBy("key")))
+    assert_same_rows(folded, skewed.withColumn("sum", plain))
+
+
 def test_row_numbers_follow_the_order_in_which_rows_lie(spark):
     given = spark.range(0, 1_000, 1, 7).selectExpr("id", "int(least(id % 9, id div 300)) AS key")
     plain = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
