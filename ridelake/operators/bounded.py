@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 _SALTS = 4_096
 _FILTER_WORDS = 2**19
+_DIMENSION_SALTS = 128
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -35,6 +36,24 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows:
     return salted.join(spread, [*keys, "_salt"], "left").drop("_salt")
 
 
+def as_dimension(table: DataFrame, key: str, is_small: bool) -> DataFrame:
+    """Mark a table of a checked size, with one row per ``key``, for ``join_dimension``."""
+    return F.broadcast(table) if is_small else table.withMetadata(key, {"salts": _DIMENSION_SALTS})
+
+
+def join_dimension(rows: DataFrame, table: DataFrame, key: str, varied: Sequence[str]) -> DataFrame:
+    """Left join in one pass over ``rows``, in which one key may dominate.
+
+    A table too large to broadcast is copied to every salt, and the ``varied`` columns pick a row's.
+    """
+    salts = table.schema[key].metadata.get("salts")
+    if salts is None:
+        return rows.join(table, key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*varied), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+
 def split_by_keys(
     rows: DataFrame, others: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.operators.bounded import collect_at_most
+from ridelake.operators.bounded import as_dimension, collect_at_most
 from ridelake.sources.logs import FileLog, spread
 from ridelake.sources.offsets import MAX_PARTITIONS, Marks
 from ridelake.storage.files import Location
@@ -39,13 +39,13 @@ def read_zones(
     """The zone lookup as ``location_id``, ``zone_name`` and, if it has one, ``borough``.
 
     Files that spell the columns ``LocationID`` and ``Zone`` are read as well. The lookup is marked
-    for broadcast if it is stored in at most ``broadcast_bytes``; a larger one is joined by shuffle.
+    for broadcast if it is stored in at most ``broadcast_bytes``; a larger one is joined with salt.
     """
     zones = spark.read.parquet(path)
     zones = zones.withColumnsRenamed({"LocationID": "location_id", "Zone": "zone_name"})
     borough = ["borough"] if "borough" in map(str.lower, zones.columns) else []
     zones = zones.select("location_id", "zone_name", *borough)
-    return F.broadcast(zones) if Location(spark, path).size() <= broadcast_bytes else zones
+    return as_dimension(zones, "location_id", Location(spark, path).size() <= broadcast_bytes)
 
 
 def read_extracts(

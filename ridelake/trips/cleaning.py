@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.utc import from_whole_second_text
 from ridelake.functions.values import finite, int32
+from ridelake.operators.bounded import join_dimension
 from ridelake.operators.keyed import best_per_key
 from ridelake.sources.offsets import POSITION
 from ridelake.trips.events import FIELDS, Kind, TripField, parse_events
@@ -107,11 +108,16 @@ def with_zone_names(
     for end in ends:
         location = {"pickup": "pu_location_id", "dropoff": "do_location_id"}[end]
         names = zones.selectExpr(f"location_id AS {location}", f"zone_name AS {end}_zone")
-        trips = trips.join(names, location, "left")
+        trips = _with_zone(trips, names, location)
     return trips
 
 
 def with_pickup_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the ``borough`` of the pickup location; null if the lookup has none."""
     boroughs = zones.selectExpr("location_id AS pu_location_id", "borough")
-    return trips.join(boroughs, "pu_location_id", "left")
+    return _with_zone(trips, boroughs, "pu_location_id")
+
+
+def _with_zone(trips: DataFrame, zones: DataFrame, location: str) -> DataFrame:
+    varied = [column for column in TRIP_KEY if column in trips.columns]
+    return join_dimension(trips, zones, location, varied)

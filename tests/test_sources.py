@@ -16,6 +16,7 @@ from ridelake.session import shared_folder, task_count
 from ridelake.sources.inputs import DATABASE_CONNECTIONS, counted, read_extracts, read_zones
 from ridelake.sources.logs import FileLog, KafkaLog, from_kafka_columns, open_log, spread
 from ridelake.sources.offsets import WHOLE_LOG, OffsetRange
+from ridelake.trips.cleaning import with_zone_names
 from ridelake.trips.events import FIELDS
 from ridelake.trips.publish import publish_file
 from ridelake.trips.queries import publish_events
@@ -149,6 +150,19 @@ def test_the_zone_lookup_is_broadcast_only_if_small(spark, tmp_path, nothing_is_
     assert "Broadcast" not in plan_of(large)
 
 
+def test_a_large_zone_lookup_spreads_a_busy_location(spark, tmp_path, nothing_is_small, many_tasks):
+    path = str(tmp_path / "zones.parquet")
+    pq.write_table(pa.table({"LocationID": [1, 2], "Zone": ["Docks", "Hill"]}), path)
+    trips = spark.range(600).selectExpr(
+        "id AS vendor_id", "1 AS pu_location_id", "nullif(id % 3 + 1, 1) AS do_location_id"
+    )
+    zones = read_zones(spark, path, broadcast_bytes=10)
+    named = with_zone_names(trips, zones).select("vendor_id", "pickup_zone", "dropoff_zone")
+    assert rows(named) == [(n, "Docks", "Hill" if n % 3 == 1 else None) for n in range(600)]
+    placed = with_zone_names(trips, zones, ["pickup"]).select(F.spark_partition_id(), "pickup_zone")
+    assert len(set(rows(placed))) > 4
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
