@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -26,13 +29,16 @@ from ridelake.operators.bounded import split_by_keys
 from ridelake.operators.keyed import union_all
 from ridelake.session import materialize
 
+Bits = TypeVar("Bits", int, np.ndarray)
+
 SHARD_BYTES = 8 * 2**20
 
 _LEAKS = "array<struct<item_id: bigint, whole: boolean, n_words: bigint, distance: bigint>>"
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The spaces and punctuation of the Latin-1, General Punctuation and CJK blocks.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-_LANE_BITS = 64
+_MACHINE_BITS = 64
+_CACHED_BITS = 2**28
 _WORDS_PER_CHECK = 2**19
 
 
@@ -193,15 +199,22 @@ class ItemIndex:
     def _verified(
         self, words: Parts, rows: np.ndarray, patterns: np.ndarray, begins: np.ndarray
     ) -> Iterator[np.ndarray]:
-        """Row, pattern and distance of the hits whose surroundings are within the budget."""
+        """Row, pattern and distance of the hits whose surroundings are within the budget.
+
+        An occurrence is hit by each of its intact pieces. Hits that begin in the same band, which
+        is as wide as the budget, are therefore verified once, in surroundings that cover them all.
+        """
+        bands = begins - begins % (self._budgets[patterns] + 1)
+        hits = pd.DataFrame({"row": rows, "pattern": patterns, "band": bands})
+        rows, patterns, bands = hits.drop_duplicates().to_numpy().T
         lengths, budgets = self._lengths[patterns], self._budgets[patterns]
-        lanes = (lengths - 1) // _LANE_BITS
-        for lane_count in np.unique(lanes):
-            alike = np.flatnonzero(lanes == lane_count)
-            width = (lengths + 2 * budgets)[alike].max()
+        magnitudes = np.ceil(np.log2(lengths))
+        for magnitude in np.unique(magnitudes):
+            alike = np.flatnonzero(magnitudes == magnitude)
+            width = (lengths + 3 * budgets)[alike].max()
             for lot in chunks(np.full(len(alike), width), _WORDS_PER_CHECK):
                 own = alike[lot]
-                around = np.arange(width)[:, None] + (begins - budgets)[own]
+                around = np.arange(width)[:, None] + (bands - budgets)[own]
                 at = around.clip(0, len(words.rows) - 1)
                 seen = words.hashes[at] * ((at == around) & (words.rows[at] == rows[own]))
                 places = np.arange(lengths[own].max())[:, None] + self._firsts[patterns[own]]
@@ -240,23 +253,45 @@ def _patterns(sizes: np.ndarray, tolerance: Tolerance) -> np.ndarray:
 def myers_distances(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Per column, the least edit distance between the pattern and any stretch of the text.
 
-    Bit vectors hold the vertical differences of the distance table, 64 rows to a lane, and each
-    lane hands the horizontal differences of its last row to the next. All patterns have to end in
-    the same lane.
+    Patterns that fit a machine word advance together. A longer one gets integers of its own width.
     """
-    rises, falls = np.zeros((2, *texts.shape), np.uint64)
-    for top in range(0, len(patterns), _LANE_BITS):
+    if len(patterns) > _MACHINE_BITS:
+        changes = np.empty(texts.shape, np.int64)
+        for column, length in enumerate(lengths.tolist()):
+            matches = _wide_matches(patterns[:length, column], texts[:, column])
+            changes[:, column] = list(_changes(matches, 1 << (length - 1)))
+    else:
         matches = np.zeros(texts.shape, np.uint64)
-        for bit, symbols in enumerate(patterns[top : top + _LANE_BITS]):
+        for bit, symbols in enumerate(patterns):
             matches |= (texts == symbols).astype(np.uint64) << bit
-        last_row = (np.minimum(lengths - top, _LANE_BITS) - 1).astype(np.uint64)
-        down = np.zeros(len(lengths), np.uint64)
-        up = ~down
-        for step, equal in enumerate(matches):
-            vertical, carried = equal | down, equal | falls[step]
-            horizontal = (((carried & up) + up) ^ up) | carried
-            rise, fall = down | ~(horizontal | up), up & horizontal
-            rise_above, fall_above = (rise << 1) | rises[step], (fall << 1) | falls[step]
-            rises[step], falls[step] = (rise >> last_row) & 1, (fall >> last_row) & 1
-            up, down = fall_above | ~(vertical | rise_above), rise_above & vertical
-    return lengths + (rises - falls).view(np.int64).cumsum(axis=0).min(axis=0, initial=0)
+        changes = np.array(list(_changes(matches, 1 << (lengths - 1).astype(np.uint64))))
+    return lengths + changes.cumsum(axis=0).min(axis=0, initial=0)
+
+
+def _wide_matches(pattern: np.ndarray, text: np.ndarray) -> Iterator[int]:
+    """Per word of the text, a bit for each place of the pattern that has it."""
+    places = defaultdict(list)
+    for place, word in enumerate(pattern.tolist()):
+        places[word].append(place)
+
+    @lru_cache(_CACHED_BITS // len(pattern))
+    def bits_of(word: int) -> int:
+        return sum(1 << place for place in places.get(word, ()))
+
+    return map(bits_of, text.tolist())
+
+
+def _changes(matches: Iterable[Bits], last_row: Bits) -> Iterator[Bits]:
+    """By how much the last row of the distance table changes with each word of the text.
+
+    ``up`` and ``down`` have a bit for each row that is one more or one less than the row above.
+    """
+    all_rows = last_row | (last_row - 1)
+    up, down = all_rows, 0
+    for equal in matches:
+        vertical = equal | down
+        horizontal = (((equal & up) + up) ^ up) | equal
+        rise, fall = down | (all_rows ^ (horizontal | up)), up & horizontal
+        yield 1 * ((rise & last_row) != 0) - ((fall & last_row) != 0)
+        rise, fall = rise << 1, fall << 1
+        up, down = (fall | (all_rows ^ (vertical | rise))) & all_rows, rise & vertical

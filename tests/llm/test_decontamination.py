@@ -54,7 +54,7 @@ def items(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-@pytest.mark.parametrize(("shortest", "longest"), [(1, 64), (65, 128), (129, 140)])
+@pytest.mark.parametrize(("shortest", "longest"), [(1, 64), (65, 128), (129, 140), (1, 140)])
 def test_bit_vectors_give_the_edit_distance(shortest, longest):
     rng = np.random.default_rng(longest)
     patterns, texts = rng.integers(0, 3, (longest, 30)), rng.integers(0, 3, (150, 30))
@@ -82,6 +82,33 @@ def test_exactly_the_items_within_their_budget_are_found(vocabulary):
     assert 30 < sum(any(leak["whole"] for leak in leaks) for leaks in found) < 72
 
 
+def test_a_very_long_item_is_verified_a_few_times_and_not_once_per_piece(monkeypatch):
+    verified = []
+
+    def noting(patterns, lengths, texts):
+        verified.extend(lengths.tolist())
+        return myers_distances(patterns, lengths, texts)
+
+    monkeypatch.setattr(decontamination, "myers_distances", noting)
+    item = words("long item", 20_000)
+    shortened = [word for place, word in enumerate(item) if place % 20 != 10]
+    index = ItemIndex(pa.table({"item_id": [1], "text": [" ".join(item)]}), Tolerance())
+    (leaks,) = index.search(pa.array([" ".join(["x", *shortened, "y"])])).to_pylist()
+    assert leaks == [{"item_id": 1, "whole": True, "n_words": 20_000, "distance": 1_000}]
+    assert verified.count(20_000) <= 4
+
+
+@pytest.mark.parametrize("intact", ["first", "last"])
+def test_an_item_with_one_intact_piece_is_found_wherever_it_begins(intact):
+    stretched = list(ITEM)
+    for place in reversed([6, 10, 14, 19, 23, 27] if intact == "first" else [2, 6, 10, 14, 19, 23]):
+        stretched.insert(place, "added")
+    index = ItemIndex(pa.table({"item_id": [1], "text": [" ".join(ITEM)]}), Tolerance())
+    for before in range(15):
+        (leaks,) = index.search(pa.array([" ".join(["x"] * before + stretched)])).to_pylist()
+        assert leaks == [{"item_id": 1, "whole": True, "n_words": 30, "distance": 6}]
+
+
 def test_any_thirteen_words_of_an_item_are_a_leak_but_no_twelve():
     index = ItemIndex(pa.table({"item_id": [1], "text": [" ".join(ITEM)]}), Tolerance())
     for length, expected in ((13, True), (12, False)):
