@@ -26,6 +26,9 @@ MAX_FILTER_BYTES = 64 * 2**20
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that say where a visitor came from, not which page is meant.
 _TRACKING = r"^(utm_[a-z]+|gclid|fbclid|ref)(=|\z)"
+# A percent sign that escapes no letter, digit or one of "-._~", the unreserved set of RFC 3986.
+_NEEDED_PERCENT = r"(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
+_PARENT_SEGMENT = r"/\.\.(?=/|\z)"
 _BLOCK_WORDS = [f"bits_{number}" for number in range(8)]
 _BLOCK_BYTES = 8 * len(_BLOCK_WORDS)
 
@@ -63,14 +66,33 @@ def canonical(url: Column) -> Column:
     """One spelling for all URLs of a page; null without a host.
 
     Left out are the scheme, user, ``www.``, default port, fragment, tracking parameters, and empty
-    or ``.`` path segments. The other parameters are sorted.
+    or ``.`` path segments. A ``..`` takes back the segment before it, needless percent-escapes are
+    decoded, and the other parameters are sorted.
     """
     url = F.trim(url)
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:80|:443)?\z", "")
-    segments = F.filter(F.split(path_of(url), "/"), lambda segment: ~segment.isin("", "."))
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    segments = F.filter(F.split(_unescaped(path_of(url)), "/"), lambda one: ~one.isin("", "."))
+    path = _resolved(F.concat_ws("/", F.lit(""), segments))
+    given = F.split(_unescaped(_part(url, 3)), "&")
+    parameters = F.filter(given, lambda one: (one != "") & ~one.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
-    return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat_ws("/", host, segments), query))
+    return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
+
+
+def _unescaped(part: Column) -> Column:
+    """Only unreserved characters are decoded: other escapes, broken ones and ``+`` stay."""
+    protected = F.regexp_replace(part, _NEEDED_PERCENT, "%25")
+    return F.url_decode(F.replace(protected, F.lit("+"), F.lit("%2B")))
+
+
+def _resolved(path: Column) -> Column:
+    """The path without its ``..`` segments and those that they undo; the root has no parent."""
+
+    def from_parent(reached: Column, further: Column) -> Column:
+        last = F.substring_index(reached, "/", -1)
+        return F.concat(F.left(reached, F.length(reached) - F.length(last) - 1), further)
+
+    return F.reduce(F.split(path, _PARENT_SEGMENT), F.lit(""), from_parent)
 
 
 class UrlList:
