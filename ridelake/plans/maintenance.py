@@ -22,7 +22,7 @@ from ridelake.session import concurrently
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import with_joint_figures
 from ridelake.storage.table import Table
-from ridelake.storage.versions import Version, by_partition
+from ridelake.storage.versions import Folder, Version, by_partition
 
 SMALL_FILE_BYTES = 32 * 1024**2
 _COMPACTED_FILE_BYTES = 128 * 1024**2
@@ -124,13 +124,30 @@ def compact(table: Table, small_bytes: int = SMALL_FILE_BYTES) -> Version:
             scattered.update(small)
     if not scattered:
         return base
-    tasks = math.ceil(sum(folder.size for folder in scattered) / _COMPACTED_FILE_BYTES)
-    staged = table.restage(base, table.scan(base.schema, scattered), tasks)
+    staged = _rewrite(table, base, scattered)
     kept = (folder for folder in base.folders if folder not in scattered)
     merged = (with_joint_figures(folder, scattered) for folder in staged)
     return table.commit(base, "compact", folders=(*kept, *merged))
 
 
+def _rewrite(table: Table, base: Version, scattered: set[Folder]) -> list[Folder]:
+    """Writing by partition sorts a task's rows, so small partitions aren't packed into one task."""
+    whole = {
+        folder
+        for folders in by_partition(scattered).values()
+        if base.partitioning and _files_for(folders) <= 1
+        for folder in folders
+    }
+    staged = table.restage_whole(base, whole) if whole else []
+    if rest := scattered - whole:
+        staged += table.restage(base, table.scan(base.schema, rest), _files_for(rest))
+    return staged
+
+
+def _files_for(folders: Iterable[Folder]) -> int:
+    return math.ceil(sum(folder.size for folder in folders) / _COMPACTED_FILE_BYTES)
+
+
 def expire(table: Table, keep_versions: int = KEPT_VERSIONS) -> Version:
     """Give up everything before the last ``keep_versions`` versions that changed the table.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import collect_at_most
+from ridelake.operators.sized import in_sized_tasks
 from ridelake.sources.logs import spread
 from ridelake.sources.offsets import (
     MAX_PARTITIONS,
@@ -71,8 +72,11 @@ class LogTable(Table):
             if not spans:
                 return base
             log = log.where(within(spans))
-        records = distinct_records(select(spread(log)) if select else log)
-        fresh = self._not_stored(base, records, spans)
+        records = select(spread(log)) if select else log
+        # Files are split by their compressed size, whereas a topic's tasks are capped in records.
+        if log.inputFiles():
+            records = in_sized_tasks(records, POSITION, measured=log)
+        fresh = self._not_stored(base, distinct_records(records), spans)
         rows = parse(fresh) if parse else fresh
         return self.append_records(base, rows.withColumn("ingested_at", F.current_timestamp()))
 

@@ -240,6 +240,18 @@ class Table:
         keys = base.keying.columns
         return self._resolve(base, rows, keys, partial(_winners, base.keying), tasks)
 
+    def restage_whole(self, base: Version, folders: Collection[Folder]) -> list[Folder]:
+        """Like ``restage``, for ``folders`` whose partitions are each small enough for one file.
+
+        There are as many tasks as partitions, and no partition is cut in two.
+        """
+        partition = _partition_column(base)
+        rows = _in_ranges(base, self.scan(base.schema, folders), [], len(by_partition(folders)))
+        if base.keying:
+            # With the partition first, the sort that finds the winners also serves the writer.
+            rows = _winners(base.keying, rows, [*partition, *base.keying.columns])
+        return self._write(base, rows)
+
     def insert_missing(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> Version:
         """Append the ``rows`` whose key isn't stored yet; nulls are equal. Nothing is rewritten."""
         staged = self.stage(base, rows)

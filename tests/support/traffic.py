@@ -11,6 +11,33 @@ from pyspark.sql import SparkSession
 
 def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
     """The records that the tasks of ``job`` write to shuffles. The log goes to a new ``folder``."""
+    tasks = task_metrics(spark, folder, job)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def most_rows_sorted(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The most records that any task of ``job`` reads in a stage that sorts."""
+    events = _events(spark, folder, job)
+    stages = (event["Stage Info"] for event in events if "Stage Info" in event)
+    sorting = {
+        stage["Stage ID"]
+        for stage in stages
+        if any(metric["Name"] == "sort time" for metric in stage["Accumulables"])
+    }
+    tasks = (e["Task Metrics"] for e in events if "Task Metrics" in e and e["Stage ID"] in sorting)
+    return max(
+        task["Input Metrics"]["Records Read"] + task["Shuffle Read Metrics"]["Total Records Read"]
+        for task in tasks
+    )
+
+
+def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
+    """Spark's figures for each task of ``job``."""
+    events = _events(spark, folder, job)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def _events(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     java, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf()
@@ -29,6 +56,4 @@ def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object])
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events = map(json.loads, (folder / "job").read_text().splitlines())
-    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
-    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return list(map(json.loads, (folder / "job").read_text().splitlines()))
