@@ -5,11 +5,11 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl, unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +53,24 @@ class FileLog:
         """The rows as a stream that starts at the oldest file and takes whole files per batch."""
         # The file source accepts a single file only in the form of a pattern.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        pattern = parent + slash + "{" + re.sub(r"([\\{}\[\],*?])", r"\\\1", name) + "}"
+        pattern = parent + slash + "{" + _literal_pattern(name) + "}"
         reader = self.spark.readStream.schema(LOG_SCHEMA)
         return reader.option("maxBytesPerTrigger", self.max_bytes_per_batch).parquet(pattern)
 
+    def arrivals(self) -> DataFrame:
+        """Like ``stream``, but with only the file of each row, for which no column is read."""
+        return self.stream().select("_metadata.file_path")
+
+    @contextmanager
+    def opened(self, batch: DataFrame, reread: bool) -> Iterator[DataFrame]:
+        """The rows of a micro-batch of ``arrivals``, as a plain scan of its files.
+
+        Each pass reads just the columns and offsets that it needs, so rows that are ``reread``
+        need no cache, in which they would take many times the size of their files.
+        """
+        files = sorted(_literal_pattern(unquote(uri)) for (uri,) in batch.distinct().collect())
+        yield self.spark.read.schema(LOG_SCHEMA).parquet(*files)
+
     def check(self) -> None:
         """Raise unless the log exists and has the columns of a log."""
         expected = {column.split()[0] for column in LOG_SCHEMA.split(",")}
@@ -114,6 +128,18 @@ class KafkaLog:
         reader = self.spark.readStream.format("kafka").options(**self.stream_options())
         return from_kafka_columns(reader.load())
 
+    def arrivals(self) -> DataFrame:
+        """The ``stream`` itself, as a topic announces its records only by sending them."""
+        return self.stream()
+
+    @contextmanager
+    def opened(self, batch: DataFrame, reread: bool) -> Iterator[DataFrame]:
+        """The rows of a micro-batch of ``arrivals``, fetched once even if they are ``reread``."""
+        try:
+            yield batch.persist() if reread else batch
+        finally:
+            batch.unpersist()
+
     def check(self) -> None:
         """Raise unless the topic can be read."""
         self.read().isEmpty()
@@ -167,6 +193,10 @@ class KafkaLog:
 Log = FileLog | KafkaLog
 
 
+def _literal_pattern(path: str) -> str:
+    return re.sub(r"([\\{}\[\],*?])", r"\\\1", path)
+
+
 def portions(batch: DataFrame, log: Log) -> list[DataFrame]:
     """A micro-batch in rising ranges of offsets, each of about the log's most records per batch."""
     count = math.ceil(batch.count() / log.max_records_per_batch) if log.needs_portions else 1

@@ -89,17 +89,14 @@ def follow(
 
     def apply_in_portions(batch: DataFrame) -> None:
         # Landing beside stored records, and cutting a batch up, both go over it several times.
-        if log.needs_portions or (isinstance(table, LogTable) and table.current().folders):
-            batch.persist()
-        try:
-            for portion in portions(batch, log):
+        lands_beside = isinstance(table, LogTable) and bool(table.current().folders)
+        with log.opened(batch, reread=log.needs_portions or lands_beside) as records:
+            for portion in portions(records, log):
                 apply(portion)
-        finally:
-            batch.unpersist()
 
     rollbacks = table.ensure().rollbacks
     position = f"{name}-after-rollback-{rollbacks}" if rollbacks else name
-    return start(lake, position, log.stream(), apply_in_portions, trigger)
+    return start(lake, position, log.arrivals(), apply_in_portions, trigger)
 
 
 def wait_for(*queries: StreamingQuery, max_seconds: float = math.inf) -> None:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.plans import maintenance
-from ridelake.sources.logs import LOG_SCHEMA
+from ridelake.sources.logs import LOG_SCHEMA, FileLog, KafkaLog
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Keying, Partitioning
+from ridelake.streaming.runner import ONCE, follow, wait_for
 from tests.support.compare import rows
-from tests.support.traffic import most_rows_sorted
+from tests.support.records import GrowingLog, Record, log_rows
+from tests.support.traffic import most_rows_sorted, task_metrics
 
 RECORDS, VALUE_BYTES = 10_000, 10_000
 
@@ -72,3 +74,33 @@ def test_compaction_cuts_only_a_partition_that_outgrows_a_file(spark, lake, monk
     files = {folder.partition: folder.files for folder in maintenance.compact(table).folders}
     assert files["0"] == files["1"] == 1 < files["2"]
     assert_newest_revisions(table)
+
+
+def follow_to_the_end(lake, log: FileLog, table: LogTable) -> None:
+    wait_for(follow(lake, table.name, log, table, table.land, ONCE))
+
+
+def test_no_task_of_a_file_stream_reads_a_decoded_copy_of_its_batch(spark, lake, dense, tmp_path):
+    table = LogTable(lake.location("records"), LOG_SCHEMA)
+    log = FileLog(spark, dense, max_records_per_batch=RECORDS)
+    tasks = task_metrics(spark, tmp_path / "events", partial(follow_to_the_end, lake, log, table))
+    assert max(task["Input Metrics"]["Bytes Read"] for task in tasks) < RECORDS * VALUE_BYTES / 10
+    assert len(table.current().folders) == 2
+    assert rows(table.read().select("kafka_offset")) == [(n,) for n in range(RECORDS)]
+
+
+def test_a_file_stream_finds_its_files_under_an_odd_name(spark, lake, tmp_path):
+    table = LogTable(lake.location("records"), LOG_SCHEMA)
+    log = GrowingLog.create(spark, tmp_path / "a b+%20[1]{x,y}*#?")
+    log.add(Record(0, "first"))
+    log.add()
+    log.add(Record(1, "second"))
+    follow_to_the_end(lake, log, table)
+    assert rows(table.read().select("kafka_value")) == [("first",), ("second",)]
+
+
+def test_a_batch_of_a_topic_is_cached_while_it_is_reread(spark):
+    batch = log_rows(spark, "value")
+    with KafkaLog(spark, "broker.invalid:9092", "trips").opened(batch, reread=True) as records:
+        assert records.is_cached
+    assert not batch.is_cached
