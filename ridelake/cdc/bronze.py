@@ -10,7 +10,8 @@ from ridelake.cdc.envelope import drop_tombstones, parse_envelopes, reject_reaso
 from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions.json_text import computed_once
 from ridelake.operators.keyed import best_per_key
-from ridelake.session import checkpoint
+from ridelake.operators.sized import in_sized_tasks
+from ridelake.session import materialize
 from ridelake.sources.logs import Log
 from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange
 from ridelake.storage.lake import Lake
@@ -78,14 +79,15 @@ def copy_without_repeats(inflated: DataFrame, target: LogTable) -> DataFrame:
     """Copy a bronze table that holds records many times into the empty table ``target``.
 
     Each record keeps the copy that was ingested first. Returns the rows kept, with the number of
-    ``copies_removed``.
+    ``copies_removed``. ``inflated`` is read twice, first for its size.
     """
     base = target.ensure()
     if base.folders:
         raise ValueError(f"{target.location.path} already holds rows.")
     removed = (F.count("*") - 1).alias("copies_removed")
     earliest = -F.unix_micros("ingested_at")
-    kept = checkpoint(best_per_key(inflated, POSITION[::-1], F.struct(earliest), removed))
+    copies = in_sized_tasks(inflated, POSITION)
+    kept = materialize(best_per_key(copies, POSITION[::-1], F.struct(earliest), removed))
     target.append_records(base, kept)
     return kept
 

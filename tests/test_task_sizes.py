@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from ridelake.cdc.bronze import copy_without_repeats
 from ridelake.plans import maintenance
 from ridelake.sources.logs import LOG_SCHEMA, FileLog, KafkaLog
 from ridelake.storage.log_table import LogTable
@@ -104,3 +105,17 @@ def test_a_batch_of_a_topic_is_cached_while_it_is_reread(spark):
     with KafkaLog(spark, "broker.invalid:9092", "trips").opened(batch, reread=True) as records:
         assert records.is_cached
     assert not batch.is_cached
+
+
+def test_an_inflated_table_is_sorted_in_several_tasks(spark, lake, dense, tmp_path):
+    target, kept = LogTable(lake.location("records"), LOG_SCHEMA), []
+    inflated = spark.read.parquet(dense).withColumn("ingested_at", F.col("kafka_timestamp"))
+
+    def clean() -> None:
+        kept.append(copy_without_repeats(inflated, target))
+
+    assert most_rows_sorted(spark, tmp_path / "events", clean) < 1.2 * RECORDS
+    removed = kept[0].select("kafka_offset", "copies_removed")
+    assert rows(removed) == [(offset, 1) for offset in range(RECORDS)]
+    stored = target.read().select("kafka_offset", F.octet_length("kafka_value"))
+    assert rows(stored) == [(offset, VALUE_BYTES) for offset in range(RECORDS)]
