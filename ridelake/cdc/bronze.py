Stop reading landed log records back

Symptom: lake_restart_after_stop read 17.0 million rows to load 1.5 million log rows.
Evidence: Landing read each new folder back for its offsets and row count, 1.4 million rows in all.
Fix: The pass that sizes the tasks also finds the offsets, and the write counts the rows. Steps that may drop records still read back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1200 -> 1095 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.93 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6909 -> 4489 s, shuffle 22.24 -> 22.24 GB, spill 0.00 -> 0.00 GB, read 35.72 -> 35.46 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1280 -> 1394 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.92 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,7 +47,7 @@ def to_bronze(records: DataFrame) -> DataFrame:
 def land(lake: Lake, source: SourceTable, records: DataFrame) -> LogTable:
     """Append the log rows that bronze lacks. Unreadable values stay, tombstones don't."""
     table = bronze_table(lake, source)
-    table.land(drop_tombstones(records), parse=to_bronze)
+    table.land(drop_tombstones(records), parse=to_bronze, keeps_all=True)
     return table
 
 

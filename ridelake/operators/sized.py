@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TASK_BYTES = 128 * 1024**2
@@ -17,25 +17,28 @@ _FIELD_BYTES = 8
 _MAX_CORES_PER_TASK_LOAD = 8
 
 
-def in_sized_tasks(
-    rows: DataFrame, keys: Sequence[str], measured: DataFrame | None = None
-) -> DataFrame:
+def in_sized_tasks(rows: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
     """Deal flat ``rows`` out by ``keys``, so that a task gets at most about ``TASK_BYTES``.
 
     Grouping by these keys then sorts only after the shuffle, and needs no second one. That suits
-    keys with few rows each. The size takes one pass over ``rows``, or over ``measured`` if given,
-    which should be as large and cheaper to compute. Rows that fit one task stay as they are.
+    keys with few rows each. Unless their ``size`` in bytes is given, it takes one pass over
+    ``rows``. Rows that fit one task stay as they are.
     """
-    loads = math.ceil(_decoded_bytes(rows if measured is None else measured) / TASK_BYTES)
+    if size is None:
+        size = rows.agg(total_size(rows)).first()[0]
+    loads = math.ceil(size / TASK_BYTES)
     if loads <= 1:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(loads, min(cores, loads * _MAX_CORES_PER_TASK_LOAD)), *keys)
 
 
-def _decoded_bytes(rows: DataFrame) -> int:
-    numbered = rows.toDF(*(f"c{n}" for n in range(len(rows.columns))))
-    texts = (name for name, kind in numbered.dtypes if kind in ("string", "binary"))
+def total_size(rows: DataFrame) -> Column:
+    """The aggregate of the bytes that flat ``rows`` take in memory."""
+    return F.zeroifnull(F.sum(_decoded_bytes(rows)))
+
+
+def _decoded_bytes(rows: DataFrame) -> Column:
+    texts = (name.replace("`", "``") for name, kind in rows.dtypes if kind in ("string", "binary"))
     fields = F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")
-    size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fields)
-    return numbered.agg(F.sum(size)).first()[0] or 0
+    return sum((F.zeroifnull(F.octet_length(f"`{name}`")) for name in texts), fields)

@@ -6,10 +6,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import collect_at_most
+from ridelake.operators.sized import total_size
 
 POSITION = ["kafka_partition", "kafka_offset"]
 MAX_PARTITIONS = 100_000
@@ -95,6 +96,17 @@ def distinct_records(rows: DataFrame) -> DataFrame:
 
 def offset_spans(rows: DataFrame) -> Spans:
     """The lowest and highest offset of every partition in ``rows``."""
-    spans = rows.groupBy("kafka_partition").agg(F.min("kafka_offset"), F.max("kafka_offset"))
-    found = collect_at_most(spans, MAX_PARTITIONS, "log partitions")
-    return {partition: (first, last) for partition, first, last in found}
+    return {partition: (first, last) for partition, first, last in _per_partition(rows)}
+
+
+def spans_and_size(rows: DataFrame) -> tuple[Spans, int]:
+    """The ``offset_spans`` of ``rows`` and the bytes that they take in memory, from one pass."""
+    found = _per_partition(rows, total_size(rows).alias("size"))
+    spans = {partition: (first, last) for partition, first, last, _ in found}
+    return spans, sum(row.size for row in found)
+
+
+def _per_partition(rows: DataFrame, *more: Column) -> list[Row]:
+    ends = F.min("kafka_offset"), F.max("kafka_offset")
+    figures = rows.groupBy("kafka_partition").agg(*ends, *more)
+    return collect_at_most(figures, MAX_PARTITIONS, "log partitions")

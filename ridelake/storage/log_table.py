@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection, Iterable
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.operators.bounded import collect_at_most
@@ -20,6 +20,7 @@ from ridelake.sources.offsets import (
     covered_by,
     distinct_records,
     offset_spans,
+    spans_and_size,
     within,
 )
 from ridelake.storage.files import Location
@@ -58,13 +59,18 @@ class LogTable(Table):
         return self.scan(version.schema, recent).where(F.col("ts_ms") > ts_ms)
 
     def land(
-        self, log: DataFrame, select: Step | None = None, parse: Step | None = None
+        self,
+        log: DataFrame,
+        select: Step | None = None,
+        parse: Step | None = None,
+        keeps_all: bool = False,
     ) -> Version:
         """Append the records of a log scan that aren't stored yet, in whatever order they arrive.
 
         Two steps give them the table's columns. ``select`` runs before the shuffle that removes
         copies, and suits work that drops rows or columns. ``parse`` runs after it, and suits work
-        that adds columns. Without a new record, no version is added.
+        that adds columns. ``keeps_all`` says that neither drops a record, which saves reading back
+        what they left. Without a new record, no version is added.
         """
         base, spans = self.ensure(), {}
         if base.folders:
@@ -72,28 +78,34 @@ class LogTable(Table):
             if not spans:
                 return base
             log = log.where(within(spans))
-        records = select(spread(log)) if select else log
+        records, known_spans = select(spread(log)) if select else log, None
         # Files are split by their compressed size, whereas a topic's tasks are capped in records.
         if log.inputFiles():
-            records = in_sized_tasks(records, POSITION, measured=log)
+            spans, size = spans_and_size(log)
+            records = in_sized_tasks(records, POSITION, size)
+            if keeps_all or not (select or parse):
+                known_spans = spans
         fresh = self._not_stored(base, distinct_records(records), spans)
         rows = parse(fresh) if parse else fresh
-        return self.append_records(base, rows.withColumn("ingested_at", F.current_timestamp()))
-
-    def append_records(self, base: Version, rows: DataFrame) -> Version:
-        """Append rows that have their ``ingested_at``, without looking for copies."""
-        number = base.number + 1
-        (folder,) = self.stage(base, rows.withColumn("landed_in", F.lit(number)))
-        captured = F.col("ts_ms") if "ts_ms" in base.schema.names else F.lit(None)
-        figures = F.min("kafka_offset"), F.max("kafka_offset"), F.count("*"), F.max(captured)
-        per_partition = self.scan(base.schema, [folder]).groupBy("kafka_partition").agg(*figures)
-        parts = [
-            replace(folder, spans={partition: (first, last)}, rows=count, newest_ms=newest)
-            for partition, first, last, count, newest in collect_at_most(
-                per_partition, MAX_PARTITIONS, "log partitions"
-            )
-        ]
-        if not parts:
+        stamped = rows.withColumn("ingested_at", F.current_timestamp())
+        return self.append_records(base, stamped, known_spans)
+
+    def append_records(self, base: Version, rows: DataFrame, spans: Spans | None = None) -> Version:
+        """Append rows that have their ``ingested_at``, without looking for copies.
+
+        Unless their exact ``spans`` are given, they are read back to find them.
+        """
+        number, noted = base.number + 1, Observation()
+        # Columns aren't pruned across an observation, so those that the table lacks go first.
+        columns = (f"`{name}`" for name in base.schema.names)
+        stored = rows.withColumn("landed_in", F.lit(number)).select(*columns)
+        if spans is None:
+            (folder,) = self.stage(base, stored)
+            parts = self._read_back(base, folder)
+        else:
+            (folder,) = self.stage(base, stored.observe(noted, *_figures(base)))
+            parts = [replace(folder, spans=spans, **noted.get)]
+        if not any(part.rows for part in parts):
             return base
         landed = replace(with_joint_figures(folder, parts), landed_in=number)
         return self.commit(base, "append", folders=(*base.folders, landed))
@@ -130,6 +142,17 @@ class LogTable(Table):
             rows = rows.where(covered_by(advanced))
         return Increment(rows, Progress(current.number, advanced))
 
+    def _read_back(self, base: Version, folder: Folder) -> list[Folder]:
+        """``folder`` once for each log partition in it, with the figures of that partition."""
+        figures = F.min("kafka_offset"), F.max("kafka_offset"), *_figures(base)
+        per_partition = self.scan(base.schema, [folder]).groupBy("kafka_partition").agg(*figures)
+        return [
+            replace(folder, spans={partition: (first, last)}, rows=count, newest_ms=newest)
+            for partition, first, last, count, newest in collect_at_most(
+                per_partition, MAX_PARTITIONS, "log partitions"
+            )
+        ]
+
     def _spans_of_new_records(self, base: Version, log: DataFrame) -> Spans:
         """Found from positions alone, so that the values of a log that is re-read aren't moved."""
         spans = offset_spans(log)
@@ -171,6 +194,11 @@ def joint_spans(folders: Iterable[Folder]) -> Spans:
     return joint
 
 
+def _figures(version: Version) -> tuple[Column, Column]:
+    captured = F.col("ts_ms") if "ts_ms" in version.schema.names else F.lit(None)
+    return F.count("*").alias("rows"), F.max(captured).alias("newest_ms")
+
+
 def _overlapping(folders: Iterable[Folder], spans: Spans) -> list[Folder]:
     return [
         folder

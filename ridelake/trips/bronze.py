@@ -33,7 +33,7 @@ def rejects_table(lake: Lake) -> LogTable:
 def land(lake: Lake, records: DataFrame) -> LogTable:
     """Append the log rows that bronze lacks. An unreadable value keeps its row, all null."""
     table = bronze_table(lake)
-    table.land(records, select=to_bronze)
+    table.land(records, select=to_bronze, keeps_all=True)
     return table
 
 

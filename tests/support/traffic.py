@@ -15,6 +15,11 @@ def rows_shuffled(spark: SparkSession, folder: Path, job: Callable[[], object])
     return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
+def rows_read(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
+    """The records that the tasks of ``job`` read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, job))
+
+
 def most_rows_sorted(spark: SparkSession, folder: Path, job: Callable[[], object]) -> int:
     """The most records that any task of ``job`` reads in a stage that sorts."""
     events = _events(spark, folder, job)
