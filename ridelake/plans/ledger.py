@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridelake.cdc import bronze as change_bronze
@@ -83,9 +83,12 @@ def record(lake: Lake) -> Version:
         named = {"table_name": F.lit(span.table.name), "rows_written": F.lit(span.written())}
         return counts.withColumns({**named, "row_count": row_count})
 
+    def counted(span: _Span, **counts: int) -> DataFrame:
+        figures = (F.lit(counts.get(name, 0)).alias(name) for name in ("input_rows", *_KINDS))
+        return entry(span, lake.spark.range(1, numPartitions=1).select(*figures))
+
     def landed(span: _Span, dropped: int = 0) -> DataFrame:
-        counts = [(span.gained() + dropped, span.gained(), 0, 0)]
-        return entry(span, lake.spark.createDataFrame(counts, ["input_rows", *_KINDS]))
+        return counted(span, input_rows=span.gained() + dropped, inserted=span.gained())
 
     entries = []
     for source in SOURCE_TABLES.values():
@@ -99,12 +102,12 @@ def record(lake: Lake) -> Version:
 
     events, trips = since(bronze.bronze_table(lake)), since(silver.silver_table(lake))
     totals = since(gold.gold_table(lake))
-    trip_changes = checkpoint(_changes(trips.sides(), GROUPING_KEY, [*POSITION, "pickup_zone"]))
-    merged = trip_changes.where(F.isnotnull("new"))
+    merged, kinds = _merged_trips(_changes(trips.sides(), GROUPING_KEY, [*POSITION, "pickup_zone"]))
+    gold_changes = _gold_changes(*totals.sides(), merged)
     entries += [
         landed(events),
-        entry(trips, _counts(trip_changes, events.gained())),
-        entry(totals, _counts(_gold_changes(*totals.sides(), merged), merged.count())),
+        counted(trips, input_rows=events.gained(), **kinds),
+        entry(totals, _counts(gold_changes, kinds["inserted"] + kinds["updated"])),
     ]
     noted = F.map_from_arrays(F.lit(list(versions)), F.lit(list(versions.values())))
     rows = union_all(entries).withColumns({"run_no": F.lit(run_no + 1), "versions": noted})
@@ -120,12 +123,25 @@ def _changes(sides: Sequence[DataFrame], keys: Sequence[str], columns: Sequence[
     return changed_rows(both.groupBy(*keys).agg(*(F.max(name).alias(name) for name in names)))
 
 
+def _merged_trips(changes: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """The time and zone of the inserted and updated trips, and the changes counted by kind.
+
+    They are counted in the stage that stores them, where a task that runs again counts only once.
+    """
+    kinds = Observation()
+    merged = changes.observe(kinds, *_kind_counts()).where(F.isnotnull("new"))
+    return checkpoint(merged.select("pickup_datetime", "new.pickup_zone")), kinds.get
+
+
 def _gold_changes(before: DataFrame, after: DataFrame, merged: DataFrame) -> DataFrame:
-    touched = merged.select(hour_start("pickup_datetime"), "new.pickup_zone", F.lit(True))
+    touched = merged.select(hour_start("pickup_datetime"), "pickup_zone", F.lit(True))
     old, new = (side.select(*_GOLD_KEY, F.lit(False).alias("touched")) for side in (before, after))
     return _changes([old, new.union(touched)], _GOLD_KEY, ["touched"])
 
 
 def _counts(changes: DataFrame, input_rows: int) -> DataFrame:
-    kinds = (F.count_if(F.col("change_type") == kind).alias(name) for name, kind in _KINDS.items())
-    return changes.agg(F.lit(input_rows).alias("input_rows"), *kinds)
+    return changes.agg(F.lit(input_rows).alias("input_rows"), *_kind_counts())
+
+
+def _kind_counts() -> list[Column]:
+    return [F.count_if(F.col("change_type") == kind).alias(name) for name, kind in _KINDS.items()]

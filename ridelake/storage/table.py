@@ -152,8 +152,11 @@ class Table:
         scan, keying = partial(self.scan, new.schema), new.keying or old.keying
         if keying is None:
             return scan(earlier - later), scan(later - earlier)
-        shared = scan(folder for folder in earlier & later if folder.partition in touched)
-        contested, _ = split_by_keys(shared, scan(earlier ^ later), keying.columns)
+        shared = [folder for folder in earlier & later if folder.partition in touched]
+        contested = scan(shared)
+        # A key stays in its partition, so only folders beside a shared one can contest its rows.
+        if beside := [folder for name in by_partition(shared) for folder in touched[name]]:
+            contested, _ = split_by_keys(contested, scan(beside), keying.columns)
         return tuple(
             _winners(keying, contested.union(scan(own)), keying.columns)
             for own in (earlier - later, later - earlier)

@@ -1,14 +1,20 @@
 """How often jobs go over their rows. All records, damaged ones too, are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from ridelake.cdc import bronze as change_bronze
 from ridelake.cdc.source_tables import CUSTOMERS
+from ridelake.plans import ledger
 from ridelake.storage.log_table import LogTable
+from ridelake.storage.table import Table
+from ridelake.storage.versions import Backlog, Keying, Partitioning
 from ridelake.streaming import mirrors, trips
 from ridelake.streaming.runner import wait_for
-from ridelake.trips import bronze
-from tests.support.records import Record, change, numbered, trip
+from ridelake.trips import bronze, gold, silver
+from tests.support.compare import rows
+from tests.support.records import Record, change, log_rows, numbered, trip
 from tests.support.traffic import rows_read
 
 RECORDS = 1_000
@@ -49,3 +55,63 @@ class TestLanding:
         log.add(*numbered([trip(), None, "junk", trip()]) * 2, Record(7, None, 1))
         assert figures(bronze.land(lake, log.read())) == [({0: (0, 3), 1: (7, 7)}, 5, None)]
         assert figures(bronze.quarantine(lake, log.read())) == [({0: (1, 2), 1: (7, 7)}, 3, None)]
+
+
+class TestLedger:
+    @pytest.fixture
+    def load(self, spark, lake, zones):
+        def load_records(*records: Record) -> None:
+            bronze.land(lake, log_rows(spark, *records))
+            silver.catch_up(lake, zones)
+            gold.refresh(lake)
+
+        return load_records
+
+    def entries(self, lake, name: str) -> list[tuple]:
+        own = ledger.ledger_table(lake).read().where(f"table_name = '{name}'")
+        return rows(own.drop("table_name", "rows_written", "versions"))
+
+    def test_the_trips_of_a_new_day_are_read_once(self, spark, lake, load, tmp_path):
+        load(*numbered(trip(VendorID=n) for n in range(RECORDS)))
+        assert rows_read(spark, tmp_path / "events", partial(ledger.record, lake)) < 1.1 * RECORDS
+        assert self.entries(lake, "silver_trips") == [(1, RECORDS, RECORDS, 0, 0, RECORDS)]
+        assert self.entries(lake, "gold_trips") == [(1, RECORDS, 1, 0, 0, 1)]
+
+    def test_empty_runs_null_keys_repeats_and_rollbacks_are_counted(self, lake, load):
+        nameless = trip(VendorID=None, PULocationID=None)
+        ledger.record(lake)
+        load(*numbered([trip(), trip(), nameless, None]) * 2)
+        ledger.record(lake)
+        load(*numbered([nameless, trip("2025-03-11T09:00:00")], 10))
+        ledger.record(lake)
+        ledger.record(lake)
+        silver.silver_table(lake).rollback(1)
+        gold.refresh(lake)
+        ledger.record(lake)
+        assert self.entries(lake, "silver_trips") == [
+            (1, 0, 0, 0, 0, 0),
+            (2, 4, 2, 0, 0, 2),
+            (3, 2, 1, 1, 0, 3),
+            (4, 0, 0, 0, 0, 3),
+            (5, 0, 0, 1, 1, 2),
+        ]
+        assert self.entries(lake, "gold_trips") == [
+            (1, 0, 0, 0, 0, 0),
+            (2, 2, 2, 0, 0, 2),
+            (3, 2, 1, 1, 0, 3),
+            (4, 0, 0, 0, 0, 3),
+            (5, 1, 0, 1, 1, 2),
+        ]
+
+    def test_keys_of_a_new_partition_are_not_sought_among_stored_rows(self, spark, lake, tmp_path):
+        by_sign = Partitioning("part", "int(id >= 0)")
+        table = Table(lake.location("keyed"), "id bigint, revision int", by_sign)
+
+        def upsert(first: int, end: int, revision: int):
+            batch = spark.range(first, end).selectExpr("id", f"{revision} AS revision")
+            return table.upsert(table.ensure(), batch, Keying(["id"], "revision"), Backlog(10))
+
+        before, after = table.changed(upsert(-10, 0, 1), upsert(-1, RECORDS, 2))
+        assert rows_read(spark, tmp_path / "events", after.collect) < 1.1 * RECORDS
+        assert rows(before) == [(-1, 1)]
+        assert rows(after) == [(n, 2) for n in range(-1, RECORDS)]
