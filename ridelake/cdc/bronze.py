@@ -11,9 +11,8 @@ from ridelake.cdc.source_tables import SourceTable
 from ridelake.functions.json_text import computed_once
 from ridelake.operators.keyed import best_per_key
 from ridelake.operators.sized import in_sized_tasks
-from ridelake.session import materialize
 from ridelake.sources.logs import Log
-from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange
+from ridelake.sources.offsets import POSITION, WHOLE_LOG, OffsetRange, spans_and_size
 from ridelake.storage.lake import Lake
 from ridelake.storage.log_table import LogTable, joint_spans
 
@@ -79,17 +78,17 @@ def copy_without_repeats(inflated: DataFrame, target: LogTable) -> DataFrame:
     """Copy a bronze table that holds records many times into the empty table ``target``.
 
     Each record keeps the copy that was ingested first. Returns the rows kept, with the number of
-    ``copies_removed``. ``inflated`` is read twice, first for its size.
+    ``copies_removed``. ``inflated`` is read twice, first for its size and offsets.
     """
     base = target.ensure()
     if base.folders:
         raise ValueError(f"{target.location.path} already holds rows.")
     removed = (F.count("*") - 1).alias("copies_removed")
     earliest = -F.unix_micros("ingested_at")
-    copies = in_sized_tasks(inflated, POSITION)
-    kept = materialize(best_per_key(copies, POSITION[::-1], F.struct(earliest), removed))
-    target.append_records(base, kept)
-    return kept
+    spans, size = spans_and_size(inflated)
+    copies = in_sized_tasks(inflated, POSITION, size)
+    kept = best_per_key(copies, POSITION[::-1], F.struct(earliest), removed)
+    return target.append_and_scan(base, kept, spans)
 
 
 def newest_row(log: DataFrame) -> DataFrame:

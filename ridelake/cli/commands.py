@@ -70,7 +70,8 @@ def cdc_quarantine(spark: SparkSession, args: Namespace) -> None:
 def cdc_deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Fill an empty bronze table from an export that holds records several times."""
     target = change_bronze.bronze_table(Lake(spark, args.lake), SOURCE_TABLES[args.table])
-    change_bronze.copy_without_repeats(spark.read.parquet(args.file), target)
+    export = spark.read.parquet(args.file).select(*target.records().columns, "ingested_at")
+    change_bronze.copy_without_repeats(export, target)
 
 
 def cdc_resync(spark: SparkSession, args: Namespace) -> None:

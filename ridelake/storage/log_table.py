@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ridelake.operators.bounded import collect_at_most
 from ridelake.operators.sized import in_sized_tasks
@@ -90,26 +91,48 @@ class LogTable(Table):
         stamped = rows.withColumn("ingested_at", F.current_timestamp())
         return self.append_records(base, stamped, known_spans)
 
-    def append_records(self, base: Version, rows: DataFrame, spans: Spans | None = None) -> Version:
+    def append_records(
+        self,
+        base: Version,
+        rows: DataFrame,
+        spans: Spans | None = None,
+        beside: Iterable[StructField] = (),
+    ) -> Version:
         """Append rows that have their ``ingested_at``, without looking for copies.
 
-        Unless their exact ``spans`` are given, they are read back to find them.
+        Unless their exact ``spans`` are given, they are read back to find them. The columns
+        ``beside`` go into the files too, without becoming part of the table.
         """
         number, noted = base.number + 1, Observation()
-        # Columns aren't pruned across an observation, so those that the table lacks go first.
-        columns = (f"`{name}`" for name in base.schema.names)
+        layout = replace(base, schema=StructType([*base.schema, *beside]))
+        # Columns aren't pruned across an observation, so those that aren't written go first.
+        columns = (f"`{name}`" for name in layout.schema.names)
         stored = rows.withColumn("landed_in", F.lit(number)).select(*columns)
         if spans is None:
-            (folder,) = self.stage(base, stored)
+            (folder,) = self.stage(layout, stored)
             parts = self._read_back(base, folder)
         else:
-            (folder,) = self.stage(base, stored.observe(noted, *_figures(base)))
+            (folder,) = self.stage(layout, stored.observe(noted, *_figures(base)))
             parts = [replace(folder, spans=spans, **noted.get)]
         if not any(part.rows for part in parts):
             return base
         landed = replace(with_joint_figures(folder, parts), landed_in=number)
         return self.commit(base, "append", folders=(*base.folders, landed))
 
+    def append_and_scan(self, base: Version, rows: DataFrame, spans: Spans) -> DataFrame:
+        """``append_records``, then return ``rows`` with all their columns, from the new folder.
+
+        Columns that the table doesn't take are written beside its own, where its readers don't
+        see them and compaction drops them. That saves storing the rows a second time.
+        """
+        taken = {name.lower() for name in base.schema.names} - {"landed_in"}
+        # The hyphen keeps them apart from any column that the table may gain.
+        further = {name: f"beside-{name}" for name in rows.columns if name.lower() not in taken}
+        renamed = rows.withColumnsRenamed(further)
+        beside = [renamed.schema[name] for name in further.values()]
+        added = self.append_records(base, renamed, spans, beside).folders[len(base.folders) :]
+        return self.scan(renamed.schema, added).toDF(*rows.columns)
+
     def processed(self, progress: Progress) -> Column:
         """True for the rows that a job with this ``progress`` has read."""
         seen = self.current().number if progress.version is None else progress.version

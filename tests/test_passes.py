@@ -6,16 +6,16 @@ import pytest
 
 from ridelake.cdc import bronze as change_bronze
 from ridelake.cdc.source_tables import CUSTOMERS
-from ridelake.plans import ledger
+from ridelake.plans import ledger, maintenance
 from ridelake.storage.log_table import LogTable
 from ridelake.storage.table import Table
 from ridelake.storage.versions import Backlog, Keying, Partitioning
 from ridelake.streaming import mirrors, trips
 from ridelake.streaming.runner import wait_for
 from ridelake.trips import bronze, gold, silver
-from tests.support.compare import rows
+from tests.support.compare import assert_same_rows, rows
 from tests.support.records import Record, change, log_rows, numbered, trip
-from tests.support.traffic import rows_read
+from tests.support.traffic import rows_read, task_metrics
 
 RECORDS = 1_000
 
@@ -115,3 +115,47 @@ class TestLedger:
         assert rows_read(spark, tmp_path / "events", after.collect) < 1.1 * RECORDS
         assert rows(before) == [(-1, 1)]
         assert rows(after) == [(n, 2) for n in range(-1, RECORDS)]
+
+
+class TestCleaning:
+    @pytest.fixture
+    def target(self, lake) -> LogTable:
+        return change_bronze.bronze_table(lake, CUSTOMERS)
+
+    @pytest.fixture
+    def inflate(self, spark, tmp_path):
+        def landed_twice(*records: Record):
+            landed, path = change_bronze.to_bronze(log_rows(spark, *records)), tmp_path / "export"
+            runs = landed.selectExpr("*", "explode(array(8, 7)) AS landed_in", "'x' AS remark")
+            stamped = runs.selectExpr("*", "timestamp_seconds(landed_in) AS ingested_at")
+            stamped.write.parquet(str(path))
+            return spark.read.parquet(str(path))
+
+        return landed_twice
+
+    def test_kept_rows_are_written_once_and_not_read_back(self, spark, target, inflate, tmp_path):
+        inflated = inflate(*numbered(change("c", n) for n in range(RECORDS)))
+        clean = partial(change_bronze.copy_without_repeats, inflated, target)
+        tasks = task_metrics(spark, tmp_path / "events", clean)
+        assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == RECORDS
+        assert sum(task["Input Metrics"]["Records Read"] for task in tasks) == 2 * inflated.count()
+
+    def test_further_columns_reach_the_caller_but_not_the_table(self, spark, lake, target, inflate):
+        inflated = inflate(*numbered(["junk", change("c", None, 5), None]) * 2, Record(9, "", 1))
+        columns = target.read().columns
+        kept = change_bronze.copy_without_repeats(inflated, target)
+        assert_same_rows(kept.select(*inflated.columns), inflated.where("landed_in = 7").distinct())
+        assert rows(kept.select("kafka_offset", "copies_removed")) == [(0, 3), (1, 3), (9, 1)]
+        assert figures(target) == [({0: (0, 1), 1: (9, 9)}, 3, 5)]
+        assert target.read().columns == columns
+        assert rows(target.read().select("landed_in")) == [(1,)] * 3
+
+        change_bronze.land(lake, CUSTOMERS, log_rows(spark, Record(3, "junk")))
+        maintenance.compact(target)
+        assert spark.read.parquet(*target.read().inputFiles()).columns == columns
+
+    def test_an_empty_table_adds_no_version(self, target, inflate):
+        inflated = inflate(Record(0, None))
+        kept = change_bronze.copy_without_repeats(inflated, target)
+        assert kept.isEmpty() and set(kept.columns) == {*inflated.columns, "copies_removed"}
+        assert target.current().number == 0
